@@ -1,70 +1,63 @@
 """Learning suppliers' tariffs from past invoices, to price new lines without a ledger.
 
-A price is the supplier's rate for the plan and age, times what the employer has negotiated, times
-the supplier's price level that month. The factors are fitted in turn as medians of what the others
-leave unexplained (Tukey's median polish, on logarithms), so fees and slipped decimal points do not
-pull on them.
+A price is the supplier's rate for the plan and age, times the level that the employer pays in
+that month. The two are fitted in turn, each as the median of what the other leaves unexplained
+(Tukey's median polish, on logarithms), so fees and slipped decimal points do not pull on them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.money import or_zero
-from paytally.model import AGREEMENT, TOTAL
+from paytally.model import AGREEMENT, INVOICE, TOTAL
 from paytally.operators.skew import lookup
 from paytally.sources.workspace import stage
 
 _RATE = ["fornecedor", "plano", "idade"]
-_LEVEL = ["fornecedor", "ciclo"]
-# What stands in for a rate when the age or the plan is unknown or was never seen, best first.
-_COARSER_RATES = (["fornecedor", "plano"], ["fornecedor", "idade"], ["fornecedor"])
+# The rate itself, then what stands in for it when the age or the plan is unknown or new.
+_RATE_KEYS = [_RATE, ["fornecedor", "plano"], ["fornecedor", "idade"], ["fornecedor"]]
 
 
 def predict_prices(lines: DataFrame, cutoff: str) -> DataFrame:
     """The billed and the predicted price of the lines from month ``cutoff`` on.
 
-    Only earlier lines are learnt from, so a supplier that has none is left out.
+    Only earlier lines are learnt from, so a supplier that has none is left out. An employer is
+    taken to stay at its last level, and a new one to pay the supplier's usual level.
     """
     price = (F.col("desconto") + F.col("custo")).cast(TOTAL)
     priced = lines.withColumn("price", price).where(F.col("price") > 0)
-    past = priced.where(F.col("ciclo") < cutoff).withColumn("rest", F.log("price"))
-
-    beyond_rate = _without(past, _fit(past, _RATE))
-    terms = _fit(beyond_rate, AGREEMENT)
-    levels = _fit(_without(beyond_rate, terms), _LEVEL)
-    levelled = _without(past, levels)
-    rates = _fit_rates(_without(levelled, terms))
-    terms = _fit(_without(levelled, rates[0]), AGREEMENT)
-    latest_level = levels.groupBy("fornecedor").agg(F.max_by("effect", "ciclo").alias("effect"))
-
-    new = priced.where(F.col("ciclo") >= cutoff)
-    effects = {f"rate_{rank}": table for rank, table in enumerate(rates)}
-    for name, table in {**effects, "terms": terms, "level": latest_level}.items():
-        new = _with_effect(new, table).withColumnRenamed("effect", name)
-    predicted = F.exp(F.coalesce(*effects) + or_zero("terms") + or_zero("level"))
+    past = priced.where(F.col("ciclo") < cutoff)
+
+    rough_rates = stage(past.groupBy(_RATE).agg(_median(F.log("price")).alias("rate")))
+    rates = _fit_rates(past, _fit_levels(past, rough_rates))
+    last_level = F.max_by("level", "ciclo").alias("level")
+    last_levels = _fit_levels(past, rates[0]).groupBy(AGREEMENT).agg(last_level)
+    usual_levels = last_levels.groupBy("fornecedor").agg(_median(F.col("level")).alias("usual"))
+
+    new = priced.where(F.col("ciclo") >= cutoff).withColumn("best", F.lit(None))
+    for keys, table in zip(_RATE_KEYS, rates):
+        new = lookup(new, table, keys, "left")
+        new = new.withColumn("best", F.coalesce("best", "rate")).drop("rate")
+    new = lookup(lookup(new, last_levels, AGREEMENT, "left"), usual_levels, ["fornecedor"], "left")
+    predicted = F.exp(F.col("best") + or_zero(F.coalesce("level", "usual")))
     return new.select("line_id", "fornecedor", "price", predicted.alias("predicted_price")).dropna()
 
 
-def _median() -> Column:
-    return F.percentile_approx("rest", 0.5, 1000).alias("effect")
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, 1000)
 
 
-def _fit(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return stage(rows.groupBy(keys).agg(_median()))
+def _fit_levels(past: DataFrame, rates: DataFrame) -> DataFrame:
+    level = _median(F.log("price") - F.col("rate")).alias("level")
+    return stage(lookup(past, rates, _RATE).groupBy(INVOICE).agg(level))
 
 
-def _fit_rates(rows: DataFrame) -> list[DataFrame]:
-    """The rates and all their stand-ins, in one pass."""
-    levels = [_RATE, *_COARSER_RATES]
+def _fit_rates(past: DataFrame, levels: DataFrame) -> list[DataFrame]:
+    """One table of rates for each of ``_RATE_KEYS``, from a single pass."""
+    rate = _median(F.log("price") - or_zero("level")).alias("rate")
     used = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in _RATE)).alias("used")
-    rates = stage(rows.groupingSets(levels, *_RATE).agg(_median(), used))
-    return [rates.where(F.col("used") == ",".join(keys)).select(*keys, "effect") for keys in levels]
-
-
-def _with_effect(rows: DataFrame, factor: DataFrame) -> DataFrame:
-    return lookup(rows, factor, [key for key in factor.columns if key != "effect"], "left")
-
-
-def _without(rows: DataFrame, factor: DataFrame) -> DataFrame:
-    """Take a factor out of ``rest``, which becomes null where the factor is not known."""
-    return _with_effect(rows, factor).withColumn("rest", F.col("rest") - F.col("effect")).drop("effect")
+    levelled = lookup(past, levels, INVOICE, "left")
+    rates = stage(levelled.groupingSets(_RATE_KEYS, *_RATE).agg(rate, used))
+    return [
+        rates.where(F.col("used") == ",".join(keys)).select(*keys, "rate") for keys in _RATE_KEYS
+    ]

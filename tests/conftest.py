@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from paytally import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
