@@ -6,13 +6,15 @@ functions cut groups into slices, work within each slice and pass on only one fi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paytally.operators.skew import lookup
 from paytally.sources.workspace import checkpoint
 
 _ROWS_PER_SLICE = 65_536
+# The group is held as one struct, because structs are equal in a join even where fields are null.
+_SLICE = ["_group", "_slice"]
 
 
 def running_total(
@@ -22,20 +24,16 @@ def running_total(
 
     Rows that tie in ``order`` follow one another in no set order.
     """
-    sliced = _range_slices(rows, [*group, *order])
-    per_slice = [*group, "_slice"]
-    earlier_slices = (
-        Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # Only a slice's first group can have begun earlier, so this has at most a row per slice.
+    sliced = _range_slices(rows, [*group, *order]).withColumn("_group", F.struct(*group))
+    # Only a slice's first group can have begun earlier, so this has at most a row per partition.
     carried = (
-        sliced.groupBy(per_slice)
+        sliced.groupBy(_SLICE)
         .agg(F.sum(weight).alias("_weight"))
-        .select(*per_slice, F.sum("_weight").over(earlier_slices).alias("_carried"))
+        .select(*_SLICE, F.sum("_weight").over(_earlier_slices()).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = Window.partitionBy(per_slice).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(F.broadcast(carried), per_slice, "left").select(
+    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.join(F.broadcast(carried), _SLICE, "left").select(
         *rows.columns, (F.coalesce("_carried", F.lit(0)) + F.sum(weight).over(so_far)).alias(name)
     )
 
@@ -50,24 +48,27 @@ def number_rows(
 def carry_forward(
     rows: DataFrame, group: list[str], index: str, column: str, slice_rows: int = _ROWS_PER_SLICE
 ) -> DataFrame:
-    """Fill the nulls of ``column`` with its last value in the group, by the row number ``index``."""
-    sliced = rows.withColumn("_slice", F.floor(F.col(index) / slice_rows))
-    per_slice = [*group, "_slice"]
-    earlier_slices = (
-        Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    """Fill the nulls of ``column`` with its last value in the group, by row number ``index``."""
+    sliced = rows.withColumns(
+        {"_group": F.struct(*group), "_slice": F.floor(F.col(index) / slice_rows)}
     )
     closing = F.max_by(column, F.when(F.col(column).isNotNull(), F.col(index)))
     carried = (
-        sliced.groupBy(per_slice)
+        sliced.groupBy(_SLICE)
         .agg(closing.alias("_closing"))
-        .select(*per_slice, F.last("_closing", True).over(earlier_slices).alias("_carried"))
+        .select(*_SLICE, F.last("_closing", True).over(_earlier_slices()).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    in_slice = F.last(column, True).over(Window.partitionBy(per_slice).orderBy(index))
-    filled = lookup(sliced, carried, per_slice, "left")
+    in_slice = F.last(column, True).over(Window.partitionBy(_SLICE).orderBy(index))
+    filled = lookup(sliced, carried, _SLICE, "left")
     return filled.withColumn(column, F.coalesce(in_slice, "_carried")).select(rows.columns)
 
 
+def _earlier_slices() -> WindowSpec:
+    in_order = Window.partitionBy("_group").orderBy("_slice")
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _range_slices(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``_slice``, which numbers evenly sized stretches of the sorted rows.
 
