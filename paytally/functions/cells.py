@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from paytally.functions.text import strip
 from paytally.model import MONEY
 
-# Sizes from here on do not fit the money type; sizes below the second round to zero in it.
+# Sizes from here on do not fit the money type.
 _TOO_LARGE = 1e12
-_NEGLIGIBLE = 1e-7
-_NUMERIC_TEXT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_SPACE = r"\p{IsWhite_Space}*+"
+_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
 def cell_at(index: Column | str | int, cells: Column | str = "cells") -> Column:
@@ -52,10 +52,14 @@ def strict_amount(cell: Column) -> Column:
 
 def lenient_amount(cell: Column) -> Column:
     """A number cell, or text such as ``" 12.50"`` or ``"1e2"``, as money."""
-    text = strip(text_of(cell))
-    size = F.abs(text.try_cast("double"))
-    from_text = F.when(size < _NEGLIGIBLE, 0).when(size < _TOO_LARGE, text.try_cast(MONEY))
-    return F.coalesce(strict_amount(cell), F.when(text.rlike(_NUMERIC_TEXT), from_text))
+
+    def digits(exponent: str) -> Column:
+        pattern = rf"\A{_SPACE}({_MANTISSA}(?:[eE][+-]?{exponent})?){_SPACE}\z"
+        return F.regexp_extract(text_of(cell), pattern, 1)
+
+    # Text is converted exactly, except that an exponent in the millions would take minutes.
+    exact, through_double = digits("[0-9]{1,3}"), digits("[0-9]+").try_cast("double")
+    return F.coalesce(strict_amount(cell), exact.try_cast(MONEY), through_double.try_cast(MONEY))
 
 
 def has_value(cell: Column) -> Column:

@@ -16,6 +16,8 @@ from paytally.sources.workspace import stage
 _RATE = ["fornecedor", "plano", "idade"]
 # The rate itself, then what stands in for it when the age or the plan is unknown or new.
 _RATE_KEYS = [_RATE, ["fornecedor", "plano"], ["fornecedor", "idade"], ["fornecedor"]]
+# Prices are told apart to a hundredth of a percent, which bounds the size of any histogram.
+_BIN = 1e-4
 
 
 def predict_prices(lines: DataFrame, cutoff: str) -> DataFrame:
@@ -28,36 +30,30 @@ def predict_prices(lines: DataFrame, cutoff: str) -> DataFrame:
     priced = lines.withColumn("price", price).where(F.col("price") > 0)
     past = priced.where(F.col("ciclo") < cutoff)
 
-    rough_rates = stage(past.groupBy(_RATE).agg(_median(F.log("price")).alias("rate")))
-    rates = _fit_rates(past, _fit_levels(past, rough_rates))
-    last_level = F.max_by("level", "ciclo").alias("level")
-    last_levels = _fit_levels(past, rates[0]).groupBy(AGREEMENT).agg(last_level)
-    usual_levels = last_levels.groupBy("fornecedor").agg(_median(F.col("level")).alias("usual"))
+    rates = _medians(past, _RATE, F.log("price"), "rate")
+    levelled = lookup(past, _levels(past, rates), INVOICE, "left")
+    rates = _medians(levelled, _RATE, F.log("price") - or_zero("level"), "rate")
+    last = _levels(past, rates).groupBy(AGREEMENT).agg(F.max_by("level", "ciclo").alias("level"))
+    usual = last.groupBy("fornecedor").agg(F.percentile_approx("level", 0.5).alias("usual"))
 
     new = priced.where(F.col("ciclo") >= cutoff).withColumn("best", F.lit(None))
-    for keys, table in zip(_RATE_KEYS, rates):
-        new = lookup(new, table, keys, "left")
+    mean_rate = (F.sum(F.col("rate") * F.col("lines")) / F.sum("lines")).alias("rate")
+    for keys in _RATE_KEYS:
+        new = lookup(new, rates.groupBy(keys).agg(mean_rate), keys, "left")
         new = new.withColumn("best", F.coalesce("best", "rate")).drop("rate")
-    new = lookup(lookup(new, last_levels, AGREEMENT, "left"), usual_levels, ["fornecedor"], "left")
+    new = lookup(lookup(new, last, AGREEMENT, "left"), usual, ["fornecedor"], "left")
     predicted = F.exp(F.col("best") + or_zero(F.coalesce("level", "usual")))
     return new.select("line_id", "fornecedor", "price", predicted.alias("predicted_price")).dropna()
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)
+def _levels(past: DataFrame, rates: DataFrame) -> DataFrame:
+    return _medians(lookup(past, rates, _RATE), INVOICE, F.log("price") - F.col("rate"), "level")
 
 
-def _fit_levels(past: DataFrame, rates: DataFrame) -> DataFrame:
-    level = _median(F.log("price") - F.col("rate")).alias("level")
-    return stage(lookup(past, rates, _RATE).groupBy(INVOICE).agg(level))
-
-
-def _fit_rates(past: DataFrame, levels: DataFrame) -> list[DataFrame]:
-    """One table of rates for each of ``_RATE_KEYS``, from a single pass."""
-    rate = _median(F.log("price") - or_zero("level")).alias("rate")
-    used = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in _RATE)).alias("used")
-    levelled = lookup(past, levels, INVOICE, "left")
-    rates = stage(levelled.groupingSets(_RATE_KEYS, *_RATE).agg(rate, used))
-    return [
-        rates.where(F.col("used") == ",".join(keys)).select(*keys, "rate") for keys in _RATE_KEYS
-    ]
+def _medians(rows: DataFrame, keys: list[str], logarithm: Column, name: str) -> DataFrame:
+    """Each key's median and number of ``lines``, from a histogram that is built before the shuffle."""
+    histogram = rows.groupBy(*keys, F.rint(logarithm / _BIN)).agg(
+        F.min(logarithm).alias("value"), F.count("*").alias("lines")
+    )
+    median = F.percentile("value", 0.5, F.col("lines")).alias(name)
+    return stage(histogram.groupBy(keys).agg(median, F.sum("lines").alias("lines")))

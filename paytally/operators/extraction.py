@@ -14,7 +14,7 @@ from paytally.functions.cells import (
 )
 from paytally.functions.money import or_zero
 from paytally.model import INVOICE
-from paytally.operators.layout import sound
+from paytally.operators.layout import INVOICE_ROLES, sound
 from paytally.operators.skew import lookup
 from paytally.suppliers import LEDGER_SHEET, TRUTHY, Registry
 
@@ -22,6 +22,7 @@ from paytally.suppliers import LEDGER_SHEET, TRUTHY, Registry
 def invoice_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> DataFrame:
     """The ``key``, ``deduction`` and ``cost`` cells of every row below a sound invoice header."""
     on_invoice_sheets = rows.where(F.col("sheet").isin([supplier.sheet for supplier in registry]))
+    picked = F.struct(*(cell_at(f"{role}_col").alias(role) for role in INVOICE_ROLES))
     return (
         lookup(on_invoice_sheets, sound(layouts), ["file_id", "sheet"])
         .where(F.col("row_idx") > F.col("header_row"))
@@ -31,9 +32,9 @@ def invoice_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> Da
             *INVOICE,
             (F.col("row_idx") >= F.col("data_start")).alias("in_data"),
             (F.col("row_policy") == TRUTHY).alias("lenient"),
-            cell_at("key_col").alias("key"),
-            cell_at("deduction_col").alias("deduction"),
-            cell_at("cost_col").alias("cost"),
+            # A generator keeps the optimizer from repeating the picks at every use, which makes
+            # the generated method too long for the JVM to compile.
+            F.inline(F.array(picked)),
         )
     )
 

@@ -6,6 +6,8 @@ neither a scan nor a join.
 """
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ LEDGER_NAME_HEADING = "nome"
 BLOCK_ROLES = ("fatura", "desconto", "custo")
 BLOCK_WIDTH = 10
 
-INVOICE_INDEXES = ["header_row", "key_col", "deduction_col", "cost_col", "data_start"]
+INVOICE_ROLES = ("key", "deduction", "cost")
+INVOICE_INDEXES = ["header_row", *(f"{role}_col" for role in INVOICE_ROLES), "data_start"]
 LEDGER_INDEXES = [
     "header_row",
     "mat_col",
@@ -49,21 +52,30 @@ def locate_headers(
 
 def _first_headers(rows: DataFrame, registry: Registry, slots: list[str]) -> DataFrame:
     """Per file and slot, the first row that would be the header if the file had that slot."""
-    rules = {LEDGER_SLOT: (LEDGER_SHEET, [LEDGER_ID_HEADING, LEDGER_NAME_HEADING])}
-    rules |= {each.name: (each.sheet, [each.key_header]) for each in registry if not each.reader}
+    mentions, claims = {}, []
 
-    def claim(slot: str, fits: Column, rows_down: int = 0) -> Column:
-        header_row = (F.col("row_idx") - rows_down).alias("header_row")
-        on_sheet = F.col("sheet") == rules[slot][0]
-        return F.when(on_sheet & fits, F.struct(F.lit(slot).alias("slot"), header_row))
+    def claim(slot: str, sheet: str, word: str, fits: Column, rows_down: int = 0) -> None:
+        on_sheet = F.col("sheet") == sheet
+        header = F.struct(F.lit(slot).alias("slot"), (F.col("row_idx") - rows_down).alias("header_row"))
+        claims.append(F.when(on_sheet & fits, header))
+        if slot in slots:
+            # One search of the row's text spares nearly all data rows the work cell by cell.
+            mentions[sheet, word] = on_sheet & F.lower(F.array_join("cells.text", " ")).contains(word)
 
-    claims = [claim(slot, _has_headings(anchors)) for slot, (_, anchors) in rules.items()]
+    def has(heading: str) -> Column:
+        return F.array_contains("headings", heading)
+
+    is_ledger_header = has(LEDGER_ID_HEADING) & has(LEDGER_NAME_HEADING)
     opens_a_block = F.exists("headings", lambda heading: heading.contains(BLOCK_ROLES[0]))
-    claims.append(claim(LEDGER_SLOT, opens_a_block, rows_down=1))
+    claim(LEDGER_SLOT, LEDGER_SHEET, LEDGER_NAME_HEADING, is_ledger_header)
+    claim(LEDGER_SLOT, LEDGER_SHEET, BLOCK_ROLES[0], opens_a_block, rows_down=1)
+    for supplier in registry:
+        if not supplier.reader:
+            claim(supplier.name, supplier.sheet, supplier.key_header, has(supplier.key_header))
 
     is_header = F.col("row_idx") == F.col("header_row")
     return (
-        rows.where(F.col("sheet").isin([rules[slot][0] for slot in slots if slot in rules]))
+        rows.where(reduce(or_, mentions.values(), F.lit(False)))
         .withColumn("headings", F.transform("cells", heading_of))
         .select("file_id", "row_idx", "headings", F.inline(F.array_compact(F.array(*claims))))
         .groupBy("file_id", "slot", "header_row")
@@ -78,13 +90,6 @@ def _first_headers(rows: DataFrame, registry: Registry, slots: list[str]) -> Dat
     )
 
 
-def _has_headings(anchors: list[str]) -> Column:
-    found = F.lit(True)
-    for anchor in anchors:
-        found &= F.array_contains("headings", anchor)
-    return found
-
-
 def invoice_layout(headers: DataFrame, registry: Registry) -> DataFrame:
     """One row per invoice file, with ``INVOICE_INDEXES`` and the first ``problem``, if any."""
 

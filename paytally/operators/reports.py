@@ -149,18 +149,41 @@ def employee_net_difference(results: DataFrame, tolerance: Decimal = TOLERANCE)
 
 
 def summary_rollup(results: DataFrame) -> DataFrame:
-    """Totals per month and supplier, per month, per supplier, per employer and overall."""
+    """Totals per month and supplier, per month, per supplier, per employer and overall.
+
+    An employee is counted at their first account of a group. That makes the distinct counts
+    additive, so the five levels are formed from one row per invoice and not from every row.
+    """
+    accounts = results.groupBy(ACCOUNT).agg(
+        *_counts_and_totals(), total(F.abs("diferenca"), where=diverges()).alias("disputed")
+    )
+    sums = [F.sum(each.name).cast(each.dataType).alias(each.name) for each in accounts.schema[len(ACCOUNT) :]]
+
+    def before(key: str) -> Column:
+        return F.lag(key).over(Window.partitionBy(EMPLOYEE).orderBy(key))
+
+    firsts = {
+        "on_invoice": F.lit(True),
+        "in_month": ~before("ciclo").eqNullSafe(F.col("ciclo")),
+        "at_supplier": ~before("fornecedor").eqNullSafe(F.col("fornecedor")),
+        "ever": before("ciclo").isNull(),
+    }
+    invoices = (
+        accounts.withColumns(firsts)
+        .groupBy(INVOICE)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in firsts))
+    )
+    by_month, by_supplier = F.grouping("ciclo") == 0, F.grouping("fornecedor") == 0
+    employees = (
+        F.when(by_month & by_supplier, F.sum("on_invoice"))
+        .when(by_month, F.sum("in_month"))
+        .when(by_supplier, F.sum("at_supplier"))
+        .otherwise(F.sum("ever"))
+    )
     levels = [["ciclo", "fornecedor"], ["ciclo"], ["fornecedor"], ["empresa_id"], []]
-    # Grouping sets blank empresa_id, so the distinct count needs a copy of its own.
-    employer, matricula = EMPLOYEE
     return (
-        results.withColumn("employer", F.col(employer))
-        .groupingSets(levels, *INVOICE)
-        .agg(
-            F.count_distinct("employer", matricula).alias("employees"),
-            *_counts_and_totals(),
-            total(F.abs("diferenca"), where=diverges()).alias("disputed"),
-        )
+        invoices.groupingSets(levels, *INVOICE)
+        .agg(employees.alias("employees"), *sums)
         .where(F.col("employees") > 0)
         .withColumn("div_rate", F.col("qtd_div") / (F.col("qtd_ok") + F.col("qtd_div")))
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from paytally.functions.cells import cell_at
 from paytally.functions.dates import export_stamp
+from paytally.functions.money import or_zero
 from paytally.model import RESULT_COLUMNS, RESULT_SCHEMA, RUN, TOLERANCE
 from paytally.operators import reports
 from paytally.operators.ordering import number_rows
@@ -19,7 +20,7 @@ from paytally.plans.sheet_audit import REPORT_ORDER, SheetAudit, audit_sheets
 from paytally.sources.folders import read_folder, run_folder, write_files
 from paytally.sources.sheets import Workbooks
 from paytally.sources.tables import write_table
-from paytally.sources.workspace import create_folder, temporary_stages
+from paytally.sources.workspace import create_folder, stage, temporary_stages
 from paytally.sources.xlsx_encode import MAX_DATA_ROWS, encode_workbooks
 from paytally.suppliers import BUILT_IN, Registry
 
@@ -61,7 +62,7 @@ def audit_folder(
     files = read_folder(spark, input_folder, empresa_id, ciclo or f"{run_date:%Y-%m}")
     create_folder(spark, output_folder)
     with temporary_stages(spark):
-        audit = audit_sheets(Workbooks(files), registry, tolerance)
+        audit = audit_sheets(Workbooks(files, stage(files.drop("content"))), registry, tolerance)
         delivery = deliver(audit, output_folder, run_date)
         if report:
             write_divergence_report(audit, f"{output_folder}/report")
@@ -101,9 +102,12 @@ def write_divergence_report(audit: SheetAudit, folder: str) -> DataFrame:
     clean = reports.clean_suppliers(reports.supplier_summary(audit.results, audit.tolerance))
     notices = clean.select(*RUN, "fornecedor", F.lit(reports.NO_DIVERGENCES).alias("status"))
     order = [*RUN, "position", "fornecedor"]
+    # The work lies in the number of files, so the partitions must not be merged by their bytes.
+    tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         report.unionByName(notices, allowMissingColumns=True)
-        .orderBy(order)
+        .repartitionByRange(tasks, *RUN, F.floor(or_zero("position") / MAX_DATA_ROWS))
+        .sortWithinPartitions(order)
         .select(*RUN, *(F.col(name).alias(text) for name, text in reports.REPORT_HEADINGS.items()))
         .write.partitionBy(RUN)
         .csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

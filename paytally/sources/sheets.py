@@ -61,15 +61,17 @@ class Workbooks:
     """xlsx files as they were uploaded: one row per file, with its bytes in ``content``."""
 
     table: DataFrame
+    listing: DataFrame | None = None
+    """A copy of the table without contents, if the table is slow to list, as a folder is."""
 
     @property
     def files(self) -> DataFrame:
         """One row per file."""
-        return self.table.select(FILE_COLUMNS)
+        return (self.table if self.listing is None else self.listing).select(FILE_COLUMNS)
 
     def where(self, condition: Column) -> Workbooks:
         """Only the files whose listing meets the condition."""
-        return Workbooks(self.table.where(condition))
+        return Workbooks(self.table.where(condition), self.files.where(condition))
 
     def open(self, picked: DataFrame) -> Sheets:
         """Open ``picked``: rows of ``files`` with the name of the wanted ``sheet``.
