@@ -14,7 +14,7 @@ from paytally.functions.cells import (
 )
 from paytally.functions.money import or_zero
 from paytally.model import INVOICE
-from paytally.operators.layout import INVOICE_ROLES, sound
+from paytally.operators.layout import BLOCK_ROLES, INVOICE_ROLES, sound
 from paytally.operators.skew import lookup
 from paytally.suppliers import LEDGER_SHEET, TRUTHY, Registry
 
@@ -22,7 +22,6 @@ from paytally.suppliers import LEDGER_SHEET, TRUTHY, Registry
 def invoice_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> DataFrame:
     """The ``key``, ``deduction`` and ``cost`` cells of every row below a sound invoice header."""
     on_invoice_sheets = rows.where(F.col("sheet").isin([supplier.sheet for supplier in registry]))
-    picked = F.struct(*(cell_at(f"{role}_col").alias(role) for role in INVOICE_ROLES))
     return (
         lookup(on_invoice_sheets, sound(layouts), ["file_id", "sheet"])
         .where(F.col("row_idx") > F.col("header_row"))
@@ -32,9 +31,7 @@ def invoice_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> Da
             *INVOICE,
             (F.col("row_idx") >= F.col("data_start")).alias("in_data"),
             (F.col("row_policy") == TRUTHY).alias("lenient"),
-            # A generator keeps the optimizer from repeating the picks at every use, which makes
-            # the generated method too long for the JVM to compile.
-            F.inline(F.array(picked)),
+            _pick(*INVOICE_ROLES),
         )
     )
 
@@ -71,29 +68,41 @@ def invoice_lines(cells: DataFrame) -> DataFrame:
     return lines.withColumn("bad_amount", F.col("desconto").isNull() | F.col("custo").isNull())
 
 
-def ledger_expected(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Unpivot wide ledger sheets into one row per sound block and employee row.
+def ledger_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Unpivot wide ledger sheets into one row per sound block and row under the sub-header.
 
-    An amount that is no number cell is 0, so employees who are not enrolled stay. So do
-    repeated ids.
+    Each has the cells ``mat``, ``nome``, ``fatura``, ``desconto`` and ``custo``.
     """
-
-    def amount(column: str) -> Column:
-        return or_zero(strict_amount(cell_at(column)))
-
-    ledger_rows = rows.where(F.col("sheet") == LEDGER_SHEET).drop("sheet")
+    on_ledger_sheets = rows.where(F.col("sheet") == LEDGER_SHEET).drop("sheet")
     return (
-        lookup(ledger_rows, sound(layouts), ["file_id"])
+        lookup(on_ledger_sheets, sound(layouts), ["file_id"])
         .where(F.col("row_idx") >= F.col("header_row") + 2)
-        .select(
-            "file_id",
-            "row_idx",
-            *INVOICE,
-            employee_id(cell_at("mat_col")).alias("matricula"),
-            text_of(cell_at("nome_col")).alias("nome"),
-            amount("desconto_col").alias("desconto_esperado"),
-            amount("fatura_col").alias("fatura_esperada"),
-            amount("custo_col").alias("custo_esperado"),
-        )
-        .where(F.col("matricula").isNotNull())
+        .select("file_id", "row_idx", *INVOICE, _pick("mat", "nome", *BLOCK_ROLES))
     )
+
+
+def ledger_expected(cells: DataFrame) -> DataFrame:
+    """The expected amounts of every row with a numeric id. Repeated ids stay.
+
+    An amount that is no number cell is 0, so employees who are not enrolled stay too.
+    """
+    matricula = employee_id(F.col("mat"))
+    return cells.where(matricula.isNotNull()).select(
+        "file_id",
+        "row_idx",
+        *INVOICE,
+        matricula.alias("matricula"),
+        text_of(F.col("nome")).alias("nome"),
+        or_zero(strict_amount(F.col("desconto"))).alias("desconto_esperado"),
+        or_zero(strict_amount(F.col("fatura"))).alias("fatura_esperada"),
+        or_zero(strict_amount(F.col("custo"))).alias("custo_esperado"),
+    )
+
+
+def _pick(*roles: str) -> Column:
+    """One column per role, holding the cell at ``<role>_col``.
+
+    As a generator, the picks happen once. As a projection, the optimizer would repeat them at every
+    use, and the generated method would grow too long for the JVM to compile.
+    """
+    return F.inline(F.array(F.struct(*(cell_at(f"{role}_col").alias(role) for role in roles))))

@@ -177,3 +177,30 @@ def billed_after_leaving(totals: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(departed, ledger.select(RUN).distinct(), RUN, "semi").select(
         *ACCOUNT, "last_listed", billed.alias("billed"), so_far.cast(TOTAL).alias("billed_so_far")
     )
+
+
+def price_adjustments(lines: DataFrame, factor: int = 2) -> DataFrame:
+    """Invoices on which most people's prices moved the same way: the supplier's adjustment.
+
+    A person is compared with their last month in the same plan and at the same age. A price that
+    moved by ``factor`` or more is taken for a mistake and not compared.
+    """
+    person = [*ENROLMENT, "certif", "plano", "idade"]
+    price, before = F.col("price"), F.col("before")
+    change = F.sum(price).cast("double") / F.sum(before).cast("double") - 1
+    return (
+        lines.dropna(subset=[*person, "custo"])
+        .groupBy(*person, "ciclo")
+        .agg(F.max(F.col("desconto") + F.col("custo")).alias("price"))
+        .withColumn("before", F.lag(price).over(by_month(person)))
+        .where((price < factor * before) & (before < factor * price))
+        .groupBy(*INVOICE, F.signum(price - before).alias("direction"))
+        .agg(
+            F.count("*").alias("adjusted"),
+            change.alias("rate"),
+            total(price - before).alias("monthly_effect"),
+        )
+        .withColumn("compared", F.sum("adjusted").over(Window.partitionBy(INVOICE)))
+        .where((F.col("direction") != 0) & (2 * F.col("adjusted") > F.col("compared")))
+        .select(*INVOICE, "compared", "adjusted", "rate", "monthly_effect")
+    )

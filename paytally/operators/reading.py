@@ -1,4 +1,4 @@
-"""Reading whole files: their rows, and a verdict on each file that is all or nothing."""
+"""Reading files whose headers were located: their rows, and an all-or-nothing verdict on each."""
 
 from dataclasses import dataclass
 
@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.model import ACCOUNT, INVOICE, INVOICED_FIGURES
-from paytally.operators.extraction import invoice_cells, invoice_lines, ledger_expected
+from paytally.operators.extraction import (
+    invoice_cells,
+    invoice_lines,
+    ledger_cells,
+    ledger_expected,
+)
+from paytally.operators.layout import invoice_layout, ledger_layout
 from paytally.operators.matching import invoiced_figures
 from paytally.operators.plugins import run_reader
 from paytally.operators.problems import invoice_message, ledger_message
 from paytally.operators.skew import lookup
+from paytally.sources.sheets import Sheets
 from paytally.sources.workspace import stage
 from paytally.suppliers import Registry
 
@@ -40,8 +47,9 @@ class Reading:
         return lookup(self.rows, rejected, _FILE_AND_SUPPLIER, "anti").select(self.rows.columns)
 
 
-def read_invoices(rows: DataFrame, layouts: DataFrame, registry: Registry) -> Reading:
+def read_invoices(sheets: Sheets, registry: Registry) -> Reading:
     """Totals per file and employee. One bad amount, or no line at all, rejects the file."""
+    rows, layouts = sheets.rows, stage(invoice_layout(sheets.files, registry))
     totals = (
         invoice_lines(invoice_cells(rows, layouts, registry))
         .groupBy(*ACCOUNT, "file_id")
@@ -74,9 +82,14 @@ def read_invoices(rows: DataFrame, layouts: DataFrame, registry: Registry) -> Re
     )
 
 
-def read_ledgers(rows: DataFrame, layouts: DataFrame, registry: Registry) -> Reading:
-    """Expected amounts per supplier and sheet row. A block without any employee is rejected."""
-    expected = stage(ledger_expected(rows, layouts))
+def read_ledgers(sheets: Sheets, registry: Registry, invoices: DataFrame | None = None) -> Reading:
+    """Expected amounts per supplier and sheet row. A block without any employee is rejected.
+
+    Given ``invoices``, only the blocks that belong to one of them are read.
+    """
+    layouts = ledger_layout(sheets.files, registry)
+    layouts = stage(layouts if invoices is None else layouts.join(invoices, INVOICE, "semi"))
+    expected = stage(ledger_expected(ledger_cells(sheets.rows, layouts)))
     contents = expected.groupBy("file_id").agg(F.count("*").alias("entries"))
     problem = F.coalesce("problem", F.when(F.col("entries").isNull(), "LEDGER_EMPTY"))
     blocks = layouts.join(contents, "file_id", "left").withColumns(

@@ -1,6 +1,7 @@
 """What the sheet readers drop, borrow or overlook without raising an error."""
 
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from paytally.functions.cells import (
     has_value,
     heading_of,
     heading_set,
+    is_truthy,
     lenient_amount,
     number_of,
     strict_amount,
@@ -49,40 +51,60 @@ def dropped_invoice_rows(cells: DataFrame) -> DataFrame:
 def footer_totals(cells: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Per readable invoice, whether its lines add up to the total that is printed on it."""
     deduction, cost = line_amounts()
-    printed = F.when(heading_of(F.col("key")).startswith("total"), strict_amount(F.col("deduction")))
-    rows = cells.select(
-        *INVOICE,
-        "file_id",
-        "row_idx",
-        is_line().alias("kept"),
-        deduction.alias("desconto"),
-        cost.alias("custo"),
-        printed.alias("printed"),
+    rows = cells.withColumns(
+        {
+            "kept": is_line(),
+            "readable": deduction.isNotNull() & cost.isNotNull(),
+            "desconto": deduction,
+            "printed": F.when(_says_total("key"), strict_amount(F.col("deduction"))),
+        }
+    )
+    return _against_footer(rows, tolerance)
+
+
+def ignored_ledger_amounts(cells: DataFrame) -> DataFrame:
+    """The amounts in ``ledger_cells`` that the audit never sees, each a likely false divergence.
+
+    Either the row's id was typed as text (``text_id``), or the amount counts as 0 because it was
+    typed as text (``numeric_text``) or is something else with digits or an error (``no_number``).
+    """
+    cell, key = F.col("cell"), F.col("mat")
+    is_zeroed = number_of(cell).isNull() & F.coalesce(text_of(cell).rlike("[0-9#]"), F.lit(True))
+    reason = (
+        F.when(heading_of(key).rlike(r"\A[0-9]+\z"), "text_id")
+        .when(employee_id(key).isNull() | ~is_zeroed, None)
+        .when(lenient_amount(cell).isNotNull(), "numeric_text")
+        .otherwise("no_number")
     )
-    readable = F.when(F.col("kept"), F.col("desconto").isNotNull() & F.col("custo").isNotNull())
-    footer_row = F.when(F.col("printed").isNotNull(), F.col("row_idx"))
-    verdict = F.when(F.col("gap").isNull(), "no_footer").when(within("gap", tolerance), "match")
     return (
-        rows.groupBy(*INVOICE, "file_id")
-        .agg(
-            total("desconto", where=F.col("kept")).alias("lines_total"),
-            F.max_by("printed", footer_row).cast(TOTAL).alias("footer_total"),
-            F.bool_and(readable).alias("readable"),
-        )
-        .where("readable")
-        .drop("readable")
-        .withColumn("gap", (F.col("footer_total") - F.col("lines_total")).cast(TOTAL))
-        .withColumn("verdict", verdict.otherwise("mismatch"))
+        cells.select("file_id", "row_idx", *INVOICE, "mat", _by_role("{}").alias("role", "cell"))
+        .where(is_truthy(cell))
+        .withColumns({"reason": reason, "text": text_of(cell), "amount": lenient_amount(cell)})
+        .where(F.col("reason").isNotNull())
+        .drop("mat", "cell")
+    )
+
+
+def ledger_footer_totals(cells: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Per block with employees, whether their deductions add up to the ledger's printed total."""
+    amount = strict_amount(F.col("desconto"))
+    rows = cells.withColumns(
+        {
+            "kept": employee_id(F.col("mat")).isNotNull(),
+            "readable": F.lit(True),
+            "desconto": amount,
+            "printed": F.when(_says_total("mat") | _says_total("nome"), amount),
+        }
     )
+    return _against_footer(rows, tolerance)
 
 
 def borrowed_ledger_columns(layouts: DataFrame) -> DataFrame:
     """Amount columns that were found under another title than the supplier's own."""
-    roles = F.create_map(*(part for role in BLOCK_ROLES for part in (F.lit(role), f"{role}_col")))
     titles = columns_where("headings", lambda heading, at: (heading != "") & (at <= F.col("col_idx")))
     return (
         sound(layouts)
-        .select("*", F.explode(roles).alias("role", "col_idx"))
+        .select("*", _by_role("{}_col").alias("role", "col_idx"))
         .withColumn("owner_col", F.array_max(titles))
         .where(F.col("owner_col") != F.col("block_col"))
         .withColumn("owner_heading", F.get("headings", "owner_col"))
@@ -162,3 +184,32 @@ def invoice_changes(reading: Reading, versions: DataFrame) -> DataFrame:
         .select(*ACCOUNT, change.alias("change"), *side_by_side)
         .where(F.col("change").isNotNull())
     )
+
+
+def _says_total(cell: str) -> Column:
+    return heading_of(F.col(cell)).startswith("total")
+
+
+def _against_footer(rows: DataFrame, tolerance: Decimal) -> DataFrame:
+    """Hold the ``kept`` rows, if all are ``readable``, against the last other ``printed`` total."""
+    kept = F.col("kept")
+    footer_row = F.when(F.col("printed").isNotNull() & ~kept, F.col("row_idx"))
+    verdict = F.when(F.col("gap").isNull(), "no_footer").when(within("gap", tolerance), "match")
+    return (
+        rows.groupBy(*INVOICE, "file_id")
+        .agg(
+            total("desconto", where=kept).alias("lines_total"),
+            F.max_by("printed", footer_row).cast(TOTAL).alias("footer_total"),
+            F.bool_and(F.when(kept, F.col("readable"))).alias("readable"),
+        )
+        .where("readable")
+        .drop("readable")
+        .withColumn("gap", (F.col("footer_total") - F.col("lines_total")).cast(TOTAL))
+        .withColumn("verdict", verdict.otherwise("mismatch"))
+    )
+
+
+def _by_role(template: str) -> Column:
+    """One row per role of a ledger block: its name, and the column that is named after it."""
+    pairs = ((F.lit(role), F.col(template.format(role))) for role in BLOCK_ROLES)
+    return F.explode(F.create_map(*chain.from_iterable(pairs)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # A key is crowded from about this many rows on. At most so many keys get special treatment,
 # which bounds what is broadcast; any others take the ordinary join.
-CROWDED_ROWS = 200_000
+CROWDED_ROWS = 50_000
 MAX_CROWDED_KEYS = 10_000
 
 _SIGHTINGS = 20

@@ -14,7 +14,6 @@ from paytally.functions.dates import export_stamp
 from paytally.functions.money import or_zero
 from paytally.model import RESULT_COLUMNS, RESULT_SCHEMA, RUN, TOLERANCE
 from paytally.operators import reports
-from paytally.operators.ordering import number_rows
 from paytally.plans.concurrency import run_together
 from paytally.plans.sheet_audit import REPORT_ORDER, SheetAudit, audit_sheets
 from paytally.sources.folders import read_folder, run_folder, write_files
@@ -125,7 +124,7 @@ def export_workbooks(
     before = F.col("position") - 1
     part = F.floor(before / rows_per_file) + 1
     name = F.concat_ws("_", F.lit(EXPORT_NAME), F.lit(export_stamp(run_date)), F.when(part > 1, part))
-    rows = number_rows(audit.rows, RUN, REPORT_ORDER).select(
+    rows = audit.ordered_results().select(
         F.format_string("%s/%s.xlsx", run_folder(), name).alias("path"),
         (before % rows_per_file + 1).alias("line"),
         *EXPORT_COLUMNS,

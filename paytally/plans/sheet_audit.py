@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paytally.model import ACCOUNT, INVOICE, RESULT_COLUMNS, RUN, TOLERANCE
 from paytally.operators import layout, routing
 from paytally.operators.matching import classify
+from paytally.operators.ordering import number_rows
 from paytally.operators.reading import Reading, read_invoices, read_ledgers
 from paytally.operators.skew import lookup
 from paytally.plans.concurrency import run_together
@@ -37,6 +38,11 @@ class SheetAudit:
         """One classified row per ledger row, plus one per employee who is only invoiced."""
         return self.rows.select(RESULT_COLUMNS)
 
+    def ordered_results(self) -> DataFrame:
+        """The results with their ``position`` in the run, by ``REPORT_ORDER``."""
+        numbered = number_rows(self.rows, RUN, REPORT_ORDER)
+        return numbered.select(*RUN, "position", *RESULT_COLUMNS[len(RUN) :])
+
     @property
     def unrecognized(self) -> DataFrame:
         """The files that were left out because their names fit no rule."""
@@ -54,18 +60,13 @@ def audit_sheets(
     """Audit the active files of every ready run. A broken file fails only whom it concerns."""
     routed = routing.route_files(source.files, registry)
     active = routing.in_ready_runs(routing.latest_file_per_slot(routed))
-    sheets = layout.locate_headers(source, active, registry)
-    headers = stage(sheets.files)
+    sheets = layout.locate_headers(source, active, registry).staged()
 
     upload_order = Window.partitionBy(RUN).orderBy("first_arrived_at", "first_file_id")
-    invoice_layouts = layout.invoice_layout(headers, registry)
-    invoiced = invoice_layouts.select(*INVOICE, F.rank().over(upload_order).alias("upload_rank"))
-    ledger_layouts = layout.ledger_layout(headers, registry).join(invoiced, INVOICE, "semi")
-    invoices, ledgers = run_together(
-        routed.sparkSession,
-        lambda: read_invoices(sheets.rows, stage(invoice_layouts), registry),
-        lambda: read_ledgers(sheets.rows, stage(ledger_layouts), registry),
+    invoiced = sheets.files.where(~routing.is_ledger()).select(
+        *RUN, F.col("slot").alias("fornecedor"), F.rank().over(upload_order).alias("upload_rank")
     )
+    invoices, ledgers = _read_both_sides(sheets, registry, invoiced)
 
     outcomes = stage(_first_failures(invoiced, invoices, ledgers))
     failed = F.col("failure").isNotNull()
@@ -81,15 +82,6 @@ def audit_sheets(
     )
 
 
-def _first_failures(invoiced: DataFrame, invoices: Reading, ledgers: Reading) -> DataFrame:
-    """Add each invoiced supplier's ``failure``: the invoice's if it has one, else the ledger's."""
-    failure = F.struct("file_id", "code", "row_idx", "message")
-    of_invoice = invoices.rejected.select(*INVOICE, failure.alias("of_invoice"))
-    of_ledger = ledgers.rejected.select(*INVOICE, failure.alias("of_ledger"))
-    both = invoiced.join(of_invoice, INVOICE, "left").join(of_ledger, INVOICE, "left")
-    return both.select(*invoiced.columns, F.coalesce("of_invoice", "of_ledger").alias("failure"))
-
-
 def open_every(source: SheetSource, registry: Registry, slots: Collection[str]) -> Sheets:
     """The headers and rows of all files in those slots, replaced ones included."""
     return layout.locate_headers(source, routing.route_files(source.files, registry), registry, slots)
@@ -102,13 +94,44 @@ def open_active(source: SheetSource, registry: Registry, slots: Collection[str])
     return layout.locate_headers(source, active, registry, slots)
 
 
-def read_active_invoices(source: SheetSource, registry: Registry = BUILT_IN) -> Reading:
-    """Totals per employee from every supplier's active invoice."""
-    sheets = open_active(source, registry, registry.names)
-    return read_invoices(sheets.rows, stage(layout.invoice_layout(sheets.files, registry)), registry)
+def read_active_invoices(
+    source: SheetSource, registry: Registry = BUILT_IN, suppliers: Collection[str] | None = None
+) -> Reading:
+    """Totals per employee from the active invoices of the named suppliers, or of all."""
+    sheets = open_active(source, registry, registry.names if suppliers is None else suppliers)
+    return read_invoices(sheets, registry)
 
 
 def read_active_ledgers(source: SheetSource, registry: Registry = BUILT_IN) -> Reading:
     """Expected amounts for every registered supplier from each run's active ledger."""
-    sheets = open_active(source, registry, [LEDGER_SLOT])
-    return read_ledgers(sheets.rows, stage(layout.ledger_layout(sheets.files, registry)), registry)
+    return read_ledgers(open_active(source, registry, [LEDGER_SLOT]), registry)
+
+
+def validate_files(source: SheetSource, registry: Registry = BUILT_IN) -> DataFrame:
+    """Every fault of every active file, so that it can be sent again before its run is ready.
+
+    Unlike the audit's errors, these include a ledger's faults for suppliers that have no invoice
+    yet or a broken one.
+    """
+    sheets = open_active(source, registry, [LEDGER_SLOT, *registry.names]).staged()
+    invoices, ledgers = _read_both_sides(sheets, registry)
+    return invoices.rejected.unionByName(ledgers.rejected)
+
+
+def _read_both_sides(
+    sheets: Sheets, registry: Registry, invoiced: DataFrame | None = None
+) -> list[Reading]:
+    return run_together(
+        sheets.files.sparkSession,
+        lambda: read_invoices(sheets, registry),
+        lambda: read_ledgers(sheets, registry, invoiced),
+    )
+
+
+def _first_failures(invoiced: DataFrame, invoices: Reading, ledgers: Reading) -> DataFrame:
+    """Add each invoiced supplier's ``failure``: the invoice's if it has one, else the ledger's."""
+    failure = F.struct("file_id", "code", "row_idx", "message")
+    of_invoice = invoices.rejected.select(*INVOICE, failure.alias("of_invoice"))
+    of_ledger = ledgers.rejected.select(*INVOICE, failure.alias("of_ledger"))
+    both = invoiced.join(of_invoice, INVOICE, "left").join(of_ledger, INVOICE, "left")
+    return both.select(*invoiced.columns, F.coalesce("of_invoice", "of_ledger").alias("failure"))

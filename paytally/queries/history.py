@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators import history
-from paytally.operators.matching import usable_entries
+from paytally.operators.matching import usable_entries, usable_lines
 from paytally.queries.feeds import totals_per_employee
-from paytally.queries.inputs import feed_audit, ledger_entries
+from paytally.queries.inputs import feed_audit, invoice_lines, ledger_entries
 
 
 def divergence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,8 @@ def billed_after_leaving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Former employees whom a supplier still bills, and what that has cost so far."""
     ledger = usable_entries(ledger_entries(spark, data_dir))
     return history.billed_after_leaving(totals_per_employee(spark, data_dir), ledger)
+
+
+def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each supplier changed an employer's prices, and by how much."""
+    return history.price_adjustments(usable_lines(invoice_lines(spark, data_dir)))

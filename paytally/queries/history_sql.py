@@ -93,3 +93,19 @@ FROM (
     FROM unlisted u ASOF JOIN listed l
         ON u.empresa_id = l.empresa_id AND u.matricula = l.matricula AND u.ciclo > l.ciclo)
 """
+
+PRICE_ADJUSTMENTS = f"""{WITH_RESULTS},
+prices AS (
+    SELECT {ACCOUNT}, certif, plano, idade, max(desconto::{TOTAL} + custo) AS price
+    FROM lines WHERE custo IS NOT NULL GROUP BY ALL),
+moves AS (
+    SELECT {INVOICE}, now.price, earlier.price AS was, count(*) OVER invoices AS compared
+    FROM prices now ASOF JOIN (SELECT * REPLACE (ciclo || ' end' AS ciclo) FROM prices) earlier
+        USING ({ENROLMENT}, certif, plano, idade, ciclo)
+    WHERE now.price < 2 * was AND was < 2 * now.price
+    WINDOW invoices AS (PARTITION BY {INVOICE}))
+SELECT {INVOICE}, compared, count(*) AS adjusted, sum(price) / sum(was) - 1 AS rate,
+    sum(price - was)::{TOTAL} AS monthly_effect
+FROM moves WHERE price <> was
+GROUP BY {INVOICE}, compared, price > was HAVING 2 * adjusted > compared
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators import feed_checks, identity
+from paytally.plans import triage
 from paytally.queries.inputs import feed_audit, invoice_lines, ledger_entries
 
 
@@ -59,3 +60,8 @@ def suggest_id_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old, new and mistyped ids under which one family has been billed."""
     return identity.linked_employee_ids(invoice_lines(spark, data_dir))
+
+
+def divergence_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every diverging account with its most probable cause, from the other checks combined."""
+    return triage.divergence_causes(feed_audit(spark, data_dir))

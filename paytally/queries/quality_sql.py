@@ -1,6 +1,7 @@
 """What the checks of the typed feeds return, in DuckDB SQL."""
 
 from paytally.queries.feeds_sql import ACCOUNT, INVOICE, TOTAL, WITH_RESULTS
+from paytally.queries.history_sql import BILLED_AFTER_LEAVING, OFFSETTING_DIFFERENCES
 from paytally.queries.sheets_sql import SPACES
 
 _WELL_FORMED = "regexp_full_match(certif, '[0-9]+/[0-9]+')"
@@ -103,3 +104,26 @@ reached AS (
 SELECT empresa_id, matricula, min(other) AS group_id, count(*) AS group_size
 FROM reached GROUP BY ALL HAVING group_size > 1
 """
+
+_USABLE_LINKS = LINKED_EMPLOYEE_IDS.replace("invoice_lines", "lines")
+
+DIVERGENCE_CAUSES = f"""{WITH_RESULTS},
+repeats AS (SELECT {ACCOUNT}, sum(extra_desconto) AS extra FROM ({DUPLICATE_LIVES}) GROUP BY ALL),
+reversals AS ({OFFSETTING_DIFFERENCES})
+SELECT {ACCOUNT}, diferenca,
+    CASE WHEN result_rows > 1 THEN 'listed_twice'
+         WHEN abs(diferenca - extra) <= 0.05 THEN 'billed_twice'
+         WHEN state <> '💰 Divergência de valor' AND (empresa_id, matricula) IN (
+             SELECT empresa_id, matricula FROM ({_USABLE_LINKS})) THEN 'other_id'
+         WHEN ({ACCOUNT}) IN (SELECT {ACCOUNT} FROM ({BILLED_AFTER_LEAVING}))
+         THEN 'left_the_employer'
+         WHEN ({ACCOUNT}) IN (
+             SELECT {ACCOUNT} FROM reversals UNION
+             SELECT empresa_id, next_ciclo, fornecedor, matricula FROM reversals) THEN 'timing'
+         WHEN ({ACCOUNT}) IN (SELECT {ACCOUNT} FROM ({EXPLAIN_BY_LIFE})) THEN 'unlisted_person'
+         ELSE 'unexplained' END AS cause
+FROM (SELECT {ACCOUNT}, sum(diferenca)::{TOTAL} AS diferenca FROM divergent GROUP BY ALL)
+JOIN (SELECT {ACCOUNT}, count(*) AS result_rows, min(status) AS state FROM results GROUP BY ALL)
+    USING ({ACCOUNT})
+LEFT JOIN repeats USING ({ACCOUNT})
+"""

@@ -7,7 +7,13 @@ from paytally.extra_suppliers import QUILVARA, ZEFIRA_ODONTO
 from paytally.operators import extraction, layout, routing, sheet_checks
 from paytally.operators import layout_families as families
 from paytally.operators.reading import read_invoices
-from paytally.plans.sheet_audit import SheetAudit, audit_sheets, open_active, open_every
+from paytally.plans.sheet_audit import (
+    SheetAudit,
+    audit_sheets,
+    open_active,
+    open_every,
+    validate_files,
+)
 from paytally.queries.inputs import cell_tables
 from paytally.sources.tables import read_registry, write_table
 from paytally.sources.workspace import new_folder, stage
@@ -27,6 +33,17 @@ def supplier_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sheets(cell_tables(spark, data_dir), read_registry(spark, data_dir)).errors
 
 
+def ordered_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All suppliers' results, stacked and numbered per run in the order that analysts read them."""
+    registry = read_registry(spark, data_dir)
+    return audit_sheets(cell_tables(spark, data_dir), registry).ordered_results()
+
+
+def validate_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each active file, whether or not its run is ready to be audited."""
+    return validate_files(cell_tables(spark, data_dir), read_registry(spark, data_dir))
+
+
 def custom_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole audit with one more supplier, which is registered by its layout alone."""
     registry = read_registry(spark, data_dir).register(ZEFIRA_ODONTO)
@@ -66,10 +83,7 @@ def lines_numeric_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active ledgers as one long table of expected amounts per supplier and employee."""
-    registry = read_registry(spark, data_dir)
-    sheets = open_active(cell_tables(spark, data_dir), registry, [LEDGER_SLOT])
-    layouts = stage(layout.ledger_layout(sheets.files, registry))
-    return extraction.ledger_expected(sheets.rows, layouts)
+    return extraction.ledger_expected(_active_ledger_cells(spark, data_dir))
 
 
 def dropped_invoice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +97,16 @@ def footer_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_checks.footer_totals(_active_invoice_cells(spark, data_dir))
 
 
+def ignored_ledger_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts in the active ledgers that are read as 0 or not at all, mostly for being text."""
+    return sheet_checks.ignored_ledger_amounts(_active_ledger_cells(spark, data_dir))
+
+
+def ledger_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the deductions read from each block of a ledger add up to its printed total."""
+    return sheet_checks.ledger_footer_totals(_active_ledger_cells(spark, data_dir))
+
+
 def borrowed_ledger_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a supplier's expected amounts come from a neighbour's block of the active ledger."""
     registry = read_registry(spark, data_dir)
@@ -107,8 +131,7 @@ def replaced_invoice_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, source = read_registry(spark, data_dir), cell_tables(spark, data_dir)
     versions = sheet_checks.last_two_files(routing.route_files(source.files, registry))
     sheets = layout.locate_headers(source, versions, registry, registry.names)
-    layouts = stage(layout.invoice_layout(sheets.files, registry))
-    return sheet_checks.invoice_changes(read_invoices(sheets.rows, layouts, registry), layouts)
+    return sheet_checks.invoice_changes(read_invoices(sheets, registry), versions)
 
 
 def _set_errors_aside(audit: SheetAudit) -> DataFrame:
@@ -129,6 +152,12 @@ def _active_invoice_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.invoice_cells(sheets.rows, layouts, registry)
 
 
+def _active_ledger_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    registry = read_registry(spark, data_dir)
+    sheets = open_active(cell_tables(spark, data_dir), registry, [LEDGER_SLOT])
+    return extraction.ledger_cells(sheets.rows, stage(layout.ledger_layout(sheets.files, registry)))
+
+
 def _lines_under(policy: str, spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_registry(spark, data_dir)
     slots = [supplier.name for supplier in registry if supplier.row_policy == policy]

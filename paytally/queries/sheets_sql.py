@@ -5,6 +5,7 @@ from paytally.queries.files_sql import WITH_FILES
 
 MONEY = "DECIMAL(18, 6)"
 SPACES = r"[\s\pZ\x0b\x85]+"
+_ENTRY = "(nome, desconto_esperado, fatura_esperada, custo_esperado) AS entry"
 
 # One row per cell that is not empty, with every reading of it that the rules need.
 _CELLS = rf"""
@@ -144,6 +145,26 @@ def _with_supplier(values: str, query: str) -> str:
 
 RECONCILE_ALL_SUPPLIERS = f"{WITH_SHEETS} SELECT * FROM results"
 
+ORDERED_RESULTS = f"""{WITH_SHEETS},
+first_uploads AS (
+    SELECT empresa_id, ciclo, slot AS fornecedor, min((arrived_at, file_id)) AS upload
+    FROM routed GROUP BY ALL)
+SELECT empresa_id, ciclo,
+    row_number() OVER (PARTITION BY empresa_id, ciclo ORDER BY upload, matricula, row_idx)
+        AS position,
+    r.* EXCLUDE (empresa_id, ciclo, entry)
+FROM (SELECT DISTINCT *, {_ENTRY} FROM results) r JOIN first_uploads USING ({INVOICE})
+LEFT JOIN (SELECT {ACCOUNT}, row_idx, {_ENTRY} FROM expected) USING ({ACCOUNT}, entry)
+"""
+
+FILE_FAULT_CODES = f"""{WITH_SHEETS}
+SELECT {INVOICE}, file_id, code, bad_row AS row_idx FROM invoice_verdicts
+WHERE age = 1 AND code IS NOT NULL
+UNION ALL
+SELECT {INVOICE}, file_id, coalesce(problem, 'LEDGER_EMPTY'), NULL
+FROM ledger_layouts ANTI JOIN expected USING (file_id, fornecedor) WHERE age = 1
+"""
+
 SUPPLIER_ERROR_CODES = f"""{WITH_SHEETS}
 SELECT * FROM (
     SELECT {INVOICE}, CASE WHEN i.code IS NULL THEN l.file_id ELSE i.file_id END AS file_id,
@@ -226,14 +247,46 @@ LEFT JOIN (
     WHERE starts_with(k.heading, 'total') AND d.money IS NOT NULL GROUP BY ALL) USING (file_id)
 """
 
-BORROWED_LEDGER_COLUMNS = f"""{WITH_SHEETS}
-SELECT file_id, fornecedor, role, block_col, col_idx, max(col) AS owner_col,
-    arg_max(heading, col) AS owner_heading
-FROM (
+_WITH_BLOCK_CELLS = f"""{WITH_SHEETS},
+block_columns AS (
     SELECT *, unnest(['fatura', 'desconto', 'custo']) AS role,
         unnest([fatura_col, desconto_col, custo_col]) AS col_idx
-    FROM ledger_layouts WHERE age = 1 AND problem IS NULL)
-JOIN ledger_cells USING (file_id)
+    FROM ledger_layouts WHERE age = 1 AND problem IS NULL),
+block_cells AS (
+    SELECT file_id, row_idx, {INVOICE}, role, any_value(c) FILTER (col = mat_col) AS k,
+        any_value(c) FILTER (col = nome_col) AS n, any_value(c) FILTER (col = col_idx) AS v
+    FROM block_columns JOIN ledger_cells c USING (file_id)
+    WHERE row_idx >= header_row + 2 GROUP BY ALL)
+"""
+
+IGNORED_LEDGER_AMOUNTS = f"""{_WITH_BLOCK_CELLS}
+SELECT file_id, row_idx, {INVOICE}, role,
+    CASE WHEN k.id IS NULL THEN 'text_id' WHEN v.amount IS NULL THEN 'no_number'
+         ELSE 'numeric_text' END AS reason,
+    v.content AS text, v.amount AS amount
+FROM block_cells
+WHERE v.truthy AND (regexp_full_match(k.heading, '[0-9]+') OR k.id IS NOT NULL AND v.number IS NULL
+    AND (v.kind <> 'text' OR regexp_matches(v.content, '[0-9#]')))
+"""
+
+LEDGER_FOOTER_CHECK = f"""{_WITH_BLOCK_CELLS}
+SELECT *, (footer_total - lines_total)::{TOTAL} AS gap,
+    CASE WHEN gap IS NULL THEN 'no_footer' WHEN abs(gap) <= 0.05 THEN 'match' ELSE 'mismatch'
+    END AS verdict
+FROM (
+    SELECT {INVOICE}, file_id, sum(desconto_esperado)::{TOTAL} AS lines_total
+    FROM expected GROUP BY ALL)
+LEFT JOIN (
+    SELECT {INVOICE}, arg_max(v.money, row_idx)::{TOTAL} AS footer_total FROM block_cells
+    WHERE role = 'desconto' AND v.money IS NOT NULL AND k.id IS NULL
+        AND (k.heading LIKE 'total%' OR n.heading LIKE 'total%')
+    GROUP BY ALL) USING ({INVOICE})
+"""
+
+BORROWED_LEDGER_COLUMNS = f"""{_WITH_BLOCK_CELLS}
+SELECT file_id, fornecedor, role, block_col, col_idx, max(col) AS owner_col,
+    arg_max(heading, col) AS owner_heading
+FROM block_columns JOIN ledger_cells USING (file_id)
 WHERE row_idx = header_row AND col <= col_idx AND heading <> ''
 GROUP BY ALL HAVING owner_col <> block_col
 """

@@ -33,6 +33,10 @@ class Sheets:
     files: DataFrame
     rows: DataFrame
 
+    def staged(self) -> Sheets:
+        """The same, with ``files`` computed once for the several steps that will use it."""
+        return Sheets(stage(self.files), self.rows)
+
 
 @dataclass(frozen=True)
 class CellTables:

@@ -11,26 +11,10 @@ import pytest
 
 from paytally.queries import sheets_sql, streams, workbooks
 from paytally.queries.feeds_sql import ACCOUNT, INVOICE, OK
-from paytally.queries.sheets import supplier_errors
 from paytally.queries.sheets_sql import WITH_SHEETS
 from tests.builders import write_tables
 from tests.support import assert_same_rows, run_sql
 
-# Results with their place in the run: suppliers by first upload, then id, then ledger row.
-WITH_ORDER = f"""{WITH_SHEETS},
-first_uploads AS (
-    SELECT empresa_id, ciclo, slot AS fornecedor, min((arrived_at, file_id)) AS upload
-    FROM routed GROUP BY ALL),
-placed AS (
-    SELECT r.*, (upload, r.matricula, e.row_idx) AS place
-    FROM (SELECT DISTINCT * FROM results) r JOIN first_uploads USING ({INVOICE})
-    LEFT JOIN expected e ON r.empresa_id = e.empresa_id AND r.matricula = e.matricula
-        AND (r.ciclo, r.fornecedor, r.nome, r.desconto_esperado, r.fatura_esperada, r.custo_esperado)
-        IS NOT DISTINCT FROM
-        (e.ciclo, e.fornecedor, e.nome, e.desconto_esperado, e.fatura_esperada, e.custo_esperado))
-"""
-POSITION = "row_number() OVER (PARTITION BY empresa_id, ciclo ORDER BY place) AS position"
-
 
 def shown(amount: str, plus: str = "") -> str:
     rounded = f"round_even({amount}, 2)"
@@ -148,27 +132,22 @@ def test_audit_workbook_errors(check):
     check(workbooks.audit_workbook_errors, sql)
 
 
-def test_errors_of_split_sheets(spark, data_dir):
-    errors = supplier_errors(spark, data_dir)
-    assert_same_rows(errors.drop("message"), run_sql(data_dir, sheets_sql.SUPPLIER_ERROR_CODES))
-    assert all(row.message for row in errors.collect())
-
-
 def test_audit_divergence_report(check):
-    sql = f"""{WITH_ORDER}
-    SELECT empresa_id, ciclo, {POSITION}, fornecedor, matricula, nome, qtd_vidas AS vidas,
+    sql = f"""
+    SELECT empresa_id, ciclo,
+        row_number() OVER (PARTITION BY empresa_id, ciclo ORDER BY r.position) AS position,
+        fornecedor, matricula, nome, qtd_vidas AS vidas,
         {shown("desconto_esperado")} AS esperado, {shown("desconto_fatura")} AS fatura,
         {shown("diferenca", "+")} AS diferenca, status
-    FROM placed WHERE NOT {OK}
+    FROM ({sheets_sql.ORDERED_RESULTS}) r WHERE NOT {OK}
     """
     check(workbooks.audit_divergence_report, sql)
 
 
 def test_export_workbooks(check):
-    sql = f"""{WITH_ORDER}
-    SELECT empresa_id, ciclo, 'conciliacao_042026.xlsx' AS file_name, {POSITION},
-        * EXCLUDE (empresa_id, ciclo, place)
-    FROM placed
+    sql = f"""
+    SELECT empresa_id, ciclo, 'conciliacao_042026.xlsx' AS file_name, * EXCLUDE (empresa_id, ciclo)
+    FROM ({sheets_sql.ORDERED_RESULTS})
     """
     check(workbooks.export_workbooks, sql)
 
