@@ -1,13 +1,14 @@
 """Telling from its content whether a file is a ledger or whose invoice it is."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.cells import text_of
-from paytally.sources.workspace import stage
+from paytally.sources.workspace import checkpoint, stage
 
 # The model's size: how many of the words that are commonest among the training files it weighs.
 VOCABULARY_SIZE = 2048
@@ -20,31 +21,28 @@ def classify_files(routed: DataFrame, sheet_rows: DataFrame, cutoff: str) -> Dat
     part. Files without rows are left out.
     """
     words = stage(_words(sheet_rows))
-    files = routed.join(words.select("file_id").distinct(), "file_id").withColumn(
-        "is_known", F.col("slot").isNotNull() & (F.col("ciclo") < cutoff)
-    )
-    files = stage(files.select("file_id", "slot", "is_known"))
-    known, unknown = files.where("is_known"), files.where(~F.col("is_known"))
+    is_known = F.col("slot").isNotNull() & (F.col("ciclo") < cutoff)
+    uses = words.join(routed.where(is_known), "file_id").groupBy("word").count()
+    commonest = checkpoint(uses.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE))
+    weighed = F.collect_list(F.when(F.col("count") > 0, F.col("word"))).alias("words")
+    bags = words.join(F.broadcast(commonest), "word", "left").groupBy("file_id").agg(weighed)
+    files = stage(routed.select("file_id", "slot", "ciclo").join(bags, "file_id"))
+    known, unknown = files.where(is_known), files.where(~is_known)
 
     slots = sorted(row.slot for row in known.select("slot").distinct().collect())
     if len(slots) < 2:
         only, certainty = (slots[0], 1.0) if slots else (None, None)
         return _proposals(unknown, F.lit(only), F.lit(certainty))
 
-    commonest = words.join(known, "file_id").groupBy("word").count().orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in commonest.take(VOCABULARY_SIZE)]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    in_vocabulary = F.broadcast(commonest.limit(VOCABULARY_SIZE).select("word"))
-    bags = words.join(in_vocabulary, "word").groupBy("file_id").agg(F.collect_list("word").alias("words"))
-    described = counter.transform(
-        stage(files.join(bags, "file_id", "left").withColumn("words", F.coalesce("words", F.array())))
-    )
-
+    vocabulary = [row.word for row in commonest.collect()]
+    steps = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
+        LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=25),
+    ]
     label = F.array_position(F.lit(slots), F.col("slot")) - 1
-    learner = LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=25)
-    model = learner.fit(described.where("is_known").withColumn("label", label))
+    model = Pipeline(stages=steps).fit(known.withColumn("label", label))
     return _proposals(
-        model.transform(described.where(~F.col("is_known"))),
+        model.transform(unknown),
         F.get(F.lit(slots), F.col("prediction").cast("int")),
         F.array_max(vector_to_array("probability")),
     )
@@ -58,7 +56,7 @@ def _words(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.select("file_id", word.alias("word")).distinct()
 
 
-def _proposals(files: DataFrame, slot, confidence) -> DataFrame:
+def _proposals(files: DataFrame, slot: Column, confidence: Column) -> DataFrame:
     return files.select(
         "file_id",
         "slot",

@@ -20,12 +20,15 @@ def score_divergences(results: DataFrame, calendar: DataFrame, cutoff: str) -> D
     described only by its own month and earlier ones. ``lasted`` is the true outcome, if known.
     """
     cases = stage(_cases(results, calendar)).withColumn("features", array_to_vector("traits"))
-    training = cases.where(F.col("next_ciclo") < cutoff).withColumn("label", F.col("lasted").cast("int"))
+    training = cases.where(F.col("next_ciclo") < cutoff)
     recent = cases.where(F.col("ciclo") >= cutoff)
     if training.select("lasted").distinct().count() < 2:
         return recent.select(*ACCOUNT, "lasted", F.lit(0.5).alias("score"))
-    forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=5, seed=0)
-    scored = forest.fit(training).transform(recent)
+    # Without resampling, the model does not depend on how the cases are partitioned.
+    forest = RandomForestClassifier(
+        numTrees=30, maxDepth=6, minInstancesPerNode=5, bootstrap=False, seed=0
+    )
+    scored = forest.fit(training.withColumn("label", F.col("lasted").cast("int"))).transform(recent)
     return scored.select(*ACCOUNT, "lasted", vector_to_array("probability")[1].alias("score"))
 
 

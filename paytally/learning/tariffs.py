@@ -51,7 +51,7 @@ def _levels(past: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _medians(rows: DataFrame, keys: list[str], logarithm: Column, name: str) -> DataFrame:
-    """Each key's median and number of ``lines``, from a histogram that is built before the shuffle."""
+    """Each key's median and number of ``lines``, from a histogram built before the shuffle."""
     histogram = rows.groupBy(*keys, F.rint(logarithm / _BIN)).agg(
         F.min(logarithm).alias("value"), F.count("*").alias("lines")
     )

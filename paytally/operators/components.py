@@ -18,38 +18,37 @@ def connected_components(links: DataFrame, scope: list[str]) -> DataFrame:
     ``links`` has the ``scope`` columns, ``node`` and ``other``. Equal nodes in different scopes
     are different nodes, and a node that is linked only to itself is left out.
     """
-    downward = checkpoint(
-        links.where(F.col("node") != F.col("other"))
-        .select(*scope, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        .distinct()
-    )
+    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    proper = links.where(F.col("node") != F.col("other"))
+    downward = checkpoint(proper.select(*scope, *ends).distinct())
     while not _is_star_forest(downward, scope):
         downward = checkpoint(_small_star(_large_star(downward, scope), scope))
     members = F.explode(F.array("node", "other")).alias("node")
     return downward.select(*scope, members, F.col("other").alias("component")).distinct()
 
 
-def _with_lowest(rows: DataFrame, downward: DataFrame, scope: list[str], end: str) -> DataFrame:
+def _with_lowest(downward: DataFrame, scope: list[str], end: str) -> DataFrame:
     """Add ``lowest``: the smallest neighbour of the link's given end, or that end itself."""
     lowest = downward.groupBy(*scope, F.col("node").alias(end)).agg(F.min("other").alias("lowest"))
-    return lookup(rows, lowest, [*scope, end], "left").withColumn("lowest", F.coalesce("lowest", end))
+    joined = lookup(downward, lowest, [*scope, end], "left")
+    return joined.withColumn("lowest", F.coalesce("lowest", end))
 
 
 def _large_star(downward: DataFrame, scope: list[str]) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    handed_over = _with_lowest(downward, downward, scope, "other")
+    handed_over = _with_lowest(downward, scope, "other")
     return handed_over.select(*scope, "node", F.col("lowest").alias("other"))
 
 
 def _small_star(downward: DataFrame, scope: list[str]) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
     node = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    relinked = _with_lowest(downward, downward, scope, "node")
+    relinked = _with_lowest(downward, scope, "node")
     return relinked.select(*scope, node.alias("node"), F.col("lowest").alias("other")).distinct()
 
 
 def _is_star_forest(downward: DataFrame, scope: list[str]) -> bool:
     """Whether every node that links down to another has no further link of either direction."""
     ends = downward.select(*scope, F.posexplode(F.array("other", "node")).alias("is_upper", "end"))
-    nodes = ends.groupBy(*scope, "end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("links"))
-    return nodes.where((F.col("is_upper") == 1) & (F.col("links") > 1)).isEmpty()
+    unsettled = (F.max("is_upper") == 1) & (F.count("*") > 1)
+    return ends.groupBy(*scope, "end").agg(unsettled.alias("open")).where("open").isEmpty()

@@ -52,7 +52,8 @@ def newer_than(
 
 def compare_audits(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per invoice, how many divergences were resolved, left open or introduced between audits."""
-    rows = before.withColumn("after", F.lit(False)).unionByName(after.withColumn("after", F.lit(True)))
+    before = before.withColumn("after", F.lit(False))
+    rows = before.unionByName(after.withColumn("after", F.lit(True)))
     was, is_now = diverges() & ~F.col("after"), diverges() & F.col("after")
     accounts = rows.groupBy(ACCOUNT).agg(
         F.bool_or(was).alias("was"),

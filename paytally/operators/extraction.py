@@ -43,7 +43,8 @@ def is_line() -> Column:
     truthy policy then drops zero deductions; the numeric one keeps them and drops text.
     """
     deduction = F.col("deduction")
-    billed = F.when(F.col("lenient"), is_truthy(deduction)).otherwise(number_of(deduction).isNotNull())
+    is_number = number_of(deduction).isNotNull()
+    billed = F.when(F.col("lenient"), is_truthy(deduction)).otherwise(is_number)
     return F.col("in_data") & employee_id(F.col("key")).isNotNull() & billed
 
 

@@ -106,10 +106,13 @@ def broken_families(lines: DataFrame) -> DataFrame:
 
 def name_variants(ledger: DataFrame) -> DataFrame:
     """Employees whose name is spelt in several ways; one folded spelling means it is cosmetic."""
-    spellings = usable_entries(ledger).where(F.col("nome").isNotNull()).groupBy(*EMPLOYEE, "nome").count()
     commonest = F.min(F.struct((-F.col("count")).alias("rarity"), "nome"))
     return (
-        spellings.withColumn("folded", fold(F.col("nome")))
+        usable_entries(ledger)
+        .where(F.col("nome").isNotNull())
+        .groupBy(*EMPLOYEE, "nome")
+        .count()
+        .withColumn("folded", fold(F.col("nome")))
         .groupBy(EMPLOYEE)
         .agg(
             commonest["nome"].alias("usual_name"),
@@ -120,7 +123,9 @@ def name_variants(ledger: DataFrame) -> DataFrame:
     )
 
 
-def explain_by_life(results: DataFrame, lines: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+def explain_by_life(
+    results: DataFrame, lines: DataFrame, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
     """Lines whose deduction alone accounts for an overcharge, such as an unlisted dependant."""
     overcharge = F.when(F.col("status") == AMOUNT_DIFFERS, F.col("diferenca"))
     overcharged = (

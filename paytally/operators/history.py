@@ -83,17 +83,16 @@ def offsetting_differences(
     results: DataFrame, calendar: DataFrame, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """Divergences that the next audit reverses, which points to timing and not to an error."""
+    open_difference = F.max(F.when(diverges(), F.col("diferenca")))
     accounts = (
         results.groupBy(ACCOUNT)
-        .agg(F.count("*").alias("rows"), F.max(F.when(diverges(), F.col("diferenca"))).alias("open"))
-        .where((F.col("rows") == 1) & F.col("open").isNotNull())
+        .agg(F.count("*").alias("rows"), open_difference.alias("diferenca"))
+        .where((F.col("rows") == 1) & F.col("diferenca").isNotNull())
     )
-    following = F.when(in_next_audit(), F.lead("open").over(by_month()))
+    following = F.when(in_next_audit(), F.lead("diferenca").over(by_month()))
     return (
         lookup(accounts, calendar, INVOICE)
-        .select(
-            *ACCOUNT, "next_ciclo", F.col("open").alias("diferenca"), following.alias("next_diferenca")
-        )
+        .select(*ACCOUNT, "next_ciclo", "diferenca", following.alias("next_diferenca"))
         .withColumn("residue", (F.col("diferenca") + F.col("next_diferenca")).cast(TOTAL))
         .where(within("residue", tolerance))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.text import certificate_family
-from paytally.model import ACCOUNT, AGREEMENT, INVOICE, INVOICE_ONLY, LEDGER_ONLY, TOLERANCE
+from paytally.model import ACCOUNT, AGREEMENT, INVOICE, INVOICE_ONLY, LEDGER_ONLY, TOLERANCE, TOTAL
 from paytally.operators.components import connected_components
 from paytally.operators.matching import has_employee_id
 from paytally.operators.skew import lookup
@@ -39,7 +39,8 @@ def linked_employee_ids(lines: DataFrame) -> DataFrame:
         .where(F.col("ids") > 1)
     )
     links = lookup(members, shared, family).withColumnRenamed("matricula", "node")
-    grouped = connected_components(links, ["empresa_id"]).toDF("empresa_id", "matricula", "group_id")
+    components = connected_components(links, ["empresa_id"])
+    grouped = components.toDF("empresa_id", "matricula", "group_id")
     group = ["empresa_id", "group_id"]
     sizes = grouped.groupBy(group).agg(F.count("*").alias("group_size"))
     return lookup(grouped, sizes, group).select(*grouped.columns, "group_size")
@@ -55,15 +56,13 @@ def suggest_id_matches(
     looked up by the digits that remain after dropping one, then two and so on, until it is found
     or the index would be larger than the comparisons it saves. The answer is exact either way.
     """
-    open_ends = stage(
-        results.where(F.col("status").isin(INVOICE_ONLY, LEDGER_ONLY))
-        .withColumn("amount", F.col("desconto_fatura") + F.col("desconto_esperado"))
-        .select(*ACCOUNT, "status", F.col("amount").cast(results.schema["desconto_fatura"].dataType))
-        .distinct()
-    )
+    amount = (F.col("desconto_fatura") + F.col("desconto_esperado")).cast(TOTAL).alias("amount")
+    one_sided = results.where(F.col("status").isin(INVOICE_ONLY, LEDGER_ONLY))
+    open_ends = stage(one_sided.select(*ACCOUNT, "status", amount).distinct())
     reaches = _reaches(open_ends.where(F.col("status") == LEDGER_ONLY), tolerance)
     charges = open_ends.where(F.col("status") == INVOICE_ONLY).drop("status")
-    pending = stage(_count_candidates(charges.withColumn("band", _band("amount", tolerance)), reaches))
+    charges = charges.withColumn("band", _band("amount", tolerance))
+    pending = stage(_count_candidates(charges, reaches))
 
     settled = []
     for radius in count(1):
@@ -88,6 +87,7 @@ def suggest_id_matches(
 
 
 def _band(amount: str, tolerance: Decimal) -> Column:
+    """The stretch of amounts, twice the tolerance wide, that an amount lies in."""
     return F.floor(F.col(amount) / F.lit(max(2 * tolerance, Decimal("0.01")))).try_cast("bigint")
 
 
@@ -99,7 +99,8 @@ def _reaches(unbilled: DataFrame, tolerance: Decimal) -> DataFrame:
     bands = F.sequence(_band("low", tolerance), _band("high", tolerance))
     covered = F.lag("high").over(Window.partitionBy(*_BAND, "matricula").orderBy("amount"))
     return (
-        unbilled.withColumns({"low": F.col("amount") - tolerance, "high": F.col("amount") + tolerance})
+        unbilled.withColumn("low", F.col("amount") - tolerance)
+        .withColumn("high", F.col("amount") + tolerance)
         .withColumn("band", F.explode(bands))
         .select(
             *_BAND,
@@ -118,6 +119,7 @@ def _count_candidates(charges: DataFrame, reaches: DataFrame) -> DataFrame:
         return rows.select(*_BAND, at.alias("amount"), *counts)
 
     band = Window.partitionBy(_BAND)
+    still_open = F.sum(F.col("opened") - F.col("closed")).over(band.orderBy("amount"))
     levels = (
         steps(charges, F.col("amount"), 0, 0)
         .union(steps(reaches, F.col("low"), 1, 0))
@@ -127,7 +129,7 @@ def _count_candidates(charges: DataFrame, reaches: DataFrame) -> DataFrame:
         .select(
             *_BAND,
             "amount",
-            F.sum(F.col("opened") - F.col("closed")).over(band.orderBy("amount")).alias("candidates"),
+            still_open.alias("candidates"),
             F.sum("opened").over(band).alias("crowd"),
         )
     )

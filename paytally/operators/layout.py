@@ -52,15 +52,16 @@ def locate_headers(
 
 def _first_headers(rows: DataFrame, registry: Registry, slots: list[str]) -> DataFrame:
     """Per file and slot, the first row that would be the header if the file had that slot."""
+    # One search of a row's whole text spares nearly all data rows the work cell by cell.
+    row_text = F.lower(F.array_join("cells.text", " "))
     mentions, claims = {}, []
 
     def claim(slot: str, sheet: str, word: str, fits: Column, rows_down: int = 0) -> None:
         on_sheet = F.col("sheet") == sheet
-        header = F.struct(F.lit(slot).alias("slot"), (F.col("row_idx") - rows_down).alias("header_row"))
-        claims.append(F.when(on_sheet & fits, header))
+        header_row = (F.col("row_idx") - rows_down).alias("header_row")
+        claims.append(F.when(on_sheet & fits, F.struct(F.lit(slot).alias("slot"), header_row)))
         if slot in slots:
-            # One search of the row's text spares nearly all data rows the work cell by cell.
-            mentions[sheet, word] = on_sheet & F.lower(F.array_join("cells.text", " ")).contains(word)
+            mentions[sheet, word] = on_sheet & row_text.contains(word)
 
     def has(heading: str) -> Column:
         return F.array_contains("headings", heading)
@@ -115,11 +116,18 @@ def invoice_layout(headers: DataFrame, registry: Registry) -> DataFrame:
         .when(F.col("header_row").isNull(), "INVOICE_HEADER_MISSING")
         .when(F.col("deduction_col").isNull() | lacks_cost, "INVOICE_COLUMNS_MISSING")
     )
-    invoices = _of_listed_sheets(headers.where(~is_ledger())).withColumnRenamed("slot", "fornecedor")
-    return invoices.withColumns(indexes).withColumn("problem", problem).drop("subheadings")
+    return (
+        _of_listed_sheets(headers.where(~is_ledger()))
+        .withColumnRenamed("slot", "fornecedor")
+        .withColumns(indexes)
+        .withColumn("problem", problem)
+        .drop("subheadings")
+    )
 
 
-def ledger_layout(headers: DataFrame, registry: Registry, block_width: int = BLOCK_WIDTH) -> DataFrame:
+def ledger_layout(
+    headers: DataFrame, registry: Registry, block_width: int = BLOCK_WIDTH
+) -> DataFrame:
     """One row per ledger file and supplier, with ``LEDGER_INDEXES`` and the first ``problem``.
 
     The search for a block's columns does not stop at the next block, so an incomplete block
@@ -131,7 +139,9 @@ def ledger_layout(headers: DataFrame, registry: Registry, block_width: int = BLO
 
     def next_subheading(role: str, start: Column) -> Column:
         end = F.col("block_col") + block_width - 1
-        return leftmost("subheadings", lambda text, at: at.between(start, end) & text.contains(role))
+        return leftmost(
+            "subheadings", lambda text, at: at.between(start, end) & text.contains(role)
+        )
 
     label = registry.setting("ledger_label", "string")
     blocks = (

@@ -63,13 +63,14 @@ def _links(distinct: DataFrame, similarity: Fraction) -> DataFrame:
     like_hub = stage(_similar(spokes, distinct, similarity))
     unlike_hub = spokes.where(~F.col("whole")).join(like_hub, ["node", "other"], "anti")
     others = members.select("bucket", F.col("node").alias("other"))
-    return like_hub.union(_similar(unlike_hub.drop("other").join(others, "bucket"), distinct, similarity))
+    remaining = unlike_hub.drop("other").join(others, "bucket")
+    return like_hub.union(_similar(remaining, distinct, similarity))
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, similarity: Fraction) -> DataFrame:
     pairs = pairs.select("node", "other").distinct()
     for end in ("node", "other"):
-        signatures = distinct.select(F.col("node").alias(end), F.col("signature").alias(f"of_{end}"))
+        signatures = distinct.select("node", "signature").toDF(end, f"of_{end}")
         pairs = lookup(pairs, signatures, [end])
     shared = F.size(F.array_intersect("of_node", "of_other")) * similarity.denominator
     required = F.size(F.array_union("of_node", "of_other")) * similarity.numerator
@@ -81,7 +82,8 @@ def _bucket_members(distinct: DataFrame, similarity: Fraction) -> DataFrame:
     uses = distinct.select("node", "fornecedor", F.explode("signature").alias("heading"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "heading")))["heading"]
     chosen = F.transform("places", lambda place: F.get("headings", place))
-    bucket = F.unhex(F.sha2(F.to_json(F.struct("fornecedor", "whole", chosen.alias("chosen"))), 256))
+    name = F.to_json(F.struct("fornecedor", "whole", chosen.alias("chosen")))
+    bucket = F.unhex(F.sha2(name, 256))
     return (
         lookup(uses, uses.groupBy(heading).count(), heading)
         .groupBy("node", "fornecedor")

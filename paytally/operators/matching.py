@@ -32,7 +32,7 @@ def usable_entries(ledger: DataFrame) -> DataFrame:
 
 
 def deductions_of(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The usable rows of both feeds in one table: the account, ``amount`` and whether ``billed``."""
+    """Both feeds' usable rows in one table: the account, ``amount`` and whether ``billed``."""
 
     def side(rows: DataFrame, amount: str, billed: bool) -> DataFrame:
         return rows.select(*ACCOUNT, F.col(amount).alias("amount"), F.lit(billed).alias("billed"))

@@ -54,9 +54,8 @@ def _no_such_sheet() -> tuple:
 
 def _message(**wording: tuple) -> Column:
     """Pick the template and arguments by ``problem``. Rows count from 1, as on screen."""
-    return F.coalesce(
-        *(
-            F.when(F.col("problem") == code, F.format_string(f"'%s' {template}", "file_name", *args))
-            for code, (template, *args) in wording.items()
-        )
-    )
+    messages = []
+    for code, (template, *arguments) in wording.items():
+        message = F.format_string(f"'%s' {template}", "file_name", *arguments)
+        messages.append(F.when(F.col("problem") == code, message))
+    return F.coalesce(*messages)

@@ -61,7 +61,8 @@ def read_invoices(sheets: Sheets, registry: Registry) -> Reading:
     )
     for supplier in registry:
         if supplier.reader:
-            totals = totals.unionByName(run_reader(supplier, rows, layouts), allowMissingColumns=True)
+            returned = run_reader(supplier, rows, layouts)
+            totals = totals.unionByName(returned, allowMissingColumns=True)
     totals = stage(totals)
 
     contents = totals.groupBy("file_id").agg(

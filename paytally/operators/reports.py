@@ -157,7 +157,8 @@ def summary_rollup(results: DataFrame) -> DataFrame:
     accounts = results.groupBy(ACCOUNT).agg(
         *_counts_and_totals(), total(F.abs("diferenca"), where=diverges()).alias("disputed")
     )
-    sums = [F.sum(each.name).cast(each.dataType).alias(each.name) for each in accounts.schema[len(ACCOUNT) :]]
+    sums = [F.sum(name).alias(name) for name in ("qtd_ok", "qtd_div")]
+    sums += [total(name).alias(name) for name in ("fat_total", "ref_total", "disputed")]
 
     def before(key: str) -> Column:
         return F.lag(key).over(Window.partitionBy(EMPLOYEE).orderBy(key))

@@ -101,14 +101,14 @@ def ledger_footer_totals(cells: DataFrame, tolerance: Decimal = TOLERANCE) -> Da
 
 def borrowed_ledger_columns(layouts: DataFrame) -> DataFrame:
     """Amount columns that were found under another title than the supplier's own."""
-    titles = columns_where("headings", lambda heading, at: (heading != "") & (at <= F.col("col_idx")))
+    titles = columns_where("headings", lambda text, at: (text != "") & (at <= F.col("col_idx")))
+    owner_heading = F.get("headings", "owner_col").alias("owner_heading")
     return (
         sound(layouts)
         .select("*", _by_role("{}_col").alias("role", "col_idx"))
         .withColumn("owner_col", F.array_max(titles))
         .where(F.col("owner_col") != F.col("block_col"))
-        .withColumn("owner_heading", F.get("headings", "owner_col"))
-        .select("file_id", "fornecedor", "role", "block_col", "col_idx", "owner_col", "owner_heading")
+        .select("file_id", "fornecedor", "role", "block_col", "col_idx", "owner_col", owner_heading)
     )
 
 

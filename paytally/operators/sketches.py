@@ -55,9 +55,8 @@ def difference_quantiles(results: DataFrame) -> DataFrame:
 
 def frequent_differences(results: DataFrame, one_in: int = 100) -> DataFrame:
     """Amounts that make up at least one in so many of a supplier's divergences, such as a fee."""
-    commonest = F.call_function(
-        "approx_top_k", F.col("diferenca"), F.lit(2 * one_in), F.lit(max(_SKETCH_ENTRIES, 100 * one_in))
-    )
+    reported, tracked = F.lit(2 * one_in), F.lit(max(_SKETCH_ENTRIES, 100 * one_in))
+    commonest = F.call_function("approx_top_k", F.col("diferenca"), reported, tracked)
     return (
         results.where(diverges())
         .groupBy("fornecedor")

@@ -36,7 +36,8 @@ def outer_join_by_key(
     if not found:
         return rows.join(table, keys, "full")
     crowded = F.broadcast(rows.sparkSession.createDataFrame(found, rows.select(keys).schema))
-    ordinary = rows.join(crowded, keys, "anti").join(table.join(crowded, keys, "anti"), keys, "full")
+    others = table.join(crowded, keys, "anti")
+    ordinary = rows.join(crowded, keys, "anti").join(others, keys, "full")
     partners = F.broadcast(table.join(crowded, keys, "semi"))
     return ordinary.unionByName(rows.join(crowded, keys, "semi").join(partners, keys, "left"))
 

@@ -7,7 +7,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.functions.money import diverges, or_zero, total
+from paytally.functions.money import diverges, total
 from paytally.model import RESULT_SCHEMA, RUN, TOLERANCE
 from paytally.operators import routing
 from paytally.operators.problems import ERROR_SCHEMA
@@ -66,8 +66,11 @@ class Backfill:
             self._store(months)
             for month in months:
                 yield month
-                file_system, mark = hadoop_path(self._spark, f"{self._record}/ciclo={quote(month, '')}")
-                file_system.createNewFile(mark)
+                self._record_finished(month)
+
+    def _record_finished(self, month: str) -> None:
+        file_system, mark = hadoop_path(self._spark, f"{self._record}/ciclo={quote(month, '')}")
+        file_system.createNewFile(mark)
 
     def _store(self, months: list[str]) -> None:
         cleared = self._spark.range(1).select(F.explode(F.lit(months)).alias("ciclo"))
@@ -101,5 +104,6 @@ class Backfill:
             routing.cycle_readiness(routed, self._registry)
             .join(audited, RUN, "left")
             .join(failed, RUN, "left")
-            .select(*RUN, outcome.alias("outcome"), *(or_zero(name).alias(name) for name in figures))
+            .select(*RUN, outcome.alias("outcome"), *figures)
+            .fillna(0, figures)
         )

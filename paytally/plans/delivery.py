@@ -109,7 +109,8 @@ def write_divergence_report(audit: SheetAudit, folder: str) -> DataFrame:
         .sortWithinPartitions(order)
         .select(*RUN, *(F.col(name).alias(text) for name, text in reports.REPORT_HEADINGS.items()))
         .write.partitionBy(RUN)
-        .csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(folder, header=True, escape='"')
     )
     return report
 
@@ -123,7 +124,8 @@ def export_workbooks(
     """
     before = F.col("position") - 1
     part = F.floor(before / rows_per_file) + 1
-    name = F.concat_ws("_", F.lit(EXPORT_NAME), F.lit(export_stamp(run_date)), F.when(part > 1, part))
+    stem = F.lit(f"{EXPORT_NAME}_{export_stamp(run_date)}")
+    name = F.concat_ws("_", stem, F.when(part > 1, part))
     rows = audit.ordered_results().select(
         F.format_string("%s/%s.xlsx", run_folder(), name).alias("path"),
         (before % rows_per_file + 1).alias("line"),

@@ -39,10 +39,10 @@ class StoredResults:
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: Decimal = TOLERANCE) -> None:
         self._spark, self._tolerance = spark, tolerance
-        self._results = StoredTable(spark, f"{folder}/results", f"{RESULT_SCHEMA}, resend_id bigint", INVOICE)
-        self._applied = StoredTable(
-            spark, f"{folder}/applied", f"{INVOICE_SCHEMA}, sent_at timestamp, resend_id bigint", INVOICE
-        )
+        results = f"{RESULT_SCHEMA}, resend_id bigint"
+        applied = f"{INVOICE_SCHEMA}, sent_at timestamp, resend_id bigint"
+        self._results = StoredTable(spark, f"{folder}/results", results, INVOICE)
+        self._applied = StoredTable(spark, f"{folder}/applied", applied, INVOICE)
 
     def load(self, results: DataFrame) -> None:
         """Start from the results of the invoices as first sent."""
@@ -51,9 +51,9 @@ class StoredResults:
 
     def apply_resends(self, resends: DataFrame, ledger: DataFrame) -> None:
         """Audit again just the invoices that have a resend newer than the one already applied."""
-        winners = corrections.winning_resends(resends)
+        winners, applied = corrections.winning_resends(resends), self._applied.read()
         with temporary_stages(self._spark):
-            due = stage(newer_than(winners, self._applied.read(), INVOICE, ["sent_at", "resend_id"]))
+            due = stage(newer_than(winners, applied, INVOICE, ["sent_at", "resend_id"]))
             lines, entries = run_together(
                 self._spark,
                 lambda: stage(corrections.winning_lines(resends, due)),
@@ -103,9 +103,10 @@ def recheck_after_corrections(
 ) -> DataFrame:
     """Audit the corrected invoices, and no others, before and after, and compare."""
     touched = stage(resends.select(INVOICE).union(changes.select(INVOICE)).distinct())
+    amounts = lines.select(*ACCOUNT, "desconto", "custo")
     old_lines, old_ledger = run_together(
         lines.sparkSession,
-        lambda: stage(lookup(lines.select(*ACCOUNT, "desconto", "custo"), touched, INVOICE, "semi")),
+        lambda: stage(lookup(amounts, touched, INVOICE, "semi")),
         lambda: stage(lookup(ledger, touched, INVOICE, "semi")),
     )
     new_lines = corrections.replace_invoices(old_lines, resends)

@@ -84,7 +84,8 @@ def audit_sheets(
 
 def open_every(source: SheetSource, registry: Registry, slots: Collection[str]) -> Sheets:
     """The headers and rows of all files in those slots, replaced ones included."""
-    return layout.locate_headers(source, routing.route_files(source.files, registry), registry, slots)
+    routed = routing.route_files(source.files, registry)
+    return layout.locate_headers(source, routed, registry, slots)
 
 
 def open_active(source: SheetSource, registry: Registry, slots: Collection[str]) -> Sheets:

@@ -20,7 +20,8 @@ cases AS (
 SELECT {ENROLMENT}, first_ciclo, max(ciclo) AS last_ciclo, count(*) AS months,
     sum(diferenca)::{TOTAL} AS diferenca, count(next_ciclo) < count(*) AS still_open
 FROM (
-    SELECT *, max(ciclo) FILTER (opens) OVER (PARTITION BY {ENROLMENT} ORDER BY ciclo) AS first_ciclo
+    SELECT *,
+        max(ciclo) FILTER (opens) OVER (PARTITION BY {ENROLMENT} ORDER BY ciclo) AS first_ciclo
     FROM cases)
 GROUP BY ALL HAVING count(*) > 1
 """
@@ -86,7 +87,8 @@ unlisted AS (
     SELECT * FROM totals SEMI JOIN listed USING (empresa_id, ciclo)
     ANTI JOIN listed AS now USING (empresa_id, ciclo, matricula))
 SELECT *,
-    sum(billed) OVER (PARTITION BY {ENROLMENT}, last_listed ORDER BY ciclo)::{TOTAL} AS billed_so_far
+    sum(billed) OVER (PARTITION BY {ENROLMENT}, last_listed ORDER BY ciclo)::{TOTAL}
+        AS billed_so_far
 FROM (
     SELECT u.empresa_id, u.ciclo, fornecedor, u.matricula, l.ciclo AS last_listed,
         (desconto_fatura + custo_fatura)::{TOTAL} AS billed

@@ -61,8 +61,8 @@ WITH priced AS (
     SELECT line_id, fornecedor, plano, idade, (desconto::{TOTAL} + custo)::{TOTAL} AS price
     FROM invoice_lines WHERE price IS NOT NULL),
 medians AS (
-    SELECT fornecedor, plano, idade, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price,
-        count(*) AS peers
+    SELECT fornecedor, plano, idade, count(*) AS peers,
+        list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price
     FROM priced GROUP BY ALL)
 SELECT priced.*, median_price, peers FROM priced JOIN medians USING (fornecedor, plano, idade)
 WHERE peers >= 5 AND median_price > 0 AND (price > 3 * median_price OR 3 * price < median_price)
@@ -87,7 +87,8 @@ pairs AS (
 SELECT *, count(*) OVER charges AS candidates FROM pairs
 WINDOW charges AS (PARTITION BY {ACCOUNT})
 QUALIFY 1 = row_number() OVER (
-    charges ORDER BY id_distance, abs(matricula::HUGEINT - suggested_matricula), suggested_matricula)
+    charges
+    ORDER BY id_distance, abs(matricula::HUGEINT - suggested_matricula), suggested_matricula)
 """
 
 LINKED_EMPLOYEE_IDS = f"""

@@ -17,11 +17,14 @@ winners AS (
     FROM invoice_resends GROUP BY ALL),
 replaced AS (
     SELECT * FROM invoice_lines ANTI JOIN winners USING ({INVOICE}) UNION ALL
-    SELECT * EXCLUDE (resend_id) FROM invoice_resends SEMI JOIN winners USING ({INVOICE}, resend_id)),
+    SELECT * EXCLUDE (resend_id) FROM invoice_resends
+    SEMI JOIN winners USING ({INVOICE}, resend_id)),
 merged AS (
-    SELECT *, NULL::BIGINT AS change_id FROM ledger_entries ANTI JOIN ledger_changes USING ({ACCOUNT})
+    SELECT *, NULL::BIGINT AS change_id
+    FROM ledger_entries ANTI JOIN ledger_changes USING ({ACCOUNT})
     UNION ALL
-    SELECT {ACCOUNT}, nome, desconto_esperado, fatura_esperada, custo_esperado, changed_at, change_id
+    SELECT {ACCOUNT}, nome, desconto_esperado, fatura_esperada, custo_esperado, changed_at,
+        change_id
     FROM ledger_changes
     QUALIFY row_number() OVER (PARTITION BY {ACCOUNT} ORDER BY changed_at DESC, change_id DESC) = 1
         AND NOT is_delete)

@@ -87,7 +87,7 @@ def ledger_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_invoice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows of active invoices that are passed over, with the reason and the money."""
+    """Quarantine the rows of active invoices that are passed over, with reason and money."""
     dropped = sheet_checks.dropped_invoice_rows(_active_invoice_cells(spark, data_dir))
     return write_table(dropped, new_folder(spark, "quarantine"))
 

@@ -241,7 +241,9 @@ FOOTER_TOTAL_CHECK = f"""{WITH_SHEETS}
 SELECT {INVOICE}, file_id, lines_total, footer_total, (footer_total - lines_total)::{TOTAL} AS gap,
     CASE WHEN gap IS NULL THEN 'no_footer' WHEN abs(gap) <= 0.05 THEN 'match' ELSE 'mismatch'
     END AS verdict
-FROM (SELECT {INVOICE}, file_id, sum(desconto)::{TOTAL} AS lines_total FROM sound_lines GROUP BY ALL)
+FROM (
+    SELECT {INVOICE}, file_id, sum(desconto)::{TOTAL} AS lines_total
+    FROM sound_lines GROUP BY ALL)
 LEFT JOIN (
     SELECT file_id, arg_max(d.money, row_idx)::{TOTAL} AS footer_total FROM invoice_rows
     WHERE starts_with(k.heading, 'total') AND d.money IS NOT NULL GROUP BY ALL) USING (file_id)

@@ -90,7 +90,7 @@ def scan_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sheets as rows of typed cells, in the form of ``sheet_rows``. Unreadable files are stored."""
+    """All sheets in the form of the ``sheet_rows`` table. Unreadable files are listed apart."""
     sheets = workbooks(spark, data_dir).open_all()
     write_table(unreadable_files(sheets), new_folder(spark, "unreadable"))
     return readable_rows(sheets)

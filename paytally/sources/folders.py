@@ -36,22 +36,21 @@ def read_folder(
         return F.try_element_at(F.regexp_extract_all("path", F.lit(pattern), group), F.lit(-1))
 
     upload = r"/upload=(-?\d+)@(-?\d+)(?=/)"
-    hexadecimal = named(rf"@-?\d+/{_HEX_FOLDER}/([0-9A-F/]*)file\z")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    hexadecimal = F.replace(named(rf"@-?\d+/{_HEX_FOLDER}/([0-9A-F/]*)file\z"), F.lit("/"))
+    from_folders_or_else = {
+        "file_id": (named(upload).try_cast("bigint"), F.xxhash64("path")),
+        "empresa_id": (named(r"/empresa_id=(-?\d+)(?=/)").try_cast("bigint"), F.lit(empresa_id)),
+        "ciclo": (F.try_url_decode(named(r"/ciclo=([^/]*)(?=/)")), F.lit(ciclo)),
+        "file_name": (F.unhex(hexadecimal).cast("string"), F.substring_index("path", "/", -1)),
+        "arrived_at": (F.timestamp_micros(named(upload, 2).try_cast("bigint")), "modificationTime"),
+    }
+    listing = (F.coalesce(*choices).alias(name) for name, choices in from_folders_or_else.items())
     return (
-        files.load(literal_path(folder))
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(literal_path(folder))
         .where(F.col("length") > 0)
-        .select(
-            F.coalesce(named(upload).try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-            F.coalesce(named(r"/empresa_id=(-?\d+)(?=/)").try_cast("bigint"), F.lit(empresa_id)).alias("empresa_id"),
-            F.coalesce(F.try_url_decode(named(r"/ciclo=([^/]*)(?=/)")), F.lit(ciclo)).alias("ciclo"),
-            F.coalesce(
-                F.unhex(F.replace(hexadecimal, F.lit("/"))).cast("string"),
-                F.substring_index("path", "/", -1),
-            ).alias("file_name"),
-            F.coalesce(F.timestamp_micros(named(upload, 2).try_cast("bigint")), "modificationTime").alias("arrived_at"),
-            "content",
-        )
+        .select(*listing, "content")
         .where(~F.col("file_name").rlike(r"\A[._]"))
     )
 

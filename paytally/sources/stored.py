@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytally.operators.skew import lookup
-from paytally.sources.workspace import find_paths, literal_path
+from paytally.sources.workspace import find_paths, literal_path, size_of
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     """Text columns, never null, that get a folder per value."""
     compact_after: int = 50
-    """The number of upserts after which the table is written out whole, to keep reads cheap."""
+    """How many upserts pass between checks of whether to write the table out whole."""
 
     def load(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -47,7 +47,7 @@ class StoredTable:
             markers = cleared.select(*self.keys, F.lit(True).alias("cleared"))
             change = change.unionByName(markers, allowMissingColumns=True)
         self._write(change, "change")
-        if len(self._live_folders()) > self.compact_after:
+        if self._is_worth_compacting():
             self.load(self.read())
 
     def read(self) -> DataFrame:
@@ -55,11 +55,19 @@ class StoredTable:
         folders, columns = self._live_folders(), StructType.fromDDL(self.schema).names
         rows = self._scan(folders)
         if len(folders) > 1:
-            changed = self._scan(folders[1:]).groupBy(self.keys).agg(F.max("revision").alias("newest"))
+            newest = F.max("revision").alias("newest")
+            changed = self._scan(folders[1:]).groupBy(self.keys).agg(newest)
             rows = lookup(rows, changed, self.keys, "left")
             rows = rows.where(F.col("revision") >= F.coalesce("newest", F.lit(0)))
         return rows.where(~F.col("cleared")).select(columns)
 
+    def _is_worth_compacting(self) -> bool:
+        """Once the upserts outweigh the rest, so that its cost stays in proportion to theirs."""
+        base, *upserts = self._live_folders()
+        if not upserts or len(upserts) % self.compact_after:
+            return False
+        return size_of(self.spark, *upserts) >= size_of(self.spark, base)
+
     def _marked(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
         typed = [F.col(field.name).cast(field.dataType) for field in fields]
@@ -75,7 +83,8 @@ class StoredTable:
 
     def _live_folders(self) -> list[str]:
         """The complete folders from the last whole one on, oldest first."""
-        marks = sorted(find_paths(self.spark, self.path, "revision=*/extent=*/_SUCCESS"), key=_revision)
+        marks = find_paths(self.spark, self.path, "revision=*/extent=*/_SUCCESS")
+        marks.sort(key=_revision)
         start = max((at for at, mark in enumerate(marks) if "extent=whole" in mark), default=0)
         return [f"{self.path}/{mark.removesuffix('/_SUCCESS')}" for mark in marks[start:]]
 

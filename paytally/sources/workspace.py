@@ -86,6 +86,12 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-depth:]) for path in found]
 
 
+def size_of(spark: SparkSession, *folders: str) -> int:
+    """The number of bytes in the folders."""
+    located = (hadoop_path(spark, folder) for folder in folders)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
 def create_folder(spark: SparkSession, path: str) -> str:
     """Make a folder that does not exist yet, or is empty, and return its full URI."""
     file_system, location = hadoop_path(spark, path)

@@ -9,6 +9,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import chain
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -20,17 +21,19 @@ DECODED_SCHEMA = (
     "cells array<struct<kind: string, text: string, num: double>>"
 )
 
-# Sheets are streamed, but shared strings and styles are held whole and so may not be larger.
-MAX_HELD_PART_BYTES = 1 << 30
+# Sheets are streamed. What has to be held whole may not inflate beyond these sizes; a file in
+# which it does is reported as unreadable instead of exhausting the executor.
+MAX_HELD_PART_BYTES = 1 << 29
+MAX_ROW_BYTES = 1 << 26
 
 _CELLS_PER_BATCH = 250_000
-_CHUNK_BYTES = 1 << 18
+_CHUNK_BYTES = 1 << 16
 _EMPTY = ("empty", None, None)
 _DAY_ZERO = datetime(1899, 12, 30)
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-_MERGED_RANGE = re.compile(rb"""<(?:\w+:)?mergeCell\s+ref=["']([A-Z]+)(\d+):([A-Z]+)(\d+)["']""")
+_MERGED_RANGE = re.compile(r"""<(?:\w+:)?mergeCell\s+ref=["']([A-Z]+)(\d+):([A-Z]+)(\d+)["']""")
 
 
 def decode_batches(
@@ -112,6 +115,8 @@ class _Workbook:
         upcoming, merged, row_idx = sorted(self._merged_ranges(part), reverse=True), [], -1
         for row in _elements(self._archive.open(part), "row"):
             row_idx = int(row.get("r", row_idx + 2)) - 1
+            if not 0 <= row_idx < 1 << 30:
+                raise ValueError(f"{row_idx + 1} is no row number")
             values = self._values(row)
             while upcoming and upcoming[-1][0] <= row_idx:
                 merged.append(upcoming.pop())
@@ -126,7 +131,8 @@ class _Workbook:
         namespace = row.tag.removesuffix("row")
         values, column = {}, -1
         for cell in row.findall(namespace + "c"):
-            address, kind, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(namespace + "v")
+            address, kind = cell.get("r"), cell.get("t", "n")
+            stored = cell.findtext(namespace + "v")
             column = _column_index(address) if address else column + 1
             if kind == "inlineStr":
                 stored = _joined_text(cell.find(namespace + "is"), namespace)
@@ -189,24 +195,33 @@ class _Workbook:
 
     def _merged_ranges(self, part: str) -> set[tuple[int, int, int, int]]:
         """Top, bottom, left and right of each merged range. They stand after the sheet's rows."""
-        found, window, stream = set(), b"", self._archive.open(part)
+        found, window, stream = set(), "", self._archive.open(part)
         while chunk := stream.read(_CHUNK_BYTES):
-            window = window[-100:] + chunk
-            if b"mergeCell" in window:
+            window = window[-100:] + chunk.decode("latin-1")
+            if "mergeCell" in window:
                 found.update(_MERGED_RANGE.findall(window))
         return {
-            (int(top) - 1, int(end) - 1, _column_index(left.decode()), _column_index(right.decode()))
+            (int(top) - 1, int(end) - 1, _column_index(left), _column_index(right))
             for left, top, right, end in found
         }
 
 
 def _elements(stream, name: str) -> Iterator[ElementTree.Element]:
     """Each element of that local name, released as soon as it has been used."""
-    suffix = "}" + name
-    for _, element in ElementTree.iterparse(stream):
-        if element.tag.endswith(suffix):
-            yield element
-            element.clear()
+    parser, suffix, held = ElementTree.XMLPullParser(), "}" + name, 0
+    for chunk in chain(iter(lambda: stream.read(_CHUNK_BYTES), b""), [b""]):
+        if chunk:
+            parser.feed(chunk)
+        else:
+            parser.close()
+        held += len(chunk)
+        for _, element in parser.read_events():
+            if element.tag.endswith(suffix):
+                yield element
+                element.clear()
+                held = 0
+        if held > MAX_ROW_BYTES:
+            raise ValueError(f"one {name} inflates to more than {MAX_ROW_BYTES} bytes")
 
 
 def _joined_text(item: ElementTree.Element | None, namespace: str) -> str:

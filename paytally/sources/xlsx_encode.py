@@ -15,12 +15,15 @@ from pyspark.sql.types import NumericType
 # What a sheet holds under its header row.
 MAX_DATA_ROWS = 1_048_575
 
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
 _FORMATS = "http://schemas.openxmlformats.org"
 _LINKS = f"{_FORMATS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats"
 _SHEET_PART = "xl/worksheets/sheet1.xml"
 _SHEET_START = f'<worksheet xmlns="{_FORMATS}/spreadsheetml/2006/main"><sheetData>'
 _SHEET_END = "</sheetData></worksheet>"
+_NUMBER_CELL = "><v>", "</v></c>"
+_TEXT_CELL = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 _FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_FORMATS}/package/2006/content-types">'
@@ -64,16 +67,20 @@ def encode_workbooks(rows: DataFrame, columns: list[str]) -> DataFrame:
             content = io.BytesIO()
             with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
                 for name, part in _FIXED_PARTS.items():
-                    archive.writestr(name, part)
+                    archive.writestr(name, _DECLARATION + part)
                 with io.TextIOWrapper(archive.open(_SHEET_PART, "w"), "utf-8", newline="") as sheet:
-                    sheet.write(_SHEET_START)
+                    sheet.write(_DECLARATION + _SHEET_START)
                     for _, row in sheet_rows:
                         sheet.write(_NOT_IN_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", row))
                     sheet.write(_SHEET_END)
             yield pa.record_batch({"path": [path], "content": [content.getvalue()]})
 
-    in_order = rows.repartition("path").sortWithinPartitions("path", "line")
-    return in_order.select("path", xml.alias("xml")).mapInArrow(compress, "path string, content binary")
+    return (
+        rows.repartition("path")
+        .sortWithinPartitions("path", "line")
+        .select("path", xml.alias("xml"))
+        .mapInArrow(compress, "path string, content binary")
+    )
 
 
 def _row_xml(number: Column, cells: list[tuple[Column, bool]]) -> Column:
@@ -81,11 +88,10 @@ def _row_xml(number: Column, cells: list[tuple[Column, bool]]) -> Column:
     row = number.cast("string")
     rendered = []
     for index, (value, is_numeric) in enumerate(cells):
-        if is_numeric:
-            body = F.lit('"><v>'), value.cast("string"), F.lit("</v></c>")
-        else:
-            body = F.lit('" t="inlineStr"><is><t xml:space="preserve">'), _escaped(value), F.lit("</t></is></c>")
-        rendered.append(F.concat(F.lit(f'<c r="{_column_letters(index)}'), row, *body))
+        opening, closing = map(F.lit, _NUMBER_CELL if is_numeric else _TEXT_CELL)
+        content = value.cast("string") if is_numeric else _escaped(value)
+        address = F.lit(f'<c r="{_column_letters(index)}'), row, F.lit('"')
+        rendered.append(F.concat(*address, opening, content, closing))
     return F.concat_ws("", F.lit('<row r="'), row, F.lit('">'), *rendered, F.lit("</row>"))
 
 

@@ -24,7 +24,7 @@ from paytally.streaming.job import StreamJob, in_months_of
 
 
 class InvoiceTotals(StreamJob):
-    """Keeps each employee's invoiced ``totals``, and sets unusable lines aside in ``quarantine``."""
+    """Keeps each employee's invoiced ``totals``, and the unusable lines in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, **options) -> None:
         super().__init__(spark, folder, **options)
@@ -50,7 +50,9 @@ class DailyIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options) -> None:
         super().__init__(spark, folder, **options)
-        schema = f"fornecedor string, sent_day date, received bigint, unusable bigint, desconto {TOTAL}"
+        schema = (
+            f"fornecedor string, sent_day date, received bigint, unusable bigint, desconto {TOTAL}"
+        )
         self.days = self._table("days", schema, ["fornecedor", "sent_day"])
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
@@ -104,7 +106,8 @@ class DivergenceAlerts(StreamJob):
         arrived = self._hold(batch)
         self._received.replace(arrived.withColumn("batch_id", F.lit(batch_id)))
         touched = stage(arrived.select(INVOICE).distinct())
-        known = stage(lookup(in_months_of(self._received.read(), touched), touched, INVOICE, "semi"))
+        received = in_months_of(self._received.read(), touched)
+        known = stage(lookup(received, touched, INVOICE, "semi"))
         # Names and costs have no bearing on an alert, so they are not stored.
         unused = dict.fromkeys(("custo", "fatura_esperada", "custo_esperado"), F.lit(0))
         known = known.withColumns({"nome": F.lit(""), **unused})

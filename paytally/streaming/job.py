@@ -58,6 +58,6 @@ class StreamJob:
 
 
 def in_months_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the few months that a batch is about, as a filter that reaches the scan."""
+    """The stored rows of the few months that a batch is about; the filter reaches the scan."""
     months = [row.ciclo for row in batch.select("ciclo").distinct().collect()]
     return stored.where(F.col("ciclo").isin(months))

@@ -10,7 +10,10 @@ from paytally.sources.workspace import create_folder, hadoop_path, literal_path,
 
 
 def replay(
-    start: Callable[..., list[StreamingQuery]], *tables: DataFrame, deliveries: int = 3, seed: int = 0
+    start: Callable[..., list[StreamingQuery]],
+    *tables: DataFrame,
+    deliveries: int = 3,
+    seed: int = 0,
 ) -> None:
     """Deal all rows of the tables out at random into deliveries, and run the job after each.
 
@@ -45,7 +48,7 @@ class _Feed:
         self.stream = reader.parquet(literal_path(landing))
 
     def land(self, delivery: int) -> None:
-        file_system, waiting = hadoop_path(self._spark, f"{self._folder}/waiting/delivery={delivery}")
-        _, landed = hadoop_path(self._spark, f"{self._folder}/landed/{delivery}")
+        _, waiting = hadoop_path(self._spark, f"{self._folder}/waiting/delivery={delivery}")
+        file_system, landed = hadoop_path(self._spark, f"{self._folder}/landed/{delivery}")
         if file_system.exists(waiting) and not file_system.rename(waiting, landed):
             raise OSError(f"Could not deliver {waiting}")

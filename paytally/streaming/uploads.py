@@ -102,7 +102,8 @@ class WorkbookAudit(StreamJob):
     ) -> None:
         super().__init__(spark, folder, **options)
         self._registry, self._tolerance = registry, tolerance
-        self.active = self._table("active", f"{SCHEMAS['workbooks']}, slot string, batch_id bigint", SLOT)
+        active = f"{SCHEMAS['workbooks']}, slot string, batch_id bigint"
+        self.active = self._table("active", active, SLOT)
         self.results = self._table("results", RESULT_SCHEMA, RUN)
         self.errors = self._table("errors", ERROR_SCHEMA, RUN)
 

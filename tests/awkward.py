@@ -11,7 +11,8 @@ MONTHS = ["2025-10", "2025-11", "2025-12", "2026-01", "2026-02", "2026-03"]
 NO_BREAK = "\N{NO-BREAK SPACE}"
 NAMES = ["Zé Nenhum", "ZE  NENHUM ", normalize("NFD", f"Zé{NO_BREAK}Nenhum"), "Fulana 🌱", "", None]
 IDS = [None, 0, -7, 1, 2, 3, 12, 13, 21, 101, 110, 1001, 2**63 - 1, -(2**63)]
-AMOUNTS = [None, 0, 0, 10, 10, 10, 20, -10, "0.03", "9.95", "10.04", "10.05", "10.05005", "10.05015"]
+AMOUNTS = [None, 0, 0, 10, 10, 10, 20, -10, "0.03", "9.95", "10.04", "10.05"]
+AMOUNTS += ["10.05005", "10.05015"]
 CERTIFICATES = [None, "", "7/00", "7/01", "07/0", "8/1", "9/00", "9/00\n", " 9/00", "9/0/0", "٩/00"]
 
 KEY_CELLS = [101, 101, 102, 103, 103.9, 104, 0, 0.5, -7, True, False, "101", None, 1e12, " Total "]
@@ -71,8 +72,12 @@ def awkward_feeds(random: Random) -> dict[str, list[dict]]:
         if account["matricula"] is not None
     ]
     tidy = {"empresa_id": 4, "matricula": 1, "desconto": "10.04", "desconto_esperado": 10}
+    regulars = [
+        line({"empresa_id": 5, "ciclo": ciclo, "matricula": 1}) | {"idade": 30, "plano": "A"}
+        for ciclo in MONTHS * 8
+    ]
     return {
-        "invoice_lines": [*map(line, accounts(0.85, 600)), tidy],
+        "invoice_lines": [*map(line, accounts(0.85, 600)), tidy, *regulars],
         "invoice_resends": [*map(line, accounts(0.4, 70))],
         "ledger_entries": [*entries, *random.sample(entries, 20), tidy, tidy],
         "ledger_changes": changes + random.sample(changes, 20),
@@ -125,13 +130,14 @@ def awkward_files(random: Random, extra_cells: list = ()) -> list[Upload]:
         return invoice("Matricula Titular", "DESCONTO COLABORADOR", "X", "Custo")
 
     def unimed() -> list[list]:
-        return invoice("Matricula Titular", "Desconto Colaborador", *["Custo Empresa"] * pick([1, 2]))
+        costs = ["Custo Empresa"] * pick([1, 2])
+        return invoice("Matricula Titular", "Desconto Colaborador", *costs)
 
     def zefira() -> list[list]:
         return invoice("Registro Titular", "Valor em Folha", "Parte Empresa")
 
     kinds = [
-        (ledger, "total", "descontos_proventos_032026", "PROVENTOS descontos unimed 1012026 132025"),
+        (ledger, "total", "descontos_proventos_032026", "PROVENTOSdescontos unimed 1012026 132025"),
         (bradesco, "bradesco", "Bradesco Dental", "bradesco_saude_dental"),
         (bradesco, "bradesco", "SAUDE-BRADESCO", "Bradesco_Saúde"),
         (unimed, "unimed", "unimed 100% [1]", "._unimed"),
@@ -142,6 +148,7 @@ def awkward_files(random: Random, extra_cells: list = ()) -> list[Upload]:
     for empresa_id, ciclo, (build, sheet, *names) in product([1, 2, 3], MONTHS, kinds):
         for _ in range(pick([0, 1, 1, 1, 1, 1, 2, 2, 3])):
             sheets = {"antes": bradesco(), rarely(sheet, sheet.title(), sheet + " "): build()}
-            listing = {"empresa_id": empresa_id, "ciclo": ciclo, "arrived_at": at(pick([0, 0.5, 7]))}
+            arrived_at = at(pick([0, 0.5, 7]))
+            listing = {"empresa_id": empresa_id, "ciclo": ciclo, "arrived_at": arrived_at}
             files.append(Upload(f"{rarely(*names)}.xlsx", rarely(sheets, None), listing))
     return random.sample(files, len(files))

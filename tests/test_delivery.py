@@ -103,8 +103,8 @@ def test_an_archive_keeps_any_name_and_stays_within_its_folder(spark, tmp_path):
     kept += ["ciclo=1999-01", "é" * 300, " a ", "a\nb", "a.gz", "a._COPYING_", "c\\d"]
     hidden = [".a", "_a", "_a=1", "_metadata", "../a"]
     files = [
-        {"file_id": -place, "file_name": name, "arrived_at": at(place / 7), "content": b"%d" % place}
-        | {"empresa_id": -5, "ciclo": "2026/03 +%"}
+        {"file_id": -place, "file_name": name, "arrived_at": at(place / 7)}
+        | {"empresa_id": -5, "ciclo": "2026/03 +%", "content": b"%d" % place}
         for place, name in enumerate(kept + hidden)
     ]
     empty = {"file_id": 99, "file_name": "empty", "content": b""}

@@ -104,7 +104,8 @@ def test_a_proposal_is_a_slot_seen_in_training_whatever_the_name(spark, tmp_path
         Upload("stray", {"new": [[1.5]]}),
     ]
     data_dir = write_tables(tmp_path, **split_tables(files))
-    rows = {row.file_id: row for row in models.classify_files_by_content(spark, data_dir, cutoff).collect()}
+    proposals = models.classify_files_by_content(spark, data_dir, cutoff)
+    rows = {row.file_id: row for row in proposals.collect()}
     assert rows[3].predicted_slot == expected
     assert (rows[4].confidence is None) == (expected is None)
 
@@ -131,8 +132,8 @@ def test_every_recent_case_is_scored_and_labelled(spark, awkward_dir):
 def test_a_score_owes_nothing_to_later_months(spark, sample_dir):
     def january_scores(last_month: str):
         names = ("invoice_lines", "ledger_entries")
-        known = (read_table(spark, sample_dir, name).where(F.col("ciclo") <= last_month) for name in names)
-        audit = FeedAudit(*known)
+        tables = (read_table(spark, sample_dir, name) for name in names)
+        audit = FeedAudit(*(rows.where(F.col("ciclo") <= last_month) for rows in tables))
         scores = score_divergences(audit.matched, audit.calendar, "2026-01")
         return scores.where(F.col("ciclo") == "2026-01").drop("lasted")
 
@@ -173,9 +174,13 @@ def test_the_layout_of_a_supplier_never_seen_is_proposed(spark, sample_dir):
         return [row for row in rows if word in row.file_name.lower()]
 
     truth = ("cobranca", "registro titular", "valor em folha", "parte empresa")
-    hits = [(row.sheet, row.key_header, row.deduction_header, row.cost_header) == truth for row in of("zefira")]
+    hits = [
+        (row.sheet, row.key_header, row.deduction_header, row.cost_header) == truth
+        for row in of("zefira")
+    ]
     assert len(hits) >= 20 and sum(hits) >= 0.9 * len(hits)
     misspelt = [row for row in rows if row.slot]
     assert misspelt and all("titular" in row.key_header for row in misspelt)
     assert all("colaborador" in row.deduction_header for row in misspelt)
-    assert max(row.confidence for row in of("quilvara")) < median(row.confidence for row in of("zefira"))
+    usual = median(row.confidence for row in of("zefira"))
+    assert max(row.confidence for row in of("quilvara")) < usual

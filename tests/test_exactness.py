@@ -51,7 +51,8 @@ def test_equal_rows_take_successive_positions(spark, many_partitions):
 
 def test_values_are_carried_across_empty_slices(spark):
     random = Random(2)
-    rows = [(g, at, at if random.random() < 0.04 else None) for g in (1, 2) for at in range(0, 400, 3)]
+    places = [(g, at) for g in (1, 2) for at in range(0, 400, 3)]
+    rows = [(g, at, at if random.random() < 0.04 else None) for g, at in places]
     frame = spark.createDataFrame(rows, "g int, at int, value int")
     expected = frame.withColumn("value", F.max("value").over(Window.partitionBy("g").orderBy("at")))
     assert_same_rows(carry_forward(frame, ["g"], "at", "value", slice_rows=10), expected)
@@ -74,7 +75,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         "random": [(random.randrange(300), random.randrange(300)) for _ in range(170)] * 2,
     }
     rows = [(name, *link) for name, links in graphs.items() for link in links]
-    found = connected_components(spark.createDataFrame(rows, "g string, node int, other int"), ["g"])
+    frame = spark.createDataFrame(rows, "g string, node int, other int")
+    found = connected_components(frame, ["g"])
     assert bag(found) == Counter(
         (name, node, min(group))
         for name, links in graphs.items()

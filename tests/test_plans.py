@@ -75,12 +75,14 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, data_dir, nothin
 
 
 def test_the_summary_reads_each_feed_once_and_only_what_it_needs(spark, data_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(feeds.supplier_summary(spark, data_dir)))
+    plan = executed_plan(feeds.supplier_summary(spark, data_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert len(scans) == 2 and not re.search("nome|custo|beneficiario", "".join(scans))
 
 
 def test_top_divergences_are_trimmed_before_the_shuffle(spark, data_dir):
-    assert re.search("WindowGroupLimit.*Partial", executed_plan(feeds.top_divergences(spark, data_dir)))
+    plan = executed_plan(feeds.top_divergences(spark, data_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_routing_never_reads_a_workbook(spark, data_dir):

@@ -39,9 +39,8 @@ def test_every_ledger_row_meets_the_whole_total_however_rows_are_split(
         (key, rounded(sum(amount for each, amount in billed if each == key) - expected, 4))
         for key, expected in listed + unlisted
     ]
-    assert Counter((row.matricula, row.diferenca, row.status == OK) for row in results.collect()) == (
-        Counter((key, each, abs(each) <= tolerance) for key, each in differences)
-    )
+    found = Counter((row.matricula, row.diferenca, row.status == OK) for row in results.collect())
+    assert found == Counter((key, each, abs(each) <= tolerance) for key, each in differences)
 
 
 @few_examples

@@ -81,7 +81,11 @@ VARIATIONS = {
     ],
     "no cost column": [put("dental", 1, 2, None)],
     "borrowed cost": [put("ledger", 2, 4, None)],
-    "tenth column": [put("ledger", 2, 10, None), put("ledger", 2, 17, "Custo"), put("ledger", 3, 17, 9)],
+    "tenth column": [
+        put("ledger", 2, 10, None),
+        put("ledger", 2, 17, "Custo"),
+        put("ledger", 3, 17, 9),
+    ],
     "odd keys": [lambda month: month.unimed.extend([key, 1, 1] for key in ODD_KEYS)],
     "text zero": [put("dental", 5, 3, "0")],
     "listed twice": [lambda month: month.ledger.append(month.ledger[3])],
@@ -131,7 +135,7 @@ def test_a_failure_gives_one_error_and_leaves_other_suppliers_alone(outcomes, na
     errors = outcomes[name].errors
     assert {supplier: error.code for supplier, error in errors.items()} == codes
     assert outcomes[name].is_the_example_without(codes)
-    assert all(".xlsx" in error.message and "null" not in error.message for error in errors.values())
+    assert all(".xlsx" in each.message and "null" not in each.message for each in errors.values())
 
 
 def test_messages_say_where_to_look(outcomes):

@@ -95,7 +95,7 @@ def test_an_exported_month_is_replaced_as_a_whole(spark, feeds, tmp_path):
     assert any(tmp_path.rglob("ciclo=2026-03/fornecedor=Unimed"))
 
 
-def test_resends_may_be_applied_piecemeal_out_of_order_and_again(spark, feeds, awkward_dir, tmp_path):
+def test_resends_may_come_piecemeal_out_of_order_and_again(spark, feeds, awkward_dir, tmp_path):
     lines, ledger, resends, _ = feeds
     stored = StoredResults(spark, str(tmp_path))
     stored.load(reconcile(lines, ledger))

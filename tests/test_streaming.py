@@ -53,7 +53,8 @@ def test_active_files(spark, deliver, tmp_path):
     job = ActiveFiles(spark, f"{tmp_path}/job")
     first = [notice(2, "unimed", 5), notice(7, "férias", 1)]
     deliver(job, uploads=first)
-    deliver(job, uploads=[*first, notice(9, "unimed", 4), notice(1, "unimed", 5), notice(8, "férias", 1)])
+    late = [notice(9, "unimed", 4), notice(1, "unimed", 5), notice(8, "férias", 1)]
+    deliver(job, uploads=first + late)
     assert bag(job.active.read().select("slot", "file_id")) == {(UNIMED, 2): 1}
     assert bag(job.unrecognized.read().select("file_id")) == {(7,): 1, (8,): 1}
 
@@ -65,7 +66,8 @@ def test_a_run_is_announced_once(spark, deliver, tmp_path):
     deliver(job, uploads=[notice(3, "descontos proventos", 8)])
     deliver(job, uploads=[notice(4, "descontos proventos", 2)])
     assert bag(job.ready.read().select("ready_at")) == {(at(5).timestamp(),): 1}
-    assert bag(job.announcements.read().select("ready_at", "batch_id")) == {(at(8).timestamp(), 1): 1}
+    announced = job.announcements.read().select("ready_at", "batch_id")
+    assert bag(announced) == {(at(8).timestamp(), 1): 1}
 
 
 def test_workbooks_replace_results_and_errors_by_arrival(spark, deliver, tmp_path):
@@ -81,7 +83,8 @@ def test_workbooks_replace_results_and_errors_by_arrival(spark, deliver, tmp_pat
     assert bag(job.errors.read().select("file_id", "code")) == {(20, "INVOICE_UNREADABLE"): 1}
 
     outdated_ledger = ledger | {"file_id": 21, "arrived_at": at(-1), "content": b"torn"}
-    deliver(job, workbooks=[*others, outdated_ledger, unimed | {"file_id": 22, "arrived_at": at(20)}])
+    mended = unimed | {"file_id": 22, "arrived_at": at(20)}
+    deliver(job, workbooks=[*others, outdated_ledger, mended])
     assert bag(job.results.read()) == Counter((1, "2026-03", *row) for row in RESULTS)
     assert job.errors.read().isEmpty()
 
@@ -91,7 +94,8 @@ def test_every_line_counts_once_however_late(spark, deliver, tmp_path):
     line = {"matricula": 5, "desconto": 10, "custo": 1}
     deliver(job, invoice_lines=[line, {"line_id": 7, "matricula": 0, "desconto": 1}])
     deliver(job, invoice_lines=[line | {"line_id": 8, "sent_at": at(-1e8)}, {"line_id": 9}])
-    assert [row[3:] for row in bag(job.totals.read()).elements()] == [(5, 20, 2, 2, at(0).timestamp())]
+    [totals] = bag(job.totals.read()).elements()
+    assert totals[3:] == (5, 20, 2, 2, at(0).timestamp())
     assert bag(job.quarantine.read().select("line_id")) == {(7,): 1, (9,): 1}
 
 
@@ -108,7 +112,8 @@ def test_an_older_change_does_not_revive_a_deleted_account(spark, deliver, tmp_p
     job = LedgerChanges(spark, f"{tmp_path}/job")
     job.ledger.load(table(spark, "ledger_entries", [{"matricula": 5}, {"matricula": 5}, {}]))
     deliver(job, ledger_changes=[{"change_id": 2, "matricula": 5, "is_delete": True}])
-    deliver(job, ledger_changes=[{"change_id": 1, "matricula": 5}, {"change_id": 3, "matricula": 6}])
+    older, other = {"change_id": 1, "matricula": 5}, {"change_id": 3, "matricula": 6}
+    deliver(job, ledger_changes=[older, other])
     assert bag(job.ledger.read().select("matricula", "change_id")) == {(None, None): 1, (6, 3): 1}
 
 
@@ -126,5 +131,9 @@ def test_alerts_open_change_and_are_withdrawn(spark, deliver, tmp_path):
         return {row.matricula: (row.diferenca, row.status) for row in job.alerts.read().collect()}
 
     assert after({1: 10, 2: 30, 3: 5}, {}) == {}
-    assert after({}, {1: 25}) == {1: (-15, AMOUNT_DIFFERS), 2: (30, INVOICE_ONLY), 3: (5, INVOICE_ONLY)}
+    assert after({}, {1: 25}) == {
+        1: (-15, AMOUNT_DIFFERS),
+        2: (30, INVOICE_ONLY),
+        3: (5, INVOICE_ONLY),
+    }
     assert after({1: 15}, {2: 20}) == {2: (10, AMOUNT_DIFFERS), 3: (5, INVOICE_ONLY)}

@@ -25,7 +25,7 @@ def naive_sheets(content: bytes) -> dict[str, dict[int, list]] | None:
     if not zipfile.is_zipfile(io.BytesIO(content)):
         return None
     archive = zipfile.ZipFile(io.BytesIO(content))
-    parts = {Path(name).name: minidom.parseString(archive.read(name)) for name in archive.namelist()}
+    parts = {Path(name).name: minidom.parse(archive.open(name)) for name in archive.namelist()}
 
     def tags(name: str, *within) -> list:
         return [tag for part in within or parts.values() for tag in part.getElementsByTagName(name)]

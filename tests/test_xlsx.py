@@ -2,8 +2,8 @@
 
 import io
 import zipfile
-from collections import Counter
 from decimal import Decimal
+from random import Random
 from xml.dom import minidom
 
 import pyarrow as pa
@@ -114,6 +114,28 @@ def test_shared_strings_beyond_the_memory_limit_are_reported(monkeypatch):
     assert "inflates" in verdict["fault"]
 
 
+def test_a_row_beyond_the_memory_limit_is_reported(monkeypatch):
+    monkeypatch.setattr(xlsx_decode, "MAX_ROW_BYTES", 100_000)
+    assert decode(xlsx_of({"s": [["a" * 40_000]] * 9}))[-1]["fault"] is None
+    assert "inflates" in decode(xlsx_of({"s": [["a" * 40_000] * 9]}))[-1]["fault"]
+
+
+@pytest.mark.parametrize(
+    "row", ['<row r="0"/>', f'<row r="{2**40}"/>', '<row><c r="AAAAA1"/></row>']
+)
+def test_an_impossible_address_is_reported(row):
+    assert decode(xlsx({"s": f"<sheetData>{row}</sheetData>"}))[-1]["fault"]
+
+
+def test_randomly_damaged_files_never_raise():
+    random, whole = Random(7), xlsx_of({"s": [["Mat", 1.5, True]] * 5})
+    for _ in range(500):
+        damaged = bytearray(whole)
+        damaged[random.randrange(len(damaged))] = random.randrange(256)
+        verdict = decode(bytes(damaged))[-1]
+        assert (verdict["fault"] is None) != (verdict["sheet_names"] is None)
+
+
 def test_damage_in_any_sheet_makes_the_file_unreadable():
     damaged = xlsx({"good": "<sheetData/>", "bad": "<sheetData>"})
     assert decode(damaged, sheet="good")[-1]["sheet_names"] is None
@@ -133,17 +155,19 @@ def test_unreadable_files_are_listed_and_give_no_cells(spark):
     ]
     files = [{"file_id": at, "file_name": "f", "content": each} for at, each in enumerate(contents)]
     sheets = Workbooks(table(spark, "workbooks", files)).open_all()
-    assert bag(filled_cells(readable_rows(sheets))) == Counter([(0, "s", 0, 1, "text", "101", None)])
+    assert bag(filled_cells(readable_rows(sheets))) == {(0, "s", 0, 1, "text", "101", None): 1}
     faults = {row.file_id: row.fault for row in unreadable_files(sheets).collect()}
     assert set(faults) == {1, 2, 3, 4, 5} and all(faults.values())
 
 
 def test_encoded_rows_decode_as_they_were(spark):
-    texts = [" Zé 👻 <b>&amp;", "a\r\nb\tc\x00\x1f", "_x0041_x0042_", "_x0041\x01", "=1+1", "007", None]
+    texts = [" Zé 👻 <b>&amp;", "a\r\nb\tc\x00\x1f", "_x0041_x0042_", "_x0041\x01"]
+    texts += ["=1+1", "007", None]
     amount = Decimal("-1234567890123456789012.000001")
     rows = [("f", line, text, amount) for line, text in enumerate(texts, start=1)]
     schema = "path string, line int, nome string, valor decimal(28,6)"
-    [file] = encode_workbooks(spark.createDataFrame(rows[::-1], schema), ["nome", "valor"]).collect()
+    backwards = spark.createDataFrame(rows[::-1], schema)
+    [file] = encode_workbooks(backwards, ["nome", "valor"]).collect()
 
     expected = {(0, 0): ("text", "nome"), (0, 1): ("text", "valor")}
     expected |= {(line, 0): ("text", text) for _, line, text, _ in rows if text}
