@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -12,6 +11,13 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when every partition of a join side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keys and amounts compress very well, so file size alone makes tables look fit to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # No row is ever too late, so streaming state only grows. Keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -24,7 +30,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
-    decided: SparkConf = spark.sparkContext.getConf()
+    decided = spark.sparkContext.getConf()
     for key, value in TUNING.items():
         if not decided.contains(key):
             spark.conf.set(key, value)

@@ -71,8 +71,11 @@ def test_only_stages_made_within_the_block_are_removed(spark):
     assert kept.count() == 3
 
 
-def test_working_space_lies_in_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+def test_working_space_lies_in_the_configured_folder():
+    chosen = [None]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/shared"})
+    assert shared_folder(session) == "hdfs:/shared"
 
 
 def test_a_cluster_must_name_a_shared_folder():
