@@ -6,10 +6,10 @@ each header is compared with its shortest one, not with all the others.
 """
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, starmap
 from math import ceil, comb, floor
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,66 +54,88 @@ def _links(distinct: DataFrame, similarity: Fraction) -> DataFrame:
 
     In a ``whole`` bucket, named after all that two headers share, both are at least as similar to
     its shortest member as to each other, so links to that hub lose nothing. Only wide headers have
-    other buckets, named after their rarest shared headings; there, a member that is unlike the hub
-    is compared with the rest.
+    other buckets, named after their rarest shared headings. There, a member that is unlike the hub
+    is also compared with those kinds of member that could still be similar to it.
     """
     members = stage(_bucket_members(distinct, similarity))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("size", "node"))["node"].alias("other"))
-    spokes = lookup(members, hubs, ["bucket"]).where(F.col("node") != F.col("other"))
-    like_hub = stage(_similar(spokes, distinct, similarity))
+    partners = members.select("bucket", "kind", "node").toDF("bucket", "other_kind", "other")
+    most_shared = F.least("kind.shareable", "other_kind.shareable")
+    both_sizes = F.col("kind.size") + F.col("other_kind.size")
+    could_be_similar = _enough(most_shared, both_sizes, similarity)
+
+    hubs = partners.groupBy("bucket").agg(F.min(F.struct("other_kind", "other")).alias("hub"))
+    with_hub = lookup(members, hubs.select("bucket", "hub.*"), ["bucket"])
+    spokes = stage(with_hub.where(F.col("node") != F.col("other")))
+    like_hub = stage(_similar(spokes.where(could_be_similar), distinct, similarity))
+
     unlike_hub = spokes.where(~F.col("whole")).join(like_hub, ["node", "other"], "anti")
-    others = members.select("bucket", F.col("node").alias("other"))
-    remaining = unlike_hub.drop("other").join(others, "bucket")
-    return like_hub.union(_similar(remaining, distinct, similarity))
+    kinds = partners.drop("other").distinct()
+    hopeful = lookup(unlike_hub.select(members.columns), kinds, ["bucket"]).where(could_be_similar)
+    return like_hub.union(_similar(hopeful.join(partners, kinds.columns), distinct, similarity))
+
+
+def _enough(shared: Column, both_sizes: Column, similarity: Fraction) -> Column:
+    return shared * similarity.denominator >= (both_sizes - shared) * similarity.numerator
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, similarity: Fraction) -> DataFrame:
     pairs = pairs.select("node", "other").distinct()
     for end in ("node", "other"):
-        signatures = distinct.select("node", "signature").toDF(end, f"of_{end}")
-        pairs = lookup(pairs, signatures, [end])
-    shared = F.size(F.array_intersect("of_node", "of_other")) * similarity.denominator
-    required = F.size(F.array_union("of_node", "of_other")) * similarity.numerator
-    return pairs.where(shared >= required).select("node", "other")
+        pairs = lookup(pairs, distinct.select("node", "signature").toDF(end, f"of_{end}"), [end])
+    shared = F.size(F.array_intersect("of_node", "of_other"))
+    both_sizes = F.size("of_node") + F.size("of_other")
+    return pairs.where(_enough(shared, both_sizes, similarity)).select("node", "other")
 
 
 def _bucket_members(distinct: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each header's buckets. Its ``kind`` is its size, and how much of it a partner could share."""
     heading = ["fornecedor", "heading"]
     uses = distinct.select("node", "fornecedor", F.explode("signature").alias("heading"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "heading")))["heading"]
-    chosen = F.transform("places", lambda place: F.get("headings", place))
-    name = F.to_json(F.struct("fornecedor", "whole", chosen.alias("chosen")))
-    bucket = F.unhex(F.sha2(name, 256))
+    choices = _choices(F.count("*"), F.count_if(F.col("count") == 1), similarity)
+    halves = (F.xxhash64(F.lit(half), "fornecedor", "whole", "chosen").alias(half) for half in "ab")
     return (
         lookup(uses, uses.groupBy(heading).count(), heading)
         .groupBy("node", "fornecedor")
-        .agg(rarest_first.alias("headings"), F.count("*").alias("size"))
-        .select("*", F.inline(_choices(F.col("size"), similarity)))
-        .select("node", "size", "whole", bucket.alias("bucket"))
+        .agg(rarest_first.alias("headings"), choices.alias("choices"))
+        .select("node", "fornecedor", "headings", F.inline("choices"))
+        .withColumn("chosen", F.transform("places", lambda place: F.get("headings", place)))
+        .withColumn("kind", F.struct(F.size("headings").alias("size"), "shareable"))
+        .select("node", "kind", "whole", F.struct(*halves).alias("bucket"))
     )
 
 
-def _choices(size: Column, similarity: Fraction) -> Column:
+def _choices(size: Column, unique: Column, similarity: Fraction) -> Column:
     """Every choice of places that a header's rarest shared headings could take.
 
-    How many headings name a bucket depends only on the number shared, so two headers agree on it.
+    Its first ``unique`` headings occur in no other header, and those that a choice passes over are
+    not shared either. How many headings name a bucket depends only on the number shared, so two
+    headers agree on it.
     """
 
-    def choose(size: int) -> list[dict]:
+    def choose(size: int, unique: int) -> list[dict]:
         spans = {}
-        for shared in range(size, ceil(size * similarity) - 1, -1):
+        for shared in range(size - unique, ceil(size * similarity) - 1, -1):
             unshared, named = floor(shared / similarity) - shared, 1
             while named < shared and comb(named + 1 + unshared, unshared) <= _CHOICES:
                 named += 1
             spans[named, named == shared] = named + size - shared
         return [
-            {"whole": whole, "places": places}
+            {
+                "whole": whole,
+                "places": places,
+                "shareable": named if whole else named + size - 1 - places[-1],
+            }
             for (named, whole), span in spans.items()
-            for places in combinations(range(span), named)
+            for places in combinations(range(unique, span), named)
         ]
 
-    @F.pandas_udf("array<struct<whole: boolean, places: array<int>>>")
-    def choices(sizes: pd.Series) -> pd.Series:
-        return sizes.map({each: choose(int(each)) for each in sizes.unique()})
+    @F.arrow_udf("array<struct<whole: boolean, places: array<int>, shareable: int>>")
+    def choices(sizes: pa.Array, uniques: pa.Array) -> pa.Array:
+        shapes = {}
+        rows = zip(sizes.to_pylist(), uniques.to_pylist())
+        numbers = [shapes.setdefault(shape, len(shapes)) for shape in rows]
+        choice = {"whole": pa.bool_(), "places": pa.list_(pa.int32()), "shareable": pa.int32()}
+        return pa.array(starmap(choose, shapes), pa.list_(pa.struct(choice))).take(numbers)
 
-    return choices(size)
+    return choices(size, unique)

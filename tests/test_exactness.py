@@ -113,6 +113,7 @@ def test_layout_families_of_narrow_and_wide_headers(spark, similarity):
         for _ in range(30):
             kept = random.sample(range(width), width - random.randint(0, width // 7))
             added = random.sample(range(100, 130), random.randint(0, 1 + width // 6))
+            added += [-len(files)] * random.randint(0, 1)
             files[len(files)] = random.choice("AB"), frozenset(f"h{each}" for each in kept + added)
     links = [
         (one, other)
