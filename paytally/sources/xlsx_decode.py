@@ -9,7 +9,8 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from itertools import chain
+from functools import cache
+from typing import IO
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -46,9 +47,9 @@ def decode_batches(
     """
     rows, cells, ends = [], [], [0]
     for batch in batches:
-        for file_id, sheet, content in zip(*batch.columns):
+        for file_id, sheet, content in zip(batch["file_id"].to_pylist(), *batch.columns[1:]):
             for *row, row_cells in _decode_file(content.as_py(), sheet.as_py(), keep_digits):
-                rows.append((file_id.as_py(), *row))
+                rows.append((file_id, *row))
                 cells += row_cells
                 ends.append(len(cells))
                 if len(cells) + len(rows) >= _CELLS_PER_BATCH:
@@ -94,6 +95,7 @@ class _Workbook:
     def __init__(self, content: bytes, keep_digits: bool) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         self._keep_digits = keep_digits
+        self._column_of = cache(_column_index)
         main = dict(self._related("").values())["officeDocument"]
         related = self._related(main)
         self.sheets = {
@@ -113,7 +115,7 @@ class _Workbook:
     def rows(self, part: str) -> Iterator[tuple[int, list[tuple]]]:
         """The index and cells of each row that has a value."""
         upcoming, merged, row_idx = sorted(self._merged_ranges(part), reverse=True), [], -1
-        for row in _elements(self._archive.open(part), "row"):
+        for row in _children(self._archive.open(part), "*/{*}sheetData"):
             row_idx = int(row.get("r", row_idx + 2)) - 1
             if not 0 <= row_idx < 1 << 30:
                 raise ValueError(f"{row_idx + 1} is no row number")
@@ -129,11 +131,10 @@ class _Workbook:
 
     def _values(self, row: ElementTree.Element) -> dict[int, tuple]:
         namespace = row.tag.removesuffix("row")
-        values, column = {}, -1
-        for cell in row.findall(namespace + "c"):
-            address, kind = cell.get("r"), cell.get("t", "n")
-            stored = cell.findtext(namespace + "v")
-            column = _column_index(address) if address else column + 1
+        values, column, value_tag = {}, -1, namespace + "v"
+        for cell in row:
+            address, kind, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+            column = self._column_of(address.rstrip("0123456789")) if address else column + 1
             if kind == "inlineStr":
                 stored = _joined_text(cell.find(namespace + "is"), namespace)
             elif kind == "s" and stored:
@@ -157,7 +158,7 @@ class _Workbook:
             stored = _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), stored)
         return "text", stored, None
 
-    def _held(self, part: str):
+    def _held(self, part: str) -> IO[bytes]:
         if self._archive.getinfo(part).file_size > MAX_HELD_PART_BYTES:
             raise ValueError(f"{part} inflates to more than {MAX_HELD_PART_BYTES} bytes")
         return self._archive.open(part)
@@ -179,7 +180,7 @@ class _Workbook:
     def _shared_strings(self, part: str | None) -> list[str]:
         if part not in self._archive.namelist():
             return []
-        items = _elements(self._held(part), "si")
+        items = _children(self._held(part), "*")
         return [_joined_text(item, item.tag.removesuffix("si")) for item in items]
 
     def _styles_of_dates(self, part: str | None) -> set[str]:
@@ -206,36 +207,39 @@ class _Workbook:
         }
 
 
-def _elements(stream, name: str) -> Iterator[ElementTree.Element]:
-    """Each element of that local name, released as soon as it has been used."""
-    parser, suffix, held = ElementTree.XMLPullParser(), "}" + name, 0
-    for chunk in chain(iter(lambda: stream.read(_CHUNK_BYTES), b""), [b""]):
-        if chunk:
-            parser.feed(chunk)
-        else:
-            parser.close()
-        held += len(chunk)
-        for _, element in parser.read_events():
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+def _children(stream: IO[bytes], path: str) -> Iterator[ElementTree.Element]:
+    """Each child of the element at ``path``, let go of as soon as it has been used."""
+    builder = ElementTree.TreeBuilder()
+    # A handle on the growing tree is much faster than an event for each of its elements.
+    document = builder.start("document", {})
+    parser, held = ElementTree.XMLParser(target=builder), 0
+    while chunk := stream.read(_CHUNK_BYTES):
+        for parent in document.iterfind(path):
+            if len(parent) > 1:
+                yield from parent[:-1]
+                del parent[:-1]
                 held = 0
         if held > MAX_ROW_BYTES:
-            raise ValueError(f"one {name} inflates to more than {MAX_ROW_BYTES} bytes")
+            raise ValueError(f"one row or text inflates to more than {MAX_ROW_BYTES} bytes")
+        parser.feed(chunk)
+        held += len(chunk)
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _joined_text(item: ElementTree.Element | None, namespace: str) -> str:
     """Plain text, or the runs of rich text without their phonetic guides."""
     if item is None:
         return ""
-    runs = [item, *item.findall(namespace + "r")]
-    return "".join([run.findtext(namespace + "t", "") for run in runs])
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return text
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
+def _column_index(letters: str) -> int:
     if len(letters) > 3:
-        raise ValueError(f"{address} is no cell address")
+        raise ValueError(f"{letters} is no column")
     index = 0
     for letter in letters.upper():
         index = index * 26 + ord(letter) - ord("A") + 1
