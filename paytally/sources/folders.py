@@ -11,8 +11,9 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from paytally.sources.workspace import create_folder, literal_path
 
@@ -20,6 +21,7 @@ from paytally.sources.workspace import create_folder, literal_path
 _AWKWARD_NAME = r"[/:\\\x00]|\A\.{0,2}\z|\._COPYING_\z"
 _LONGEST_NAME_BYTES = 255
 _HEX_FOLDER = "name=hex"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_folder(
@@ -31,7 +33,26 @@ def read_folder(
     a file's id is a hash of its path and its arrival is the time it was last modified. Empty
     files and names that start with a dot or an underscore count as never uploaded.
     """
+    return _load(spark.read, folder, empresa_id, ciclo)
 
+
+def watch_folder(
+    spark: SparkSession, folder: str, empresa_id: int | None = None, ciclo: str | None = None
+) -> DataFrame:
+    """``read_folder`` as a stream of the files that appear, however old they are.
+
+    Spark reads each path once, so a corrected file needs a new name or a folder of its own.
+    """
+    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
+    return _load(reader, folder, empresa_id, ciclo)
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    empresa_id: int | None,
+    ciclo: str | None,
+) -> DataFrame:
     def named(pattern: str, group: int = 1) -> Column:
         return F.try_element_at(F.regexp_extract_all("path", F.lit(pattern), group), F.lit(-1))
 
@@ -46,7 +67,7 @@ def read_folder(
     }
     listing = (F.coalesce(*choices).alias(name) for name, choices in from_folders_or_else.items())
     return (
-        spark.read.format("binaryFile")
+        reader.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(literal_path(folder))
         .where(F.col("length") > 0)

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from paytally.operators.matching import (
     usable_lines,
 )
 from paytally.operators.skew import lookup
-from paytally.plans.feed_audit import reconcile
+from paytally.plans.feed_audit import FeedAudit
 from paytally.plans.records import StoredLedger
 from paytally.sources.tables import SCHEMAS
 from paytally.sources.workspace import stage
@@ -84,7 +84,8 @@ class DivergenceAlerts(StreamJob):
     """Keeps one row in ``alerts`` for every account that diverges on the data so far.
 
     A stream-to-stream join could not take back a row that a later line makes wrong. So both feeds
-    are stored as they come, and each batch audits again the invoices that it touches.
+    are stored as they come. Each batch audits again only the accounts that it touches, and all
+    accounts of an invoice to which it brings the second side.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: Decimal = TOLERANCE, **options):
@@ -96,7 +97,7 @@ class DivergenceAlerts(StreamJob):
             f"diferenca {TOTAL}, status string, rows_open bigint"
         )
         self._received = self._table("received", received, ["ciclo", "batch_id"], ["ciclo"])
-        self.alerts = self._table("alerts", alerts, INVOICE)
+        self.alerts = self._table("alerts", alerts, ACCOUNT)
 
     def start(self, lines: DataFrame, ledger: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of invoice lines and a stream of ledger rows."""
@@ -105,15 +106,32 @@ class DivergenceAlerts(StreamJob):
     def _renew(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._hold(batch)
         self._received.replace(arrived.withColumn("batch_id", F.lit(batch_id)))
-        touched = stage(arrived.select(INVOICE).distinct())
-        received = in_months_of(self._received.read(), touched)
-        known = stage(lookup(received, touched, INVOICE, "semi"))
+        touched = stage(arrived.select(*ACCOUNT, F.lit(True).alias("touched")).distinct())
+        recent = in_months_of(touched)
+        received = self._received.read().where(recent)
+
+        def first_batch(billed: bool) -> Column:
+            return F.min(F.when(F.col("billed") == billed, F.col("batch_id")))
+
+        two_sided = stage(
+            lookup(received, touched.select(INVOICE).distinct(), INVOICE, "semi")
+            .groupBy(INVOICE)
+            .agg(first_batch(True).alias("billed_in"), first_batch(False).alias("listed_in"))
+            .dropna()
+        )
+        is_due = F.col("touched") | (F.greatest("billed_in", "listed_in") == batch_id)
+        rows = lookup(lookup(received, two_sided, INVOICE), touched, ACCOUNT, "left")
+        results = self._audit(stage(rows.where(is_due).select(*ACCOUNT, "billed", "amount")))
+        outdated = self.alerts.read().where(recent).join(touched, ACCOUNT, "semi")
+        self.alerts.replace(open_alerts(results), cleared=outdated)
+
+    def _audit(self, deductions: DataFrame) -> DataFrame:
         # Names and costs have no bearing on an alert, so they are not stored.
         unused = dict.fromkeys(("custo", "fatura_esperada", "custo_esperado"), F.lit(0))
-        known = known.withColumns({"nome": F.lit(""), **unused})
-        lines = known.where(F.col("billed")).withColumnRenamed("amount", "desconto")
-        ledger = known.where(~F.col("billed")).withColumnRenamed("amount", "desconto_esperado")
-        self.alerts.replace(open_alerts(reconcile(lines, ledger, self._tolerance)), cleared=touched)
+        rows = deductions.withColumns({"nome": F.lit(""), **unused})
+        lines = rows.where(F.col("billed")).withColumnRenamed("amount", "desconto")
+        ledger = rows.where(~F.col("billed")).withColumnRenamed("amount", "desconto_esperado")
+        return FeedAudit(lines, ledger, self._tolerance).matched
 
 
 def open_alerts(results: DataFrame) -> DataFrame:

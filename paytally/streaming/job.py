@@ -7,7 +7,7 @@ loses and doubles nothing.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,7 +57,6 @@ class StreamJob:
         return self._each_batch(stream, name, lambda batch, _: table.replace(batch))
 
 
-def in_months_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the few months that a batch is about; the filter reaches the scan."""
-    months = [row.ciclo for row in batch.select("ciclo").distinct().collect()]
-    return stored.where(F.col("ciclo").isin(months))
+def in_months_of(batch: DataFrame) -> Column:
+    """A filter for the few months that a batch is about, which reaches a stored table's scan."""
+    return F.col("ciclo").isin([row.ciclo for row in batch.select("ciclo").distinct().collect()])

@@ -10,6 +10,7 @@ from paytally.model import RESULT_SCHEMA, RUN, TOLERANCE
 from paytally.operators.corrections import newer_than
 from paytally.operators.problems import ERROR_SCHEMA
 from paytally.operators.routing import SLOT, arrival, is_ledger, latest_file_per_slot, route_files
+from paytally.operators.skew import lookup
 from paytally.plans.concurrency import run_together
 from paytally.plans.sheet_audit import audit_sheets
 from paytally.sources.sheets import Workbooks
@@ -122,7 +123,7 @@ class WorkbookAudit(StreamJob):
         # Read from the table, so that a batch that is run again still finds the runs it changed.
         active = self.active.read()
         changed = stage(active.where(F.col("batch_id") == batch_id).select(RUN).distinct())
-        due = Workbooks(stage(in_months_of(active, changed).join(changed, RUN, "semi")))
+        due = Workbooks(stage(lookup(active.where(in_months_of(changed)), changed, RUN, "semi")))
         audit = audit_sheets(due, self._registry, self._tolerance)
         run_together(
             self._spark,

@@ -1,5 +1,6 @@
 """The streaming jobs batch by batch, and through failures in the middle of a batch."""
 
+import os
 from collections import Counter
 from itertools import count
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paytally.model import AMOUNT_DIFFERS, INVOICE_ONLY
+from paytally.sources.folders import watch_folder
 from paytally.sources.stored import StoredTable
 from paytally.sources.tables import SCHEMAS
 from paytally.streaming.feeds import DailyIntake, DivergenceAlerts, InvoiceTotals, LedgerChanges
@@ -89,6 +91,19 @@ def test_workbooks_replace_results_and_errors_by_arrival(spark, deliver, tmp_pat
     assert job.errors.read().isEmpty()
 
 
+def test_a_watched_folder_is_audited_as_files_appear(spark, tmp_path):
+    job = WorkbookAudit(spark, f"{tmp_path}/job")
+    folder = tmp_path / "in/empresa_id=1/ciclo=2026-03"
+    folder.mkdir(parents=True)
+    *invoices, ledger = workbook_rows([*Month().files.values()])
+    for files, modified in ((invoices, at(0)), ([ledger], at(-1e8))):
+        for file in files:
+            (folder / file["file_name"]).write_bytes(file["content"])
+            os.utime(folder / file["file_name"], (0, modified.timestamp()))
+        await_all(job.start(watch_folder(spark, f"{tmp_path}/in")))
+    assert bag(job.results.read()) == Counter((1, "2026-03", *row) for row in RESULTS)
+
+
 def test_every_line_counts_once_however_late(spark, deliver, tmp_path):
     job = InvoiceTotals(spark, f"{tmp_path}/job")
     line = {"matricula": 5, "desconto": 10, "custo": 1}
