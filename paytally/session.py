@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that Spark takes only when the session starts.
+AT_START = {
+    "spark.app.name": "paytally",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One audit generates more classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,14 +31,8 @@ TUNING = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``TUNING`` for whatever neither ``settings`` nor the cluster decides."""
-    spark = (
-        SparkSession.builder.appName("paytally")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
+    """A session for the jobs. ``TUNING`` yields to ``settings`` and to the cluster's own."""
+    spark = SparkSession.builder.config(map={**AT_START, **(settings or {})}).getOrCreate()
     decided = spark.sparkContext.getConf()
     for key, value in TUNING.items():
         if not decided.contains(key):

@@ -89,7 +89,7 @@ class Workbooks:
     def open_all(self, keep_digits: bool = False) -> Sheets:
         """Open every sheet of every file."""
         wanted = self.table.withColumn("sheet", F.lit(None).cast("string"))
-        return _decode(wanted, self.files, keep_digits)
+        return _decode(wanted.repartition("file_id"), self.files, keep_digits)
 
 
 SheetSource = CellTables | Workbooks

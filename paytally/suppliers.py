@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ def supplier_label(keywords: tuple[str, ...]) -> str:
 
 @dataclass(frozen=True)
 class Supplier:
-    """One supplier. Keywords, label and headings are given in lower case.
+    """One supplier. The case of its keywords, label and headings does not matter.
 
     Either name the invoice's headings, or pass a ``reader`` for a layout that headings cannot
     describe (see ``paytally.operators.plugins``).
@@ -50,8 +51,15 @@ class Supplier:
     name: str | None = None
 
     def __post_init__(self) -> None:
-        if self.name is None:
-            object.__setattr__(self, "name", supplier_label(self.keywords))
+        settled = {"name": supplier_label(self.keywords) if self.name is None else self.name}
+        for field in ("keywords", "cost_headers"):
+            if isinstance(getattr(self, field), str):
+                raise ValueError(f"{field} must be a tuple of texts, not one text")
+            settled[field] = tuple(text.lower() for text in getattr(self, field))
+        for field in ("ledger_label", "key_header", "deduction_header"):
+            settled[field] = getattr(self, field) and getattr(self, field).lower()
+        for field, value in settled.items():
+            object.__setattr__(self, field, value)
         if self.row_policy not in (TRUTHY, NUMERIC):
             raise ValueError(f"{self.name}: row_policy must be {TRUTHY!r} or {NUMERIC!r}")
         if self.reader is None and None in (self.key_header, self.deduction_header):
@@ -70,10 +78,11 @@ class Registry:
     @classmethod
     def from_table(cls, specs: DataFrame) -> Registry:
         """Load a table laid out like ``supplier_specs``."""
-        rows = specs.orderBy("priority").take(MAX_SUPPLIERS + 1)
+        in_order = specs.orderBy("priority").drop("priority")
+        rows = in_order.withColumnRenamed("fornecedor", "name").take(MAX_SUPPLIERS + 1)
         if len(rows) > MAX_SUPPLIERS:
             raise ValueError(f"A registry holds at most {MAX_SUPPLIERS} suppliers")
-        return cls(*(_supplier_of(**row.asDict()) for row in rows))
+        return cls(*(Supplier(**row.asDict()) for row in rows))
 
     def __iter__(self) -> Iterator[Supplier]:
         return iter(self._suppliers)
@@ -83,19 +92,9 @@ class Registry:
         return Registry(*self, supplier)
 
     def setting(self, field: str, data_type: str, name: str = "fornecedor") -> Column:
-        """The ``field`` of the supplier named in column ``name``, looked up without a join."""
-        value = F.when(F.lit(False), None)
-        for supplier in self:
-            given = getattr(supplier, field)
-            given = list(given) if isinstance(given, tuple) else given
-            value = value.when(F.col(name) == supplier.name, F.lit(given).cast(data_type))
-        return value.cast(data_type)
-
-
-def _supplier_of(fornecedor, priority, keywords, cost_headers, **layout) -> Supplier:
-    return Supplier(
-        name=fornecedor, keywords=tuple(keywords), cost_headers=tuple(cost_headers), **layout
-    )
+        """The ``field`` of the supplier named in column ``name``, from a constant map."""
+        by_name = json.dumps({supplier.name: getattr(supplier, field) for supplier in self})
+        return F.try_element_at(F.from_json(F.lit(by_name), f"map<string, {data_type}>"), name)
 
 
 # File-name keywords, ledger labels, sheets and headings of the suppliers known out of the box.

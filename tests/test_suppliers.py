@@ -23,12 +23,18 @@ def test_registering_gives_a_new_registry_and_a_name_from_the_keywords():
     assert len(BUILT_IN.names) == 3
 
 
+def test_case_does_not_matter_in_a_registration():
+    shouted = replace(ZEFIRA_ODONTO, keywords=["ZEFIRA", "Odonto"], key_header="Registro Titular")
+    assert shouted == ZEFIRA_ODONTO
+
+
 @pytest.mark.parametrize(
     "make",
     [
         lambda: BUILT_IN.register(replace(ZEFIRA_ODONTO, name=UNIMED)),
         lambda: Registry(replace(ZEFIRA_ODONTO, name="ledger")),
         lambda: replace(ZEFIRA_ODONTO, row_policy="lenient"),
+        lambda: replace(ZEFIRA_ODONTO, keywords="zefira"),
         lambda: Supplier(("nova",), "nova", "folha"),
     ],
 )
