@@ -15,12 +15,12 @@ _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows to a per-key table in the form whose skew adaptive execution can split.
 
-    Spark splits a hot join partition only if both sides come straight from a shuffle, which a
-    table that was just grouped by the join keys does not. Coalescing to more partitions than
-    there are moves no data but drops that partitioning, so the table is shuffled afresh, or
-    broadcast if Spark finds it small.
+    Spark splits a hot join partition only if both sides come straight from a shuffle, and no later
+    step counts on the join's partitioning. A table that was just grouped by the keys would break
+    the first condition, and a later grouping by more keys the second. A small table is still
+    broadcast.
     """
-    return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
+    return _unpartitioned(rows.join(_unpartitioned(table), keys, how))
 
 
 def outer_join_by_key(
@@ -47,3 +47,8 @@ def _crowded_keys(rows: DataFrame, keys: list[str], crowded_rows: int) -> DataFr
     seen = rows.select(keys).sample(share, seed=1).groupBy(keys).count()
     crowded = seen.where(F.col("count") >= share * crowded_rows)
     return crowded.orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).select(keys)
+
+
+def _unpartitioned(rows: DataFrame) -> DataFrame:
+    """Make the planner forget how the rows are partitioned. No data moves."""
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -6,12 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from paytally import BUILT_IN, Registry
+from paytally import BUILT_IN, FeedAudit, Registry
 from paytally.extra_suppliers import ZEFIRA_ODONTO
+from paytally.model import ACCOUNT
 from paytally.operators import layout, routing
 from paytally.operators.skew import lookup, outer_join_by_key
 from paytally.plans.sheet_audit import open_every
 from paytally.queries import feeds, history, inputs, quality, sheets
+from paytally.sources.tables import read_table
 from tests.support import executed_plan, settings
 
 
@@ -22,8 +24,9 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Make Spark treat the test's tables as it would treat large ones."""
+    """Make an untuned Spark treat the test's tables as it would treat large ones."""
     limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -48,6 +51,7 @@ def largest_share(rows) -> float:
 def test_a_lookup_of_a_grouped_table_is_split_at_the_hot_key(skewed, nothing_is_small):
     joined = lookup(skewed, skewed.groupBy("k").count(), ["k"], "left")
     assert "skew=true" in executed_plan(joined)
+    assert "skew=true" in executed_plan(joined.groupBy("k", "v").max("count"))
 
 
 def test_a_crowded_key_stays_spread_through_an_outer_join(skewed, nothing_is_small):
@@ -80,6 +84,15 @@ def test_the_summary_reads_each_feed_once_and_only_what_it_needs(spark, data_dir
     assert len(scans) == 2 and not re.search("nome|custo|beneficiario", "".join(scans))
 
 
+def test_feeds_bucketed_by_account_are_matched_without_a_shuffle(spark, data_dir, tmp_path):
+    names = ("invoice_lines", "ledger_entries")
+    for name in names:
+        writer = read_table(spark, data_dir, name).write.bucketBy(4, *ACCOUNT)
+        writer.saveAsTable(f"bucketed_{name}", path=str(tmp_path / name))
+    audit = FeedAudit(*(spark.table(f"bucketed_{name}") for name in names))
+    assert "Exchange" not in executed_plan(audit.matched)
+
+
 def test_top_divergences_are_trimmed_before_the_shuffle(spark, data_dir):
     plan = executed_plan(feeds.top_divergences(spark, data_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
