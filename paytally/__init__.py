@@ -1,8 +1,9 @@
 """Audits the deductions on benefit suppliers' invoices against employers' ledgers, on Spark."""
 
+from paytally.operators.matching import match_and_classify
 from paytally.plans.delivery import audit_folder
 from paytally.plans.feed_audit import FeedAudit, reconcile
-from paytally.plans.sheet_audit import audit_sheets
+from paytally.plans.sheet_audit import audit_sheets, read_active_invoices, read_active_ledgers
 from paytally.session import build_session
 from paytally.sources.sheets import CellTables, Workbooks
 from paytally.suppliers import BUILT_IN, Registry, Supplier
@@ -17,5 +18,8 @@ __all__ = [
     "audit_folder",
     "audit_sheets",
     "build_session",
+    "match_and_classify",
+    "read_active_invoices",
+    "read_active_ledgers",
     "reconcile",
 ]

@@ -1,38 +1,52 @@
 """The command line: audit a folder of xlsx files."""
 
 import argparse
+import posixpath
+import re
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from paytally.model import TOLERANCE
+from pyspark.errors import AnalysisException
+
+from paytally.model import ACCOUNT, INVOICE, RUN, TOLERANCE
 from paytally.plans.delivery import audit_folder
 from paytally.session import build_session
 from paytally.suppliers import BUILT_IN, Registry
 
-_PREVIEWED = {
-    "summary": ["empresa_id", "ciclo", "fornecedor"],
-    "errors": ["empresa_id", "ciclo", "fornecedor"],
-    "unrecognized": ["empresa_id", "ciclo", "file_name"],
-    "not_ready": ["empresa_id", "ciclo"],
+_PREVIEW_ORDERS = {
+    "summary": INVOICE,
+    "divergences": ACCOUNT,
+    "errors": INVOICE,
+    "unrecognized": [*RUN, "file_name"],
+    "not_ready": RUN,
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the audit and show the beginning of its tables. Failing suppliers are no failure."""
-    options = vars(_parser().parse_args(arguments))
-    spark = build_session()
-    specs = options.pop("suppliers")
-    registry = Registry.from_table(spark.read.parquet(specs)) if specs else BUILT_IN
-    delivery = audit_folder(spark, registry=registry, **options)
-    for name, order in _PREVIEWED.items():
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    spark, specs = build_session(), options.pop("suppliers")
+    try:
+        registry = Registry.from_table(spark.read.parquet(specs)) if specs else BUILT_IN
+        delivery = audit_folder(spark, registry=registry, **options)
+    except (AnalysisException, FileExistsError) as error:
+        parser.error(str(error))
+    for name, order in _PREVIEW_ORDERS.items():
         table = getattr(delivery, name)
         rows = table.count()
-        print(f"{options['output_folder']}/{name}: {rows} rows")
+        print(f"Rows in {posixpath.join(options['output_folder'], name)}: {rows}")
         if rows:
             table.orderBy(order).show(truncate=False)
 
 
+def _amount(text: str) -> Decimal:
+    if not re.fullmatch(r"[0-9]*\.?[0-9]+", text):
+        raise argparse.ArgumentTypeError(f"{text!r} is no amount such as 0.05")
+    return Decimal(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "paytally", description="Audit suppliers' invoices against the ledger of deductions."
@@ -43,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; default: today")
     add("--export", action="store_true", help="also write each run's results as an Excel file")
     add("--report", action="store_true", help="also write each run's divergences as CSV")
-    add("--tolerance", type=Decimal, default=TOLERANCE, help="in R$; default: %(default)s")
+    add("--tolerance", type=_amount, default=TOLERANCE, help="in R$; default: %(default)s")
     add("--suppliers", help="a Parquet table of supplier specs; default: the built-in suppliers")
     add("--empresa-id", type=int, default=0, help="the employer of files outside such a folder")
     add("--ciclo", help="the month of files outside such a folder; default: that of the run date")

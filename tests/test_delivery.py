@@ -63,6 +63,15 @@ def test_the_command_writes_report_and_export_on_request(spark, tmp_path, capsys
     assert [row[1] for row in rows] == ["102", "103", "103", "104", "105", "107"]
 
 
+@pytest.mark.parametrize(
+    "option, complaint", [("--export", "does not exist"), ("--tolerance=0,05", "is no amount")]
+)
+def test_the_command_explains_wrong_arguments(spark, tmp_path, capsys, option, complaint):
+    with pytest.raises(SystemExit):
+        main([f"{tmp_path}/nowhere", f"{tmp_path}/out", option])
+    assert complaint in capsys.readouterr().err
+
+
 def test_the_job_ends_normally_when_every_supplier_fails(spark, tmp_path):
     broken, waiting = Month(), Month()
     broken.files["ledger"].sheets = None

@@ -6,11 +6,20 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from paytally import BUILT_IN, Registry, Supplier, audit_sheets
+from paytally import (
+    BUILT_IN,
+    Registry,
+    Supplier,
+    audit_sheets,
+    match_and_classify,
+    read_active_invoices,
+    read_active_ledgers,
+)
 from paytally.extra_suppliers import QUILVARA, ZEFIRA_ODONTO, read_family_sections
 from paytally.operators.routing import route_files
 from paytally.sources.tables import read_registry
 from tests.builders import as_cell_tables, as_workbooks
+from tests.support import bag
 from tests.worked_example import DENTAL, RESULTS, UNIMED, Month, money
 
 
@@ -55,6 +64,15 @@ def test_routing_folds_case_but_not_accents(spark):
     assert dict(route_files(files, BUILT_IN).collect()) == slots
 
 
+@pytest.mark.parametrize("supplier", BUILT_IN.names)
+def test_one_suppliers_invoices_can_be_read_and_matched_on_their_own(spark, supplier):
+    source = as_workbooks(spark, [*Month().files.values()])
+    totals = read_active_invoices(source, suppliers=[supplier]).accepted_rows
+    ledger = read_active_ledgers(source).accepted_rows.where(F.col("fornecedor") == supplier)
+    expected = Counter(row[1:] for row in RESULTS if row[0] == supplier)
+    assert bag(match_and_classify(totals, ledger, keys=["matricula"])) == expected
+
+
 def month_with_a_policy(empresa_id: int, first_id: int) -> list:
     month = Month(empresa_id=empresa_id)
     month.ledger[1] += [None, None, "Seguro Quilvara"]
