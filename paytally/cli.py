@@ -1,20 +1,28 @@
-"""The command line: audit a folder of xlsx files."""
+"""The command line: audit or watch a folder, backfill past months, or run a ready-made query."""
 
 import argparse
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from paytally.model import ACCOUNT, INVOICE, RUN, TOLERANCE
+from paytally.plans.backfill import Backfill
 from paytally.plans.delivery import audit_folder
+from paytally.queries.catalog import all_queries
 from paytally.session import build_session
+from paytally.sources.folders import watch_folder
+from paytally.sources.sheets import Workbooks
+from paytally.sources.tables import write_table
+from paytally.streaming.job import UNTIL_CAUGHT_UP, await_all
+from paytally.streaming.uploads import WorkbookAudit
 from paytally.suppliers import BUILT_IN, Registry
 
-_PREVIEW_ORDERS = {
+_SHOWN_BY = {
     "summary": INVOICE,
     "divergences": ACCOUNT,
     "errors": INVOICE,
@@ -24,21 +32,76 @@ _PREVIEW_ORDERS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the audit and show the beginning of its tables. Failing suppliers are no failure."""
+    """Run one command. Suppliers that cannot be audited are reported and are no failure."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    spark, specs = build_session(), options.pop("suppliers")
     try:
-        registry = Registry.from_table(spark.read.parquet(specs)) if specs else BUILT_IN
-        delivery = audit_folder(spark, registry=registry, **options)
+        options.pop("command")(**options)
     except (AnalysisException, FileExistsError) as error:
         parser.error(str(error))
-    for name, order in _PREVIEW_ORDERS.items():
-        table = getattr(delivery, name)
-        rows = table.count()
-        print(f"Rows in {posixpath.join(options['output_folder'], name)}: {rows}")
-        if rows:
-            table.orderBy(order).show(truncate=False)
+
+
+def audit(suppliers: str | None, **options) -> None:
+    """Audit a folder of xlsx files once, into a new or empty output folder."""
+    spark = build_session()
+    delivery = audit_folder(spark, registry=_registry(spark, suppliers), **options)
+    for name, order in _SHOWN_BY.items():
+        path = posixpath.join(options["output_folder"], name)
+        _show(f"Rows in {path}", getattr(delivery, name).orderBy(order))
+
+
+def watch(
+    input_folder: str,
+    output_folder: str,
+    suppliers: str | None,
+    tolerance: Decimal,
+    empresa_id: int,
+    ciclo: str,
+    every: str | None,
+) -> None:
+    """Audit the files that have appeared in a folder since the last time."""
+    spark = build_session()
+    trigger = {"processingTime": every} if every else UNTIL_CAUGHT_UP
+    registry = _registry(spark, suppliers)
+    job = WorkbookAudit(spark, output_folder, registry, tolerance, trigger=trigger)
+    await_all(job.start(watch_folder(spark, input_folder, empresa_id, ciclo)))
+    _show("Results", job.results.read().orderBy(ACCOUNT))
+    _show("Errors", job.errors.read().orderBy(INVOICE))
+    _show("Unrecognized files", job.unrecognized.read().orderBy(RUN))
+
+
+def backfill(
+    workbooks: str, output_folder: str, suppliers: str | None, tolerance: Decimal, months: int
+) -> None:
+    """Audit every month of a table of workbooks, skipping those finished by an earlier start."""
+    spark = build_session()
+    source = Workbooks(spark.read.parquet(workbooks))
+    job = Backfill(spark, source, output_folder, _registry(spark, suppliers), tolerance)
+    print("Months audited:", ", ".join(job.run(months)) or "none")
+    _show("Runs", job.outcomes().orderBy(RUN))
+
+
+def query(name: str, data_dir: str, output: str) -> None:
+    """Run a ready-made query over a folder of Parquet tables and store its result."""
+    rows = all_queries()[name](build_session(), data_dir)
+    _show(f"Rows in {output}", write_table(rows, output))
+
+
+def queries() -> None:
+    """List the ready-made queries and what each is for."""
+    purposes = {name: each.__doc__.splitlines()[0] for name, each in all_queries().items()}
+    print("\n".join(f"{name:29}{purpose}" for name, purpose in purposes.items()))
+
+
+def _registry(spark: SparkSession, specs: str | None) -> Registry:
+    return Registry.from_table(spark.read.parquet(specs)) if specs else BUILT_IN
+
+
+def _show(title: str, table: DataFrame) -> None:
+    rows = table.count()
+    print(f"{title}: {rows}")
+    if rows:
+        table.show(truncate=False)
 
 
 def _amount(text: str) -> Decimal:
@@ -51,14 +114,42 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "paytally", description="Audit suppliers' invoices against the ledger of deductions."
     )
-    add = parser.add_argument
-    add("input_folder", help="the xlsx files, optionally under empresa_id=N/ciclo=YYYY-MM folders")
-    add("output_folder", help="a new or empty folder for the results")
+    commands = parser.add_subparsers(required=True)
+
+    def command(run: Callable) -> Callable:
+        own = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        own.set_defaults(command=run)
+        return own.add_argument
+
+    def audit_command(run: Callable, source: str, holds: str) -> Callable:
+        add = command(run)
+        add(source, help=holds)
+        add("output_folder", help="where the results are kept")
+        add("--tolerance", type=_amount, default=TOLERANCE, help="in R$; default: %(default)s")
+        add("--suppliers", help="a Parquet table of supplier specs; default: the built-in ones")
+        return add
+
+    def folder_command(run: Callable, ciclo: str | None) -> Callable:
+        add = audit_command(run, "input_folder", "xlsx files, under empresa_id=N/ciclo=YYYY-MM")
+        add("--empresa-id", type=int, default=0, help="the employer of files outside such folders")
+        add("--ciclo", default=ciclo, help="the month of files outside such folders")
+        return add
+
+    add = folder_command(audit, ciclo=None)
     add("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; default: today")
     add("--export", action="store_true", help="also write each run's results as an Excel file")
     add("--report", action="store_true", help="also write each run's divergences as CSV")
-    add("--tolerance", type=_amount, default=TOLERANCE, help="in R$; default: %(default)s")
-    add("--suppliers", help="a Parquet table of supplier specs; default: the built-in suppliers")
-    add("--empresa-id", type=int, default=0, help="the employer of files outside such a folder")
-    add("--ciclo", help="the month of files outside such a folder; default: that of the run date")
+
+    add = folder_command(watch, ciclo="unknown")
+    add("--every", help="keep running and look this often, such as '1 minute'")
+
+    add = audit_command(backfill, "workbooks", "a Parquet table of xlsx files")
+    add("--months", type=int, default=1, help="how many to audit in one pass; default: 1")
+
+    add = command(query)
+    add("name", choices=all_queries(), metavar="name", help="one of those that 'queries' lists")
+    add("data_dir", help="the folder of input tables")
+    add("output", help="a new Parquet table")
+
+    command(queries)
     return parser

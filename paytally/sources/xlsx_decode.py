@@ -1,6 +1,6 @@
 """Streams the cell values out of xlsx bytes (ECMA-376), inside a Spark task.
 
-Only decoding happens here. Finding headers and judging cells is left to Spark.
+Only decoding happens here. Finding headers and reading amounts is left to Spark.
 """
 
 import io

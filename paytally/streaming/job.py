@@ -57,6 +57,16 @@ class StreamJob:
         return self._each_batch(stream, name, lambda batch, _: table.replace(batch))
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until the queries end. If one fails, stop the others."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def in_months_of(batch: DataFrame) -> Column:
     """A filter for the few months that a batch is about, which reaches a stored table's scan."""
     return F.col("ciclo").isin([row.ciclo for row in batch.select("ciclo").distinct().collect()])

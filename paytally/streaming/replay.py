@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytally.sources.workspace import create_folder, hadoop_path, literal_path, new_folder
+from paytally.streaming.job import await_all
 
 
 def replay(
@@ -27,16 +28,6 @@ def replay(
         await_all(start(*(feed.stream for feed in feeds)))
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until the queries end. If one fails, stop the others."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 class _Feed:
     def __init__(self, table: DataFrame, deliveries: int, seed: int) -> None:
         self._spark = table.sparkSession

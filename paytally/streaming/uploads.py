@@ -90,7 +90,8 @@ class ReadyCycles(StreamJob):
 class WorkbookAudit(StreamJob):
     """Audits a run again whenever one of its active files changes, into ``results`` and ``errors``.
 
-    The bytes of the active files are kept in a stored table, not in Spark's state store.
+    Files without a slot are listed in ``unrecognized``. The bytes of the active files are kept in
+    a stored table, not in Spark's state store.
     """
 
     def __init__(
@@ -107,11 +108,11 @@ class WorkbookAudit(StreamJob):
         self.active = self._table("active", active, SLOT)
         self.results = self._table("results", RESULT_SCHEMA, RUN)
         self.errors = self._table("errors", ERROR_SCHEMA, RUN)
+        self.unrecognized = self._table("unrecognized", FILE_SCHEMA, ["file_id"])
 
     def start(self, workbooks: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of workbooks."""
-        routed = route_files(workbooks, self._registry).where(F.col("slot").isNotNull())
-        return [self._each_batch(routed, "audit", self._audit)]
+        return [self._each_batch(route_files(workbooks, self._registry), "audit", self._audit)]
 
     def _audit(self, batch: DataFrame, batch_id: int) -> None:
         files = self._hold(batch)
@@ -129,4 +130,5 @@ class WorkbookAudit(StreamJob):
             self._spark,
             lambda: self.results.replace(audit.results, cleared=changed),
             lambda: self.errors.replace(audit.errors, cleared=changed),
+            lambda: self.unrecognized.replace(files.where(F.col("slot").isNull())),
         )

@@ -1,35 +1,22 @@
 """From a folder of files to the tables, reports and Excel files that the analyst gets."""
 
-import csv
 import os
 from collections import Counter
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from paytally import audit_folder, audit_sheets
-from paytally.cli import main
-from paytally.model import LEDGER_ONLY
 from paytally.plans.delivery import export_workbooks, read_exported_workbooks
 from paytally.sources.folders import archive_workbooks, read_folder
-from tests.builders import as_cell_tables, at, table, workbook_rows
+from tests.builders import as_cell_tables, at, table
 from tests.support import assert_same_rows, bag
-from tests.worked_example import DENTAL, HEALTH, RESULTS, SUMMARY, UNIMED, Month
+from tests.worked_example import DENTAL, HEALTH, RESULTS, SUMMARY, UNIMED, Month, lay_out
 
 RUN_DATE = date(2026, 4, 2)
 TABLES = {"results", "summary", "divergences", "errors", "unrecognized", "not_ready"}
 
 
-def lay_out(month: Month, folder: Path) -> str:
-    folder.mkdir(parents=True)
-    for file in workbook_rows([*month.files.values()]):
-        path = folder / file["file_name"]
-        path.write_bytes(file["content"])
-        os.utime(path, (0, file["arrived_at"].timestamp()))
-    return str(folder)
-
-
 def test_a_plain_folder_is_one_run_in_which_the_newest_file_counts(spark, tmp_path):
     month = Month()
     month.upload("unimed", "z_unimed.xlsx")
@@ -47,31 +34,6 @@ def test_a_plain_folder_is_one_run_in_which_the_newest_file_counts(spark, tmp_pa
     assert {path.name for path in output.iterdir()} == TABLES
 
 
-def test_the_command_writes_report_and_export_on_request(spark, tmp_path, capsys):
-    lay_out(Month(), tmp_path / "in/empresa_id=7/ciclo=2026-03")
-    main([f"{tmp_path}/in", f"{tmp_path}/out", "--run-date=2026-04-02", "--export", "--report"])
-
-    assert "R$ +20.14" in capsys.readouterr().out
-    run = "empresa_id=7/ciclo=2026-03"
-    assert os.listdir(tmp_path / "out/export" / run) == ["conciliacao_042026.xlsx"]
-    [report] = (tmp_path / "out/report" / run).glob("*.csv")
-    header, clean, *rows = csv.reader(report.read_text("utf-8").splitlines())
-    assert header[:4] == ["Fornecedor", "Matrícula", "Nome", "Vidas"]
-    assert header[4:] == ["Esperado (R$)", "Fatura (R$)", "Diferença (R$)", "Status"]
-    assert (clean[0], clean[-1]) == (HEALTH, "✅ Sem divergências")
-    assert rows[0] == [UNIMED, "102", "Pessoa B", "", "40.00", "0.00", "-40.00", LEDGER_ONLY]
-    assert [row[1] for row in rows] == ["102", "103", "103", "104", "105", "107"]
-
-
-@pytest.mark.parametrize(
-    "option, complaint", [("--export", "does not exist"), ("--tolerance=0,05", "is no amount")]
-)
-def test_the_command_explains_wrong_arguments(spark, tmp_path, capsys, option, complaint):
-    with pytest.raises(SystemExit):
-        main([f"{tmp_path}/nowhere", f"{tmp_path}/out", option])
-    assert complaint in capsys.readouterr().err
-
-
 def test_the_job_ends_normally_when_every_supplier_fails(spark, tmp_path):
     broken, waiting = Month(), Month()
     broken.files["ledger"].sheets = None

@@ -13,7 +13,7 @@ from paytally.sources.folders import watch_folder
 from paytally.sources.stored import StoredTable
 from paytally.sources.tables import SCHEMAS
 from paytally.streaming.feeds import DailyIntake, DivergenceAlerts, InvoiceTotals, LedgerChanges
-from paytally.streaming.replay import await_all
+from paytally.streaming.job import await_all
 from paytally.streaming.uploads import ActiveFiles, ReadyCycles, WorkbookAudit
 from tests.builders import arrow_table, at, table, workbook_rows
 from tests.support import bag, settings
@@ -80,7 +80,8 @@ def test_workbooks_replace_results_and_errors_by_arrival(spark, deliver, tmp_pat
     deliver(job, workbooks=[unimed, ledger])
     assert job.results.read().count() == 6
 
-    deliver(job, workbooks=[broken])
+    deliver(job, workbooks=[broken, broken | {"file_id": 30, "file_name": "férias"}])
+    assert bag(job.unrecognized.read().select("file_id")) == {(30,): 1}
     assert job.results.read().isEmpty()
     assert bag(job.errors.read().select("file_id", "code")) == {(20, "INVOICE_UNREADABLE"): 1}
 

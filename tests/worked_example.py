@@ -1,9 +1,11 @@
 """One month of one employer, made up for the tests, with its results worked out by hand."""
 
+import os
 from decimal import Decimal
+from pathlib import Path
 
 from paytally.model import AMOUNT_DIFFERS, INVOICE_ONLY, LEDGER_ONLY, OK
-from tests.builders import Upload
+from tests.builders import Upload, workbook_rows
 
 DENTAL, HEALTH, UNIMED = "Bradesco Dental", "Bradesco Saude", "Unimed"
 
@@ -63,6 +65,15 @@ class Month:
         self.files[key] = Upload(file_name, sheets or None, self.listing)
 
 
+def lay_out(month: Month, folder: Path) -> str:
+    folder.mkdir(parents=True)
+    for file in workbook_rows([*month.files.values()]):
+        path = folder / file["file_name"]
+        path.write_bytes(file["content"])
+        os.utime(path, (0, file["arrived_at"].timestamp()))
+    return str(folder)
+
+
 def money(*amounts) -> tuple:
     return tuple(None if amount is None else Decimal(str(amount)) for amount in amounts)
 
