@@ -2,9 +2,10 @@
 
 from decimal import Decimal
 from functools import reduce
-from itertools import count
+from itertools import combinations, count
 from math import comb
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +13,13 @@ from paytally.functions.text import certificate_family
 from paytally.model import ACCOUNT, AGREEMENT, INVOICE, INVOICE_ONLY, LEDGER_ONLY, TOLERANCE, TOTAL
 from paytally.operators.components import connected_components
 from paytally.operators.matching import has_employee_id
-from paytally.operators.skew import lookup
+from paytally.operators.skew import lookup, spread
 from paytally.sources.workspace import checkpoint, stage
 
 # A charge with at most so many unbilled employees near its amount is compared with each of them.
 DIRECT_COMPARISONS = 256
 
+_COMPARISONS_PER_SALT = 250_000
 _BAND = [*INVOICE, "band"]
 _CHARGE = [*ACCOUNT, "amount", "candidates"]
 _SMALLEST_AMOUNT = Decimal("0.000001")
@@ -67,14 +69,13 @@ def suggest_id_matches(
     settled = []
     for radius in count(1):
         is_few = F.col("crowd") <= _worth_comparing(radius, direct)
-        settled.append(_nearest(pending.where(is_few).join(reaches, _BAND)))
+        settled.append(_nearest(_with_their_crowd(pending.where(is_few), reaches)))
         pending = pending.where(~is_few)
         if pending.isEmpty():
             break
-        crowds = lookup(reaches, pending.select(_BAND).distinct(), _BAND, "semi")
-        alike = _with_remnants(pending, "matricula", radius).join(
-            _with_remnants(crowds, "candidate", radius), [*_BAND, "remnant"]
-        )
+        sought = _with_remnants(pending, "matricula", _id_lengths(reaches, "candidate"), radius)
+        offered = _with_remnants(reaches, "candidate", _id_lengths(pending, "matricula"), radius)
+        alike = sought.join(offered, [*_BAND, "remnant"])
         settled.append(checkpoint(_nearest(alike).where(F.col("id_distance") <= radius)))
         pending = stage(pending.join(settled[-1], ACCOUNT, "anti"))
     return reduce(DataFrame.unionByName, settled).select(
@@ -112,30 +113,40 @@ def _reaches(unbilled: DataFrame, tolerance: Decimal) -> DataFrame:
 
 
 def _count_candidates(charges: DataFrame, reaches: DataFrame) -> DataFrame:
-    """The charges that have ``candidates``, with the ``crowd`` of reaches in their band."""
+    """The charges with ``candidates``, and their band's ``charges`` and ``crowd`` of reaches."""
+    events = ("charged", "opened", "closed")
 
-    def steps(rows: DataFrame, at: Column, opened: int, closed: int) -> DataFrame:
-        counts = F.lit(opened).alias("opened"), F.lit(closed).alias("closed")
-        return rows.select(*_BAND, at.alias("amount"), *counts)
+    def steps(rows: DataFrame, at: Column, event: str) -> DataFrame:
+        return rows.select(*_BAND, at.alias("amount"), F.lit(event).alias("event"))
 
     band = Window.partitionBy(_BAND)
     still_open = F.sum(F.col("opened") - F.col("closed")).over(band.orderBy("amount"))
     levels = (
-        steps(charges, F.col("amount"), 0, 0)
-        .union(steps(reaches, F.col("low"), 1, 0))
-        .union(steps(reaches, F.col("high") + _SMALLEST_AMOUNT, 0, 1))
+        steps(charges, F.col("amount"), "charged")
+        .union(steps(reaches, F.col("low"), "opened"))
+        .union(steps(reaches, F.col("high") + _SMALLEST_AMOUNT, "closed"))
         .groupBy(*_BAND, "amount")
-        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in events))
         .select(
             *_BAND,
             "amount",
             still_open.alias("candidates"),
+            F.sum("charged").over(band).alias("charges"),
             F.sum("opened").over(band).alias("crowd"),
         )
     )
     return lookup(charges, levels.where(F.col("candidates") > 0), [*_BAND, "amount"])
 
 
+def _with_their_crowd(charges: DataFrame, reaches: DataFrame) -> DataFrame:
+    """Each charge beside each of the few reaches in its band. Bands of many charges are salted."""
+    salted = [*_BAND, "salt"]
+    salts = F.ceil(F.col("charges") * F.col("crowd") / _COMPARISONS_PER_SALT)
+    charges = charges.withColumn("salt", F.pmod(F.xxhash64("matricula"), salts))
+    copies = lookup(reaches, charges.select(salted).distinct(), _BAND)
+    return spread(charges, *salted).join(copies.hint("merge"), salted)
+
+
 def _worth_comparing(radius: int, direct: int) -> Column:
     """The crowd up to which comparing costs less than indexing an id at this radius."""
     remnants = [sum(comb(size, k) for k in range(radius + 1)) for size in range(_LONGEST_ID + 1)]
@@ -143,21 +154,32 @@ def _worth_comparing(radius: int, direct: int) -> Column:
     return F.get(F.lit(limits), F.length(F.col("matricula").cast("string")))
 
 
-def _with_remnants(rows: DataFrame, column: str, radius: int) -> DataFrame:
-    """One row per ``remnant``: the id without up to ``radius`` of its characters.
+def _id_lengths(rows: DataFrame, column: str) -> DataFrame:
+    length = F.length(F.col(column).cast("string"))
+    return rows.groupBy(_BAND).agg(F.collect_set(length).alias("lengths"))
 
-    Two ids within that edit distance always have a remnant in common.
+
+def _with_remnants(rows: DataFrame, column: str, partners: DataFrame, radius: int) -> DataFrame:
+    """One row per ``remnant``: what is left of the id when some of its characters are dropped.
+
+    Two ids within edit distance ``radius`` have one in common that is just so much shorter than
+    the longer of them. Hence only the ``lengths`` of the band's ``partners`` need to be served.
     """
 
-    def shorten(text: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+    def of_id(text: str, lengths: list[int]) -> list[str]:
+        near = (length for length in lengths if abs(length - len(text)) <= radius)
+        sizes = {max(max(length, len(text)) - radius, 0) for length in near}
+        return list({"".join(kept) for size in sizes for kept in combinations(text, size)})
+
+    @F.pandas_udf("array<string>")
+    def remnants(texts: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series(map(of_id, texts, lengths))
 
-    remnants = F.array(F.col(column).cast("string"))
-    for _ in range(radius):
-        remnants = F.array_distinct(F.flatten(F.transform(remnants, shorten)))
-    # Spark estimates the exploded rows at the size of the others and might broadcast them.
-    return rows.withColumn("remnant", F.explode(remnants)).hint("merge")
+    # An id yields many rows, so the ids are spread first, and the rows must not be broadcast on
+    # the strength of Spark's estimate, which overlooks that.
+    ids = spread(lookup(rows, partners, _BAND), *_BAND, column)
+    remnant = F.explode(remnants(F.col(column).cast("string"), "lengths"))
+    return ids.select(*rows.columns, remnant.alias("remnant")).hint("merge")
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:

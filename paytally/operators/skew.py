@@ -42,6 +42,16 @@ def outer_join_by_key(
     return ordinary.unionByName(rows.join(crowded, keys, "semi").join(partners, keys, "left"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's full number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are small but dear to process, which Spark would merge by their bytes."""
+    return rows.repartition(task_count(rows), *keys)
+
+
 def _crowded_keys(rows: DataFrame, keys: list[str], crowded_rows: int) -> DataFrame:
     share = min(1.0, _SIGHTINGS / crowded_rows)
     seen = rows.select(keys).sample(share, seed=1).groupBy(keys).count()

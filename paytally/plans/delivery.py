@@ -14,6 +14,7 @@ from paytally.functions.dates import export_stamp
 from paytally.functions.money import or_zero
 from paytally.model import RESULT_COLUMNS, RESULT_SCHEMA, RUN, TOLERANCE
 from paytally.operators import reports
+from paytally.operators.skew import task_count
 from paytally.plans.concurrency import run_together
 from paytally.plans.sheet_audit import REPORT_ORDER, SheetAudit, audit_sheets
 from paytally.sources.folders import read_folder, run_folder, write_files
@@ -102,7 +103,7 @@ def write_divergence_report(audit: SheetAudit, folder: str) -> DataFrame:
     notices = clean.select(*RUN, "fornecedor", F.lit(reports.NO_DIVERGENCES).alias("status"))
     order = [*RUN, "position", "fornecedor"]
     # The work lies in the number of files, so the partitions must not be merged by their bytes.
-    tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(report)
     (
         report.unionByName(notices, allowMissingColumns=True)
         .repartitionByRange(tasks, *RUN, F.floor(or_zero("position") / MAX_DATA_ROWS))

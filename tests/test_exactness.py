@@ -86,7 +86,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 
 @pytest.mark.parametrize("direct", [0, 40, 10_000])
-def test_id_suggestions_are_the_same_by_index_and_by_comparison(spark, tmp_path, direct):
+def test_id_suggestions_are_the_same_by_index_and_directly(spark, tmp_path, monkeypatch, direct):
+    monkeypatch.setattr("paytally.operators.identity._COMPARISONS_PER_SALT", 1000)
     random = Random(4)
     ids = random.sample(range(-30, 9000), 400) + [777_777, 88_888]
     random.shuffle(ids)
