@@ -15,6 +15,7 @@ from paytally.plans.concurrency import run_together
 from paytally.plans.sheet_audit import audit_sheets
 from paytally.sources.sheets import SheetSource
 from paytally.sources.stored import StoredTable
+from paytally.sources.tables import month_table
 from paytally.sources.workspace import find_paths, hadoop_path, temporary_stages
 from paytally.suppliers import BUILT_IN, Registry
 
@@ -73,7 +74,7 @@ class Backfill:
         file_system.createNewFile(mark)
 
     def _store(self, months: list[str]) -> None:
-        cleared = self._spark.range(1).select(F.explode(F.lit(months)).alias("ciclo"))
+        cleared = month_table(self._spark, months)
         source = self._source.where(F.col("ciclo").isin(months))
         with temporary_stages(self._spark):
             audit = audit_sheets(source, self._registry, self._tolerance)

@@ -1,5 +1,6 @@
 """Stored results and the stored ledger, kept current as reruns and corrections come in."""
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -14,7 +15,7 @@ from paytally.operators.skew import lookup
 from paytally.plans.concurrency import run_together
 from paytally.plans.feed_audit import reconcile
 from paytally.sources.stored import StoredTable
-from paytally.sources.tables import SCHEMAS
+from paytally.sources.tables import SCHEMAS, month_table
 from paytally.sources.workspace import stage, temporary_stages
 
 
@@ -25,9 +26,13 @@ class ResultExport:
         schema = f"{RESULT_SCHEMA}, export_stamp string"
         self._table = StoredTable(spark, folder, schema, ["ciclo"], ["ciclo", "fornecedor"])
 
-    def write(self, results: DataFrame, run_date: date) -> None:
-        """Replace, as a whole, every month that the results cover. Other months stay."""
-        self._table.replace(results.withColumn("export_stamp", F.lit(export_stamp(run_date))))
+    def write(self, results: DataFrame, run_date: date, months: Sequence[str] = ()) -> None:
+        """Replace, as a whole, every month that the results cover. Other months stay.
+
+        The named ``months`` are replaced even if a rerun has left them without any result.
+        """
+        stamped = results.withColumn("export_stamp", F.lit(export_stamp(run_date)))
+        self._table.replace(stamped, month_table(results.sparkSession, months) if months else None)
 
     def read(self) -> DataFrame:
         """The exported rows, with the ``export_stamp`` of the run that wrote them."""

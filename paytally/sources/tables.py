@@ -1,6 +1,9 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytally.model import ACCOUNT_SCHEMA, MONEY
 from paytally.sources.workspace import literal_path
@@ -50,6 +53,11 @@ def read_registry(spark: SparkSession, data_dir: str) -> Registry:
     return Registry.from_table(read_table(spark, data_dir, "supplier_specs"))
 
 
+def month_table(spark: SparkSession, months: Sequence[str]) -> DataFrame:
+    """The given months as a table with the one column ``ciclo``."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(months))).alias("ciclo"))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as a new Parquet table and read it back."""
     rows.write.parquet(path)

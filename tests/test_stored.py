@@ -97,6 +97,9 @@ def test_an_exported_month_is_replaced_as_a_whole(spark, feeds, tmp_path):
     assert_same_rows(export.read(), others.union(rerun.withColumn("export_stamp", F.lit("052026"))))
     assert any(tmp_path.rglob("ciclo=2026-03/fornecedor=Unimed"))
 
+    export.write(rerun.where(F.lit(False)), date(2026, 6, 1), months=["2026-03"])
+    assert_same_rows(export.read(), others)
+
 
 def test_resends_may_come_piecemeal_out_of_order_and_again(spark, feeds, awkward_dir, tmp_path):
     lines, ledger, resends, _ = feeds
