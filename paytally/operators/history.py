@@ -11,7 +11,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paytally.functions.money import diverges, or_zero, total, within
-from paytally.model import ACCOUNT, AGREEMENT, EMPLOYEE, ENROLMENT, INVOICE, RUN, TOLERANCE, TOTAL
+from paytally.model import (
+    ACCOUNT,
+    AGREEMENT,
+    AMOUNT_DIFFERS,
+    EMPLOYEE,
+    ENROLMENT,
+    INVOICE,
+    RUN,
+    TOLERANCE,
+    TOTAL,
+)
 from paytally.operators.skew import lookup
 
 ABSENT = "absent"
@@ -98,6 +108,22 @@ def offsetting_differences(
     )
 
 
+def outdated_expectations(results: DataFrame) -> DataFrame:
+    """Accounts that differ although an earlier month was OK with the same lives and expectation.
+
+    The supplier's price has moved and the ledger has not followed.
+    """
+    unchanged = [*ENROLMENT, "desconto_esperado", "qtd_vidas"]
+    was_ok = F.bool_or(~diverges()).over(by_month(unchanged))
+    return (
+        results.select(*unchanged, "ciclo", "status")
+        .distinct()
+        .withColumn("was_ok", was_ok)
+        .where(F.col("was_ok") & (F.col("status") == AMOUNT_DIFFERS))
+        .select(ACCOUNT)
+    )
+
+
 def tolerated_drift(results: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Employees whose tolerated differences add up, over the months, to more than the tolerance."""
     crossed = F.when(~within("so_far", tolerance), F.col("ciclo"))

@@ -47,6 +47,7 @@ def divergence_causes(audit: FeedAudit) -> DataFrame:
         other_id=single.where(~F.col("on_both_sides")).join(linked, EMPLOYEE, "semi"),
         left_the_employer=history.billed_after_leaving(totals_per_employee(lines), audit.ledger),
         timing=pairs.withColumn("ciclo", F.explode(F.array("ciclo", "next_ciclo"))),
+        outdated_price=history.outdated_expectations(results),
         unlisted_person=one_life,
     )
 

@@ -121,6 +121,11 @@ SELECT {ACCOUNT}, diferenca,
          WHEN ({ACCOUNT}) IN (
              SELECT {ACCOUNT} FROM reversals UNION
              SELECT empresa_id, next_ciclo, fornecedor, matricula FROM reversals) THEN 'timing'
+         WHEN ({ACCOUNT}) IN (
+             SELECT empresa_id, r.ciclo, fornecedor, matricula FROM results r JOIN results e
+                 USING (empresa_id, fornecedor, matricula, desconto_esperado, qtd_vidas)
+             WHERE r.status = '💰 Divergência de valor' AND e.status = '✅ OK' AND e.ciclo < r.ciclo)
+         THEN 'outdated_price'
          WHEN ({ACCOUNT}) IN (SELECT {ACCOUNT} FROM ({EXPLAIN_BY_LIFE})) THEN 'unlisted_person'
          ELSE 'unexplained' END AS cause
 FROM (SELECT {ACCOUNT}, sum(diferenca)::{TOTAL} AS diferenca FROM divergent GROUP BY ALL)
