@@ -29,7 +29,8 @@ class Reading:
     """What was read from one side's files.
 
     ``verdicts`` has one row per file and supplier; its ``code``, ``row_idx`` and ``message`` are
-    null if all is well. ``rows`` still holds what was read from rejected files.
+    null if all is well. ``rows`` still holds what was read from rejected invoices; a rejected
+    ledger block never has any.
     """
 
     rows: DataFrame

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paytally.model import ACCOUNT, EXPECTED_AMOUNTS
 from paytally.operators.routing import SLOT
 from paytally.queries.inputs import invoice_lines, ledger_entries
 from paytally.sources.tables import FILE_COLUMNS, read_registry, read_table
@@ -42,14 +43,15 @@ def stream_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's feed by day of sending, corrected whenever late lines come."""
     job = DailyIntake(spark, new_folder(spark, "daily-intake"))
-    replay(job.start, invoice_lines(spark, data_dir))
+    replay(job.start, invoice_lines(spark, data_dir).select(*ACCOUNT, "desconto", "sent_at"))
     return job.days.read()
 
 
 def stream_divergence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that are still open once both feeds have come in."""
     job = DivergenceAlerts(spark, new_folder(spark, "alerts"))
-    replay(job.start, invoice_lines(spark, data_dir), ledger_entries(spark, data_dir))
+    lines = invoice_lines(spark, data_dir).select(*ACCOUNT, "desconto")
+    replay(job.start, lines, ledger_entries(spark, data_dir).select(*ACCOUNT, *EXPECTED_AMOUNTS))
     return job.alerts.read()
 
 

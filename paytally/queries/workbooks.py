@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators import file_checks
-from paytally.operators.reading import Reading
 from paytally.plans import delivery
 from paytally.plans.backfill import Backfill
 from paytally.plans.sheet_audit import (
@@ -17,7 +16,7 @@ from paytally.plans.sheet_audit import (
 )
 from paytally.queries.inputs import RUN_DATE, workbooks
 from paytally.sources.folders import archive_workbooks, read_folder
-from paytally.sources.sheets import filled_cells, readable_rows, unreadable_files
+from paytally.sources.sheets import filled_cells, unreadable_files
 from paytally.sources.tables import read_registry, write_table
 from paytally.sources.workspace import new_folder, temporary_stages
 
@@ -74,13 +73,17 @@ def audit_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_invoice_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per employee from each active invoice. Rejected files are stored with the reason."""
     registry = read_registry(spark, data_dir)
-    return _set_rejects_aside(read_active_invoices(workbooks(spark, data_dir), registry))
+    reading = read_active_invoices(workbooks(spark, data_dir), registry)
+    write_table(reading.rejected, new_folder(spark, "rejected"))
+    return reading.accepted_rows
 
 
 def read_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected amounts from each active ledger. Rejected blocks are stored with the reason."""
     registry = read_registry(spark, data_dir)
-    return _set_rejects_aside(read_active_ledgers(workbooks(spark, data_dir), registry))
+    reading = read_active_ledgers(workbooks(spark, data_dir), registry)
+    write_table(reading.rejected, new_folder(spark, "rejected"))
+    return reading.rows
 
 
 def scan_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def scan_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheets in the form of the ``sheet_rows`` table. Unreadable files are listed apart."""
     sheets = workbooks(spark, data_dir).open_all()
     write_table(unreadable_files(sheets), new_folder(spark, "unreadable"))
-    return readable_rows(sheets)
+    return sheets.rows
 
 
 def scan_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +117,3 @@ def _archive(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "uploads")
     archive_workbooks(workbooks(spark, data_dir).table, folder)
     return folder
-
-
-def _set_rejects_aside(reading: Reading) -> DataFrame:
-    write_table(reading.rejected, new_folder(reading.rows.sparkSession, "rejected"))
-    return reading.accepted_rows

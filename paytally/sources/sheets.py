@@ -84,21 +84,28 @@ class Workbooks:
         evenly and spares the decoding of those that were replaced.
         """
         wanted = picked.select("file_id", "sheet").hint("shuffle_hash")
-        return _decode(self.table.join(wanted, "file_id"), picked)
+        return _as_sheets(_decode(self.table.join(wanted, "file_id")), picked)
 
     def open_all(self, keep_digits: bool = False) -> Sheets:
-        """Open every sheet of every file."""
+        """Open every sheet of every file. The rows are exactly those of the readable files."""
         wanted = self.table.withColumn("sheet", F.lit(None).cast("string"))
-        return _decode(wanted.repartition("file_id"), self.files, keep_digits)
+        decoded = _decode(wanted.repartition("file_id"), keep_digits)
+        sheets = _as_sheets(decoded, self.files)
+        # Few files break off after their first rows, so the rows need no shuffle to be rid of them.
+        torn = stage(decoded.dropna(subset=["sheet", "fault"]).select("file_id"))
+        return Sheets(sheets.files, sheets.rows.join(torn, "file_id", "anti"))
 
 
 SheetSource = CellTables | Workbooks
 
 
-def _decode(wanted: DataFrame, files: DataFrame, keep_digits: bool = False) -> Sheets:
+def _decode(wanted: DataFrame, keep_digits: bool = False) -> DataFrame:
     decode = partial(xlsx_decode.decode_batches, keep_digits=keep_digits)
     contents = wanted.select("file_id", "sheet", "content")
-    decoded = stage(contents.mapInArrow(decode, xlsx_decode.DECODED_SCHEMA))
+    return stage(contents.mapInArrow(decode, xlsx_decode.DECODED_SCHEMA))
+
+
+def _as_sheets(decoded: DataFrame, files: DataFrame) -> Sheets:
     is_verdict = F.col("row_idx").isNull()
     verdicts = decoded.where(is_verdict).select("file_id", "sheet_names", "fault")
     rows = decoded.where(~is_verdict).select("file_id", "sheet", "row_idx", "cells")
@@ -110,11 +117,6 @@ def unreadable_files(sheets: Sheets) -> DataFrame:
     return sheets.files.where(F.col("sheet_names").isNull()).select(*FILE_COLUMNS, "fault")
 
 
-def readable_rows(sheets: Sheets) -> DataFrame:
-    """The sheet rows, without those of files that turned out damaged further on."""
-    return sheets.rows.join(unreadable_files(sheets).select("file_id"), "file_id", "anti")
-
-
 def filled_cells(rows: DataFrame) -> DataFrame:
     """Decoded sheet rows as one row per cell that has a value."""
     cells = rows.select("*", F.posexplode("cells").alias("col_idx", "cell"))

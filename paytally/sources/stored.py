@@ -20,7 +20,10 @@ from paytally.sources.workspace import find_paths, literal_path, size_of
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` whose rows are replaced by ``keys``; a key may have many rows."""
+    """A table at ``path`` whose rows are replaced by ``keys``; a key may have many rows.
+
+    A table without keys only grows.
+    """
 
     spark: SparkSession
     path: str
@@ -50,13 +53,21 @@ class StoredTable:
         if self._is_worth_compacting():
             self.load(self.read())
 
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch under its ``batch_id``, unless an earlier attempt has done so."""
+        if self._scan(self._live_folders()[-1:]).where(F.col("batch_id") == batch_id).isEmpty():
+            self.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not disturb the DataFrame."""
         folders, columns = self._live_folders(), StructType.fromDDL(self.schema).names
         rows = self._scan(folders)
-        if len(folders) > 1:
+        if self.keys and len(folders) > 1:
             newest = F.max("revision").alias("newest")
             changed = self._scan(folders[1:]).groupBy(self.keys).agg(newest)
+            if set(self.keys) <= set(self.partition_by):
+                # There are then no more keys than folders.
+                changed = F.broadcast(changed)
             rows = lookup(rows, changed, self.keys, "left")
             rows = rows.where(F.col("revision") >= F.coalesce("newest", F.lit(0)))
         return rows.where(~F.col("cleared")).select(columns)

@@ -17,6 +17,7 @@ from xml.parsers import expat
 import pyarrow as pa
 
 # A sheet row, or with a null row_idx a file's verdict: its sheet names or why it is unreadable.
+# The verdict on an unreadable file has a sheet if rows of it were given out before the damage.
 DECODED_SCHEMA = (
     "file_id bigint, sheet string, row_idx int, sheet_names array<string>, fault string, "
     "cells array<struct<kind: string, text: string, num: double>>"
@@ -60,6 +61,7 @@ def decode_batches(
 
 
 def _decode_file(content: bytes, wanted: str | None, keep_digits: bool) -> Iterator[tuple]:
+    begun = None
     try:
         workbook = _Workbook(content, keep_digits)
         for sheet, part in workbook.sheets.items():
@@ -67,12 +69,13 @@ def _decode_file(content: bytes, wanted: str | None, keep_digits: bool) -> Itera
                 workbook.verify(part)
                 continue
             for row_idx, cells in workbook.rows(part):
+                begun = sheet
                 yield sheet, row_idx, None, None, cells
     except MemoryError:
         raise
     except Exception as error:
         # Arbitrary bytes can trip the zip, zlib and XML layers in many ways; all mean the same.
-        yield None, None, None, f"{type(error).__name__}: {error}", []
+        yield begun, None, None, f"{type(error).__name__}: {error}", []
     else:
         yield None, None, list(workbook.sheets), None, []
 

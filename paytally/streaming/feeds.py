@@ -2,13 +2,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytally.functions.dates import utc_day
 from paytally.functions.money import diverges, total
-from paytally.model import ACCOUNT, ACCOUNT_SCHEMA, INVOICE, MONEY, TOLERANCE, TOTAL
+from paytally.model import ACCOUNT, ACCOUNT_SCHEMA, INVOICE, INVOICE_SCHEMA, MONEY, TOLERANCE, TOTAL
 from paytally.operators.matching import (
     deductions_of,
     invoiced_figures,
@@ -16,6 +16,7 @@ from paytally.operators.matching import (
     usable_lines,
 )
 from paytally.operators.skew import lookup
+from paytally.plans.concurrency import run_together
 from paytally.plans.feed_audit import FeedAudit
 from paytally.plans.records import StoredLedger
 from paytally.sources.tables import SCHEMAS
@@ -96,7 +97,8 @@ class DivergenceAlerts(StreamJob):
             f"{ACCOUNT_SCHEMA}, desconto_esperado {TOTAL}, desconto_fatura {TOTAL}, "
             f"diferenca {TOTAL}, status string, rows_open bigint"
         )
-        self._received = self._table("received", received, ["ciclo", "batch_id"], ["ciclo"])
+        self._received = self._table("received", received, [], partition_by=["ciclo"])
+        self._sides = self._table("sides", f"{INVOICE_SCHEMA}, billed boolean, batch_id bigint", [])
         self.alerts = self._table("alerts", alerts, ACCOUNT)
 
     def start(self, lines: DataFrame, ledger: DataFrame) -> list[StreamingQuery]:
@@ -105,25 +107,35 @@ class DivergenceAlerts(StreamJob):
 
     def _renew(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._hold(batch)
-        self._received.replace(arrived.withColumn("batch_id", F.lit(batch_id)))
-        touched = stage(arrived.select(*ACCOUNT, F.lit(True).alias("touched")).distinct())
-        recent = in_months_of(touched)
-        received = self._received.read().where(recent)
-
-        def first_batch(billed: bool) -> Column:
-            return F.min(F.when(F.col("billed") == billed, F.col("batch_id")))
-
-        two_sided = stage(
-            lookup(received, touched.select(INVOICE).distinct(), INVOICE, "semi")
+        sides = stage(arrived.select(*INVOICE, "billed").distinct())
+        recent = in_months_of(sides)
+        run_together(
+            self._spark,
+            lambda: self._received.append_once(arrived, batch_id),
+            lambda: self._sides.append_once(sides, batch_id),
+        )
+        two_sided = (
+            self._sides.read()
+            .where(recent)
+            .groupBy(*INVOICE, "billed")
+            .agg(F.min("batch_id").alias("since"))
             .groupBy(INVOICE)
-            .agg(first_batch(True).alias("billed_in"), first_batch(False).alias("listed_in"))
-            .dropna()
+            .agg(F.max("since").alias("since"), F.count("*").alias("sides"))
+            .where(F.col("sides") == 2)
+        )
+        is_new = F.col("since") == batch_id
+        accounts = arrived.select(ACCOUNT).distinct()
+        completed, touched = run_together(
+            self._spark,
+            lambda: stage(two_sided.where(is_new)),
+            lambda: stage(lookup(accounts, two_sided.where(~is_new), INVOICE, "semi")),
+        )
+        received = self._received.read().where(recent)
+        due = lookup(received, completed, INVOICE, "semi").unionByName(
+            lookup(received, touched, ACCOUNT, "semi")
         )
-        is_due = F.col("touched") | (F.greatest("billed_in", "listed_in") == batch_id)
-        rows = lookup(lookup(received, two_sided, INVOICE), touched, ACCOUNT, "left")
-        results = self._audit(stage(rows.where(is_due).select(*ACCOUNT, "billed", "amount")))
         outdated = self.alerts.read().where(recent).join(touched, ACCOUNT, "semi")
-        self.alerts.replace(open_alerts(results), cleared=outdated)
+        self.alerts.replace(open_alerts(self._audit(stage(due))), cleared=outdated)
 
     def _audit(self, deductions: DataFrame) -> DataFrame:
         # Names and costs have no bearing on an alert, so they are not stored.

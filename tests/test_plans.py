@@ -12,7 +12,7 @@ from paytally.model import ACCOUNT
 from paytally.operators import layout, routing
 from paytally.operators.skew import lookup, outer_join_by_key
 from paytally.plans.sheet_audit import open_every
-from paytally.queries import feeds, history, inputs, quality, sheets
+from paytally.queries import feeds, history, inputs, quality, records, sheets, workbooks
 from paytally.sources.tables import read_table
 from tests.support import executed_plan, settings
 
@@ -93,6 +93,13 @@ def test_feeds_bucketed_by_account_are_matched_without_a_shuffle(spark, data_dir
     assert "Exchange" not in executed_plan(audit.matched)
 
 
+@pytest.mark.parametrize("query", [records.export_results, workbooks.scan_sheet_rows])
+def test_stored_rows_are_read_back_without_being_shuffled(spark, data_dir, query):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        plan = executed_plan(query(spark, data_dir))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|AQEShuffleRead local", plan)
+
+
 def test_top_divergences_are_trimmed_before_the_shuffle(spark, data_dir):
     plan = executed_plan(feeds.top_divergences(spark, data_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -11,7 +11,7 @@ import pytest
 
 from paytally import Workbooks
 from paytally.sources import xlsx_decode
-from paytally.sources.sheets import filled_cells, readable_rows, unreadable_files
+from paytally.sources.sheets import filled_cells, unreadable_files
 from paytally.sources.xlsx_encode import encode_workbooks
 from tests.builders import table, xlsx, xlsx_of
 from tests.support import bag
@@ -155,7 +155,7 @@ def test_unreadable_files_are_listed_and_give_no_cells(spark):
     ]
     files = [{"file_id": at, "file_name": "f", "content": each} for at, each in enumerate(contents)]
     sheets = Workbooks(table(spark, "workbooks", files)).open_all()
-    assert bag(filled_cells(readable_rows(sheets))) == {(0, "s", 0, 1, "text", "101", None): 1}
+    assert bag(filled_cells(sheets.rows)) == {(0, "s", 0, 1, "text", "101", None): 1}
     faults = {row.file_id: row.fault for row in unreadable_files(sheets).collect()}
     assert set(faults) == {1, 2, 3, 4, 5} and all(faults.values())
 
