@@ -70,18 +70,17 @@ def ignored_ledger_amounts(cells: DataFrame) -> DataFrame:
     """
     cell, key = F.col("cell"), F.col("mat")
     is_zeroed = number_of(cell).isNull() & F.coalesce(text_of(cell).rlike("[0-9#]"), F.lit(True))
+    has_text_id = heading_of(key).rlike(r"\A[0-9]+\z")
     reason = (
-        F.when(heading_of(key).rlike(r"\A[0-9]+\z"), "text_id")
-        .when(employee_id(key).isNull() | ~is_zeroed, None)
-        .when(lenient_amount(cell).isNotNull(), "numeric_text")
+        F.when(text_of(key).isNotNull(), "text_id")
+        .when(F.col("amount").isNotNull(), "numeric_text")
         .otherwise("no_number")
     )
     return (
-        cells.select("file_id", "row_idx", *INVOICE, "mat", _by_role("{}").alias("role", "cell"))
-        .where(is_truthy(cell))
-        .withColumns({"reason": reason, "text": text_of(cell), "amount": lenient_amount(cell)})
-        .where(F.col("reason").isNotNull())
-        .drop("mat", "cell")
+        cells.select("*", _by_role("{}").alias("role", "cell"))
+        .where(is_truthy(cell) & (has_text_id | (employee_id(key).isNotNull() & is_zeroed)))
+        .withColumns({"text": text_of(cell), "amount": lenient_amount(cell)})
+        .select("file_id", "row_idx", *INVOICE, "role", reason.alias("reason"), "text", "amount")
     )
 
 

@@ -114,16 +114,7 @@ class DivergenceAlerts(StreamJob):
             lambda: self._received.append_once(arrived, batch_id),
             lambda: self._sides.append_once(sides, batch_id),
         )
-        two_sided = (
-            self._sides.read()
-            .where(recent)
-            .groupBy(*INVOICE, "billed")
-            .agg(F.min("batch_id").alias("since"))
-            .groupBy(INVOICE)
-            .agg(F.max("since").alias("since"), F.count("*").alias("sides"))
-            .where(F.col("sides") == 2)
-        )
-        is_new = F.col("since") == batch_id
+        two_sided, is_new = self._two_sided().where(recent), F.col("since") == batch_id
         accounts = arrived.select(ACCOUNT).distinct()
         completed, touched = run_together(
             self._spark,
@@ -137,6 +128,17 @@ class DivergenceAlerts(StreamJob):
         outdated = self.alerts.read().where(recent).join(touched, ACCOUNT, "semi")
         self.alerts.replace(open_alerts(self._audit(stage(due))), cleared=outdated)
 
+    def _two_sided(self) -> DataFrame:
+        """The invoices that have rows from both feeds, and ``since`` which batch."""
+        return (
+            self._sides.read()
+            .groupBy(*INVOICE, "billed")
+            .agg(F.min("batch_id").alias("since"))
+            .groupBy(INVOICE)
+            .agg(F.max("since").alias("since"), F.count("*").alias("sides"))
+            .where(F.col("sides") == 2)
+        )
+
     def _audit(self, deductions: DataFrame) -> DataFrame:
         # Names and costs have no bearing on an alert, so they are not stored.
         unused = dict.fromkeys(("custo", "fatura_esperada", "custo_esperado"), F.lit(0))

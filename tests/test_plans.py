@@ -100,6 +100,16 @@ def test_stored_rows_are_read_back_without_being_shuffled(spark, data_dir, query
     assert not re.search("SortMergeJoin|ShuffledHashJoin|AQEShuffleRead local", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [sheets.lines_truthy_policy, sheets.ledger_expected, sheets.ignored_ledger_amounts]
+)
+def test_the_code_for_cells_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys, query):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, data_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_top_divergences_are_trimmed_before_the_shuffle(spark, data_dir):
     plan = executed_plan(feeds.top_divergences(spark, data_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
