@@ -1,5 +1,6 @@
 """Queries that start from the bytes of uploaded xlsx files."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,14 +71,31 @@ def audit_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return second.outcomes()
 
 
-def read_invoice_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_invoice_workbooks(
+    spark: SparkSession, data_dir: str, suppliers: Collection[str] | None = None
+) -> DataFrame:
     """Totals per employee from each active invoice. Rejected files are stored with the reason."""
     registry = read_registry(spark, data_dir)
-    reading = read_active_invoices(workbooks(spark, data_dir), registry)
+    reading = read_active_invoices(workbooks(spark, data_dir), registry, suppliers)
     write_table(reading.rejected, new_folder(spark, "rejected"))
     return reading.accepted_rows
 
 
+def invoice_bradesco_dental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per employee from Bradesco's dental invoices, without decoding any other file."""
+    return read_invoice_workbooks(spark, data_dir, ["Bradesco Dental"])
+
+
+def invoice_bradesco_saude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per employee from Bradesco's health invoices, without decoding any other file."""
+    return read_invoice_workbooks(spark, data_dir, ["Bradesco Saude"])
+
+
+def invoice_unimed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per employee from Unimed's invoices, without decoding any other file."""
+    return read_invoice_workbooks(spark, data_dir, ["Unimed"])
+
+
 def read_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected amounts from each active ledger. Rejected blocks are stored with the reason."""
     registry = read_registry(spark, data_dir)

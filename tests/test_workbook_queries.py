@@ -109,13 +109,22 @@ def test_scan_sheet_cells(check):
     check(workbooks.scan_sheet_cells, sql)
 
 
-def test_read_invoice_workbooks(check):
+@pytest.mark.parametrize(
+    "query, suppliers",
+    [
+        (workbooks.read_invoice_workbooks, "%"),
+        (workbooks.invoice_bradesco_dental, "Bradesco Dental"),
+        (workbooks.invoice_bradesco_saude, "Bradesco Saude"),
+        (workbooks.invoice_unimed, "Unimed"),
+    ],
+)
+def test_read_invoice_workbooks(check, query, suppliers):
     sql = f"""{WITH_SHEETS}
     SELECT {ACCOUNT}, file_id, sum(desconto) AS desconto_fatura, sum(custo) AS custo_fatura,
         count(*) AS qtd_vidas
-    FROM sound_lines GROUP BY ALL
+    FROM sound_lines WHERE fornecedor LIKE '{suppliers}' GROUP BY ALL
     """
-    check(workbooks.read_invoice_workbooks, sql)
+    check(query, sql)
 
 
 def test_read_ledger_workbooks(check):
