@@ -18,6 +18,7 @@ from paytally.session import build_session
 from paytally.sources.folders import watch_folder
 from paytally.sources.sheets import Workbooks
 from paytally.sources.tables import write_table
+from paytally.sources.workspace import shared_folder
 from paytally.streaming.job import UNTIL_CAUGHT_UP, await_all
 from paytally.streaming.uploads import WorkbookAudit
 from paytally.suppliers import BUILT_IN, Registry
@@ -83,8 +84,9 @@ def backfill(
 
 def query(name: str, data_dir: str, output: str) -> None:
     """Run a ready-made query over a folder of Parquet tables and store its result."""
-    rows = all_queries()[name](build_session(), data_dir)
-    _show(f"Rows in {output}", write_table(rows, output))
+    spark = build_session()
+    _show(f"Rows in {output}", write_table(all_queries()[name](spark, data_dir), output))
+    print("Any further tables and files are under", shared_folder(spark))
 
 
 def queries() -> None:

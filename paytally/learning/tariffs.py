@@ -34,7 +34,7 @@ def predict_prices(lines: DataFrame, cutoff: str) -> DataFrame:
     levelled = lookup(past, _levels(past, rates), INVOICE, "left")
     rates = _medians(levelled, _RATE, F.log("price") - or_zero("level"), "rate")
     last = _levels(past, rates).groupBy(AGREEMENT).agg(F.max_by("level", "ciclo").alias("level"))
-    usual = last.groupBy("fornecedor").agg(F.percentile_approx("level", 0.5).alias("usual"))
+    usual = stage(last.groupBy("fornecedor").agg(F.percentile_approx("level", 0.5).alias("usual")))
 
     new = priced.where(F.col("ciclo") >= cutoff).withColumn("best", F.lit(None))
     mean_rate = (F.sum(F.col("rate") * F.col("lines")) / F.sum("lines")).alias("rate")
