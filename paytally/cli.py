@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     try:
         options.pop("command")(**options)
-    except (AnalysisException, FileExistsError) as error:
+    except (AnalysisException, OSError) as error:
         parser.error(str(error))
 
 

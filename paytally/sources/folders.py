@@ -7,6 +7,7 @@ files of one name have to stay apart, adds a folder ``upload=<file_id>@<arrival
 import posixpath
 import re
 from collections.abc import Iterator
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from paytally.sources.workspace import create_folder, literal_path
+from paytally.sources.workspace import create_folder, hadoop_path, literal_path
 
 # Names that Hadoop or the file system would refuse or hide are archived in hexadecimal.
 _AWKWARD_NAME = r"[/:\\\x00]|\A\.{0,2}\z|\._COPYING_\z"
@@ -33,6 +34,7 @@ def read_folder(
     a file's id is a hash of its path and its arrival is the time it was last modified. Empty
     files and names that start with a dot or an underscore count as never uploaded.
     """
+    _refuse_invisible_files(spark, folder)
     return _load(spark.read, folder, empresa_id, ciclo)
 
 
@@ -43,10 +45,25 @@ def watch_folder(
 
     Spark reads each path once, so a corrected file needs a new name or a folder of its own.
     """
+    _refuse_invisible_files(spark, folder)
     reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
     return _load(reader, folder, empresa_id, ciclo)
 
 
+def _sees_only_ascii(spark: SparkSession, folder: str) -> bool:
+    """Whether the JVM's locale makes it pass over local files with accents in their names."""
+    file_system, _ = hadoop_path(spark, folder)
+    encoding = spark._jvm.System.getProperty("sun.jnu.encoding", "")
+    return file_system.getScheme() == "file" and encoding in ("ANSI_X3.4-1968", "US-ASCII")
+
+
+def _refuse_invisible_files(spark: SparkSession, folder: str) -> None:
+    if _sees_only_ascii(spark, folder):
+        for path in Path(folder.removeprefix("file:")).rglob("*"):
+            if not path.name.isascii():
+                raise OSError(f"Spark cannot see {ascii(str(path))}; start it in a UTF-8 locale")
+
+
 def _load(
     reader: DataFrameReader | DataStreamReader,
     folder: str,
@@ -81,6 +98,8 @@ def archive_workbooks(workbooks: DataFrame, folder: str) -> None:
     name = F.col("file_name")
     in_pieces = F.regexp_replace(F.hex(name), "(.{200})", "$1/")
     is_awkward = name.rlike(_AWKWARD_NAME) | (F.octet_length(name) > _LONGEST_NAME_BYTES)
+    if _sees_only_ascii(workbooks.sparkSession, folder):
+        is_awkward |= name.rlike(r"\P{ASCII}")
     path = F.concat_ws(
         "/",
         run_folder(),

@@ -9,7 +9,7 @@ import pytest
 from paytally import audit_folder, audit_sheets
 from paytally.plans.delivery import export_workbooks, read_exported_workbooks
 from paytally.sources.folders import archive_workbooks, read_folder
-from tests.builders import as_cell_tables, at, table
+from tests.builders import as_cell_tables, as_workbooks, at, table
 from tests.support import assert_same_rows, bag
 from tests.worked_example import DENTAL, HEALTH, RESULTS, SUMMARY, UNIMED, Month, lay_out
 
@@ -85,3 +85,15 @@ def test_an_archive_keeps_any_name_and_stays_within_its_folder(spark, tmp_path):
     assert os.listdir(tmp_path) == ["archive"]
     expected = table(spark, "workbooks", files[: len(kept)])
     assert_same_rows(read_folder(spark, f"{tmp_path}/archive"), expected)
+
+
+def test_accented_names_are_never_lost_to_an_ascii_locale(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("paytally.sources.folders._sees_only_ascii", lambda *_: True)
+    month = Month()
+    month.upload("unimed", "Cobrança Unimed.xlsx")
+    with pytest.raises(OSError, match="UTF-8 locale"):
+        read_folder(spark, lay_out(month, tmp_path / "plain"))
+
+    workbooks = as_workbooks(spark, [*month.files.values()]).table
+    archive_workbooks(workbooks, f"{tmp_path}/archive")
+    assert_same_rows(read_folder(spark, f"{tmp_path}/archive"), workbooks)
