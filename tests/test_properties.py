@@ -1,13 +1,15 @@
 """What must hold for any feeds, checked against plain Python arithmetic."""
 
+import re
 from collections import Counter
-from decimal import ROUND_HALF_EVEN, Decimal
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paytally import reconcile
+from paytally.functions.cells import lenient_amount
 from paytally.functions.money import format_money
 from paytally.functions.text import strip
 from paytally.model import OK
@@ -53,6 +55,37 @@ def test_money_is_shown_as_python_shows_it(spark, drawn):
     assert shown == [*expected, (None, None)]
 
 
+NUMERIC_TEXT = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,9})?"
+EXTREME_TEXTS = [
+    "0e999",
+    "1e-999999999",
+    "1e999999999",
+    "1e+00002",
+    "999999999999.999999",
+    "123456789012.1234565",
+    "-0.0000005",
+    "0." + "3" * 500,
+    "0" * 500 + "7",
+    "1" + "0" * 50 + "e-50",
+    *("", ".", "+", "1e", "1_0", "0x1", "1f", "1 0", "Infinity"),
+]
+
+
+@few_examples
+@given(st.lists(st.from_regex(NUMERIC_TEXT, fullmatch=True) | st.text("01.,e- "), max_size=60))
+def test_numeric_text_is_converted_exactly(spark, drawn):
+    def amount(text: str) -> Decimal | None:
+        if not re.fullmatch(NUMERIC_TEXT, text.strip()) or Decimal(text).copy_abs() >= 10**12:
+            return None
+        return Decimal(text).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+
+    texts = drawn + EXTREME_TEXTS
+    schema = "cell struct<kind: string, text: string, num: double>"
+    cells = spark.createDataFrame([(("text", text, None),) for text in texts], schema)
+    found = cells.select("cell.text", lenient_amount(F.col("cell"))).collect()
+    assert dict(found) == {text: amount(text) for text in texts}
+
+
 def test_strip_removes_exactly_unicode_white_space(spark):
     characters = spark.createDataFrame([(chr(code),) for code in range(0x3100)], "text string")
     stripped = strip(F.concat("text", F.lit("a b"), "text")) == "a b"
