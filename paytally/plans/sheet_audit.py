@@ -12,7 +12,7 @@ from paytally.operators import layout, routing
 from paytally.operators.matching import classify
 from paytally.operators.ordering import number_rows
 from paytally.operators.reading import Reading, read_invoices, read_ledgers
-from paytally.operators.skew import lookup
+from paytally.operators.skew import lookup, outer_join_by_key
 from paytally.plans.concurrency import run_together
 from paytally.sources.sheets import Sheets, SheetSource
 from paytally.sources.workspace import stage
@@ -68,11 +68,13 @@ def audit_sheets(
     )
     invoices, ledgers = _read_both_sides(sheets, registry, invoiced)
 
-    outcomes = stage(_first_failures(invoiced, invoices, ledgers))
-    failed = F.col("failure").isNotNull()
-    # No account can be crowded here: it has at most the rows of one sheet.
     expected = ledgers.rows.withColumnRenamed("row_idx", "ledger_row").drop("file_id")
-    matched = classify(expected.join(invoices.rows.drop("file_id"), ACCOUNT, "full"), tolerance)
+    outcomes, joined = run_together(
+        routed.sparkSession,
+        lambda: stage(_first_failures(invoiced, invoices, ledgers)),
+        lambda: outer_join_by_key(expected, invoices.rows.drop("file_id"), ACCOUNT),
+    )
+    matched, failed = classify(joined, tolerance), F.col("failure").isNotNull()
     return SheetAudit(
         routed,
         registry,
