@@ -44,16 +44,22 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class Memo:
-    """Remembers what ``compute`` gave for strings, and starts afresh beyond ``max_bytes``."""
+    """Remembers what ``compute`` gave for strings.
+
+    Beyond ``max_bytes`` it forgets the newer half, since common words are among the first seen.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 1 << 25) -> None:
         self._compute, self._max_bytes = compute, max_bytes
         self._keys = self._values = None
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
-        if self._keys is None or self._keys.nbytes + self._values.nbytes > self._max_bytes:
+        if self._keys is None:
             self._keys, self._values = distinct, self._compute(distinct)
             return self._values
+        if self._keys.nbytes + self._values.nbytes > self._max_bytes:
+            half = len(self._keys) // 2
+            self._keys, self._values = self._keys[:half], self._values[:half]
         asked_at = pc.index_in(self._keys, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_at >= 0)
         places = np.full(len(distinct), -1)
@@ -125,6 +131,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def first_occurrences(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of those equal to it."""
+    is_first = np.zeros(len(values), bool)
+    is_first[np.unique(values, return_index=True)[1]] = True
+    return is_first
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in rising order; on hashes, much faster than ``np.unique``."""
     values = np.sort(values)

@@ -9,7 +9,7 @@ corpus is read once and never shuffled.
 
 import heapq
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _REPLAY_BYTES = 1 << 22
 _GONE = -1
 
@@ -77,7 +78,7 @@ class BytePairCodec:
         }
         self._pairs = pd.Index(list(merges), dtype=np.int64)
         self._merged = np.array([*merges.values(), _GONE], np.int32)
-        self._known = Memo(self._encode_spans, 1 << 24)
+        self._known = Memo(self._encode_spans)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -91,11 +92,12 @@ class BytePairCodec:
         return cut_bytes(data, offsets[offsets_of(lengths)])
 
     def _encode_spans(self, spans: pa.Array) -> pa.ListArray:
-        split = regex.compile(SPLIT_PATTERN).findall
-        matches = list(map(split, as_objects(spans.cast(pa.string()))))
-        encoded = pa.array(list(chain.from_iterable(matches)), pa.string()).dictionary_encode()
-        offsets = offsets_of(np.fromiter(map(len, matches), np.int64))
-        words = Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+        split, matches, offsets = regex.compile(SPLIT_PATTERN).findall, [], [0]
+        for span in as_objects(spans.cast(pa.string())):
+            matches += split(span)
+            offsets.append(len(matches))
+        encoded = pa.array(matches, pa.string()).dictionary_encode()
+        words = Words(encoded.dictionary, encoded.indices.to_numpy(), np.array(offsets))
         return words.spell(self._replay(words.distinct))
 
     def _replay(self, words: pa.Array) -> pa.ListArray:
@@ -173,13 +175,15 @@ def _without_overlaps(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
 
 
 def _spans(texts: pa.Array) -> Words:
-    """Cut before each space that no white space follows, where a match is certain to begin.
+    """Cut where a match is certain to begin, so that the pattern sees each distinct span once.
 
-    The split pattern then has to see each distinct span only once.
+    That is before a space that no white space follows, and where ASCII letters end.
     """
     data, offsets = bytes_of(texts)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
+    is_letter = _IS_ASCII_LETTER[data]
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     encoded = cut_bytes(data, cuts).dictionary_encode()

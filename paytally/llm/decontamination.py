@@ -94,7 +94,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         .withColumn("hash", F.xxhash64("passage"))
     )
     lengths = known.agg(F.collect_set(F.size("passage"))).first()[0]
-    texts = docs.select(document_key().alias("key"), _words())
+    # Unlike a plain projection, a generator is never put off into the loop over the windows.
+    texts = docs.select(F.inline(F.array(F.struct(document_key().alias("key"), _words()))))
     probes = _windows(texts.withColumn("length", F.explode(F.lit(lengths or [window]))), "key")
     strings = F.concat("passage", "items")
     row_bytes = 64 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))

@@ -33,9 +33,10 @@ _CHROME_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Classes such as has-sidebar or tag-social describe an element's surroundings or its topic.
+_DESCRIBING_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SPACES = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
 
 @dataclass(eq=False, slots=True)
@@ -47,7 +48,7 @@ class Element:
     label: str = ""
     """Its name and attributes' words, which are equal wherever a template repeats it."""
     first: int = 0
-    end: int = 1 << 62
+    end: int = 0
     is_unseen: bool = False
 
 
@@ -78,9 +79,9 @@ class Page:
 def parse_page(html: str) -> Page:
     """Read any text as HTML, however broken. Scripts, styles and hidden elements give no blocks."""
     parser = _BlockParser()
+    # Some versions of the parser raise on unknown marked sections; browsers skip them as comments.
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
-    parser.end_block()
     return parser.page
 
 
@@ -97,20 +98,20 @@ class _BlockParser(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             elif tag == "hr":
-                self.end_block()
+                self._end_block()
             return
         words, is_hidden = _read_attributes(attrs) if attrs else ([], False)
-        is_unseen = is_hidden or tag in _UNSEEN or self._top.is_unseen
-        is_chrome = tag not in ("html", "body") and not _CHROME_WORDS.isdisjoint(words)
-        if tag in _INLINE and not (is_unseen := is_unseen or is_chrome):
+        is_named = not (tag in ("html", "body") or self._open["pre"])
+        is_chrome = is_named and not _CHROME_WORDS.isdisjoint(words)
+        if tag in _INLINE and not (is_hidden or is_chrome or self._top.is_unseen):
             self._in_link |= tag == "a"
             return
-        if tag not in _INLINE and tag not in _UNSEEN:
-            while self._top.tag == "p" or tag in _CLOSED_BY.get(self._top.tag, ()):
-                self._close_top()
-            is_unseen = is_hidden or self._top.is_unseen
+        is_block = tag not in _INLINE and tag not in _UNSEEN
+        while is_block and (self._top.tag == "p" or tag in _CLOSED_BY.get(self._top.tag, ())):
+            self._close_top()
+        is_unseen = not is_block or is_hidden or self._top.is_unseen
         if not is_unseen:
-            self.end_block()
+            self._end_block()
         label, first = " ".join([tag, *words]), len(self.page.blocks)
         self._top = Element(tag, self._top, label, first, is_unseen=is_unseen)
         self._classify(words, is_chrome)
@@ -127,10 +128,14 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._in_link else 0
 
-    def end_block(self) -> None:
-        """Make a block of the text gathered so far."""
+    def close(self) -> None:
+        super().close()
+        while self._top:
+            self._close_top()
+
+    def _end_block(self) -> None:
         if self._pieces:
-            if text := _SPACES.sub(" ", "".join(self._pieces)).strip():
+            if text := " ".join("".join(self._pieces).split()):
                 self.page.blocks.append(Block(text, self._top, self._linked))
             self._pieces, self._linked = [], 0
 
@@ -147,7 +152,7 @@ class _BlockParser(HTMLParser):
     def _close_top(self) -> str:
         closed = self._top
         if not closed.is_unseen:
-            self.end_block()
+            self._end_block()
         closed.end, self._top = len(self.page.blocks), closed.parent
         self._open[closed.tag] -= 1
         return closed.tag
@@ -157,7 +162,7 @@ def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[list[str], bo
     """The words that name an element, and whether it is hidden."""
     values = {name: value or "" for name, value in attrs}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = [word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))]
     if values.get("role") == "main":
         words.append("rolemain")
     if values.get("itemprop") == "articleBody":

@@ -33,7 +33,9 @@ _PAGE_OVERHEAD_BYTES = 256
 _COVERED_SHARE = 0.7
 # Articles quote one another, so within one a block is template only if most pages have it.
 _TEMPLATE_SHARE = 0.6
-_TEMPLATE_PAGES, _TEMPLATE_PAGES_IF_DECLARED = 2, 5
+# On fewer pages than these, a repeat may be a near copy, and cannot overrule the markup.
+_SURE_TEMPLATE_PAGES = 5
+_CORE_SHARE = 0.2
 _MAX_LINKED_SHARE = 0.7
 
 
@@ -73,7 +75,8 @@ def _extract(group: pa.RecordBatch, min_tokens: int) -> pa.RecordBatch:
     identities = [numbers.setdefault(content.identity(), len(numbers)) for content in contents]
     supports = _block_supports(pages, np.array(identities), min_tokens)
     texts = [content.text(support, len(numbers)) for content, support in zip(contents, supports)]
-    return group.select(["page_id", "url"]).append_column("text", pa.array(texts).take(html.indices))
+    named = group.select(["page_id", "url"])
+    return named.append_column("text", pa.array(texts).take(html.indices))
 
 
 def _block_supports(pages: list[Page], identities: np.ndarray, min_tokens: int) -> list[list[int]]:
@@ -109,7 +112,7 @@ class _Content:
         for elements in (page.mains, page.articles):
             depth = self._depths(elements)
             inside = [at for at in self._open if depth[at]]
-            if any(self._is_prose(at) for at in inside) or len(inside) == len(self._open):
+            if self._is_plausible(inside):
                 self._open, self._is_declared = inside, elements is page.articles
 
     def identity(self) -> tuple[str, ...]:
@@ -118,48 +121,57 @@ class _Content:
 
     def text(self, support: list[int], pages: int) -> str:
         """The article, given on how many of the group's ``pages`` each block occurs."""
-        least = _TEMPLATE_PAGES_IF_DECLARED if self._is_declared else _TEMPLATE_PAGES
+        least = _SURE_TEMPLATE_PAGES if self._is_declared else 2
         own = [at for at in self._open if support[at] < max(least, _TEMPLATE_SHARE * pages)]
-        if not any(self._is_prose(at) for at in own) and (self._is_declared or pages < 5):
-            # The repeats are near copies of this very article.
+        may_be_a_copy = self._is_declared or pages < _SURE_TEMPLATE_PAGES
+        if may_be_a_copy and not any(map(self._is_prose, own)):
             own = self._open
-        kept = own if self._is_declared else self._around_unique_runs(own, support)
-        return "\n\n".join(self._blocks[at].text for at in kept)
+        if not self._is_declared:
+            own = self._around_unique_runs(own, support)
+        return "\n\n".join(self._blocks[at].text for at in self._without_inserts(own, support))
+
+    def _is_plausible(self, inside: list[int]) -> bool:
+        """Whether blocks are the article, and not just teasers or comments beside its headline."""
+        titles = {at for at in self._open if self._blocks[at].element.tag == "h1"}
+        sizes = {at: len(self._blocks[at].text) for at in self._open}
+        size, whole = sum(map(sizes.get, inside)), sum(sizes.values())
+        is_central = not titles or not titles.isdisjoint(inside) or 2 * size > whole
+        return size == whole or is_central and any(map(self._is_prose, inside))
 
     def _around_unique_runs(self, own: list[int], support: list[int]) -> list[int]:
-        """The container with the most unique prose, back to the headline before it."""
+        """From the headline to the end of the first container with much unique prose."""
+        prose = list(filter(self._is_prose, own))
+        if not prose:
+            return [at for at in own if self._blocks[at].is_heading]
         weights = Counter()
-        for at in filter(self._is_prose, own):
+        for at in prose:
             weights[self._container(at)] += len(self._blocks[at].text) / support[at]
-        if not weights:
-            return [at for at in own if self._blocks[at].is_heading]
-        title = next((at for at in own if self._blocks[at].element.tag == "h1"), None)
-        lead = next((at for at in own if at > (title or 0) and self._is_prose(at)), None)
-        core = weights.most_common(1)[0][0] if None in (title, lead) else self._container(lead)
-        if weights[core] < max(weights.values()) / 10:
-            core = weights.most_common(1)[0][0]
-        # An article may go on in further containers of the same kind, such as sections.
-        parts = [
+        heaviest, most = weights.most_common(1)[0]
+        titles = [at for at in own if self._blocks[at].element.tag == "h1" and at < heaviest.end]
+        core = next(
             part
-            for part in weights
-            if part is core or (part.label, part.parent) == (core.label, core.parent) != ("div", core.parent)
-        ]
-        depth, start = self._depths(parts), min(part.first for part in parts)
-        return [
-            at
-            for at in own
-            if (self._is_prose(at) or self._blocks[at].is_heading)
-            and (depth[at] or at == title or title is not None and title < at < start)
-            and (support[at] == 1 or at == title or self._is_running_text(at, parts))
-        ]
-
-    def _is_running_text(self, at: int, parts: list[Element]) -> bool:
-        element = self._blocks[at].element
-        return element.label == element.tag and self._container(at) in parts
+            for part, weight in weights.items()
+            if weight >= _CORE_SHARE * most and part.end > min(titles, default=heaviest.first)
+        )
+        # The article may go on in siblings of the same kind, unless that kind says nothing.
+        kind = (core.parent, core.label) if core.label not in ("div", "td") else None
+        parts = [part for part in weights if part is core or (part.parent, part.label) == kind]
+        start = min(titles, default=min(part.first for part in parts))
+        end = max(part.end for part in parts)
+        wanted = (at for at in own if self._is_prose(at) or self._blocks[at].is_heading)
+        return [at for at in wanted if start <= at < end]
+
+    def _without_inserts(self, own: list[int], support: list[int]) -> list[int]:
+        """Drop repeated blocks that are styled unlike any unique one, as rotating adverts are."""
+        fewest = min((support[at] for at in own), default=0)
+        usual = {self._blocks[at].element.label for at in own if support[at] == fewest}
+        usual |= {self._blocks[at].element.tag for at in own} - {"div"}
+        is_rare = {at: support[at] < _SURE_TEMPLATE_PAGES for at in own}
+        return [at for at in own if is_rare[at] or self._blocks[at].element.label in usual]
 
     def _container(self, at: int) -> Element:
         element = self._blocks[at].element
-        return element.parent or element
+        return element if element.end - element.first > 1 else element.parent or element
 
     def _is_prose(self, at: int) -> bool:
         block = self._blocks[at]
@@ -170,21 +182,28 @@ class _Content:
         changes = [0] * (len(self._blocks) + 1)
         for element in elements:
             changes[element.first] += 1
-            changes[min(element.end, len(self._blocks))] -= 1
+            changes[element.end] -= 1
         return list(accumulate(changes))
 
     def _outside_chrome(self, page: Page) -> list[int]:
-        """An element around the headline and most of the text is no chrome, whatever its name."""
+        """What wraps the article is no chrome, whatever its name. Nor is the article's headline."""
         sizes = [0, *accumulate(len(block.text) for block in self._blocks)]
         titles = [0, *accumulate(block.element.tag == "h1" for block in self._blocks)]
 
-        def is_wrapper(element: Element) -> bool:
-            first, end = element.first, min(element.end, len(self._blocks))
-            is_large = 2 * (sizes[end] - sizes[first]) > sizes[-1]
-            return is_large and titles[end] > titles[first] and element.tag != "header"
+        def has_title(element: Element) -> bool:
+            return titles[element.end] > titles[element.first]
+
+        def is_large(element: Element) -> bool:
+            is_header = "header" in element.label
+            return not is_header and 2 * (sizes[element.end] - sizes[element.first]) > sizes[-1]
 
-        depth = self._depths([element for element in page.chrome if not is_wrapper(element)])
-        in_content = self._depths(page.articles + page.mains)
+        wrappers, declared = set(), page.articles + page.mains
+        for element in filter(has_title, [*declared, *filter(is_large, page.chrome)]):
+            while element and element not in wrappers:
+                wrappers.add(element)
+                element = element.parent
+        depth = self._depths([element for element in page.chrome if element not in wrappers])
+        in_content = self._depths(declared)
         return [
             at
             for at, block in enumerate(self._blocks)

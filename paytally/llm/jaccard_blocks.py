@@ -155,12 +155,16 @@ def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return cut_bytes(values.view(np.uint8), 8 * np.append(starts, len(values)))
 
 
+def _unpacked(packs: pa.Array) -> np.ndarray:
+    return bytes_of(packs)[0].view(np.int64)
+
+
 def _memberships(
     bucket: pa.RecordBatch, common: _CommonShingles, similarity: Similarity
 ) -> pa.RecordBatch:
     """On how many shared ``lists`` of each ``length`` and ``block`` each set of the bucket is."""
-    shingles, holders = (bytes_of(bucket[name])[0].view(np.int64) for name in ("shingles", "holders"))
-    tags, sizes, run_lengths = holders.reshape(-1, 3).T
+    shingles = _unpacked(bucket["shingles"])
+    tags, sizes, run_lengths = _unpacked(bucket["holders"]).reshape(-1, 3).T
     ranks = common.ranks(shingles)
     shared = np.flatnonzero(pd.Series(shingles).duplicated(keep=False).to_numpy() | (ranks >= 0))
     owners = owners_of(run_lengths)[shared]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.arrays import chunks
+from paytally.llm.arrays import chunks, first_occurrences
 from paytally.llm.divide_skip import InvertedIndex
 from paytally.llm.frames import document_key, match_documents, unused_name
 from paytally.llm.jaccard_blocks import Similarity, assign_blocks, sightings
@@ -79,13 +79,13 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between different sets, once: ``class_id`` and the larger ``other_id``."""
         pairs = self._search(self._all_tiles(self._blocks, F.lit(False)), every_link=True)
-        ids = self._classes().select("digest", "class_id")
-        ends = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        named = lookup(lookup(ends.distinct(), ids.toDF("a", "x"), ["a"]), ids.toDF("b", "y"), ["b"])
-        return named.select(F.least("x", "y").alias("class_id"), F.greatest("x", "y").alias("other_id"))
+        pairs, ids = _in_order(pairs).distinct(), self._classes().select("digest", "class_id")
+        for end, name in (("node", "class_id"), ("other", "other_id")):
+            pairs = lookup(pairs, ids.toDF(end, name), [end])
+        return _in_order(pairs.select("class_id", "other_id"))
 
     def deduplicated(self) -> DataFrame:
-        """The input with one row of each component: that of the smallest id. Empty sets all stay."""
+        """The input rows with empty sets, and of each component the one of the smallest id."""
         rows = self._grouped().where(F.col("keeper").isNotNull())
         counted = rows.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
         affected = stage(counted.where(~F.col("stays") | (F.col("count") > 1)))
@@ -105,7 +105,7 @@ class JaccardJoin:
         )
 
     def _grouped(self) -> DataFrame:
-        """The members; those with a copy or a link have a ``class_id`` and their group's ``keeper``."""
+        """The members. Those with a copy or a link have a ``class_id`` and a ``keeper``."""
         linked = self._linked_sets().withColumnRenamed("node", "digest")
         classes = stage(
             self._classes()
@@ -145,18 +145,20 @@ class JaccardJoin:
 
     def _slices(self, counts: Column) -> Column:
         load = F.greatest(F.lit(1 / self._slice_sets), F.col("size") / SLICE_SHINGLES)
-        return F.coalesce(F.ceil(F.sum(F.when(counts, load.cast("decimal(18,9)")))), F.lit(0)).cast("int")
+        # A sum of decimals comes out the same whenever a task is run again.
+        return F.ceil(F.sum(F.when(counts, load).otherwise(0).cast("decimal(18,9)"))).cast("int")
 
     def _all_tiles(self, members: DataFrame, is_settled: Column) -> DataFrame:
         """Tiles in which each two members of a block meet, unless both are settled."""
         counts = members.groupBy("block").agg(
             self._slices(~is_settled).alias("open"), self._slices(is_settled).alias("closed")
         )
-        lot = F.xxhash64("digest")
-        own = F.when(is_settled, F.col("open") + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open"))
-        partners = F.col("open") + F.when(is_settled, 0).otherwise(F.col("closed"))
-        paired = lookup(members, counts.where("open > 0"), ["block"]).select(
-            "block", "digest", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
+        lot, unsettled = F.xxhash64("digest"), F.col("open")
+        own = F.when(is_settled, unsettled + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open"))
+        last = unsettled - 1 + F.when(is_settled, 0).otherwise(F.col("closed"))
+        partner = F.explode(F.sequence(F.lit(0), last))
+        paired = lookup(members, counts.where(unsettled > 0), ["block"]).select(
+            "block", "digest", own.alias("own"), partner.alias("partner")
         )
         tile = F.xxhash64("block", F.least("own", "partner"), F.greatest("own", "partner"))
         side = F.signum(F.col("own") - F.col("partner")).cast("int")
@@ -168,6 +170,10 @@ class JaccardJoin:
         return stage(map_groups(filled, "tile", search, "node binary, other binary"))
 
 
+def _in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF(*pairs.columns)
+
+
 def _first(key: str) -> Column:
     """The key with the smallest id, where null comes last."""
     return F.min(F.struct(F.col(key)["doc_id"].isNull(), key))[key]
@@ -186,7 +192,8 @@ def _take_census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
                 "key": batch["key"][chunk],
             }
             both = [pa.table(members), pa.table(sightings(sets))]
-            yield from pa.concat_tables(both, promote_options="default").combine_chunks().to_batches()
+            rows = pa.concat_tables(both, promote_options="default")
+            yield from rows.combine_chunks().to_batches()
 
 
 def _describe(texts: pa.Array, width: int) -> pa.StructArray:
@@ -213,11 +220,11 @@ def _search_tile(tile: pa.RecordBatch, percent: int, every_link: bool) -> pa.Rec
         else:
             # The likeliest member of each tree is tried first, and mostly settles that tree.
             candidates = candidates.where(np.argsort(candidates.lacking))
-            is_best = _is_first(trees[candidates.sets])
+            is_best = first_occurrences(trees[candidates.sets])
             found = index.probe_long_lists(candidates.where(is_best))
             rest = ~is_best & ~np.isin(trees[candidates.sets], trees[found])
             found = np.append(found, index.probe_long_lists(candidates.where(rest)))
-            found = found[_is_first(trees[found])]
+            found = found[first_occurrences(trees[found])]
         for other in found.tolist():
             nodes.append(query)
             others.append(other)
@@ -225,9 +232,3 @@ def _search_tile(tile: pa.RecordBatch, percent: int, every_link: bool) -> pa.Rec
                 trees[trees == trees[other]] = query
     ends = (tile["digest"].take(np.array(end, np.int64)) for end in (nodes, others))
     return pa.record_batch(list(ends), ["node", "other"])
-
-
-def _is_first(values: np.ndarray) -> np.ndarray:
-    is_first = np.zeros(len(values), bool)
-    is_first[np.unique(values, return_index=True)[1]] = True
-    return is_first

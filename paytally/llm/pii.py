@@ -3,12 +3,14 @@
 One Aho-Corasick pass over a text finds at-signs, plus signs, digits, URL schemes and cue words.
 Around each anchor, a small parser finds the boundaries of its kind of data and validates what lies
 between them. Within a kind, candidates are taken from the left and never overlap; one that fails
-validation is not tried again in part. Each parser thus passes over a text at most once.
+validation is not tried again in part. Each parser thus passes over a text at most once. A card or
+a phone number that runs into another number fails in this way, and is caught by a kind of its own.
 """
 
 import string
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -20,7 +22,7 @@ from paytally.llm.arrays import as_objects
 from paytally.llm.tasks import map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "url", "handle", "local_phone", "account", "secret")
+KINDS = (*BASE_KINDS, "other_card", "other_phone", "url", "handle", "account", "secret")
 
 # Anchors, in lower case. A cue is a word that announces the value after it.
 _SCHEMES = ("http", "https", "ftp", "sftp", "ssh", "postgres", "postgresql", "mysql", "mongodb")
@@ -83,7 +85,7 @@ class Scanner:
 
     def __init__(self) -> None:
         parsers = defaultdict(list)
-        for kind, (anchors, parse) in _PARSERS.items():
+        for kind, anchors, parse in _PARSERS:
             for anchor in anchors:
                 parsers[anchor].append((kind, parse))
         self._automaton = ahocorasick.Automaton()
@@ -97,9 +99,11 @@ class Scanner:
         text = text.encode().lower().decode()
         spans, consumed = [], dict.fromkeys(KINDS, 0)
         for last, (length, choices) in self._automaton.iter(text):
+            first = last + 1 - length
             for kind, parse in choices:
-                anchor = _Anchor(text, last + 1 - length, last + 1, consumed[kind])
-                if anchor.start >= anchor.floor and (candidate := parse(anchor)):
+                if first < consumed[kind]:
+                    continue
+                if candidate := parse(_Anchor(text, first, last + 1, consumed[kind])):
                     start, consumed[kind], is_valid = candidate
                     if is_valid:
                         spans.append(Span(kind, start, consumed[kind]))
@@ -163,11 +167,22 @@ def _ip(anchor: _Anchor) -> _Candidate:
     return anchor.start, end, is_valid
 
 
+def _is_card_number(value: str) -> bool:
+    digits = _digits(value)
+    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
+
+
 def _card(anchor: _Anchor) -> _Candidate:
     end = _skip_groups(anchor.text, anchor.start, _DIGITS, " -")
-    digits = _digits(anchor.text[anchor.start : end])
-    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return anchor.start, end, 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return anchor.start, end, _is_card_number(anchor.text[anchor.start : end])
+
+
+def _card_among_numbers(anchor: _Anchor) -> _Candidate:
+    text, start, end = anchor.text, anchor.start, _skip(anchor.text, anchor.start, _DIGITS)
+    sides = text[max(start - 2, 0) : start][::-1], text[end : end + 2]
+    has_neighbour = any(side[1:] in _DIGITS and side[0] in " -" for side in sides)
+    return start, end, has_neighbour and _is_card_number(text[start:end])
 
 
 def _dialled(text: str, start: int) -> str:
@@ -180,6 +195,14 @@ def _phone(anchor: _Anchor) -> _Candidate:
     return anchor.start, anchor.end + len(number), is_valid
 
 
+def _phone_before_numbers(anchor: _Anchor) -> _Candidate:
+    groups = _dialled(anchor.text, anchor.end).split(" ")
+    totals = list(accumulate(len(_digits(group)) for group in groups))
+    number = " ".join(groups[: bisect_right(totals, 15)]).rstrip(" ().-")
+    is_valid = totals[-1] > 15 and number[:1] in _DIGITS and len(_digits(number)) >= 9
+    return anchor.start, anchor.end + len(number), is_valid
+
+
 def _url(anchor: _Anchor) -> _Candidate:
     """A URL is personal if it names a user before its host, or has a private parameter."""
     rest = anchor.text[anchor.end : _skip(anchor.text, anchor.end, _URL)].rstrip(".,;:!?*")
@@ -200,7 +223,8 @@ def _handle(anchor: _Anchor) -> _Candidate:
 def _after_cue(anchor: _Anchor) -> int | None:
     """Where the value starts in ``account no. 123``, if the cue is a word of its own."""
     text, at = anchor.text, _skip(anchor.text, anchor.end, " _")
-    if text[anchor.start - 1 : anchor.start].isalpha() or text[anchor.end : anchor.end + 1].isalpha():
+    before, after = text[anchor.start - 1 : anchor.start], text[anchor.end : anchor.end + 1]
+    if before.isalpha() or after.isalpha():
         return None
     for filler in ("number", "no.", "no:", "no ", "nr"):
         if text.startswith(filler, at):
@@ -244,14 +268,16 @@ def _secret(anchor: _Anchor) -> _Candidate:
     return start, start + len(value), len(value) >= 8 and not _DIGITS.isdisjoint(value)
 
 
-_PARSERS: dict[str, tuple[tuple[str, ...], Callable[[_Anchor], _Candidate]]] = {
-    "email": (("@",), _email),
-    "ip": (tuple(string.digits), _ip),
-    "card": (tuple(string.digits), _card),
-    "phone": (("+",), _phone),
-    "url": (tuple(f"{scheme}://" for scheme in _SCHEMES), _url),
-    "handle": (("@",), _handle),
-    "local_phone": (_PHONE_CUES, _local_phone),
-    "account": (_ACCOUNT_CUES, _account),
-    "secret": (_SECRET_CUES, _secret),
-}
+_PARSERS = (
+    ("email", "@", _email),
+    ("ip", string.digits, _ip),
+    ("card", string.digits, _card),
+    ("phone", "+", _phone),
+    ("other_card", string.digits, _card_among_numbers),
+    ("other_phone", "+", _phone_before_numbers),
+    ("other_phone", _PHONE_CUES, _local_phone),
+    ("url", [f"{scheme}://" for scheme in _SCHEMES], _url),
+    ("handle", "@", _handle),
+    ("account", _ACCOUNT_CUES, _account),
+    ("secret", _SECRET_CUES, _secret),
+)

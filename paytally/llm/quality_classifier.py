@@ -88,16 +88,15 @@ def fit_quality_model(
         F.col("label").cast("int"),
     )
     counts, (bad, good) = _count_ngrams(rows)
-    if not bad or not good:
-        nothing = np.zeros(FEATURES, np.float32)
-        return QualityModel(nothing, nothing, float(np.log((good + 1) / (bad + 1))))
     shares = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
     ratios = np.where(counts.any(axis=0), np.log(shares[1] / shares[0]), 0).astype(np.float32)
 
-    fraction = min(1, max_fit_rows / (bad + good), max_fit_indicators / max(counts.sum(), 1))
+    fraction = min(1, max_fit_rows / max(bad + good, 1), max_fit_indicators / max(counts.sum(), 1))
     drawn = rows.where(F.col("lot") / 2.0**64 + 0.5 <= fraction)
     sample = drawn.select("lot", "label", map_texts(_as_lists, "array<int>").alias("features"))
     sample = stage(sample).orderBy("lot", "label").limit(max_fit_rows).toArrow()
+    if len(sample["label"].unique()) < 2:
+        return QualityModel(ratios, np.zeros_like(ratios), float(np.log((good + 1) / (bad + 1))))
     lists, signs = sample["features"].combine_chunks(), 2.0 * sample["label"].to_numpy() - 1
     features, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
     owners = owners_of(np.diff(offsets))
@@ -134,11 +133,11 @@ def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         (shape_pairs, follows),
         (extend_hashes(shape_pairs[:-1], shapes[2:]), follows[:-1] & follows[1:]),
     )
-    rows = owners << FEATURE_BITS
-    entries = [(rows[: len(grams)] | grams.view(np.int64) & FEATURES - 1)[fit] for grams, fit in ngrams]
+    rows, mask = owners << FEATURE_BITS, FEATURES - 1
+    entries = [(rows[: len(grams)] | grams.view(np.int64) & mask)[fit] for grams, fit in ngrams]
     distinct = sorted_distinct(np.concatenate(entries))
     offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << FEATURE_BITS)
-    return (distinct & FEATURES - 1).astype(np.int32), offsets
+    return (distinct & mask).astype(np.int32), offsets
 
 
 def dual_coordinate_descent(

@@ -168,7 +168,7 @@ def _repeat_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(spans)))
 
     def count(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at")))
+        placed = F.transform(hashes, lambda each, at: F.struct(each.alias("hash"), at.alias("at")))
         has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, let(F.sort_array(placed), covered)).otherwise(0)
 

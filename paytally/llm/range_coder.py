@@ -25,7 +25,7 @@ _TOTAL = 1 << _PROBABILITY_BITS
 # The higher orders leave enough of the total for every count of order 0 to get a share.
 _MAX_WEIGHT = _TOTAL - 4 * BLOCK_IDS
 _ADAPTATION_SHIFT = 5
-_ORDER_2_SLOTS = 2048
+_CONTEXT_SLOTS = 1024
 _FULL_RANGE, _LEAST_RANGE = 1 << 62, 1 << 30
 
 
@@ -55,15 +55,14 @@ class _Mixture:
 
     def __init__(self, history: np.ndarray, invertible: bool) -> None:
         self._history, self._invertible = history, invertible
-        self._lane = np.arange(history.shape[1])
-        lanes = len(self._lane)
-        self._after_1 = np.zeros(lanes * (BLOCK_IDS + 1), np.int16)
-        self._after_2 = np.zeros(lanes * _ORDER_2_SLOTS, np.int16)
-        self._context_1 = self._row_1 = self._lane * (BLOCK_IDS + 1)
-        self._context_2 = self._row_2 = self._lane * _ORDER_2_SLOTS
-        self._weights_1, self._weights_2 = np.zeros((2, 4 * lanes), np.int32)
-        self._weight_row = 4 * self._lane
-        self._previous = np.zeros(lanes, np.int16)
+        lanes = history.shape[1]
+        self._lane = np.arange(lanes)
+        # Arrays of two rows hold order 1 in the first and order 2 in the second.
+        self._followers = np.zeros(2 * lanes * _CONTEXT_SLOTS, np.int16)
+        self._rows = np.arange(2 * lanes).reshape(2, lanes) * _CONTEXT_SLOTS
+        self._contexts = np.zeros((2, lanes), np.int16)
+        self._weight_table = np.zeros(8 * lanes, np.int32)
+        self._weight_rows = np.arange(2 * lanes).reshape(2, lanes) * 4
         self._unused = np.ones(lanes, np.int16)
         self._seen = np.zeros((lanes, BLOCK_IDS + 2), np.int16)
         self._counted = self._recount_at = 0
@@ -72,44 +71,42 @@ class _Mixture:
         """Set up the distribution of the symbol at ``step``."""
         if step == self._recount_at:
             self._recount(step)
-        self._guess_1 = self._after_1.take(self._context_1)
-        self._guess_2 = self._after_2.take(self._context_2)
-        agree = (self._guess_1 == self._guess_2).view(np.int8)
-        self._situation = self._weight_row + (agree + agree + (self._guess_2 > 0))
-        self._weight_1 = self._weights_1.take(self._situation)
-        self._weight_2 = self._weights_2.take(self._situation)
+        self._slots = self._rows + (self._contexts & _CONTEXT_SLOTS - 1)
+        self._guesses = guesses = self._followers.take(self._slots)
+        agree = (guesses[0] == guesses[1]).view(np.int8)
+        self._situations = self._weight_rows + (agree + agree + (guesses[1] > 0).view(np.int8))
+        self._weights = weights = self._weight_table.take(self._situations)
         self._novelty = self._unused >> 1
         mass = self._repeats + self._unused + self._novelty
-        self._unit = ((_TOTAL - self._weight_1 - self._weight_2) / mass).astype(np.int32)
+        self._unit = ((_TOTAL - weights[0] - weights[1]) / mass).astype(np.int32)
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``target``."""
-        is_2_first = self._guess_2 < self._guess_1
-        start_1 = self._unit * self._below.take(self._row_0 + self._guess_1)
-        start_2 = self._unit * self._below.take(self._row_0 + self._guess_2)
-        past_1 = np.maximum(target - start_1 - self._weight_2 * is_2_first, 0)
-        past_2 = np.maximum(target - start_2 - self._weight_1 * ~is_2_first, 0)
-        rest = target - np.minimum(past_1, self._weight_1) - np.minimum(past_2, self._weight_2)
-        count = self._owner_row + (rest / self._unit).astype(np.int64)
-        return np.minimum(self._owner.take(np.minimum(count, self._owner_end)), self._unused)
+        is_swapped = self._guesses[1] < self._guesses[0]
+        past = target - self._unit * self._below.take(self._count_rows + self._guesses)
+        past[0] -= self._weights[1] * is_swapped
+        past[1] -= self._weights[0] * ~is_swapped
+        guessed = np.minimum(np.maximum(past, 0), self._weights)
+        count = ((target - guessed[0] - guessed[1]) / self._unit).astype(np.int64)
+        return np.minimum(self._owners.take(self._owner_rows + count, mode="clip"), self._unused)
 
     def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the start and the width of the symbol's interval, and learn from the symbol."""
-        at = self._row_0 + symbol
+        at = self._count_rows + symbol
         below, is_new = self._below.take(at), symbol == self._unused
-        count = self._up_to.take(at) - below + self._novelty * is_new
-        hit_1, hit_2 = symbol == self._guess_1, symbol == self._guess_2
-        start = self._unit * below
-        start += self._weight_1 * (self._guess_1 < symbol)
-        start += self._weight_2 * (self._guess_2 < symbol)
-        width = self._unit * count + self._weight_1 * hit_1 + self._weight_2 * hit_2
-
-        self._weights_1[self._situation] = _adapted(self._weight_1, hit_1 > hit_2)
-        self._weights_2[self._situation] = _adapted(self._weight_2, hit_2)
-        self._after_1[self._context_1] = self._after_2[self._context_2] = symbol
-        self._context_1 = self._row_1 + symbol
-        self._context_2 = self._row_2 + ((self._previous * 1237 + symbol) & (_ORDER_2_SLOTS - 1))
-        self._previous = symbol
+        count = self._below[1:].take(at) - below + self._novelty * is_new
+        hits, weights = (self._guesses == symbol).astype(np.int32), self._weights
+        before, own = weights * (self._guesses < symbol), weights * hits
+        start = self._unit * below + before[0] + before[1]
+        width = self._unit * count + own[0] + own[1]
+
+        # If both orders were right, the credit goes to order 2. The weights' sum stays bounded.
+        hits[0] &= ~hits[1]
+        weights += (hits * _MAX_WEIGHT - weights) >> _ADAPTATION_SHIFT
+        self._weight_table[self._situations.ravel()] = weights.ravel()
+        self._followers[self._slots[0]] = self._followers[self._slots[1]] = symbol
+        self._contexts[1] = self._contexts[0] * 1237 + symbol
+        self._contexts[0] = symbol
         self._unused += is_new
         return start, width
 
@@ -122,29 +119,26 @@ class _Mixture:
         self._seen[:, :used] += np.bincount(recent, minlength=lanes * used).reshape(lanes, used)
         self._counted, self._repeats = step, step + 1 - self._unused
         # Symbols that come into use before the next recount count once. Symbol 0 is no symbol.
-        counts = np.maximum(self._seen[:, : used + self._recount_at - step], 1)
-        counts[:, 0] = 0
+        width = used + self._recount_at - step
+        counts = np.ones((lanes, width + 1), np.int16)
+        counts[:, :used] = np.maximum(self._seen[:, :used], 1)
+        counts[:, 0], counts[:, -1] = 0, width // 2
         up_to = np.cumsum(counts, axis=1, dtype=np.int16)
-        self._up_to = up_to.ravel()
-        self._below = (up_to - counts).ravel()
-        self._row_0 = self._lane * counts.shape[1]
+        self._below, self._count_rows = (up_to - counts).ravel(), self._lane * (width + 1)
         if self._invertible:
-            symbols = np.tile(np.arange(counts.shape[1], dtype=np.int16), lanes)
-            self._owner = np.repeat(symbols, counts.ravel())
-            self._owner_end = np.cumsum(up_to[:, -1], dtype=np.int64) - 1
-            self._owner_row = self._owner_end + 1 - up_to[:, -1]
-
-
-def _adapted(weight: np.ndarray, hit: np.ndarray) -> np.ndarray:
-    return weight + ((hit * np.int32(_MAX_WEIGHT) - weight) >> _ADAPTATION_SHIFT)
+            symbols = np.arange(width + 1, dtype=np.int16)
+            self._owners = np.concatenate([symbols.repeat(row) for row in counts])
+            self._owner_rows = np.cumsum(up_to[:, -1], dtype=np.int64) - up_to[:, -1]
 
 
 def _as_symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A block's alphabet, and each id's place in it."""
-    place = np.arange(len(ids))
-    first_use = np.full(int(ids.max()) + 1, BLOCK_IDS, np.int16)
-    np.minimum.at(first_use, ids, place.astype(np.int16))
-    first = first_use.take(ids)
+    place = np.arange(len(ids), dtype=np.int16)
+    # A table by id is fastest for vocabularies of any usual size.
+    keys = ids if ids.max() < 1 << 20 else np.unique(ids, return_inverse=True)[1]
+    first_use = np.full(int(keys.max()) + 1, BLOCK_IDS, np.int16)
+    np.minimum.at(first_use, keys, place)
+    first = first_use.take(keys)
     is_first = first == place
     return ids[is_first], np.cumsum(is_first, dtype=np.int16).take(first)
 

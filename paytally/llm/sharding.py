@@ -20,8 +20,8 @@ from paytally.operators.ordering import number_rows
 from paytally.sources.workspace import stage
 
 DIMENSIONS = ("lang", "source", "size")
-# A level of the tree has at most a node per shard, which bounds what is collected and broadcast.
-MAX_SHARDS = 1 << 20
+# A level of the tree has at most a node per shard, which bounds what is collected and sent out.
+MAX_SHARDS = 1 << 18
 
 _BUCKETS = 2048
 _COORDINATE_BITS, _TIE_BITS, _PIECE_BITS = 16, 30, 16
@@ -39,13 +39,13 @@ class _Node:
     first: int
     shards: int
     axis: int
-    quota: float
+    quota: int
     low: int = 0
     high: int = (1 << _COORDINATE_BITS + _TIE_BITS + _PIECE_BITS) - 1
     cut: int | None = None
 
 
-_NODE_SCHEMA = "first int, shards int, axis int, quota double, low bigint, high bigint, cut bigint"
+_NODE_SCHEMA = "shards int, axis int, quota bigint, low bigint, high bigint, cut bigint"
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
@@ -142,14 +142,14 @@ def _grow_tree(units: DataFrame, shards: int, count: int) -> DataFrame:
     while any(size > 1 for size in sizes.values()):
         boxes = units.groupBy("first").agg(F.sum("weight"), *_extents(count)).collect()
         nodes = [
-            _Node(first, size, widths.index(max(widths)), weight * (size // 2) / size)
+            _Node(first, size, widths.index(max(widths)), weight * (size // 2) // size)
             for first, weight, _, widths in boxes
             if (size := sizes.get(first, 1)) > 1
         ]
         while undecided := [node for node in nodes if node.cut is None]:
             _narrow(units, undecided)
         upper = F.when(_sort_key() >= F.col("cut"), F.shiftright("shards", 1)).otherwise(0)
-        units = _with_nodes(units, nodes, "left").select(
+        units = _with_nodes(units, nodes).select(
             "key", "weight", "point", (F.col("first") + upper).alias("first")
         )
         sizes = {node.first: node.shards // 2 for node in nodes}
@@ -157,12 +157,12 @@ def _grow_tree(units: DataFrame, shards: int, count: int) -> DataFrame:
     return units
 
 
-def _with_nodes(units: DataFrame, nodes: list[_Node], how: str) -> DataFrame:
-    listed = F.lit(json.dumps([asdict(node) for node in nodes]))
-    table = units.sparkSession.range(0, 1, numPartitions=1).select(
-        F.inline(F.from_json(listed, f"array<struct<{_NODE_SCHEMA}>>"))
-    )
-    return units.join(F.broadcast(table), "first", how)
+def _with_nodes(units: DataFrame, nodes: list[_Node]) -> DataFrame:
+    """Add the fields of each unit's node, or nulls, from a constant array."""
+    by_first = {node.first: asdict(node) for node in nodes}
+    listed = json.dumps([by_first.get(first) for first in range(max(by_first, default=0) + 1)])
+    table = F.from_json(F.lit(listed), f"array<struct<{_NODE_SCHEMA}>>")
+    return units.withColumn("node", F.get(table, "first")).select(*units.columns, "node.*")
 
 
 def _sort_key() -> Column:
@@ -174,7 +174,7 @@ def _sort_key() -> Column:
 
 def _narrow(units: DataFrame, nodes: list[_Node]) -> None:
     """Close in on each node's median by one histogram, and cut once a single key is left."""
-    keyed = _with_nodes(units, nodes, "inner").withColumn("place", _sort_key())
+    keyed = _with_nodes(units, nodes).withColumn("place", _sort_key())
     bucket = F.expr(f"(place - low) div ((high - low) div {_BUCKETS} + 1)").alias("bucket")
     ends = F.min("place").alias("low"), F.max("place").alias("high")
     histogram = (

@@ -8,7 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from paytally.llm.arrays import extend_hashes, hash_strings, offsets_of, run_starts, split_words
+from paytally.llm.arrays import (
+    extend_hashes,
+    first_occurrences,
+    hash_strings,
+    offsets_of,
+    run_starts,
+    split_words,
+)
 
 
 class ShingleSets(NamedTuple):
@@ -29,8 +36,7 @@ class ShingleSets(NamedTuple):
     def distinct(self) -> tuple["ShingleSets", np.ndarray]:
         """Each different set once, and its tag."""
         tags = tags_of(self.digests())
-        is_first = np.zeros(len(tags), bool)
-        is_first[np.unique(tags, return_index=True)[1]] = True
+        is_first = first_occurrences(tags)
         shingles = self.shingles[np.repeat(is_first, self.sizes())]
         return ShingleSets(shingles, offsets_of(self.sizes()[is_first])), tags[is_first]
 

@@ -8,7 +8,6 @@ ids before the segment within its part.
 
 import json
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +27,17 @@ SEGMENT_SCHEMA = (
     "part int, offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
     "blocks array<binary>"
 )
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
+# A character that is rare in texts, and so can show where the ids of each word of a call end.
+_WORD_MARK = "\x01"
+_TOKENIZING_BYTES = 1 << 22
+# Segments are large and compressed already, so Parquet should check its sizes after each.
+_PARQUET_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(1 << 24),
+    "parquet.page.size.row.check.min": "1",
+}
 # The split pattern of the public word-end vocabulary. It drops white space and never looks past it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -51,7 +60,7 @@ def write_token_files(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"], 1 << 22):
+            for chunk in chunks(batch["text"], _TOKENIZING_BYTES):
                 ids = shared.value.encode(batch["text"][chunk].cast(pa.string()))
                 keys = batch.select(["part", "doc_id"]).take(np.arange(chunk.start, chunk.stop))
                 yield keys.append_column("ids", ids)
@@ -63,10 +72,11 @@ def write_token_files(
             offset += segment["n_ids"][0].as_py()
 
     rows = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
+    # The start of the text lets a heap of null or equal ids be divided as well.
     ordered = rows.repartitionByRange(task_count(rows), "doc_id", F.substring("text", 1, 16))
     ordered = ordered.sortWithinPartitions("doc_id", "text")
     ordered = ordered.withColumn("part", F.spark_partition_id())
-    ordered.mapInArrow(write, SEGMENT_SCHEMA).write.parquet(folder, compression="none")
+    ordered.mapInArrow(write, SEGMENT_SCHEMA).write.options(**_PARQUET_OPTIONS).parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,20 +112,25 @@ class _WordTokenizer:
         words = split_words(texts)
         return words.spell(self._known(words.distinct))
 
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.uint32()))
+        return pa.array(list(map(self._ids, texts)), pa.list_(pa.uint32()))
 
     def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
-        words, ids, lengths = as_objects(distinct), [], [np.empty(0, np.int64)]
+        words, mark, parts = as_objects(distinct), self._ids(_WORD_MARK), [self._encode_each([])]
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        offsets = offsets_of(np.concatenate(lengths)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+            ids = self._ids(f" {_WORD_MARK} ".join(["", *some, ""]))
+            marks = np.flatnonzero(ids == mark) if len(mark) == 1 else []
+            if len(marks) == len(some) + 1:
+                offsets = (marks - np.arange(len(marks))).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(offsets, np.delete(ids, marks)))
+            else:
+                parts.append(self._encode_each(some))
+        return pa.concat_arrays(parts)
 
 
 def _ignores_white_space(definition: dict) -> bool:
@@ -133,11 +148,12 @@ def _ignores_white_space(definition: dict) -> bool:
         dict(type="Split", pattern={"Regex": _WORD_PATTERN}, behavior="Removed", invert=True),
     ]
     first, *others = splitter.get("pretokenizers", [splitter])
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         all(step in harmless for step in normalizer.get("normalizers", [normalizer]))
         and first in splits
         and all(step["type"] == "ByteLevel" for step in others)
-        and all([added["content"]] == added["content"].split() for added in definition["added_tokens"])
+        and all(token.split() == [token] for token in added)
     )
 
 
