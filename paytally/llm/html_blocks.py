@@ -129,7 +129,9 @@ class _BlockParser(HTMLParser):
             self._linked += len(data.strip()) if self._in_link else 0
 
     def close(self) -> None:
-        super().close()
+        # What is left of a page that breaks off inside a tag or a comment is no text.
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            super().close()
         while self._top:
             self._close_top()
 
