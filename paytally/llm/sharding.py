@@ -25,7 +25,7 @@ MAX_SHARDS = 1 << 18
 
 _BUCKETS = 2048
 _COORDINATE_BITS, _TIE_BITS, _PIECE_BITS = 16, 30, 16
-# Copies stay together while they weigh no more than this share of a shard.
+# A cut may part equal texts only if all but one of them weigh more than this share of a shard.
 _GROUP_SHARE = 0.01
 
 
@@ -72,20 +72,19 @@ def assign_shards(
     """
     serial = unused_name(described, "_serial")
     rows = stage(described.withColumn(serial, F.monotonically_increasing_id()))
-    total, largest = rows.agg(F.sum("size"), F.max("size")).first()
-    shards = math.ceil((total or 1) / target_bytes) if shards is None else shards
+    total = rows.agg(F.sum("size")).first()[0] or 1
+    shards = math.ceil(total / target_bytes) if shards is None else shards
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards has to be between 1 and {MAX_SHARDS}")
 
     unit = unused_name(rows, "_unit")
-    unit_bytes = max(largest or 1, (total or 0) / shards * _GROUP_SHARE)
-    rows = _with_units(rows, unit, serial, unit_bytes)
     point = F.array(*(_coordinate(rows, name) for name in dimensions))
-    units = rows.groupBy(F.col(unit).alias("key")).agg(
-        F.sum("size").alias("weight"), F.min(point).alias("point")
+    rows = _with_units(rows, unit, point, serial, total / shards * _GROUP_SHARE)
+    units = rows.groupBy(F.col(unit)["key"].alias("key")).agg(
+        F.sum("size").alias("weight"), F.min(F.col(unit)["point"]).alias("point")
     )
     leaves = _grow_tree(_normalized(stage(units), len(dimensions)), shards, len(dimensions))
-    placed = attach(rows, F.col(unit), leaves.withColumnRenamed("first", "shard"), ["shard"])
+    placed = attach(rows, F.col(unit)["key"], leaves.withColumnRenamed("first", "shard"), ["shard"])
     return _with_slots(placed.drop(unit, serial, "slot"))
 
 
@@ -96,18 +95,25 @@ def write_shards(docs: DataFrame, folder: str, **sharding) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _with_units(rows: DataFrame, unit: str, serial: str, unit_bytes: float) -> DataFrame:
-    """Name what is placed as a whole: the copies of a text, or a piece of a heavy group of them."""
-    one_id = unused_name(rows, "_one_id")
-    has_one_id = F.min("doc_id").eqNullSafe(F.max("doc_id"))
+def _with_units(
+    rows: DataFrame, unit: str, point: Column, serial: str, heavy_bytes: float
+) -> DataFrame:
+    """Add what is placed as a whole: the copies of a text, or a piece of a heavy group of them.
+
+    The pieces of a group share one point, so they lie side by side along every axis.
+    """
+    group = unused_name(rows, "_group")
+    has_one_id = F.min("doc_id").eqNullSafe(F.max("doc_id")).alias("has_one_id")
+    is_heavy = F.sum("size") - F.max("size") > heavy_bytes
     groups = rows.groupBy(F.col("text_hash").alias("key")).agg(
-        F.when(F.sum("size") > unit_bytes, has_one_id).alias(one_id)
+        F.when(is_heavy, F.struct(has_one_id, F.min(point).alias("point"))).alias(group)
     )
-    heavy = broadcast_if_small(stage(groups.dropna()))
-    copy = F.when(F.col(one_id), F.xxhash64(serial)).when(~F.col(one_id), F.xxhash64("doc_id"))
-    piece = F.coalesce(F.pmod(copy, F.lit(1 << _PIECE_BITS)), F.lit(0))
-    marked = attach(rows, F.col("text_hash"), heavy, [one_id])
-    return marked.withColumn(unit, F.struct("text_hash", piece.alias("piece"))).drop(one_id)
+    marked = attach(rows, F.col("text_hash"), broadcast_if_small(stage(groups.dropna())), [group])
+    one_id = F.col(group)["has_one_id"]
+    copy = F.when(one_id, F.xxhash64(serial)).when(~one_id, F.xxhash64("doc_id")).otherwise(0)
+    key = F.struct("text_hash", F.pmod(copy, F.lit(1 << _PIECE_BITS)).alias("piece"))
+    located = F.struct(key.alias("key"), F.coalesce(F.col(group)["point"], point).alias("point"))
+    return marked.withColumn(unit, located).drop(group)
 
 
 def _coordinate(rows: DataFrame, name: str) -> Column:
