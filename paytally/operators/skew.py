@@ -42,6 +42,21 @@ def outer_join_by_key(
     return ordinary.unionByName(rows.join(crowded, keys, "semi").join(partners, keys, "left"))
 
 
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: list[str], by: str, pairs_per_salt: int = 250_000
+) -> DataFrame:
+    """Join rows to their ``crowd`` of partners each, where few rows make many pairs.
+
+    Adaptive execution sees only the small inputs. So a key's rows are dealt out by the hash of
+    column ``by``, and its partners copied, until no task has many more pairs than is asked.
+    """
+    salted = [*keys, "salt"]
+    salts = rows.groupBy(keys).agg(F.ceil(F.sum("crowd") / pairs_per_salt).alias("salts"))
+    rows = lookup(rows, salts, keys).withColumn("salt", F.pmod(F.xxhash64(by), "salts"))
+    copies = lookup(partners, rows.select(salted).distinct(), keys)
+    return spread(rows, *salted).join(copies.hint("merge"), salted).drop("salt", "salts")
+
+
 def task_count(rows: DataFrame) -> int:
     """The session's full number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -34,7 +34,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _staged.get([]).append(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -52,7 +54,7 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Give back the space of the tables that ``stage`` itself makes within the block.
+    """Give back the space that ``stage`` and ``checkpoint`` themselves take within the block.
 
     For work that ends in stored output, such as one batch of a stream that runs for months.
     """
@@ -86,10 +88,33 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-depth:]) for path in found]
 
 
-def size_of(spark: SparkSession, *folders: str) -> int:
-    """The number of bytes in the folders."""
-    located = (hadoop_path(spark, folder) for folder in folders)
-    return sum(system.getContentSummary(location).getLength() for system, location in located)
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The number of bytes in a folder."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which gets its name only when it is complete."""
+    file_system, location = hadoop_path(spark, path)
+    draft = location.suffix(f".{uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another job")
 
 
 def create_folder(spark: SparkSession, path: str) -> str:
