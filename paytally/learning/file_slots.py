@@ -2,16 +2,16 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.cells import text_of
-from paytally.sources.workspace import checkpoint, stage
+from paytally.sources.workspace import stage
 
-# The model's size: how many of the words that are commonest among the training files it weighs.
-VOCABULARY_SIZE = 2048
+# Every word is weighed, under its hash. This is the model's size, and bounds a file's bag of words.
+FEATURES = 1 << 17
 
 
 def classify_files(routed: DataFrame, sheet_rows: DataFrame, cutoff: str) -> DataFrame:
@@ -20,12 +20,8 @@ def classify_files(routed: DataFrame, sheet_rows: DataFrame, cutoff: str) -> Dat
     A file is the set of its sheet names and of the words in its cells; its name and id play no
     part. Files without rows are left out.
     """
-    words = stage(_words(sheet_rows))
     is_known = F.col("slot").isNotNull() & (F.col("ciclo") < cutoff)
-    uses = words.join(routed.where(is_known), "file_id").groupBy("word").count()
-    commonest = checkpoint(uses.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE))
-    weighed = F.collect_list(F.when(F.col("count") > 0, F.col("word"))).alias("words")
-    bags = words.join(F.broadcast(commonest), "word", "left").groupBy("file_id").agg(weighed)
+    bags = _hashed_words(sheet_rows).groupBy("file_id").agg(F.collect_list("word").alias("words"))
     files = stage(routed.select("file_id", "slot", "ciclo").join(bags, "file_id"))
     known, unknown = files.where(is_known), files.where(~is_known)
 
@@ -34,9 +30,8 @@ def classify_files(routed: DataFrame, sheet_rows: DataFrame, cutoff: str) -> Dat
         only, certainty = (slots[0], 1.0) if slots else (None, None)
         return _proposals(unknown, F.lit(only), F.lit(certainty))
 
-    vocabulary = [row.word for row in commonest.collect()]
     steps = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=25),
     ]
     label = F.array_position(F.lit(slots), F.col("slot")) - 1
@@ -48,12 +43,13 @@ def classify_files(routed: DataFrame, sheet_rows: DataFrame, cutoff: str) -> Dat
     )
 
 
-def _words(sheet_rows: DataFrame) -> DataFrame:
+def _hashed_words(sheet_rows: DataFrame) -> DataFrame:
     """Each file's distinct words. A word starts with a letter; ids and certificates are none."""
     text = F.lower(F.array_join(F.transform("cells", text_of), " "))
     in_cells = F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}\p{N}]*"), 0)
     word = F.explode(F.array_append(in_cells, F.concat(F.lit("sheet:"), "sheet")))
-    return sheet_rows.select("file_id", word.alias("word")).distinct()
+    words = sheet_rows.select("file_id", word.alias("word"))
+    return words.withColumn("word", F.pmod(F.xxhash64("word"), F.lit(8 * FEATURES))).distinct()
 
 
 def _proposals(files: DataFrame, slot: Column, confidence: Column) -> DataFrame:

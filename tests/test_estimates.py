@@ -184,3 +184,17 @@ def test_the_layout_of_a_supplier_never_seen_is_proposed(spark, sample_dir):
     assert all("colaborador" in row.deduction_header for row in misspelt)
     usual = median(row.confidence for row in of("zefira"))
     assert max(row.confidence for row in of("quilvara")) < usual
+
+
+def test_thousands_of_shared_names_do_not_crowd_out_the_telling_words(spark, tmp_path):
+    # The people's names are made up.
+    people = [[number, f"a{number} b{number} c{number}"] for number in range(700)]
+    sheets = {"unimed": "unimed", "descontos proventos": "total"}
+    sheets |= {"bradesco dental": "bradesco", "bradesco saude": "bradesco"}
+    files = [
+        Upload(name, {sheet: [[name], *people]}, {"ciclo": "2025-12" if copy < 20 else "2026-01"})
+        for name, sheet in sheets.items()
+        for copy in range(26)
+    ]
+    found = models.classify_files_by_content(spark, write_tables(tmp_path, **split_tables(files)))
+    assert [row.predicted_slot == row.slot for row in found.collect()] == [True] * 24
