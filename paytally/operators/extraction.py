@@ -14,9 +14,9 @@ from paytally.functions.cells import (
 )
 from paytally.functions.money import or_zero
 from paytally.model import INVOICE
-from paytally.operators.layout import BLOCK_ROLES, INVOICE_ROLES, sound
+from paytally.operators.layout import INVOICE_ROLES, sound
 from paytally.operators.skew import lookup
-from paytally.suppliers import LEDGER_SHEET, TRUTHY, Registry
+from paytally.suppliers import BLOCK_ROLES, TRUTHY, Registry
 
 
 def invoice_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> DataFrame:
@@ -69,14 +69,14 @@ def invoice_lines(cells: DataFrame) -> DataFrame:
     return lines.withColumn("bad_amount", F.col("desconto").isNull() | F.col("custo").isNull())
 
 
-def ledger_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def ledger_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> DataFrame:
     """Unpivot wide ledger sheets into one row per sound block and row under the sub-header.
 
     Each has the cells ``mat``, ``nome``, ``fatura``, ``desconto`` and ``custo``.
     """
-    on_ledger_sheets = rows.where(F.col("sheet") == LEDGER_SHEET).drop("sheet")
+    on_ledger_sheets = rows.where(F.col("sheet").isin(*registry.ledger.sheets))
     return (
-        lookup(on_ledger_sheets, sound(layouts), ["file_id"])
+        lookup(on_ledger_sheets, sound(layouts), ["file_id", "sheet"])
         .where(F.col("row_idx") >= F.col("header_row") + 2)
         .select("file_id", "row_idx", *INVOICE, _pick("mat", "nome", *BLOCK_ROLES))
     )

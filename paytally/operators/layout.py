@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 from paytally.functions.cells import columns_where, heading_of
 from paytally.operators.routing import is_ledger
 from paytally.sources.sheets import Sheets, SheetSource
-from paytally.suppliers import LEDGER_SHEET, LEDGER_SLOT, Registry
-
-# The ledger's id and name headings, and the words that the sub-headings of a supplier's block
-# hold from left to right, within so many columns of the block's title.
-LEDGER_ID_HEADING = "mat"
-LEDGER_NAME_HEADING = "nome"
-BLOCK_ROLES = ("fatura", "desconto", "custo")
-BLOCK_WIDTH = 10
+from paytally.suppliers import BLOCK_ROLES, LEDGER_SLOT, Registry
 
 INVOICE_ROLES = ("key", "deduction", "cost")
 INVOICE_INDEXES = ["header_row", *(f"{role}_col" for role in INVOICE_ROLES), "data_start"]
@@ -34,6 +27,8 @@ LEDGER_INDEXES = [
     *(f"{role}_col" for role in BLOCK_ROLES),
 ]
 
+_CLAIM = ["file_id", "sheet", "slot"]
+
 
 def locate_headers(
     source: SheetSource, routed: DataFrame, registry: Registry, slots: Collection[str] | None = None
@@ -44,50 +39,54 @@ def locate_headers(
     ``subheadings`` under it. Whatever is not found is null.
     """
     slots = [LEDGER_SLOT, *registry.names] if slots is None else list(slots)
-    sheet = F.when(is_ledger(), LEDGER_SHEET).otherwise(registry.setting("sheet", "string", "slot"))
-    sheets = source.open(routed.where(F.col("slot").isin(slots)).withColumn("sheet", sheet))
+    of_supplier = F.array(registry.setting("sheet", "string", "slot"))
+    wanted = F.when(is_ledger(), F.lit(list(registry.ledger.sheets))).otherwise(of_supplier)
+    sheets = source.open(routed.where(F.col("slot").isin(slots)).withColumn("sheets", wanted))
     headers = _first_headers(sheets.rows, registry, slots)
-    return Sheets(sheets.files.join(headers, ["file_id", "slot"], "left"), sheets.rows)
+    return Sheets(sheets.files.join(headers, _CLAIM, "left"), sheets.rows)
 
 
 def _first_headers(rows: DataFrame, registry: Registry, slots: list[str]) -> DataFrame:
-    """Per file and slot, the first row that would be the header if the file had that slot."""
+    """Per sheet and slot, the first row that would be the header if the file had that slot."""
     # One search of a row's whole text spares nearly all data rows the work cell by cell.
     row_text = F.lower(F.array_join("cells.text", " "))
     mentions, claims = {}, []
 
-    def claim(slot: str, sheet: str, word: str, fits: Column, rows_down: int = 0) -> None:
-        on_sheet = F.col("sheet") == sheet
+    def claim(slot: str, sheets: tuple, words: tuple, fits: Column, rows_down: int = 0) -> None:
+        on_sheet = F.col("sheet").isin(*sheets)
         header_row = (F.col("row_idx") - rows_down).alias("header_row")
         claims.append(F.when(on_sheet & fits, F.struct(F.lit(slot).alias("slot"), header_row)))
         if slot in slots:
-            mentions[sheet, word] = on_sheet & row_text.contains(word)
+            mentions.update({(sheets, word): on_sheet & row_text.contains(word) for word in words})
 
-    def has(heading: str) -> Column:
-        return F.array_contains("headings", heading)
+    def has(headings: tuple) -> Column:
+        return reduce(or_, (F.array_contains("headings", heading) for heading in headings))
 
-    is_ledger_header = has(LEDGER_ID_HEADING) & has(LEDGER_NAME_HEADING)
-    opens_a_block = F.exists("headings", lambda heading: heading.contains(BLOCK_ROLES[0]))
-    claim(LEDGER_SLOT, LEDGER_SHEET, LEDGER_NAME_HEADING, is_ledger_header)
-    claim(LEDGER_SLOT, LEDGER_SHEET, BLOCK_ROLES[0], opens_a_block, rows_down=1)
+    ledger = registry.ledger
+    is_ledger_header = has(ledger.id_headings) & has(ledger.name_headings)
+    opens_a_block = F.exists("headings", lambda heading: heading.contains(ledger.block_headings[0]))
+    claim(LEDGER_SLOT, ledger.sheets, ledger.name_headings, is_ledger_header)
+    claim(LEDGER_SLOT, ledger.sheets, ledger.block_headings[:1], opens_a_block, rows_down=1)
     for supplier in registry:
         if not supplier.reader:
-            claim(supplier.name, supplier.sheet, supplier.key_header, has(supplier.key_header))
+            anchor = (supplier.key_header,)
+            claim(supplier.name, (supplier.sheet,), anchor, has(anchor))
 
     is_header = F.col("row_idx") == F.col("header_row")
+    claimed = F.inline(F.array_compact(F.array(*claims)))
     return (
         rows.where(reduce(or_, mentions.values(), F.lit(False)))
         .withColumn("headings", F.transform("cells", heading_of))
-        .select("file_id", "row_idx", "headings", F.inline(F.array_compact(F.array(*claims))))
-        .groupBy("file_id", "slot", "header_row")
+        .select("file_id", "sheet", "row_idx", "headings", claimed)
+        .groupBy(*_CLAIM, "header_row")
         .agg(
             F.max(F.when(is_header, F.col("headings"))).alias("headings"),
             F.max(F.when(~is_header, F.col("headings"))).alias("subheadings"),
         )
         .where(F.col("headings").isNotNull())
-        .groupBy("file_id", "slot")
+        .groupBy(_CLAIM)
         .agg(F.min(F.struct("header_row", "headings", "subheadings")).alias("first"))
-        .select("file_id", "slot", "first.*")
+        .select(*_CLAIM, "first.*")
     )
 
 
@@ -125,9 +124,7 @@ def invoice_layout(headers: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def ledger_layout(
-    headers: DataFrame, registry: Registry, block_width: int = BLOCK_WIDTH
-) -> DataFrame:
+def ledger_layout(headers: DataFrame, registry: Registry) -> DataFrame:
     """One row per ledger file and supplier, with ``LEDGER_INDEXES`` and the first ``problem``.
 
     The search for a block's columns does not stop at the next block, so an incomplete block
@@ -137,23 +134,26 @@ def ledger_layout(
     def leftmost(headings: str, test) -> Column:
         return F.array_min(columns_where(headings, test))
 
-    def next_subheading(role: str, start: Column) -> Column:
-        end = F.col("block_col") + block_width - 1
+    def headed(choices: tuple[str, ...]) -> Column:
+        return leftmost("headings", lambda text, _: text.isin(*choices))
+
+    def next_subheading(word: str, start: Column) -> Column:
+        end = F.col("block_col") + ledger.block_width - 1
         return leftmost(
-            "subheadings", lambda text, at: at.between(start, end) & text.contains(role)
+            "subheadings", lambda text, at: at.between(start, end) & text.contains(word)
         )
 
-    label = registry.setting("ledger_label", "string")
+    ledger, label = registry.ledger, registry.setting("ledger_label", "string")
     blocks = (
         _of_listed_sheets(headers.where(is_ledger()))
-        .withColumn("mat_col", leftmost("headings", lambda text, _: text == LEDGER_ID_HEADING))
-        .withColumn("nome_col", leftmost("headings", lambda text, _: text == LEDGER_NAME_HEADING))
+        .withColumn("mat_col", headed(ledger.id_headings))
+        .withColumn("nome_col", headed(ledger.name_headings))
         .withColumn("fornecedor", F.explode(F.lit(registry.names).cast("array<string>")))
         .withColumn("block_col", leftmost("headings", lambda text, _: text.contains(label)))
     )
     start = F.col("block_col")
-    for role in BLOCK_ROLES:
-        blocks = blocks.withColumn(f"{role}_col", next_subheading(role, start))
+    for role, word in zip(BLOCK_ROLES, ledger.block_headings):
+        blocks = blocks.withColumn(f"{role}_col", next_subheading(word, start))
         start = F.col(f"{role}_col") + 1
     problem = (
         _sheet_problem("LEDGER")

@@ -4,8 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paytally.model import INVOICE_SCHEMA
-from paytally.operators.layout import BLOCK_ROLES, LEDGER_ID_HEADING, LEDGER_NAME_HEADING
-from paytally.suppliers import Registry
+from paytally.suppliers import BLOCK_ROLES, Registry
 
 ERROR_SCHEMA = f"{INVOICE_SCHEMA}, file_id bigint, code string, row_idx int, message string"
 
@@ -33,11 +32,12 @@ def invoice_message(registry: Registry) -> Column:
 
 def ledger_message(registry: Registry) -> Column:
     """Describe the ``problem`` of a supplier's block in a ledger that has been read."""
-    label = registry.setting("ledger_label", "string")
-    lacking = F.coalesce(*(F.when(F.col(f"{role}_col").isNull(), role) for role in BLOCK_ROLES))
+    ledger, label = registry.ledger, registry.setting("ledger_label", "string")
+    roles = zip(BLOCK_ROLES, ledger.block_headings)
+    lacking = F.coalesce(*(F.when(F.col(f"{role}_col").isNull(), word) for role, word in roles))
     header = F.when(
         F.col("header_row").isNull(),
-        f"no row has both the headings '{LEDGER_ID_HEADING}' and '{LEDGER_NAME_HEADING}'",
+        f"no row has both the headings '{ledger.id_headings[0]}' and '{ledger.name_headings[0]}'",
     ).otherwise(F.format_string("no heading in row %d holds that text", F.col("header_row") + 1))
     return _message(
         LEDGER_UNREADABLE=("is no readable workbook: %s", "fault"),

@@ -91,7 +91,7 @@ def read_ledgers(sheets: Sheets, registry: Registry, invoices: DataFrame | None
     """
     layouts = ledger_layout(sheets.files, registry)
     layouts = stage(layouts if invoices is None else layouts.join(invoices, INVOICE, "semi"))
-    expected = stage(ledger_expected(ledger_cells(sheets.rows, layouts)))
+    expected = stage(ledger_expected(ledger_cells(sheets.rows, layouts, registry)))
     contents = expected.groupBy("file_id").agg(F.count("*").alias("entries"))
     problem = F.coalesce("problem", F.when(F.col("entries").isNull(), "LEDGER_EMPTY"))
     blocks = layouts.join(contents, "file_id", "left").withColumns(

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from paytally.functions.text import contains_all_keywords
 from paytally.model import RUN
-from paytally.suppliers import LEDGER_KEYWORDS, LEDGER_SLOT, Registry
+from paytally.suppliers import LEDGER_SLOT, Registry
 
 SLOT = [*RUN, "slot"]
 
 
 def slot_of(file_name: Column, registry: Registry) -> Column:
     """The ledger's slot, else that of the first supplier whose keywords all occur, else null."""
-    slot = F.when(contains_all_keywords(file_name, LEDGER_KEYWORDS), LEDGER_SLOT)
+    slot = F.when(contains_all_keywords(file_name, registry.ledger.keywords), LEDGER_SLOT)
     for supplier in registry:
         slot = slot.when(contains_all_keywords(file_name, supplier.keywords), supplier.name)
     return slot

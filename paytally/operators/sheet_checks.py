@@ -22,10 +22,11 @@ from paytally.functions.money import total, within
 from paytally.model import ACCOUNT, AGREEMENT, INVOICE, INVOICED_FIGURES, TOLERANCE, TOTAL
 from paytally.operators.extraction import is_line, line_amounts
 from paytally.operators.history import by_month
-from paytally.operators.layout import BLOCK_ROLES, sound
+from paytally.operators.layout import sound
 from paytally.operators.reading import Reading
 from paytally.operators.routing import SLOT
 from paytally.operators.skew import lookup
+from paytally.suppliers import BLOCK_ROLES
 
 
 def dropped_invoice_rows(cells: DataFrame) -> DataFrame:

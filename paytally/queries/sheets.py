@@ -155,7 +155,8 @@ def _active_invoice_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def _active_ledger_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_registry(spark, data_dir)
     sheets = open_active(cell_tables(spark, data_dir), registry, [LEDGER_SLOT])
-    return extraction.ledger_cells(sheets.rows, stage(layout.ledger_layout(sheets.files, registry)))
+    layouts = stage(layout.ledger_layout(sheets.files, registry))
+    return extraction.ledger_cells(sheets.rows, layouts, registry)
 
 
 def _lines_under(policy: str, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from paytally.plans.sheet_audit import (
     read_active_ledgers,
 )
 from paytally.queries.inputs import RUN_DATE, workbooks
+from paytally.settings import read_settings
 from paytally.sources.folders import archive_workbooks, read_folder
 from paytally.sources.sheets import filled_cells, unreadable_files
 from paytally.sources.tables import read_registry, write_table
 from paytally.sources.workspace import new_folder, temporary_stages
 
+EXAMPLE_SETTINGS = str(Path(__file__).with_name("example_settings.json"))
+
 
 def audit_workbooks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The monthly run: store results, summary, divergences and errors, and return the results."""
@@ -29,6 +33,19 @@ def audit_workbooks(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
         return delivery.deliver(audit, new_folder(spark, "audit"), run_date).results
 
 
+def audit_with_settings(
+    spark: SparkSession,
+    data_dir: str,
+    settings_file: str = EXAMPLE_SETTINGS,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """The monthly run with suppliers, ledger and tolerance adapted by a JSON file."""
+    settings = read_settings(settings_file, read_registry(spark, data_dir))
+    with temporary_stages(spark):
+        audit = audit_sheets(workbooks(spark, data_dir), settings.registry, settings.tolerance)
+        return delivery.deliver(audit, new_folder(spark, "audit"), run_date).results
+
+
 def audit_folder(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Archive the workbooks as files, audit that folder, and return the analyst's summary."""
     uploads, output = _archive(spark, data_dir), new_folder(spark, "audit")
@@ -63,11 +80,11 @@ def audit_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_registry(spark, data_dir)
     first = Backfill(*job, registry)
     half = len(first.pending_months()) // 2 + 1
-    for stored, _ in enumerate(first.steps(months_per_pass=half), start=1):
+    for stored, _ in enumerate(first.steps(), start=1):
         if stored == half:
             break
     second = Backfill(*job, registry)
-    second.run(months_per_pass=half)
+    second.run()
     return second.outcomes()
 
 

@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.operators.skew import spread
 from paytally.sources import xlsx_decode
 from paytally.sources.tables import FILE_COLUMNS
 from paytally.sources.workspace import stage
@@ -25,9 +26,9 @@ cloudpickle.register_pickle_by_value(xlsx_decode)
 class Sheets:
     """Opened files.
 
-    ``files`` has the picked files' columns, ``sheet_names`` (null if a file is no workbook) and
-    ``fault`` (why not). ``rows`` has ``file_id, sheet, row_idx, cells``; it may hold more than
-    was asked for, so it is always joined to ``files`` or to something derived from it.
+    ``files`` has the picked files' columns, the chosen ``sheet``, ``sheet_names`` (null if a file
+    is no workbook) and ``fault`` (why not). ``rows`` has ``file_id, sheet, row_idx, cells``; it may
+    hold more than was asked for, so it is always joined to ``files`` or to something made of it.
     """
 
     files: DataFrame
@@ -55,9 +56,9 @@ class CellTables:
         return CellTables(self.uploads.where(condition), self.sheet_rows)
 
     def open(self, picked: DataFrame) -> Sheets:
-        """Open ``picked``: rows of ``files`` with the name of the wanted ``sheet``."""
+        """Open ``picked``: rows of ``files`` with the ``sheets`` that will do, best first."""
         fault = F.when(F.col("sheet_names").isNull(), "it has no sheets")
-        return Sheets(picked.withColumn("fault", fault), self.sheet_rows)
+        return Sheets(_with_chosen_sheet(picked.withColumn("fault", fault)), self.sheet_rows)
 
 
 @dataclass(frozen=True)
@@ -78,18 +79,19 @@ class Workbooks:
         return Workbooks(self.table.where(condition), self.files.where(condition))
 
     def open(self, picked: DataFrame) -> Sheets:
-        """Open ``picked``: rows of ``files`` with the name of the wanted ``sheet``.
+        """Open ``picked``: rows of ``files`` with the ``sheets`` that will do, best first.
 
         Shuffling compressed bytes costs little next to decoding them. It spreads the files
         evenly and spares the decoding of those that were replaced.
         """
-        wanted = picked.select("file_id", "sheet").hint("shuffle_hash")
-        return _as_sheets(_decode(self.table.join(wanted, "file_id")), picked)
+        wanted = spread(picked.select("file_id", "sheets"), "file_id").hint("shuffle_hash")
+        sheets = _as_sheets(_decode(spread(self.table, "file_id").join(wanted, "file_id")), picked)
+        return Sheets(_with_chosen_sheet(sheets.files), sheets.rows)
 
     def open_all(self, keep_digits: bool = False) -> Sheets:
         """Open every sheet of every file. The rows are exactly those of the readable files."""
-        wanted = self.table.withColumn("sheet", F.lit(None).cast("string"))
-        decoded = _decode(wanted.repartition("file_id"), keep_digits)
+        wanted = self.table.withColumn("sheets", F.lit(None).cast("array<string>"))
+        decoded = _decode(spread(wanted, "file_id"), keep_digits)
         sheets = _as_sheets(decoded, self.files)
         # Few files break off after their first rows, so the rows need no shuffle to be rid of them.
         torn = stage(decoded.dropna(subset=["sheet", "fault"]).select("file_id"))
@@ -99,9 +101,16 @@ class Workbooks:
 SheetSource = CellTables | Workbooks
 
 
+def _with_chosen_sheet(files: DataFrame) -> DataFrame:
+    """The first of ``sheets`` that a file has, or else the one that it should have had."""
+    present = F.filter("sheets", lambda sheet: F.array_contains("sheet_names", sheet))
+    chosen = F.coalesce(F.get(present, 0), F.get("sheets", 0))
+    return files.withColumn("sheet", chosen).drop("sheets")
+
+
 def _decode(wanted: DataFrame, keep_digits: bool = False) -> DataFrame:
     decode = partial(xlsx_decode.decode_batches, keep_digits=keep_digits)
-    contents = wanted.select("file_id", "sheet", "content")
+    contents = wanted.select("file_id", "sheets", "content")
     return stage(contents.mapInArrow(decode, xlsx_decode.DECODED_SCHEMA))
 
 

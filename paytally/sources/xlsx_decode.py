@@ -6,10 +6,13 @@ Only decoding happens here. Finding headers and reading amounts is left to Spark
 import io
 import posixpath
 import re
+import sys
 import zipfile
+import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import cache
+from functools import cache, lru_cache
 from typing import IO
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -23,12 +26,9 @@ DECODED_SCHEMA = (
     "cells array<struct<kind: string, text: string, num: double>>"
 )
 
-# Sheets are streamed. What has to be held whole may not inflate beyond these sizes; a file in
-# which it does is reported as unreadable instead of exhausting the executor.
-MAX_HELD_PART_BYTES = 1 << 29
-MAX_ROW_BYTES = 1 << 26
-
 _CELLS_PER_BATCH = 250_000
+_CHARACTERS_PER_BATCH = 1 << 24
+_OPEN_PAGES = 1024
 _CHUNK_BYTES = 1 << 16
 _EMPTY = ("empty", None, None)
 _DAY_ZERO = datetime(1899, 12, 30)
@@ -41,31 +41,34 @@ _MERGED_RANGE = re.compile(r"""<(?:\w+:)?mergeCell\s+ref=["']([A-Z]+)(\d+):([A-Z
 def decode_batches(
     batches: Iterator[pa.RecordBatch], keep_digits: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``(file_id, sheet, content)`` into batches of ``DECODED_SCHEMA``.
+    """Turn batches of ``(file_id, sheets, content)`` into batches of ``DECODED_SCHEMA``.
 
-    A null ``sheet`` asks for every sheet. With ``keep_digits`` a number cell also carries its
-    digits as text, for amounts that are too long for a double.
+    The first of ``sheets`` that a file has is decoded; null asks for every sheet. With
+    ``keep_digits`` a number cell also carries its digits as text, for amounts that are too long
+    for a double. Sheets are streamed a row at a time, and no file is refused for its size.
     """
-    rows, cells, ends = [], [], [0]
+    rows, cells, ends, characters = [], [], [0], 0
     for batch in batches:
-        for file_id, sheet, content in zip(batch["file_id"].to_pylist(), *batch.columns[1:]):
-            for *row, row_cells in _decode_file(content.as_py(), sheet.as_py(), keep_digits):
+        for file_id, sheets, content in zip(batch["file_id"].to_pylist(), *batch.columns[1:]):
+            for *row, row_cells in _decode_file(content.as_py(), sheets.as_py(), keep_digits):
                 rows.append((file_id, *row))
                 cells += row_cells
                 ends.append(len(cells))
-                if len(cells) + len(rows) >= _CELLS_PER_BATCH:
+                characters += sum([len(text) for _, text, _ in row_cells if text])
+                if len(cells) + len(rows) >= _CELLS_PER_BATCH or characters > _CHARACTERS_PER_BATCH:
                     yield _to_arrow(rows, cells, ends)
-                    rows, cells, ends = [], [], [0]
+                    rows, cells, ends, characters = [], [], [0], 0
     if rows:
         yield _to_arrow(rows, cells, ends)
 
 
-def _decode_file(content: bytes, wanted: str | None, keep_digits: bool) -> Iterator[tuple]:
+def _decode_file(content: bytes, choices: list[str] | None, keep_digits: bool) -> Iterator[tuple]:
     begun = None
     try:
         workbook = _Workbook(content, keep_digits)
+        wanted = next((sheet for sheet in choices or () if sheet in workbook.sheets), None)
         for sheet, part in workbook.sheets.items():
-            if wanted not in (None, sheet):
+            if choices is not None and sheet != wanted:
                 workbook.verify(part)
                 continue
             for row_idx, cells in workbook.rows(part):
@@ -94,6 +97,35 @@ def _to_arrow(rows: list[tuple], cells: list[tuple], ends: list[int]) -> pa.Reco
     return batch.append_column("cells", pa.ListArray.from_arrays(ends, pa.array(cells, cell)))
 
 
+class _PagedTexts:
+    """Texts by number, in compressed pages, so that they take about the room they had in the file.
+
+    The pages last used stay open. XML cannot hold the character that separates a page's texts.
+    """
+
+    def __init__(self, texts: Iterator[str]) -> None:
+        pages, size = [], 0
+        self._starts, self._last_page = [0], []
+        for text in texts:
+            self._last_page.append(text)
+            if (size := size + sys.getsizeof(text)) >= _CHUNK_BYTES:
+                pages.append(zlib.compress("\0".join(self._last_page).encode(), level=1))
+                self._starts.append(self._starts[-1] + len(self._last_page))
+                self._last_page, size = [], 0
+
+        @lru_cache(_OPEN_PAGES)
+        def open_page(number: int) -> list[str]:
+            return zlib.decompress(pages[number]).decode().split("\0")
+
+        self._open_page = open_page
+
+    def __getitem__(self, number: int) -> str:
+        if number >= self._starts[-1]:
+            return self._last_page[number - self._starts[-1]]
+        page = bisect_right(self._starts, number) - 1
+        return self._open_page(page)[number - self._starts[page]]
+
+
 class _Workbook:
     def __init__(self, content: bytes, keep_digits: bool) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -108,7 +140,7 @@ class _Workbook:
             if attribute.endswith("}id")
         }
         parts = dict(related.values())
-        self._strings = self._shared_strings(parts.get("sharedStrings"))
+        self._strings = _PagedTexts(self._shared_strings(parts.get("sharedStrings")))
         self._date_styles = self._styles_of_dates(parts.get("styles"))
 
     def verify(self, part: str) -> None:
@@ -161,13 +193,8 @@ class _Workbook:
             stored = _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), stored)
         return "text", stored, None
 
-    def _held(self, part: str) -> IO[bytes]:
-        if self._archive.getinfo(part).file_size > MAX_HELD_PART_BYTES:
-            raise ValueError(f"{part} inflates to more than {MAX_HELD_PART_BYTES} bytes")
-        return self._archive.open(part)
-
     def _tree(self, part: str) -> ElementTree.Element:
-        return ElementTree.parse(self._held(part)).getroot()
+        return ElementTree.parse(self._archive.open(part)).getroot()
 
     def _related(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that ``part`` points to, by relationship id."""
@@ -180,11 +207,10 @@ class _Workbook:
             for link in self._tree(posixpath.join(folder, "_rels", f"{name}.rels"))
         }
 
-    def _shared_strings(self, part: str | None) -> list[str]:
-        if part not in self._archive.namelist():
-            return []
-        items = _children(self._held(part), "*")
-        return [_joined_text(item, item.tag.removesuffix("si")) for item in items]
+    def _shared_strings(self, part: str | None) -> Iterator[str]:
+        if part in self._archive.namelist():
+            for item in _children(self._archive.open(part), "*"):
+                yield _joined_text(item, item.tag.removesuffix("si"))
 
     def _styles_of_dates(self, part: str | None) -> set[str]:
         if part not in self._archive.namelist():
@@ -215,17 +241,13 @@ def _children(stream: IO[bytes], path: str) -> Iterator[ElementTree.Element]:
     builder = ElementTree.TreeBuilder()
     # A handle on the growing tree is much faster than an event for each of its elements.
     document = builder.start("document", {})
-    parser, held = ElementTree.XMLParser(target=builder), 0
+    parser = ElementTree.XMLParser(target=builder)
     while chunk := stream.read(_CHUNK_BYTES):
         for parent in document.iterfind(path):
             if len(parent) > 1:
                 yield from parent[:-1]
                 del parent[:-1]
-                held = 0
-        if held > MAX_ROW_BYTES:
-            raise ValueError(f"one row or text inflates to more than {MAX_ROW_BYTES} bytes")
         parser.feed(chunk)
-        held += len(chunk)
     parser.close()
     yield from document.iterfind(f"{path}/*")
 

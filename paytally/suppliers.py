@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The ledger's slot, the words that its file name holds and the sheet that is read.
 LEDGER_SLOT = "ledger"
-LEDGER_KEYWORDS = ("descontos", "proventos")
-LEDGER_SHEET = "total"
+# The columns of a supplier's block in the ledger: whole price, deduction and employer's cost.
+BLOCK_ROLES = ("fatura", "desconto", "custo")
 
 # Row policies: drop zero deductions and convert numeric text, or take number cells only.
 TRUTHY = "truthy"
@@ -29,6 +28,32 @@ def supplier_label(keywords: tuple[str, ...]) -> str:
     return " ".join(keywords).title()
 
 
+@dataclass(frozen=True)
+class Ledger:
+    """How the ledger is recognised and read. Case matters only in the names of sheets."""
+
+    keywords: tuple[str, ...] = ("descontos", "proventos")
+    """A ledger's file name holds all of these."""
+    sheets: tuple[str, ...] = ("total",)
+    """The first of these that the file has is read."""
+    id_headings: tuple[str, ...] = ("mat",)
+    name_headings: tuple[str, ...] = ("nome",)
+    block_headings: tuple[str, ...] = BLOCK_ROLES
+    """What the sub-heading of each of ``BLOCK_ROLES`` holds, from left to right."""
+    block_width: int = 10
+    """Within how many columns of a block's title they stand."""
+
+    def __post_init__(self) -> None:
+        for field in ("keywords", "sheets", "id_headings", "name_headings", "block_headings"):
+            texts = getattr(self, field)
+            if isinstance(texts, str) or not texts:
+                raise ValueError(f"ledger: {field} must be a tuple of one or more texts")
+            folded = texts if field == "sheets" else map(str.lower, texts)
+            object.__setattr__(self, field, tuple(folded))
+        if len(self.block_headings) != len(BLOCK_ROLES):
+            raise ValueError(f"ledger: block_headings must stand for {', '.join(BLOCK_ROLES)}")
+
+
 @dataclass(frozen=True)
 class Supplier:
     """One supplier. The case of its keywords, label and headings does not matter.
@@ -67,10 +92,10 @@ class Supplier:
 
 
 class Registry:
-    """Suppliers in the order in which file names are tried against them."""
+    """Suppliers in the order in which file names are tried against them, after the ``ledger``."""
 
-    def __init__(self, *suppliers: Supplier) -> None:
-        self._suppliers = suppliers
+    def __init__(self, *suppliers: Supplier, ledger: Ledger = Ledger()) -> None:
+        self._suppliers, self.ledger = suppliers, ledger
         self.names = [supplier.name for supplier in suppliers]
         if len({LEDGER_SLOT, *self.names}) != len(self.names) + 1:
             raise ValueError(f"Supplier names must be distinct and not {LEDGER_SLOT!r}")
@@ -89,7 +114,14 @@ class Registry:
 
     def register(self, supplier: Supplier) -> Registry:
         """A new registry that tries ``supplier`` after the present ones."""
-        return Registry(*self, supplier)
+        return Registry(*self, supplier, ledger=self.ledger)
+
+    def replace(self, name: str, **changes) -> Registry:
+        """A new registry in which a supplier has other fields, but its old name and place."""
+        if name not in self.names:
+            raise ValueError(f"{name} is none of {', '.join(self.names)}")
+        adapted = (replace(each, **changes) if each.name == name else each for each in self)
+        return Registry(*adapted, ledger=self.ledger)
 
     def setting(self, field: str, data_type: str, name: str = "fornecedor") -> Column:
         """The ``field`` of the supplier named in column ``name``, from a constant map."""

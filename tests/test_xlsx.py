@@ -1,7 +1,9 @@
 """Decoding hand-written sheet XML, and encoding rows so that they decode as they were."""
 
 import io
+import tracemalloc
 import zipfile
+from collections import Counter
 from decimal import Decimal
 from random import Random
 from xml.dom import minidom
@@ -17,8 +19,8 @@ from tests.builders import table, xlsx, xlsx_of
 from tests.support import bag
 
 
-def decode(content: bytes, sheet: str | None = None, **options) -> list[dict]:
-    files = {"file_id": [1], "sheet": pa.array([sheet], pa.string()), "content": [content]}
+def decode(content: bytes, sheets: list[str] | None = None, **options) -> list[dict]:
+    files = {"file_id": [1], "sheets": [sheets], "content": [content]}
     batches = xlsx_decode.decode_batches(iter([pa.record_batch(files)]), **options)
     return [row for batch in batches for row in batch.to_pylist()]
 
@@ -97,7 +99,8 @@ def test_a_merged_range_has_its_value_at_the_top_left_only():
 
 
 def test_only_the_wanted_sheet_is_decoded_but_all_are_named():
-    row, verdict = decode(xlsx_of({"a": [[1]], "b ": [[2]], "b": [[3]], "blank": []}), sheet="b")
+    content = xlsx_of({"a": [[1]], "b ": [[2]], "b": [[3]], "blank": []})
+    row, verdict = decode(content, sheets=["B", "b", "a"])
     assert (row["sheet"], row["cells"][0]["num"]) == ("b", 3)
     assert verdict["sheet_names"] == ["a", "b ", "b", "blank"]
 
@@ -108,16 +111,24 @@ def test_a_long_sheet_comes_whole_in_bounded_batches(monkeypatch):
     assert found == {(number, 0): ("num", number + 1) for number in range(500)}
 
 
-def test_shared_strings_beyond_the_memory_limit_are_reported(monkeypatch):
-    monkeypatch.setattr(xlsx_decode, "MAX_HELD_PART_BYTES", 2000)
-    [verdict] = decode(xlsx({"s": "<sheetData/>"}, strings="<si><t>a</t></si>" * 200))
-    assert "inflates" in verdict["fault"]
+def test_very_large_shared_strings_are_read_in_little_memory(monkeypatch):
+    monkeypatch.setattr(xlsx_decode, "_OPEN_PAGES", 4)
+    texts = [f"{number} {'é' * 3000}" for number in range(10_000)]
+    numbers = [0, 9999, *Random(1).sample(range(10_000), 100)]
+    row = "".join(f'<c t="s"><v>{number}</v></c>' for number in numbers)
+    strings = "".join(f"<si><t>{text}</t></si>" for text in texts)
+    content = xlsx({"s": f"<sheetData><row>{row}</row></sheetData>"}, strings=strings)
+    tracemalloc.start()
+    found = values(content)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [text for _, text in found.values()] == [texts[number] for number in numbers]
+    assert peak < len(strings) / 5
 
 
-def test_a_row_beyond_the_memory_limit_is_reported(monkeypatch):
-    monkeypatch.setattr(xlsx_decode, "MAX_ROW_BYTES", 100_000)
-    assert decode(xlsx_of({"s": [["a" * 40_000]] * 9}))[-1]["fault"] is None
-    assert "inflates" in decode(xlsx_of({"s": [["a" * 40_000] * 9]}))[-1]["fault"]
+def test_a_row_of_seventy_megabytes_gives_all_its_cells():
+    found = values(xlsx_of({"s": [["a" * 32_000] * 2300, [1]]}))
+    assert Counter(found.values()) == {("text", "a" * 32_000): 2300, ("num", 1): 1}
 
 
 @pytest.mark.parametrize(
@@ -138,7 +149,7 @@ def test_randomly_damaged_files_never_raise():
 
 def test_damage_in_any_sheet_makes_the_file_unreadable():
     damaged = xlsx({"good": "<sheetData/>", "bad": "<sheetData>"})
-    assert decode(damaged, sheet="good")[-1]["sheet_names"] is None
+    assert decode(damaged, sheets=["good"])[-1]["sheet_names"] is None
 
 
 def test_unreadable_files_are_listed_and_give_no_cells(spark):
