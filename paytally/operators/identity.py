@@ -1,11 +1,11 @@
 """Employees who appear under more than one id: renumbered, outdated or mistyped."""
 
+import json
 from decimal import Decimal
-from functools import reduce
-from itertools import combinations, count
-from math import comb
+from functools import cache, reduce
+from itertools import count
+from string import ascii_uppercase
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,17 +13,20 @@ from paytally.functions.text import certificate_family
 from paytally.model import ACCOUNT, AGREEMENT, INVOICE, INVOICE_ONLY, LEDGER_ONLY, TOLERANCE, TOTAL
 from paytally.operators.components import connected_components
 from paytally.operators.matching import has_employee_id
-from paytally.operators.skew import lookup, spread
-from paytally.sources.workspace import checkpoint, stage
+from paytally.operators.skew import lookup, salted_join, spread
+from paytally.sources.workspace import stage
 
-# A charge with at most so many unbilled employees near its amount is compared with each of them.
+# A charge is compared with each candidate of a pool that has at most so many.
 DIRECT_COMPARISONS = 256
 
 _COMPARISONS_PER_SALT = 250_000
+_MAX_PATTERNS = 100_000
 _BAND = [*INVOICE, "band"]
-_CHARGE = [*ACCOUNT, "amount", "candidates"]
+_POOL = [*_BAND, "cell", "length"]
 _SMALLEST_AMOUNT = Decimal("0.000001")
-_LONGEST_ID = len(str(-(2**63)))
+_ID_LENGTHS = range(len(str(-(2**63))) + 1)
+
+_Templates = dict[tuple[int, int], list[str]]
 
 
 def linked_employee_ids(lines: DataFrame) -> DataFrame:
@@ -54,9 +57,10 @@ def suggest_id_matches(
     """For each invoice-only charge, the unbilled employee of that amount with the likest id.
 
     Thousands of employees can share a tariff, so charges are not simply paired with all of them.
-    Candidates are counted by a sweep over the amounts. Where they are many, the nearest id is
-    looked up by the digits that remain after dropping one, then two and so on, until it is found
-    or the index would be larger than the comparisons it saves. The answer is exact either way.
+    Candidates are gathered in pools of one id length, such that a charge fits all of a pool or none
+    of it. A large pool is searched by patterns such as ``12?4``, which stand for all ids at a given
+    edit distance. That distance starts at the gap in length and grows until an id is found, or the
+    patterns would outnumber the pool. The answer is exact either way.
     """
     amount = (F.col("desconto_fatura") + F.col("desconto_esperado")).cast(TOTAL).alias("amount")
     one_sided = results.where(F.col("status").isin(INVOICE_ONLY, LEDGER_ONLY))
@@ -64,24 +68,28 @@ def suggest_id_matches(
     reaches = _reaches(open_ends.where(F.col("status") == LEDGER_ONLY), tolerance)
     charges = open_ends.where(F.col("status") == INVOICE_ONLY).drop("status")
     charges = charges.withColumn("band", _band("amount", tolerance))
-    pending = stage(_count_candidates(charges, reaches))
-
-    settled = []
-    for radius in count(1):
-        is_few = F.col("crowd") <= _worth_comparing(radius, direct)
-        settled.append(_nearest(_with_their_crowd(pending.where(is_few), reaches)))
-        pending = pending.where(~is_few)
-        if pending.isEmpty():
+    asks, offers = _pools(charges, reaches)
+
+    pending, pairs = asks, []
+    for slack in count():
+        templates = _useful_templates(pending, slack, direct)
+        limits = {lengths: _worth_comparing(each, direct) for lengths, each in templates.items()}
+        is_large = F.col("crowd") > _by_lengths(lambda *lengths: limits.get(lengths), "double")
+        few, pending = pending.where(~is_large.eqNullSafe(True)), pending.where(is_large)
+        pairs.append(salted_join(few, offers, _POOL, "matricula", _COMPARISONS_PER_SALT))
+        if not templates:
             break
-        sought = _with_remnants(pending, "matricula", _id_lengths(reaches, "candidate"), radius)
-        offered = _with_remnants(reaches, "candidate", _id_lengths(pending, "matricula"), radius)
-        alike = sought.join(offered, [*_BAND, "remnant"])
-        settled.append(checkpoint(_nearest(alike).where(F.col("id_distance") <= radius)))
-        pending = stage(pending.join(settled[-1], ACCOUNT, "anti"))
-    return reduce(DataFrame.unionByName, settled).select(
+        best = stage(_nearest(*pairs, _neighbours(pending, offers, templates)))
+        searched = _by_lengths(lambda *lengths: _radius(*lengths, slack), "int")
+        pending = pending.join(best, ACCOUNT, "left").where(
+            F.col("id_distance").isNull() | (F.col("id_distance") > searched)
+        )
+        pending, pairs = stage(pending.select(asks.columns)), [best]
+    totals = asks.groupBy(*ACCOUNT, "amount").agg(F.sum("crowd").alias("candidates"))
+    return totals.join(_nearest(*pairs), ACCOUNT).select(
         *ACCOUNT,
         F.col("amount").alias("desconto_fatura"),
-        "suggested_matricula",
+        F.col("candidate").alias("suggested_matricula"),
         "id_distance",
         "candidates",
     )
@@ -112,87 +120,159 @@ def _reaches(unbilled: DataFrame, tolerance: Decimal) -> DataFrame:
     )
 
 
-def _count_candidates(charges: DataFrame, reaches: DataFrame) -> DataFrame:
-    """The charges with ``candidates``, and their band's ``charges`` and ``crowd`` of reaches."""
-    events = ("charged", "opened", "closed")
-
-    def steps(rows: DataFrame, at: Column, event: str) -> DataFrame:
-        return rows.select(*_BAND, at.alias("amount"), F.lit(event).alias("event"))
+def _pools(charges: DataFrame, reaches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pools that each charge fits, with their ``crowd``, and the pools of each candidate.
 
+    A band's charged amounts are ranked, and are the leaves of a binary tree. A reach is made up of
+    a few whole subtrees, its cells; a charge lies in one cell of each level. With a single tariff
+    there is a single cell.
+    """
+    reach_ends = F.explode(F.array("low", F.col("high") + _SMALLEST_AMOUNT))
     band = Window.partitionBy(_BAND)
-    still_open = F.sum(F.col("opened") - F.col("closed")).over(band.orderBy("amount"))
-    levels = (
-        steps(charges, F.col("amount"), "charged")
-        .union(steps(reaches, F.col("low"), "opened"))
-        .union(steps(reaches, F.col("high") + _SMALLEST_AMOUNT, "closed"))
+    below = F.sum("charged").over(band.orderBy("amount")) - F.col("charged")
+    ranks = stage(
+        charges.select(*_BAND, "amount", F.lit(1).alias("charged"))
+        .union(reaches.select(*_BAND, reach_ends, F.lit(0)))
         .groupBy(*_BAND, "amount")
-        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in events))
-        .select(
-            *_BAND,
-            "amount",
-            still_open.alias("candidates"),
-            F.sum("charged").over(band).alias("charges"),
-            F.sum("opened").over(band).alias("crowd"),
-        )
+        .agg(F.max("charged").alias("charged"))
+        .select(*_BAND, "amount", below.alias("rank"), F.sum("charged").over(band).alias("ranks"))
     )
-    return lookup(charges, levels.where(F.col("candidates") > 0), [*_BAND, "amount"])
 
+    def ranked(rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        found = lookup(rows.drop("ranks").withColumn("amount", amount), ranks, [*_BAND, "amount"])
+        return found.withColumnRenamed("rank", name)
+
+    def by_level(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("level", F.explode(F.expr("sequence(0, length(bin(ranks)) - 1)")))
+
+    spans = ranked(ranked(reaches, F.col("low"), "first"), F.col("high") + _SMALLEST_AMOUNT, "past")
+    first, past = -F.expr("shiftright(-first, level)"), F.expr("shiftright(past, level)")
+    outermost = F.array(F.when(first % 2 == 1, first), F.when(past % 2 == 1, past - 1))
+    offers = stage(
+        by_level(spans)
+        .where(first < past)
+        .withColumn("node", F.explode(F.array_compact(outermost)))
+        .select(*_BAND, "candidate", F.struct("level", "node").alias("cell"))
+        .withColumn("length", F.length(F.col("candidate").cast("string")))
+    )
+    cells = (
+        by_level(ranked(charges, F.col("amount"), "rank"))
+        .withColumn("node", F.expr("shiftright(rank, level)"))
+        .select(*_BAND, "matricula", "amount", F.struct("level", "node").alias("cell"))
+        .withColumn("own_length", F.length(F.col("matricula").cast("string")))
+    )
+    crowds = offers.groupBy(_POOL).agg(F.count("*").alias("crowd"))
+    return stage(lookup(cells, crowds, [*_BAND, "cell"])), offers
 
-def _with_their_crowd(charges: DataFrame, reaches: DataFrame) -> DataFrame:
-    """Each charge beside each of the few reaches in its band. Bands of many charges are salted."""
-    salted = [*_BAND, "salt"]
-    salts = F.ceil(F.col("charges") * F.col("crowd") / _COMPARISONS_PER_SALT)
-    charges = charges.withColumn("salt", F.pmod(F.xxhash64("matricula"), salts))
-    copies = lookup(reaches, charges.select(salted).distinct(), _BAND)
-    return spread(charges, *salted).join(copies.hint("merge"), salted)
 
+def _radius(own_length: int, length: int, slack: int) -> int:
+    return max(abs(own_length - length), 1) + slack
 
-def _worth_comparing(radius: int, direct: int) -> Column:
-    """The crowd up to which comparing costs less than indexing an id at this radius."""
-    remnants = [sum(comb(size, k) for k in range(radius + 1)) for size in range(_LONGEST_ID + 1)]
-    limits = [max(direct, direct * each // 32) for each in remnants]
-    return F.get(F.lit(limits), F.length(F.col("matricula").cast("string")))
 
+@cache
+def _edit_scripts(own_length: int, length: int, edits: int) -> int:
+    """In how many ways so many edits, or fewer, lead from an id of one length to the other."""
+    if abs(own_length - length) > edits:
+        return 0
+    if not own_length or not length:
+        return 1
+    steps = ((1, 1, 0), (1, 1, 1), (0, 1, 1), (1, 0, 1))
+    return sum(_edit_scripts(own_length - a, length - b, edits - cost) for a, b, cost in steps)
 
-def _id_lengths(rows: DataFrame, column: str) -> DataFrame:
-    length = F.length(F.col(column).cast("string"))
-    return rows.groupBy(_BAND).agg(F.collect_set(length).alias("lengths"))
 
+def _templates(own_length: int, length: int, radius: int) -> list[str]:
+    """What just ``radius`` edits make of an id ``ABC...``, with ``?`` for each new character."""
 
-def _with_remnants(rows: DataFrame, column: str, partners: DataFrame, radius: int) -> DataFrame:
-    """One row per ``remnant``: what is left of the id when some of its characters are dropped.
+    @cache
+    def edited(letters: str, length: int, edits: int) -> frozenset[str]:
+        if abs(len(letters) - length) > edits:
+            return frozenset()
+        if not letters or not length:
+            return frozenset(["?" * length])
+        rest = letters[1:]
+        kept = {letters[0] + tail for tail in edited(rest, length - 1, edits)}
+        tails = edited(rest, length - 1, edits - 1) | edited(letters, length - 1, edits - 1)
+        return edited(rest, length, edits - 1) | kept | {"?" + tail for tail in tails}
+
+    own = ascii_uppercase[:own_length]
+    return sorted(edited(own, length, radius) - edited(own, length, radius - 1))
 
-    Two ids within edit distance ``radius`` have one in common that is just so much shorter than
-    the longer of them. Hence only the ``lengths`` of the band's ``partners`` need to be served.
-    """
 
-    def of_id(text: str, lengths: list[int]) -> list[str]:
-        near = (length for length in lengths if abs(length - len(text)) <= radius)
-        sizes = {max(max(length, len(text)) - radius, 0) for length in near}
-        return list({"".join(kept) for size in sizes for kept in combinations(text, size)})
+def _by_lengths(value, data_type: str) -> Column:
+    """``value(own_length, length)`` for each row, from a constant table."""
+    table = json.dumps([[value(own, other) for other in _ID_LENGTHS] for own in _ID_LENGTHS])
+    rows = F.from_json(F.lit(table), f"array<array<{data_type}>>")
+    return F.get(F.get(rows, "own_length"), "length")
 
-    @F.pandas_udf("array<string>")
-    def remnants(texts: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series(map(of_id, texts, lengths))
 
-    # An id yields many rows, so the ids are spread first, and the rows must not be broadcast on
-    # the strength of Spark's estimate, which overlooks that.
-    ids = spread(lookup(rows, partners, _BAND), *_BAND, column)
-    remnant = F.explode(remnants(F.col(column).cast("string"), "lengths"))
-    return ids.select(*rows.columns, remnant.alias("remnant")).hint("merge")
+def _worth_comparing(templates: list[str], direct: int) -> float:
+    """The crowd up to which comparing costs less than the patterns would."""
+    return direct * max(1, len(templates) / DIRECT_COMPARISONS)
 
 
-def _nearest(pairs: DataFrame) -> DataFrame:
+def _useful_templates(asks: DataFrame, slack: int, direct: int) -> _Templates:
+    """The templates of each two id lengths that have a pool large enough to be worth them."""
+    useful = {}
+    for *lengths, crowd in asks.groupBy("own_length", "length").max("crowd").collect():
+        radius = _radius(*lengths, slack)
+        if crowd > direct and _edit_scripts(*lengths, radius) < _MAX_PATTERNS:
+            if crowd > _worth_comparing(templates := _templates(*lengths, radius), direct):
+                useful[tuple(lengths)] = templates
+    return useful
+
+
+def _neighbours(asks: DataFrame, offers: DataFrame, templates: _Templates) -> DataFrame:
+    """For each pattern of each charge, the numerically nearest candidates that fit it.
+
+    All that fit are equally far in edits, so the others need not be looked at.
+    """
+    masks = [set() for _ in _ID_LENGTHS]
+    for (_, length), of_shape in templates.items():
+        for template in of_shape:
+            places = zip(template, ascii_uppercase)
+            masks[length].add("".join("?" if kept == "?" else own for kept, own in places))
+    by_length = F.from_json(F.lit(json.dumps(list(map(sorted, masks)))), "array<array<string>>")
+
+    def patterns(rows: DataFrame, column: str, choices: Column) -> DataFrame:
+        filled = F.call_function(
+            "translate", F.col("template"), F.lit(ascii_uppercase), F.col(column).cast("string")
+        )
+        # An id yields many rows, which Spark's estimates overlook. So the ids are spread first.
+        ids = spread(rows, *_POOL, column).withColumn("template", F.explode(choices))
+        return ids.select(*_POOL, filled.alias("pattern"), column)
+
+    key = [*_POOL, "pattern"]
+    of_charge = _by_lengths(lambda *lengths: templates.get(lengths), "array<string>")
+    sought = patterns(asks, "matricula", of_charge).hint("merge")
+    asked = lookup(offers, asks.select(_POOL).distinct(), _POOL, "semi")
+    offered = patterns(asked, "candidate", F.get(by_length, "length"))
+    ends = F.min("candidate").alias("least"), F.max("candidate").alias("greatest")
+    fitting = stage(lookup(sought, offered.groupBy(key).agg(*ends), key))
+    is_amid = F.col("matricula").between(F.col("least"), F.col("greatest"))
+    nearer_end = F.least(F.greatest("matricula", "least"), "greatest").alias("candidate")
+
+    # Only ids of the candidates' own length lie amid them, and few of those share a pattern.
+    amid = fitting.where(is_amid).select(*key, "matricula")
+    around = lookup(offered, amid.select(key).distinct(), key, "semi")
+    place = F.coalesce("matricula", "candidate")
+    sides = (
+        F.last("candidate", True).over(Window.partitionBy(key).orderBy(order))
+        for order in (place.asc(), place.desc())
+    )
+    lined_up = amid.unionByName(around, allowMissingColumns=True)
+    flanked = lined_up.withColumn("sides", F.array(*sides)).dropna(subset="matricula")
+    beside = flanked.select(*ACCOUNT, F.explode("sides"))
+    return fitting.where(~is_amid).select(*ACCOUNT, nearer_end).union(beside)
+
+
+def _nearest(*pairs: DataFrame) -> DataFrame:
     """Each charge's best candidate: by edit distance, then numeric distance, then size."""
     charged, candidate = F.col("matricula"), F.col("candidate")
     rank = F.struct(
         F.levenshtein(charged.cast("string"), candidate.cast("string")).alias("id_distance"),
         F.abs(charged.cast("decimal(20,0)") - candidate).alias("apart"),
-        candidate.alias("suggested_matricula"),
-    )
-    return (
-        pairs.where(F.col("amount").between(F.col("low"), F.col("high")))
-        .groupBy(_CHARGE)
-        .agg(F.min(rank).alias("best"))
-        .select(*_CHARGE, "best.suggested_matricula", "best.id_distance")
+        candidate,
     )
+    compared = reduce(DataFrame.union, (each.select(*ACCOUNT, "candidate") for each in pairs))
+    best = compared.groupBy(ACCOUNT).agg(F.min(rank).alias("best"))
+    return best.select(*ACCOUNT, "best.candidate", "best.id_distance")

@@ -3,19 +3,25 @@
 Equal headers are collapsed first. The distinct ones are then put into buckets named after headings
 that they hold, chosen so that any two similar headers are sure to share a bucket. Within a bucket
 each header is compared with its shortest one, not with all the others.
+
+Wide headers that this leaves open are bucketed a second way, by the pigeonhole principle. The first
+way tells headers apart by their rare headings, the second by many common ones. Either finds all of
+a header's partners, so each header is compared with the members of the buckets that cost it less.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations, starmap
 from math import ceil, comb, floor
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.cells import heading_set
 from paytally.operators.components import connected_components
-from paytally.operators.skew import lookup
+from paytally.operators.skew import lookup, salted_join, spread
 from paytally.sources.workspace import stage
 
 # The share of two headers' headings that must be common to both.
@@ -25,6 +31,18 @@ SIMILARITY = Fraction("0.85")
 _CHOICES = 256
 
 _LAYOUT = ["fornecedor", "signature"]
+_CROWD = ["bucket", "other_kind", "other_linked"]
+
+
+@dataclass(frozen=True)
+class _Buckets:
+    """What comparing the members of buckets with their hubs has settled, and what it has not."""
+
+    links: DataFrame
+    hopes: DataFrame
+    """Each ``node`` beside every ``crowd`` of one bucket and kind that may hold a partner."""
+    crowds: DataFrame
+    """The ``other`` nodes that make up those crowds."""
 
 
 def layout_families(layouts: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
@@ -50,28 +68,50 @@ def layout_families(layouts: DataFrame, similarity: Fraction = SIMILARITY) -> Da
 
 
 def _links(distinct: DataFrame, similarity: Fraction) -> DataFrame:
-    """Enough pairs of similar headers to connect every family.
+    """Enough pairs of similar headers to connect every family."""
+    by_rarity = _against_hubs(_bucket_members(distinct, similarity), distinct, similarity)
+    if by_rarity.hopes.isEmpty():
+        return by_rarity.links
+    unsettled = distinct.join(by_rarity.hopes.select("node").distinct(), "node", "semi")
+    by_parts = _against_hubs(_pigeonhole_members(unsettled, similarity), distinct, similarity)
+
+    hopes = by_rarity.hopes.withColumn("way", F.lit(1)).unionByName(
+        by_parts.hopes.withColumn("way", F.lit(-1))
+    )
+    cheaper = F.when(F.sum(F.col("way") * F.col("crowd")) > 0, -1).otherwise(1)
+    chosen = stage(hopes.join(hopes.groupBy("node").agg(cheaper.alias("way")), ["node", "way"]))
+    pairs = salted_join(chosen, by_rarity.crowds.union(by_parts.crowds), _CROWD, "node")
+    further = _similar(pairs.where("node != other"), distinct, similarity)
+    return by_rarity.links.union(by_parts.links).union(further)
+
+
+def _against_hubs(members: DataFrame, distinct: DataFrame, similarity: Fraction) -> _Buckets:
+    """Compare each member of a bucket with its shortest one.
 
     In a ``whole`` bucket, named after all that two headers share, both are at least as similar to
-    its shortest member as to each other, so links to that hub lose nothing. Only wide headers have
-    other buckets, named after their rarest shared headings. There, a member that is unlike the hub
-    is also compared with those kinds of member that could still be similar to it.
+    that hub as to each other, so links to it lose nothing. Only wide headers have other buckets.
+    There, two members stay open unless both are linked to the hub or their kinds rule them out.
     """
-    members = stage(_bucket_members(distinct, similarity))
-    partners = members.select("bucket", "kind", "node").toDF("bucket", "other_kind", "other")
+    members = stage(members)
     most_shared = F.least("kind.shareable", "other_kind.shareable")
     both_sizes = F.col("kind.size") + F.col("other_kind.size")
     could_be_similar = _enough(most_shared, both_sizes, similarity)
 
-    hubs = partners.groupBy("bucket").agg(F.min(F.struct("other_kind", "other")).alias("hub"))
-    with_hub = lookup(members, hubs.select("bucket", "hub.*"), ["bucket"])
-    spokes = stage(with_hub.where(F.col("node") != F.col("other")))
-    like_hub = stage(_similar(spokes.where(could_be_similar), distinct, similarity))
+    hub = F.min(F.struct(F.col("kind").alias("other_kind"), F.col("node").alias("other")))
+    hubs = members.groupBy("bucket").agg(hub.alias("hub")).select("bucket", "hub.*")
+    spokes = stage(lookup(members, hubs, ["bucket"]).where("node != other"))
+    links = stage(_similar(spokes.where(could_be_similar), distinct, similarity))
 
-    unlike_hub = spokes.where(~F.col("whole")).join(like_hub, ["node", "other"], "anti")
-    kinds = partners.drop("other").distinct()
-    hopeful = lookup(unlike_hub.select(members.columns), kinds, ["bucket"]).where(could_be_similar)
-    return like_hub.union(_similar(hopeful.join(partners, kinds.columns), distinct, similarity))
+    marked = stage(
+        spokes.where("NOT whole")
+        .join(links.withColumn("linked", F.lit(True)), ["node", "other"], "left")
+        .select("bucket", "kind", F.col("linked").isNotNull().alias("linked"), "node")
+    )
+    crowds = marked.toDF(*_CROWD, "other")
+    sizes = crowds.groupBy(_CROWD).agg(F.count("*").alias("crowd"), F.min("other").alias("first"))
+    is_open = F.expr("NOT (linked AND other_linked) AND (crowd > 1 OR first != node)")
+    hopes = lookup(marked, sizes, ["bucket"]).where(could_be_similar & is_open)
+    return _Buckets(links, stage(hopes.select("node", *_CROWD, "crowd")), crowds)
 
 
 def _enough(shared: Column, both_sizes: Column, similarity: Fraction) -> Column:
@@ -139,3 +179,41 @@ def _choices(size: Column, unique: Column, similarity: Fraction) -> Column:
         return pa.array(starmap(choose, shapes), pa.list_(pa.struct(choice))).take(numbers)
 
     return choices(size, unique)
+
+
+def _pigeonhole_members(headers: DataFrame, similarity: Fraction) -> DataFrame:
+    """Hash each header's headings into parts, and name a bucket after each choice of parts.
+
+    Headers that differ in at most ``unshared`` headings agree in all but so many parts.
+    """
+
+    def names(hashes: np.ndarray) -> np.ndarray:
+        shares = range(ceil(len(hashes) * similarity), len(hashes) + 1)
+        exact = (floor(shared / similarity) - shared for shared in shares)
+        found = []
+        # Large numbers are rounded up, so that a very wide header is not cut up in many ways.
+        for unshared in {each if each < 8 else 1 << each.bit_length() for each in exact}:
+            chosen = 1
+            while chosen < 2 * unshared and comb(unshared + chosen + 1, unshared) <= _CHOICES:
+                chosen += 1
+            parts = np.random.default_rng(unshared).integers(1 << 62, size=unshared + chosen)
+            np.add.at(parts, hashes % len(parts), hashes)
+            found.append(parts[list(combinations(range(len(parts)), chosen))].sum(axis=1))
+        return np.concatenate(found)
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(hashed: pa.Array) -> pa.Array:
+        return pa.array((names(each.values.to_numpy()) for each in hashed), pa.list_(pa.int64()))
+
+    name = F.explode(buckets(F.transform("signature", lambda heading: F.xxhash64(heading))))
+    size = F.size("signature")
+    return (
+        spread(headers, "node")
+        .withColumn("name", name)
+        .select(
+            "node",
+            F.struct(size.alias("size"), size.alias("shareable")).alias("kind"),
+            F.lit(False).alias("whole"),
+            F.struct(F.xxhash64("fornecedor").alias("a"), F.col("name").alias("b")).alias("bucket"),
+        )
+    )

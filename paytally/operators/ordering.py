@@ -45,6 +45,23 @@ def number_rows(
     return running_total(rows, group, order, F.lit(1), name)
 
 
+def number_parts(stored: DataFrame, group: list[str], order: Sequence[str], size: int) -> DataFrame:
+    """Add ``part``, from 1, which cuts each group into stretches of ``size`` rows by ``order``.
+
+    The order has to be unique. Only the keys of groups with several parts are sorted.
+    """
+    keys = stored.select(*group, *order)
+    large = keys.groupBy(group).count().where(F.col("count") > size)
+    if large.isEmpty():
+        return stored.withColumn("part", F.lit(1))
+    numbered = number_rows(lookup(keys, large, group, "semi"), group, order)
+    firsts = numbered.where((F.col("position") - 1) % size == 0)
+    starts = firsts.groupBy(group).agg(F.collect_list(F.struct(*order)).alias("_starts"))
+    begun = F.size(F.filter("_starts", lambda start: start <= F.struct(*order)))
+    parted = lookup(stored, starts, group, "left").withColumn("part", F.greatest(begun, F.lit(1)))
+    return parted.drop("_starts")
+
+
 def carry_forward(
     rows: DataFrame, group: list[str], index: str, column: str, slice_rows: int = _ROWS_PER_SLICE
 ) -> DataFrame:

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paytally.operators import identity
+from paytally.operators import layout_families as families
 from paytally.operators.components import connected_components
 from paytally.operators.identity import suggest_id_matches
 from paytally.operators.layout_families import layout_families
-from paytally.operators.ordering import carry_forward, number_rows, running_total
+from paytally.operators.ordering import carry_forward, number_parts, number_rows, running_total
 from paytally.operators.skew import outer_join_by_key
 from paytally.queries import feeds, quality_sql
 from tests.builders import write_tables
@@ -49,6 +51,13 @@ def test_equal_rows_take_successive_positions(spark, many_partitions):
     assert bag(numbered) == Counter(expected)
 
 
+def test_only_large_groups_are_cut_into_parts(spark):
+    rows = [(1, None), *((1, key) for key in range(24)), *((2, key) for key in range(10))]
+    parted = number_parts(spark.createDataFrame(rows[::-1], "g int, key int"), ["g"], ["key"], 10)
+    parts = [1] * 10 + [2] * 10 + [3] * 5 + [1] * 10
+    assert bag(parted) == Counter((*row, part) for row, part in zip(rows, parts))
+
+
 def test_values_are_carried_across_empty_slices(spark):
     random = Random(2)
     places = [(g, at) for g in (1, 2) for at in range(0, 400, 3)]
@@ -106,6 +115,46 @@ def test_id_suggestions_are_the_same_by_index_and_directly(spark, tmp_path, monk
     assert_same_rows(found, run_sql(data_dir, quality_sql.SUGGEST_ID_MATCHES))
 
 
+def test_a_renumbered_invoice_is_matched_with_linear_work(spark, tmp_path_factory, monkeypatch):
+    compared, nearest = Counter(), identity._nearest
+
+    def counted(*pairs):
+        compared[size] += sum(each.count() for each in pairs)
+        return nearest(*pairs)
+
+    monkeypatch.setattr(identity, "_nearest", counted)
+    for size in (1000, 2000):
+        charged = Random(size).sample(range(10**10, 10**11), size)
+        data_dir = write_tables(
+            tmp_path_factory.mktemp("renumbered"),
+            invoice_lines=[{"matricula": each, "desconto": 10} for each in charged],
+            ledger_entries=[{"matricula": n + 1, "desconto_esperado": 10} for n in range(size)],
+        )
+        found = suggest_id_matches(feeds.reconcile(spark, data_dir))
+        assert_same_rows(found, run_sql(data_dir, quality_sql.SUGGEST_ID_MATCHES))
+    assert compared[2000] < 2.5 * compared[1000] < 2.5 * 300_000
+
+
+def test_wide_headers_of_common_headings_are_mostly_not_compared(spark, monkeypatch):
+    compared, similar = [], families._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.select("node", "other").distinct().count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(families, "_similar", counted)
+    random = Random(6)
+    headers = [frozenset(random.sample(range(40), 30)) for _ in range(1000)]
+    pairs = list(combinations(range(1000), 2))
+    links = [(one, other) for one, other in pairs if len(headers[one] & headers[other]) >= 28]
+    rows = [(key, "A", 0, [f"h{each}" for each in header]) for key, header in enumerate(headers)]
+    schema = "file_id long, fornecedor string, header_row int, headings array<string>"
+    found = layout_families(spark.createDataFrame(rows, schema)).select("file_id", "family_id")
+    expected = groups_of(range(1000), links)
+    assert links and bag(found) == Counter((key, min(group)) for key, group in expected.items())
+    assert sum(compared) < len(pairs) / 8
+
+
 @pytest.mark.parametrize("similarity", [Fraction("0.85"), Fraction("0.7")])
 def test_layout_families_of_narrow_and_wide_headers(spark, similarity):
     random = Random(5)
