@@ -14,7 +14,7 @@ from paytally.operators.corrections import newer_than
 from paytally.operators.skew import lookup
 from paytally.plans.concurrency import run_together
 from paytally.plans.feed_audit import reconcile
-from paytally.sources.stored import StoredTable
+from paytally.sources.stored import BUCKETS, StoredTable
 from paytally.sources.tables import SCHEMAS, month_table
 from paytally.sources.workspace import stage, temporary_stages
 
@@ -38,6 +38,10 @@ class ResultExport:
         """The exported rows, with the ``export_stamp`` of the run that wrote them."""
         return self._table.read()
 
+    def publish(self, folder: str) -> None:
+        """Write just the current rows to a new folder, as plain Parquet for other tools."""
+        self._table.publish(folder, self._table.partition_by)
+
 
 class StoredResults:
     """The results of a feed audit, in which a resent invoice replaces the earlier one."""
@@ -76,12 +80,13 @@ class StoredResults:
 class StoredLedger:
     """A ledger that takes corrections in any order and any number of times.
 
-    A deletion is kept as a hidden row, so that an older change cannot revive the account.
+    A deletion is kept as a hidden row, so that an older change cannot revive the account. Each
+    month is hashed by account into ``buckets``, and a merge opens only those that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
         schema = f"{SCHEMAS['ledger_entries']}, change_id bigint, is_delete boolean"
-        self._table = StoredTable(spark, folder, schema, ACCOUNT)
+        self._table = StoredTable(spark, folder, schema, ACCOUNT, ["ciclo"], ACCOUNT, buckets)
 
     def load(self, entries: DataFrame) -> None:
         """Start from the ledger as it was first posted."""
@@ -90,7 +95,7 @@ class StoredLedger:
     def merge(self, changes: DataFrame) -> None:
         """Apply each account's newest change, unless a newer one has been applied before."""
         # Parquet's null counts let this filter skip all that was never changed.
-        applied = self._table.read().where(F.col("change_id").isNotNull())
+        applied = self._table.read(touching=changes).where(F.col("change_id").isNotNull())
         latest = corrections.latest_changes(changes)
         self._table.replace(newer_than(latest, applied, ACCOUNT, ["posted_at", "change_id"]))
 

@@ -1,28 +1,45 @@
 """Upserts on plain Parquet.
 
 Each write adds a folder, and a read keeps the newest rows of every key. An upsert therefore costs
-what it changes and not what the table holds, and it can be repeated without effect. A folder
-counts only once Spark has marked it complete, so a job that dies halfway leaves the table as it
-was. Nothing is ever overwritten or deleted. A table has one writer at a time.
+what it changes and not what the table holds, and it can be repeated without effect. Small folders
+are merged with one another, so only a few are ever live.
+
+A write counts once its numbered manifest exists, which names the live folders. So a job that dies
+halfway leaves the table as it was, and nothing ever lists the table's history. Nothing is
+overwritten or deleted. A table has one writer at a time.
 """
 
-import re
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytally.operators.skew import lookup
-from paytally.sources.workspace import find_paths, literal_path, size_of
+from paytally.sources.workspace import exists, literal_path, read_text, size_of, write_text
+
+BUCKETS = 8
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    revision: int = 0
+    sizes: dict[str, int] = field(default_factory=dict)
+    """The bytes of each live folder, oldest first."""
+    batch_id: int | None = None
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table at ``path`` whose rows are replaced by ``keys``; a key may have many rows.
 
-    A table without keys only grows.
+    A table without keys only grows. In any other, only keys can partition or bucket what a
+    ``read`` is to touch.
     """
 
     spark: SparkSession
@@ -31,83 +48,143 @@ class StoredTable:
     keys: list[str]
     partition_by: Sequence[str] = ()
     """Text columns, never null, that get a folder per value."""
-    compact_after: int = 50
-    """How many upserts pass between checks of whether to write the table out whole."""
+    bucket_by: Sequence[str] = ()
+    """Columns whose hash divides each partition into ``buckets`` further folders."""
+    buckets: int = BUCKETS
+    """For a new table. One that exists keeps the number that it was first written with."""
+    compact_after: int = 8
+    """How many folders may be live before the newest are merged."""
 
     def load(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._write(self._marked(rows), "whole")
+        self._commit(self._manifest(), 0, self._marked(rows))
 
     def clear(self) -> None:
         """Make the table empty."""
-        if self._live_folders():
+        if self.live_folders():
             self.load(self._scan([]))
 
-    def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Put the rows in place of those with the same keys, and empty the ``cleared`` keys."""
+    def replace(
+        self, rows: DataFrame, cleared: DataFrame | None = None, batch_id: int | None = None
+    ) -> None:
+        """Put the rows in place of those with the same keys, and empty the ``cleared`` keys.
+
+        A stream's batch is skipped if its ``batch_id`` is that of the last write.
+        """
+        manifest = self._manifest()
+        if batch_id is not None and batch_id == manifest.batch_id:
+            return
         change = self._marked(rows)
         if cleared is not None:
             markers = cleared.select(*self.keys, F.lit(True).alias("cleared"))
             change = change.unionByName(markers, allowMissingColumns=True)
-        self._write(change, "change")
-        if self._is_worth_compacting():
-            self.load(self.read())
-
-    def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch under its ``batch_id``, unless an earlier attempt has done so."""
-        if self._scan(self._live_folders()[-1:]).where(F.col("batch_id") == batch_id).isEmpty():
-            self.replace(rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not disturb the DataFrame."""
-        folders, columns = self._live_folders(), StructType.fromDDL(self.schema).names
-        rows = self._scan(folders)
-        if self.keys and len(folders) > 1:
-            newest = F.max("revision").alias("newest")
-            changed = self._scan(folders[1:]).groupBy(self.keys).agg(newest)
-            if set(self.keys) <= set(self.partition_by):
-                # There are then no more keys than folders.
-                changed = F.broadcast(changed)
-            rows = lookup(rows, changed, self.keys, "left")
-            rows = rows.where(F.col("revision") >= F.coalesce("newest", F.lit(0)))
-        return rows.where(~F.col("cleared")).select(columns)
-
-    def _is_worth_compacting(self) -> bool:
-        """Once the upserts outweigh the rest, so that its cost stays in proportion to theirs."""
-        base, *upserts = self._live_folders()
-        if not upserts or len(upserts) % self.compact_after:
-            return False
-        return size_of(self.spark, *upserts) >= size_of(self.spark, base)
+        manifest = self._commit(manifest, len(manifest.sizes), change, batch_id)
+        if len(manifest.sizes) > self.compact_after:
+            kept = _folders_to_keep(list(manifest.sizes.values()))
+            merged = self._newest_rows(list(manifest.sizes)[kept:], F.lit(True))
+            needed = merged if kept else merged.where("NOT cleared")
+            self._commit(manifest, kept, needed.hint("rebalance"), batch_id)
+
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not disturb the DataFrame.
+
+        With ``touching``, only the partitions of those rows are read, and only their buckets if
+        they have the columns for it.
+        """
+        manifest = self._manifest()
+        wanted = F.lit(True) if touching is None else self._in_folders_of(touching, manifest)
+        rows = self._newest_rows(list(manifest.sizes), wanted)
+        return rows.where("NOT cleared").select(StructType.fromDDL(self.schema).names)
+
+    def publish(self, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Write the current rows to a new folder, as plain Parquet for other tools.
+
+        As in any such table, an empty text in a ``partition_by`` column is read back as null.
+        """
+        rows = self.read().hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+    def live_folders(self) -> list[str]:
+        """The folders that a read needs. Any others may be removed once no reader uses them."""
+        return [f"{self.path}/{folder}" for folder in self._manifest().sizes]
+
+    def _newest_rows(self, folders: list[str], wanted: Column) -> DataFrame:
+        rows = self._scan(folders).where(wanted)
+        if not self.keys or len(folders) < 2:
+            return rows
+        newest = F.max("revision").alias("newest")
+        changed = self._scan(folders[1:]).where(wanted).groupBy(self.keys).agg(newest)
+        if set(self.keys) <= set(self.partition_by):
+            # There are then no more keys than folders.
+            changed = F.broadcast(changed)
+        rows = lookup(rows, changed, self.keys, "left")
+        return rows.where(F.col("revision") >= F.coalesce("newest", F.lit(0)))
+
+    def _in_folders_of(self, rows: DataFrame, manifest: _Manifest) -> Column:
+        """A filter that prunes partitions. What is collected has one row per folder."""
+        levels = list(self.partition_by)
+        if self.bucket_by and set(self.bucket_by) <= set(rows.columns):
+            rows, levels = self._with_bucket(rows, manifest), [*levels, "bucket"]
+        place = F.concat_ws("/", *levels)
+        return place.isin([row[0] for row in rows.select(place).distinct().collect()])
+
+    def _with_bucket(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
+        hashed = F.xxhash64(*(F.col(name).cast("string") for name in self.bucket_by))
+        return rows.withColumn("bucket", F.pmod(hashed, F.lit(manifest.buckets or self.buckets)))
 
     def _marked(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        typed = [F.col(field.name).cast(field.dataType) for field in fields]
+        typed = [F.col(each.name).cast(each.dataType) for each in StructType.fromDDL(self.schema)]
         return rows.select(*typed, F.lit(False).alias("cleared"))
 
-    def _write(self, rows: DataFrame, extent: str) -> None:
-        taken = map(_revision, find_paths(self.spark, self.path, "revision=*"))
-        folder = f"{self.path}/revision={max(taken, default=0) + 1}/extent={extent}"
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(folder)
-
-    def _live_folders(self) -> list[str]:
-        """The complete folders from the last whole one on, oldest first."""
-        marks = find_paths(self.spark, self.path, "revision=*/extent=*/_SUCCESS")
-        marks.sort(key=_revision)
-        start = max((at for at, mark in enumerate(marks) if "extent=whole" in mark), default=0)
-        return [f"{self.path}/{mark.removesuffix('/_SUCCESS')}" for mark in marks[start:]]
+    def _commit(
+        self, last: _Manifest, kept: int, rows: DataFrame, batch_id: int | None = None
+    ) -> _Manifest:
+        """Make the rows the successor of the ``kept`` oldest folders."""
+        revision, levels = last.revision + 1, list(self.partition_by)
+        folder = f"revision={revision}/attempt={uuid4().hex}"
+        rows = rows.select(*StructType.fromDDL(self.schema).names, "cleared")
+        if self.bucket_by:
+            rows, levels = self._with_bucket(rows, last), [*levels, "bucket"]
+        if levels:
+            rows = rows.hint("rebalance", *levels)
+        rows.write.partitionBy(levels).parquet(f"{self.path}/{folder}")
+
+        sizes = dict(list(last.sizes.items())[:kept])
+        sizes[folder] = size_of(self.spark, f"{self.path}/{folder}")
+        manifest = _Manifest(revision, sizes, batch_id, last.buckets or self.buckets)
+        write_text(self.spark, self._manifest_path(revision), json.dumps(asdict(manifest)))
+        return manifest
+
+    def _manifest(self) -> _Manifest:
+        """The newest one. Their numbers have no gaps, so it is found by doubling and halving."""
+
+        def is_missing(revision: int) -> bool:
+            return not exists(self.spark, self._manifest_path(revision))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if newest := bisect_left(range(1, beyond), True, beyond // 2, key=is_missing):
+            return _Manifest(**json.loads(read_text(self.spark, self._manifest_path(newest))))
+        return _Manifest()
+
+    def _manifest_path(self, revision: int) -> str:
+        return f"{self.path}/_manifests/{revision}.json"
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, cleared boolean, revision int, extent string"
+        schema = f"{self.schema}, cleared boolean, revision int, attempt string, bucket int"
         if not folders:
             return self.spark.createDataFrame([], schema).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
+        paths = (literal_path(f"{self.path}/{folder}") for folder in folders)
         # Spark reads the folder of an empty text back as null.
         blanks = {name: F.coalesce(name, F.lit("")) for name in self.partition_by}
-        return reader.parquet(*map(literal_path, folders)).withColumns(blanks)
+        return reader.parquet(*paths).withColumns(blanks)
 
 
-def _revision(path: str) -> int:
-    return int(re.match(r"revision=(\d+)", path)[1])
+def _folders_to_keep(sizes: list[int]) -> int:
+    """A merge takes the two newest folders, and older ones while they are not much larger."""
+    kept = len(sizes) - 2
+    while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+        kept -= 1
+    return kept

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paytally.functions.dates import utc_day
 from paytally.functions.money import diverges, total
-from paytally.model import ACCOUNT, ACCOUNT_SCHEMA, INVOICE, INVOICE_SCHEMA, MONEY, TOLERANCE, TOTAL
+from paytally.model import ACCOUNT, ACCOUNT_SCHEMA, INVOICE, INVOICE_SCHEMA, TOLERANCE, TOTAL
 from paytally.operators.matching import (
     deductions_of,
     invoiced_figures,
@@ -21,7 +21,7 @@ from paytally.plans.feed_audit import FeedAudit
 from paytally.plans.records import StoredLedger
 from paytally.sources.tables import SCHEMAS
 from paytally.sources.workspace import stage
-from paytally.streaming.job import StreamJob, in_months_of
+from paytally.streaming.job import StreamJob
 
 
 class InvoiceTotals(StreamJob):
@@ -71,7 +71,7 @@ class LedgerChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options) -> None:
         super().__init__(spark, folder, **options)
-        self.ledger = StoredLedger(spark, f"{folder}/ledger")
+        self.ledger = StoredLedger(spark, f"{folder}/ledger", self._buckets)
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of ledger corrections."""
@@ -85,20 +85,21 @@ class DivergenceAlerts(StreamJob):
     """Keeps one row in ``alerts`` for every account that diverges on the data so far.
 
     A stream-to-stream join could not take back a row that a later line makes wrong. So both feeds
-    are stored as they come. Each batch audits again only the accounts that it touches, and all
-    accounts of an invoice to which it brings the second side.
+    are stored as they come, the lines summed per account. Each batch audits again only the accounts
+    that it touches, and all accounts of an invoice to which it brings the second side.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: Decimal = TOLERANCE, **options):
         super().__init__(spark, folder, **options)
         self._tolerance = tolerance
-        received = f"{ACCOUNT_SCHEMA}, billed boolean, amount {MONEY}, batch_id bigint"
+        received = f"{ACCOUNT_SCHEMA}, billed boolean, amount {TOTAL}"
+        sides = f"{INVOICE_SCHEMA}, billed boolean, batch_id bigint"
         alerts = (
             f"{ACCOUNT_SCHEMA}, desconto_esperado {TOTAL}, desconto_fatura {TOTAL}, "
             f"diferenca {TOTAL}, status string, rows_open bigint"
         )
-        self._received = self._table("received", received, [], partition_by=["ciclo"])
-        self._sides = self._table("sides", f"{INVOICE_SCHEMA}, billed boolean, batch_id bigint", [])
+        self._received = self._table("received", received, [], bucket_by=ACCOUNT)
+        self._sides = self._table("sides", sides, [], bucket_by=INVOICE)
         self.alerts = self._table("alerts", alerts, ACCOUNT)
 
     def start(self, lines: DataFrame, ledger: DataFrame) -> list[StreamingQuery]:
@@ -107,37 +108,34 @@ class DivergenceAlerts(StreamJob):
 
     def _renew(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._hold(batch)
-        sides = stage(arrived.select(*INVOICE, "billed").distinct())
-        recent = in_months_of(sides)
+        sides = stage(self._sides_after(arrived, batch_id))
+        is_new = F.col("batch_id") == batch_id
+        lines = arrived.where("billed").groupBy(*ACCOUNT, "billed")
+        sums = lines.agg(total("amount").alias("amount"))
+        received = sums.unionByName(arrived.where("NOT billed"))
         run_together(
             self._spark,
-            lambda: self._received.append_once(arrived, batch_id),
-            lambda: self._sides.append_once(sides, batch_id),
+            lambda: self._received.replace(received, batch_id=batch_id),
+            lambda: self._sides.replace(sides.where(is_new), batch_id=batch_id),
         )
-        two_sided, is_new = self._two_sided().where(recent), F.col("since") == batch_id
+        later_side = F.when(F.count("*") == 2, F.max("batch_id")).alias("batch_id")
+        two_sided = sides.groupBy(INVOICE).agg(later_side).dropna()
         accounts = arrived.select(ACCOUNT).distinct()
         completed, touched = run_together(
             self._spark,
             lambda: stage(two_sided.where(is_new)),
             lambda: stage(lookup(accounts, two_sided.where(~is_new), INVOICE, "semi")),
         )
-        received = self._received.read().where(recent)
-        due = lookup(received, completed, INVOICE, "semi").unionByName(
-            lookup(received, touched, ACCOUNT, "semi")
-        )
-        outdated = self.alerts.read().where(recent).join(touched, ACCOUNT, "semi")
-        self.alerts.replace(open_alerts(self._audit(stage(due))), cleared=outdated)
-
-    def _two_sided(self) -> DataFrame:
-        """The invoices that have rows from both feeds, and ``since`` which batch."""
-        return (
-            self._sides.read()
-            .groupBy(*INVOICE, "billed")
-            .agg(F.min("batch_id").alias("since"))
-            .groupBy(INVOICE)
-            .agg(F.max("since").alias("since"), F.count("*").alias("sides"))
-            .where(F.col("sides") == 2)
-        )
+        whole = lookup(self._received.read(touching=completed), completed, INVOICE, "semi")
+        single = lookup(self._received.read(touching=touched), touched, ACCOUNT, "semi")
+        self.alerts.replace(open_alerts(self._audit(stage(whole.unionByName(single)))), touched)
+
+    def _sides_after(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The sides that the batch's invoices now have, and in which batch each first came."""
+        brought = arrived.select(*INVOICE, "billed", F.lit(batch_id).alias("batch_id")).distinct()
+        earlier = self._sides.read(touching=brought).join(brought, INVOICE, "semi")
+        both = earlier.unionByName(brought)
+        return both.groupBy(*INVOICE, "billed").agg(F.min("batch_id").alias("batch_id"))
 
     def _audit(self, deductions: DataFrame) -> DataFrame:
         # Names and costs have no bearing on an alert, so they are not stored.

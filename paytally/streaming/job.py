@@ -7,11 +7,10 @@ loses and doubles nothing.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paytally.sources.stored import StoredTable
+from paytally.sources.stored import BUCKETS, StoredTable
 from paytally.sources.workspace import stage, temporary_stages
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -22,17 +21,25 @@ class StreamJob:
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. By default the job works off
     what has arrived and stops; pass ``{"processingTime": "1 minute"}`` to keep it running.
+
+    The tables that a batch has to consult have a folder per month and each of ``buckets`` hash
+    buckets, and it opens only those that it touches. Aim at a few hundred megabytes per bucket.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
+        self,
+        spark: SparkSession,
+        folder: str,
+        trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
+        buckets: int = BUCKETS,
     ) -> None:
-        self._spark, self._folder, self._trigger = spark, folder, trigger
+        self._spark, self._folder, self._trigger, self._buckets = spark, folder, trigger, buckets
 
     def _table(
-        self, name: str, schema: str, keys: list[str], partition_by: Sequence[str] = ()
+        self, name: str, schema: str, keys: list[str], bucket_by: Sequence[str] = ()
     ) -> StoredTable:
-        return StoredTable(self._spark, f"{self._folder}/{name}", schema, keys, partition_by)
+        path, months = f"{self._folder}/{name}", ["ciclo"] if bucket_by else []
+        return StoredTable(self._spark, path, schema, keys, months, bucket_by, self._buckets)
 
     def _hold(self, batch: DataFrame) -> DataFrame:
         """Compute a batch once, and go on in the job's session, where joins adapt to skew."""
@@ -65,8 +72,3 @@ def await_all(queries: list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def in_months_of(batch: DataFrame) -> Column:
-    """A filter for the few months that a batch is about, which reaches a stored table's scan."""
-    return F.col("ciclo").isin([row.ciclo for row in batch.select("ciclo").distinct().collect()])

@@ -16,7 +16,7 @@ from paytally.plans.sheet_audit import audit_sheets
 from paytally.sources.sheets import Workbooks
 from paytally.sources.tables import FILE_COLUMNS, FILE_SCHEMA, SCHEMAS
 from paytally.sources.workspace import stage
-from paytally.streaming.job import StreamJob, in_months_of
+from paytally.streaming.job import StreamJob
 from paytally.suppliers import BUILT_IN, Registry
 
 _READY_SCHEMA = (
@@ -90,8 +90,8 @@ class ReadyCycles(StreamJob):
 class WorkbookAudit(StreamJob):
     """Audits a run again whenever one of its active files changes, into ``results`` and ``errors``.
 
-    Files without a slot are listed in ``unrecognized``. The bytes of the active files are kept in
-    a stored table, not in Spark's state store.
+    Files without a slot are listed in ``unrecognized``. The bytes of the ``active`` files are kept
+    in a stored table of their own, not in Spark's state store.
     """
 
     def __init__(
@@ -104,8 +104,9 @@ class WorkbookAudit(StreamJob):
     ) -> None:
         super().__init__(spark, folder, **options)
         self._registry, self._tolerance = registry, tolerance
-        active = f"{SCHEMAS['workbooks']}, slot string, batch_id bigint"
-        self.active = self._table("active", active, SLOT)
+        self.active = self._table("active", f"{FILE_SCHEMA}, slot string", SLOT, bucket_by=RUN)
+        contents = f"{SCHEMAS['workbooks']}, slot string"
+        self._contents = self._table("contents", contents, SLOT, bucket_by=RUN)
         self.results = self._table("results", RESULT_SCHEMA, RUN)
         self.errors = self._table("errors", ERROR_SCHEMA, RUN)
         self.unrecognized = self._table("unrecognized", FILE_SCHEMA, ["file_id"])
@@ -117,18 +118,19 @@ class WorkbookAudit(StreamJob):
     def _audit(self, batch: DataFrame, batch_id: int) -> None:
         files = self._hold(batch)
         latest = latest_file_per_slot(files.select(*FILE_COLUMNS, "slot"))
-        winners = newer_than(latest, self.active.read(), SLOT, ["arrived_at", "file_id"])
+        known = self.active.read(touching=files)
+        winners = stage(newer_than(latest, known, SLOT, ["arrived_at", "file_id"]))
+        changed = winners.select(RUN).distinct()
         activated = files.join(winners, "file_id", "semi").dropDuplicates(["file_id"])
-        self.active.replace(activated.withColumn("batch_id", F.lit(batch_id)))
-
-        # Read from the table, so that a batch that is run again still finds the runs it changed.
-        active = self.active.read()
-        changed = stage(active.where(F.col("batch_id") == batch_id).select(RUN).distinct())
-        due = Workbooks(stage(lookup(active.where(in_months_of(changed)), changed, RUN, "semi")))
-        audit = audit_sheets(due, self._registry, self._tolerance)
+        earlier = lookup(self._contents.read(touching=winners), changed, RUN, "semi")
+        due = earlier.join(winners, SLOT, "anti").unionByName(activated.select(earlier.columns))
+        audit = audit_sheets(Workbooks(stage(due)), self._registry, self._tolerance)
         run_together(
             self._spark,
+            lambda: self._contents.replace(activated),
             lambda: self.results.replace(audit.results, cleared=changed),
             lambda: self.errors.replace(audit.errors, cleared=changed),
             lambda: self.unrecognized.replace(files.where(F.col("slot").isNull())),
         )
+        # Written last, so that a batch that is run again finds the same winners.
+        self.active.replace(winners)

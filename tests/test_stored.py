@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from paytally.plans.records import ResultExport, StoredLedger, StoredResults
 from paytally.queries import records_sql
 from paytally.sources.stored import StoredTable
 from paytally.sources.tables import read_table
-from paytally.sources.workspace import shared_folder, stage, temporary_stages
-from tests.builders import as_cell_tables
+from paytally.sources.workspace import checkpoint, shared_folder, stage, temporary_stages
+from tests.builders import as_cell_tables, table
 from tests.support import assert_same_rows, bag, run_sql
 from tests.worked_example import RESULTS, Month
 
@@ -63,6 +64,47 @@ def test_compaction_bounds_what_a_read_touches(spark, pairs, tmp_path):
     assert len({Path(file).parents[1] for file in stored.read().inputFiles()}) == 1
 
 
+def test_small_upserts_are_merged_with_one_another_and_not_with_a_large_base(spark, tmp_path):
+    def numbers(start: int, end: int, value):
+        return spark.range(start, end, numPartitions=1).select("id", value.alias("v"))
+
+    stored = StoredTable(spark, str(tmp_path), "id bigint, v bigint", ["id"])
+    stored.load(numbers(0, 100_000, F.xxhash64("id")))
+    [base] = stored.live_folders()
+    for number in range(200):
+        row = numbers(number % 50, number % 50 + 1, F.lit(number))
+        stored.replace(row, cleared=None if number else numbers(50, 60, F.lit(0)))
+        assert stored.live_folders()[0] == base and len(stored.live_folders()) <= 8
+    assert bag(stored.read().where("id < 60")) == Counter((key, 150 + key) for key in range(50))
+    assert stored.read().count() == 99_990 and len(stored.read().inputFiles()) <= 8
+
+
+def test_a_change_of_one_account_opens_only_its_own_month_and_bucket(spark, tmp_path):
+    months = ("2026-02", "2026-03")
+    entries = [{"matricula": key, "ciclo": ciclo} for key in range(40) for ciclo in months]
+    StoredLedger(spark, str(tmp_path), buckets=4).load(table(spark, "ledger_entries", entries))
+    files = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    for file in files:
+        if "2026-03" not in str(file) or 5 not in pq.read_table(file)["matricula"].to_pylist():
+            # Deliberately corrupted, so that opening the file would fail the merge.
+            file.write_bytes(bytes(len(files[file])))
+    ledger = StoredLedger(spark, str(tmp_path))
+    for change_id in (2, 1):
+        ledger.merge(table(spark, "ledger_changes", [{"change_id": change_id, "matricula": 5}]))
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert len(files) == 8 and bag(ledger.read().select("change_id")) == {(2,): 1, (None,): 79}
+
+
+def test_checkpoints_made_within_the_block_are_removed_too(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    with temporary_stages(spark):
+        checkpoint(spark.range(3))
+        assert set(folder.iterdir()) - before
+    assert set(folder.iterdir()) <= before
+
+
 def test_only_stages_made_within_the_block_are_removed(spark):
     kept = stage(spark.range(3))
     with temporary_stages(spark):
@@ -96,6 +138,9 @@ def test_an_exported_month_is_replaced_as_a_whole(spark, feeds, tmp_path):
     others = results.where(~in_march).withColumn("export_stamp", F.lit("042026"))
     assert_same_rows(export.read(), others.union(rerun.withColumn("export_stamp", F.lit("052026"))))
     assert any(tmp_path.rglob("ciclo=2026-03/fornecedor=Unimed"))
+    export.publish(f"{tmp_path}/plain")
+    plain = spark.read.parquet(f"{tmp_path}/plain").fillna("", "fornecedor")
+    assert_same_rows(plain.select(others.columns), export.read())
 
     export.write(rerun.where(F.lit(False)), date(2026, 6, 1), months=["2026-03"])
     assert_same_rows(export.read(), others)

@@ -92,6 +92,27 @@ def test_workbooks_replace_results_and_errors_by_arrival(spark, deliver, tmp_pat
     assert job.errors.read().isEmpty()
 
 
+def test_a_batch_leaves_other_months_unopened(spark, tmp_path):
+    audit, alerts = WorkbookAudit(spark, f"{tmp_path}/a"), DivergenceAlerts(spark, f"{tmp_path}/b")
+
+    def stream(name: str, rows: list[dict], ciclo: str):
+        (tmp_path / name).mkdir(exist_ok=True)
+        arrived = arrow_table(name, [row | {"ciclo": ciclo} for row in rows])
+        pq.write_table(arrived, tmp_path / name / f"{ciclo}.parquet")
+        return spark.readStream.schema(SCHEMAS[name]).parquet(str(tmp_path / name))
+
+    for ciclo in ("2026-02", "2026-03"):
+        # Deliberately corrupted, so that opening an earlier month's file would fail the batch.
+        for file in tmp_path.rglob("ciclo=*/bucket=*/*.parquet"):
+            file.write_bytes(bytes(file.stat().st_size))
+        files = stream("workbooks", workbook_rows([*Month().files.values()]), ciclo)
+        lines = stream("invoice_lines", [{"matricula": 1, "desconto": 5}], ciclo)
+        entries = stream("ledger_entries", [{"matricula": 1}], ciclo)
+        await_all(audit.start(files) + alerts.start(lines, entries))
+    assert len(list(tmp_path.rglob("ciclo=2026-02/bucket=*"))) == 4
+    assert (audit.results.read().count(), alerts.alerts.read().count()) == (2 * len(RESULTS), 2)
+
+
 def test_a_watched_folder_is_audited_as_files_appear(spark, tmp_path):
     job = WorkbookAudit(spark, f"{tmp_path}/job")
     folder = tmp_path / "in/empresa_id=1/ciclo=2026-03"
