@@ -14,6 +14,7 @@ from paytally.functions.dates import export_stamp
 from paytally.functions.money import or_zero
 from paytally.model import RESULT_COLUMNS, RESULT_SCHEMA, RUN, TOLERANCE
 from paytally.operators import reports
+from paytally.operators.ordering import number_parts
 from paytally.operators.skew import task_count
 from paytally.plans.concurrency import run_together
 from paytally.plans.sheet_audit import REPORT_ORDER, SheetAudit, audit_sheets
@@ -76,7 +77,7 @@ def deliver(audit: SheetAudit, folder: str, run_date: date) -> Delivery:
 
     def store(**tables: DataFrame) -> dict[str, DataFrame]:
         writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
-        return dict(zip(tables, run_together(audit.rows.sparkSession, *writes)))
+        return dict(zip(tables, run_together(audit.errors.sparkSession, *writes)))
 
     found = store(
         results=audit.results,
@@ -123,16 +124,11 @@ def export_workbooks(
 
     A run that one sheet cannot hold continues in files ending in ``_2``, ``_3`` and so on.
     """
-    before = F.col("position") - 1
-    part = F.floor(before / rows_per_file) + 1
+    rows = number_parts(stage(audit.rows), RUN, REPORT_ORDER, rows_per_file)
     stem = F.lit(f"{EXPORT_NAME}_{export_stamp(run_date)}")
-    name = F.concat_ws("_", stem, F.when(part > 1, part))
-    rows = audit.ordered_results().select(
-        F.format_string("%s/%s.xlsx", run_folder(), name).alias("path"),
-        (before % rows_per_file + 1).alias("line"),
-        *EXPORT_COLUMNS,
-    )
-    write_files(encode_workbooks(rows, EXPORT_COLUMNS), folder)
+    name = F.concat_ws("_", stem, F.when(F.col("part") > 1, F.col("part")))
+    rows = rows.withColumn("path", F.format_string("%s/%s.xlsx", run_folder(), name))
+    write_files(encode_workbooks(rows, EXPORT_COLUMNS, REPORT_ORDER), folder)
 
 
 def read_exported_workbooks(

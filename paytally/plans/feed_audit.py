@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from paytally.model import AGREEMENT, INVOICE, RESULT_COLUMNS, TOLERANCE
 from paytally.operators import matching
 from paytally.operators.skew import lookup
+from paytally.plans.concurrency import run_together
+from paytally.sources.workspace import stage
 
 
 class FeedAudit:
-    """Lazy views of one audit. Only invoices with usable rows on both sides are audited."""
+    """Views of one audit. Only invoices with usable rows on both sides are audited."""
 
     def __init__(self, lines: DataFrame, ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> None:
         self.lines = matching.usable_lines(lines)
@@ -32,9 +34,12 @@ class FeedAudit:
     @cached_property
     def results(self) -> DataFrame:
         """One classified row per ledger row, plus one per employee who is only invoiced."""
+        matched, invoices = run_together(
+            self.lines.sparkSession, lambda: self.matched, lambda: self._invoices
+        )
         # Excluding the few one-sided invoices is far likelier to broadcast than admitting the rest.
-        one_sided = self._invoices.where(~F.col("audited"))
-        return lookup(self.matched, one_sided, INVOICE, "anti").select(RESULT_COLUMNS)
+        one_sided = invoices.where(~F.col("audited"))
+        return lookup(matched, one_sided, INVOICE, "anti").select(RESULT_COLUMNS)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -53,7 +58,8 @@ class FeedAudit:
     @cached_property
     def _invoices(self) -> DataFrame:
         two_sided = (F.max("billed") != F.min("billed")).alias("audited")
-        return matching.deductions_of(self.lines, self.ledger).groupBy(INVOICE).agg(two_sided)
+        rows = matching.deductions_of(self.lines, self.ledger)
+        return stage(rows.groupBy(INVOICE).agg(two_sided))
 
 
 def reconcile(lines: DataFrame, ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:

@@ -29,14 +29,19 @@ class SheetAudit:
     routed: DataFrame
     registry: Registry
     tolerance: Decimal
-    rows: DataFrame
-    """The results, with the columns of ``REPORT_ORDER``."""
+    matched: DataFrame
+    upload_ranks: DataFrame
     errors: DataFrame
 
     @property
     def results(self) -> DataFrame:
         """One classified row per ledger row, plus one per employee who is only invoiced."""
-        return self.rows.select(RESULT_COLUMNS)
+        return self.matched.select(RESULT_COLUMNS)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The results with the columns of ``REPORT_ORDER``, at the cost of a join."""
+        return lookup(self.matched, self.upload_ranks, INVOICE)
 
     def ordered_results(self) -> DataFrame:
         """The results with their ``position`` in the run, by ``REPORT_ORDER``."""
@@ -60,7 +65,8 @@ def audit_sheets(
     """Audit the active files of every ready run. A broken file fails only whom it concerns."""
     routed = routing.route_files(source.files, registry)
     active = routing.in_ready_runs(routing.latest_file_per_slot(routed))
-    sheets = layout.locate_headers(source, active, registry).staged()
+    recognized = source.where(routing.slot_of(F.col("file_name"), registry).isNotNull())
+    sheets = layout.locate_headers(recognized, active, registry).staged()
 
     upload_order = Window.partitionBy(RUN).orderBy("first_arrived_at", "first_file_id")
     invoiced = sheets.files.where(~routing.is_ledger()).select(
@@ -79,7 +85,8 @@ def audit_sheets(
         routed,
         registry,
         tolerance,
-        rows=lookup(matched, outcomes.where(~failed).drop("failure"), INVOICE),
+        matched=lookup(matched, outcomes.where(failed), INVOICE, "anti"),
+        upload_ranks=outcomes.drop("failure"),
         errors=outcomes.where(failed).select(*INVOICE, "failure.*"),
     )
 

@@ -3,15 +3,17 @@
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from paytally.operators.skew import spread
+
 # What a sheet holds under its header row.
 MAX_DATA_ROWS = 1_048_575
 
@@ -51,15 +53,18 @@ _MARKUP = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _NOT_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]")
 
 
-def encode_workbooks(rows: DataFrame, columns: list[str]) -> DataFrame:
+def encode_workbooks(
+    rows: DataFrame, columns: list[str], order: Sequence[str] = ("line",)
+) -> DataFrame:
     """One workbook ``content`` per ``path``, with a header row and the given columns.
 
-    ``rows`` also has ``path`` and ``line``, which counts a file's rows from 1 up to at most
-    ``MAX_DATA_ROWS``. Rows are compressed as they stream past, one file at a time.
+    ``rows`` also has ``path``, with at most ``MAX_DATA_ROWS`` rows each, and the columns to
+    ``order`` them by. They are shuffled once, and numbered and compressed as they stream past.
     """
     cells = [(F.col(name), isinstance(rows.schema[name].dataType, NumericType)) for name in columns]
     header = _row_xml(F.lit(1), [(F.lit(name), False) for name in columns])
-    xml = F.concat_ws("", F.when(F.col("line") == 1, header), _row_xml(F.col("line") + 1, cells))
+    line = F.col("_line")
+    xml = F.concat_ws("", F.when(line == 1, header), _row_xml(line + 1, cells))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
@@ -76,8 +81,9 @@ def encode_workbooks(rows: DataFrame, columns: list[str]) -> DataFrame:
             yield pa.record_batch({"path": [path], "content": [content.getvalue()]})
 
     return (
-        rows.repartition("path")
-        .sortWithinPartitions("path", "line")
+        spread(rows, "path")
+        .withColumn("_line", F.row_number().over(Window.partitionBy("path").orderBy(*order)))
+        .sortWithinPartitions("path", *order)
         .select("path", xml.alias("xml"))
         .mapInArrow(compress, "path string, content binary")
     )

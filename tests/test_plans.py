@@ -6,11 +6,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from paytally import BUILT_IN, FeedAudit, Registry
+from paytally import BUILT_IN, FeedAudit, Registry, audit_sheets
 from paytally.extra_suppliers import ZEFIRA_ODONTO
 from paytally.model import ACCOUNT
 from paytally.operators import layout, routing
 from paytally.operators.skew import lookup, outer_join_by_key
+from paytally.plans import delivery
 from paytally.plans.sheet_audit import open_every
 from paytally.queries import feeds, history, inputs, quality, records, sheets, workbooks
 from paytally.sources.tables import read_table
@@ -84,6 +85,24 @@ def test_the_summary_reads_each_feed_once_and_only_what_it_needs(spark, data_dir
     assert len(scans) == 2 and not re.search("nome|custo|beneficiario", "".join(scans))
 
 
+def test_the_results_read_each_feed_once_and_are_not_shuffled_again(spark, data_dir):
+    plan = executed_plan(feeds.reconcile(spark, data_dir))
+    assert plan.count("FileScan") == 3 and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_sheet_results_are_joined_only_to_the_failures(spark, data_dir, nothing_is_small):
+    plan = executed_plan(sheets.reconcile_all_suppliers(spark, data_dir))
+    assert sorted(re.findall("Inner|FullOuter|LeftAnti", plan)) == ["FullOuter", "LeftAnti"]
+
+
+def test_exported_rows_are_shuffled_and_sorted_once(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(delivery, "write_files", lambda rows, _: plans.append(executed_plan(rows)))
+    audit = audit_sheets(inputs.workbooks(spark, data_dir))
+    delivery.export_workbooks(audit, "unused", inputs.RUN_DATE)
+    assert re.findall(r"Sort \[|Exchange|ExistingRDD", plans[0]) == ["Sort [", "Exchange"]
+
+
 def test_feeds_bucketed_by_account_are_matched_without_a_shuffle(spark, data_dir, tmp_path):
     names = ("invoice_lines", "ledger_entries")
     for name in names:
