@@ -15,12 +15,12 @@ from paytally.plans.backfill import Backfill
 from paytally.plans.delivery import audit_folder
 from paytally.queries.catalog import all_queries
 from paytally.session import build_session
-from paytally.sources.folders import watch_folder
+from paytally.settings import Settings, SettingsError, read_settings
 from paytally.sources.sheets import Workbooks
 from paytally.sources.tables import write_table
 from paytally.sources.workspace import shared_folder
-from paytally.streaming.job import UNTIL_CAUGHT_UP, await_all
-from paytally.streaming.uploads import WorkbookAudit
+from paytally.streaming.job import await_all
+from paytally.streaming.watch import FolderWatch
 from paytally.suppliers import BUILT_IN, Registry
 
 _SHOWN_BY = {
@@ -30,22 +30,28 @@ _SHOWN_BY = {
     "unrecognized": [*RUN, "file_name"],
     "not_ready": RUN,
 }
+_PUBLISHED_BY = ["ciclo", "fornecedor"]
+_PUBLISH_HELP = "a new folder for the current results, as plain Parquet for other tools"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Suppliers that cannot be audited are reported and are no failure."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
+    if options.get("every") and options.get("publish"):
+        parser.error("--publish needs a look that ends, so it cannot go with --every")
     try:
         options.pop("command")(**options)
-    except (AnalysisException, OSError) as error:
+    except (AnalysisException, OSError, SettingsError) as error:
         parser.error(str(error))
 
 
-def audit(suppliers: str | None, **options) -> None:
+def audit(
+    suppliers: str | None, settings: str | None, tolerance: Decimal | None, **options
+) -> None:
     """Audit a folder of xlsx files once, into a new or empty output folder."""
     spark = build_session()
-    delivery = audit_folder(spark, registry=_registry(spark, suppliers), **options)
+    delivery = audit_folder(spark, **_rules(spark, suppliers, settings, tolerance), **options)
     for name, order in _SHOWN_BY.items():
         path = posixpath.join(options["output_folder"], name)
         _show(f"Rows in {path}", getattr(delivery, name).orderBy(order))
@@ -54,32 +60,35 @@ def audit(suppliers: str | None, **options) -> None:
 def watch(
     input_folder: str,
     output_folder: str,
-    suppliers: str | None,
-    tolerance: Decimal,
     empresa_id: int,
     ciclo: str,
     every: str | None,
+    publish: str | None,
+    **rules,
 ) -> None:
-    """Audit the files that have appeared in a folder since the last time."""
+    """Audit the months whose files have appeared, changed or gone since the last look."""
     spark = build_session()
-    trigger = {"processingTime": every} if every else UNTIL_CAUGHT_UP
-    registry = _registry(spark, suppliers)
-    job = WorkbookAudit(spark, output_folder, registry, tolerance, trigger=trigger)
-    await_all(job.start(watch_folder(spark, input_folder, empresa_id, ciclo)))
+    options = {"empresa_id": empresa_id, "ciclo": ciclo, "every": every, **_rules(spark, **rules)}
+    job = FolderWatch(spark, input_folder, output_folder, **options)
+    if every:
+        await_all(job.start())
+    print("Runs audited:", job.refresh())
     _show("Results", job.results.read().orderBy(ACCOUNT))
     _show("Errors", job.errors.read().orderBy(INVOICE))
-    _show("Unrecognized files", job.unrecognized.read().orderBy(RUN))
+    _show("Unrecognized files", job.unrecognized().orderBy(RUN))
+    if publish:
+        job.results.publish(publish, _PUBLISHED_BY)
 
 
-def backfill(
-    workbooks: str, output_folder: str, suppliers: str | None, tolerance: Decimal, months: int
-) -> None:
+def backfill(workbooks: str, output_folder: str, months: int, publish: str | None, **rules) -> None:
     """Audit every month of a table of workbooks, skipping those finished by an earlier start."""
     spark = build_session()
     source = Workbooks(spark.read.parquet(workbooks))
-    job = Backfill(spark, source, output_folder, _registry(spark, suppliers), tolerance)
+    job = Backfill(spark, source, output_folder, **_rules(spark, **rules))
     print("Months audited:", ", ".join(job.run(months)) or "none")
     _show("Runs", job.outcomes().orderBy(RUN))
+    if publish:
+        job.results.publish(publish, _PUBLISHED_BY)
 
 
 def query(name: str, data_dir: str, output: str) -> None:
@@ -95,8 +104,14 @@ def queries() -> None:
     print("\n".join(f"{name:29}{purpose}" for name, purpose in purposes.items()))
 
 
-def _registry(spark: SparkSession, specs: str | None) -> Registry:
-    return Registry.from_table(spark.read.parquet(specs)) if specs else BUILT_IN
+def _rules(
+    spark: SparkSession, suppliers: str | None, settings: str | None, tolerance: Decimal | None
+) -> dict:
+    """The settings file adapts the table of suppliers, and ``--tolerance`` overrules the file."""
+    registry = Registry.from_table(spark.read.parquet(suppliers)) if suppliers else BUILT_IN
+    chosen = read_settings(settings, registry) if settings else Settings(registry)
+    tolerance = chosen.tolerance if tolerance is None else tolerance
+    return {"registry": chosen.registry, "tolerance": tolerance}
 
 
 def _show(title: str, table: DataFrame) -> None:
@@ -127,8 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         add = command(run)
         add(source, help=holds)
         add("output_folder", help="where the results are kept")
-        add("--tolerance", type=_amount, default=TOLERANCE, help="in R$; default: %(default)s")
+        add("--tolerance", type=_amount, help=f"in R$; default: {TOLERANCE}")
         add("--suppliers", help="a Parquet table of supplier specs; default: the built-in ones")
+        add("--settings", help="a JSON file that adapts suppliers, the ledger and the tolerance")
         return add
 
     def folder_command(run: Callable, ciclo: str | None) -> Callable:
@@ -144,9 +160,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add = folder_command(watch, ciclo="unknown")
     add("--every", help="keep running and look this often, such as '1 minute'")
+    add("--publish", help=_PUBLISH_HELP)
 
     add = audit_command(backfill, "workbooks", "a Parquet table of xlsx files")
     add("--months", type=int, default=1, help="how many to audit in one pass; default: 1")
+    add("--publish", help=_PUBLISH_HELP)
 
     add = command(query)
     add("name", choices=all_queries(), metavar="name", help="one of those that 'queries' lists")

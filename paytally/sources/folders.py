@@ -21,6 +21,7 @@ from paytally.sources.workspace import create_folder, hadoop_path, literal_path
 # Names that Hadoop or the file system would refuse or hide are archived in hexadecimal.
 _AWKWARD_NAME = r"[/:\\\x00]|\A\.{0,2}\z|\._COPYING_\z"
 _LONGEST_NAME_BYTES = 255
+_MAX_NAMED_FILES = 1000
 _HEX_FOLDER = "name=hex"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -35,7 +36,28 @@ def read_folder(
     files and names that start with a dot or an underscore count as never uploaded.
     """
     _refuse_invisible_files(spark, folder)
-    return _load(spark.read, folder, empresa_id, ciclo)
+    return _as_uploads(_binary_files(spark.read, folder), empresa_id, ciclo, F.col("content"))
+
+
+def list_folder(
+    spark: SparkSession, folder: str, empresa_id: int | None = None, ciclo: str | None = None
+) -> DataFrame:
+    """``read_folder`` without contents, but with a ``version``: a hash of length and time."""
+    _refuse_invisible_files(spark, folder)
+    return _as_uploads(_binary_files(spark.read, folder), empresa_id, ciclo, _version())
+
+
+def read_listed_files(folder: str, listed: DataFrame) -> DataFrame:
+    """Add ``content`` to stored rows of ``list_folder``. Files that changed since are left out.
+
+    Unless the files are very many, a filter on the folder's listing keeps all others unopened.
+    """
+    files = _binary_files(listed.sparkSession.read.option("ignoreMissingFiles", "true"), folder)
+    versions = [row.version for row in listed.select("version").take(_MAX_NAMED_FILES + 1)]
+    if len(versions) <= _MAX_NAMED_FILES:
+        files = files.where(_version().isin(versions))
+    contents = _as_uploads(files, None, None, _version(), F.col("content"))
+    return listed.join(contents.select("file_id", "version", "content"), ["file_id", "version"])
 
 
 def watch_folder(
@@ -43,11 +65,12 @@ def watch_folder(
 ) -> DataFrame:
     """``read_folder`` as a stream of the files that appear, however old they are.
 
-    Spark reads each path once, so a corrected file needs a new name or a folder of its own.
+    Spark reads each path once, so this is for archives, whose files appear whole and never change.
+    For a folder in which people save files, use ``paytally.streaming.watch.FolderWatch``.
     """
     _refuse_invisible_files(spark, folder)
     reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
-    return _load(reader, folder, empresa_id, ciclo)
+    return _as_uploads(_binary_files(reader, folder), empresa_id, ciclo, F.col("content"))
 
 
 def _sees_only_ascii(spark: SparkSession, folder: str) -> bool:
@@ -64,17 +87,23 @@ def _refuse_invisible_files(spark: SparkSession, folder: str) -> None:
                 raise OSError(f"Spark cannot see {ascii(str(path))}; start it in a UTF-8 locale")
 
 
-def _load(
-    reader: DataFrameReader | DataStreamReader,
-    folder: str,
-    empresa_id: int | None,
-    ciclo: str | None,
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    reader = reader.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(literal_path(folder)).where(F.col("length") > 0)
+
+
+def _version() -> Column:
+    return F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("version")
+
+
+def _as_uploads(
+    files: DataFrame, empresa_id: int | None, ciclo: str | None, *further: Column
 ) -> DataFrame:
     def named(pattern: str, group: int = 1) -> Column:
         return F.try_element_at(F.regexp_extract_all("path", F.lit(pattern), group), F.lit(-1))
 
     upload = r"/upload=(-?\d+)@(-?\d+)(?=/)"
-    hexadecimal = F.replace(named(rf"@-?\d+/{_HEX_FOLDER}/([0-9A-F/]*)file\z"), F.lit("/"))
+    hexadecimal = F.replace(named(rf"/{_HEX_FOLDER}/([0-9A-F/]*)file\z"), F.lit("/"))
     from_folders_or_else = {
         "file_id": (named(upload).try_cast("bigint"), F.xxhash64("path")),
         "empresa_id": (named(r"/empresa_id=(-?\d+)(?=/)").try_cast("bigint"), F.lit(empresa_id)),
@@ -83,30 +112,24 @@ def _load(
         "arrived_at": (F.timestamp_micros(named(upload, 2).try_cast("bigint")), "modificationTime"),
     }
     listing = (F.coalesce(*choices).alias(name) for name, choices in from_folders_or_else.items())
-    return (
-        reader.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(literal_path(folder))
-        .where(F.col("length") > 0)
-        .select(*listing, "content")
-        .where(~F.col("file_name").rlike(r"\A[._]"))
-    )
+    return files.select(*listing, *further).where(~F.col("file_name").rlike(r"\A[._]"))
 
 
 def archive_workbooks(workbooks: DataFrame, folder: str) -> None:
     """Lay a table of workbooks out as files that ``read_folder`` reads back as they were."""
+    upload = F.format_string("upload=%d@%d", "file_id", F.unix_micros("arrived_at"))
+    path = F.concat_ws("/", run_folder(), upload, storable_name(workbooks.sparkSession, folder))
+    write_files(workbooks.select(path.alias("path"), "content"), folder)
+
+
+def storable_name(spark: SparkSession, folder: str) -> Column:
+    """``file_name`` as a relative path that the folder can hold and ``read_folder`` undoes."""
     name = F.col("file_name")
     in_pieces = F.regexp_replace(F.hex(name), "(.{200})", "$1/")
     is_awkward = name.rlike(_AWKWARD_NAME) | (F.octet_length(name) > _LONGEST_NAME_BYTES)
-    if _sees_only_ascii(workbooks.sparkSession, folder):
+    if _sees_only_ascii(spark, folder):
         is_awkward |= name.rlike(r"\P{ASCII}")
-    path = F.concat_ws(
-        "/",
-        run_folder(),
-        F.format_string("upload=%d@%d", "file_id", F.unix_micros("arrived_at")),
-        F.when(is_awkward, F.format_string(f"{_HEX_FOLDER}/%sfile", in_pieces)).otherwise(name),
-    )
-    write_files(workbooks.select(path.alias("path"), "content"), folder)
+    return F.when(is_awkward, F.format_string(f"{_HEX_FOLDER}/%sfile", in_pieces)).otherwise(name)
 
 
 def run_folder() -> Column:
