@@ -204,21 +204,21 @@ def billed_after_leaving(totals: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def price_adjustments(lines: DataFrame, factor: int = 2) -> DataFrame:
+def price_adjustments(lines: DataFrame) -> DataFrame:
     """Invoices on which most people's prices moved the same way: the supplier's adjustment.
 
-    A person is compared with their last month in the same plan and at the same age. A price that
-    moved by ``factor`` or more is taken for a mistake and not compared.
+    A person is compared with their last month in the same plan and at the same age; credits and
+    zeros are no prices. The ``rate`` is the median, so a slipped decimal point does not move it.
     """
     person = [*ENROLMENT, "certif", "plano", "idade"]
     price, before = F.col("price"), F.col("before")
-    change = F.sum(price).cast("double") / F.sum(before).cast("double") - 1
+    change = F.median(price.cast("double") / before.cast("double")) - 1
     return (
         lines.dropna(subset=[*person, "custo"])
         .groupBy(*person, "ciclo")
         .agg(F.max(F.col("desconto") + F.col("custo")).alias("price"))
         .withColumn("before", F.lag(price).over(by_month(person)))
-        .where((price < factor * before) & (before < factor * price))
+        .where((price > 0) & (before > 0))
         .groupBy(*INVOICE, F.signum(price - before).alias("direction"))
         .agg(
             F.count("*").alias("adjusted"),

@@ -3,16 +3,20 @@
 Each takes one pass and shuffles only sketches, however large a supplier's share is.
 """
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.money import diverges
+from paytally.model import TOTAL
 
 # 2^14 registers give a standard error of about 0.8 percent.
 _HLL_REGISTER_BITS = 14
-# Quantiles are off by at most one ten-thousandth of the rows, and frequencies by about four.
+# Ranks and frequencies are off by no more than about four ten-thousandths of the rows.
 _SKETCH_ENTRIES = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_TOO_MANY_UNITS = 2**63 - 1
 
 
 def covered_lives(lines: DataFrame) -> DataFrame:
@@ -36,20 +40,24 @@ def covered_lives(lines: DataFrame) -> DataFrame:
 def difference_quantiles(results: DataFrame) -> DataFrame:
     """The typical and the extreme size of a supplier's divergences in each month."""
     size = F.abs("diferenca")
+    # Differences have four decimals. Whole ten-thousandths, unlike doubles, hold them exactly.
+    units = F.coalesce((size * 10_000).try_cast("bigint"), F.lit(_TOO_MANY_UNITS))
     months = (
         results.where(diverges())
         .groupBy("fornecedor", "ciclo")
         .agg(
             F.count("*").alias("qtd_div"),
-            F.percentile_approx(size, list(_QUANTILES.values()), _SKETCH_ENTRIES).alias("found"),
+            F.kll_sketch_agg_bigint(units, _SKETCH_ENTRIES).alias("sketch"),
             F.max(size).alias("largest"),
         )
     )
-    # The sketch holds doubles, which may round a very large amount up past the true maximum.
-    quantiles = [
-        F.least(F.col("found")[index], "largest").alias(name)
-        for index, name in enumerate(_QUANTILES)
-    ]
+
+    def quantile(share: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+        amount = F.when(found != _TOO_MANY_UNITS, found * F.lit(Decimal("0.0001")))
+        return F.coalesce(amount.cast(TOTAL), "largest")
+
+    quantiles = [quantile(share).alias(name) for name, share in _QUANTILES.items()]
     return months.select("fornecedor", "ciclo", "qtd_div", *quantiles, "largest")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.money import diverges, total, within
-from paytally.model import ACCOUNT, AMOUNT_DIFFERS, EMPLOYEE
+from paytally.model import ACCOUNT, AMOUNT_DIFFERS, EMPLOYEE, INVOICE
 from paytally.operators import feed_checks, history, identity
 from paytally.operators.matching import totals_per_employee
 from paytally.operators.skew import lookup
@@ -44,7 +44,7 @@ def divergence_causes(audit: FeedAudit) -> DataFrame:
         cases,
         listed_twice=cases.where(F.col("rows") > 1),
         billed_twice=beyond_repeats.where(within(F.expr("diferenca - extra"), audit.tolerance)),
-        other_id=single.where(~F.col("on_both_sides")).join(linked, EMPLOYEE, "semi"),
+        other_id=_under_other_id(cases, linked),
         left_the_employer=history.billed_after_leaving(totals_per_employee(lines), audit.ledger),
         timing=pairs.withColumn("ciclo", F.explode(F.array("ciclo", "next_ciclo"))),
         outdated_price=history.outdated_expectations(results),
@@ -52,6 +52,15 @@ def divergence_causes(audit: FeedAudit) -> DataFrame:
     )
 
 
+def _under_other_id(cases: DataFrame, linked: DataFrame) -> DataFrame:
+    """One-sided cases for which a linked id diverges the other way on the same invoice."""
+    counterpart = [*INVOICE, "group_id", "direction"]
+    grouped = cases.join(linked, EMPLOYEE).withColumn("direction", F.signum("diferenca"))
+    opposite = grouped.where("direction != 0").withColumn("direction", -F.col("direction"))
+    one_sided = grouped.where("rows = 1 AND NOT on_both_sides")
+    return lookup(one_sided, opposite.select(counterpart).distinct(), counterpart, "semi")
+
+
 def _first_fitting(cases: DataFrame, **causes: DataFrame) -> DataFrame:
     """Name each case after the first of the causes whose table has its account."""
     ranked = (

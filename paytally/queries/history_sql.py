@@ -104,9 +104,9 @@ moves AS (
     SELECT {INVOICE}, now.price, earlier.price AS was, count(*) OVER invoices AS compared
     FROM prices now ASOF JOIN (SELECT * REPLACE (ciclo || ' end' AS ciclo) FROM prices) earlier
         USING ({ENROLMENT}, certif, plano, idade, ciclo)
-    WHERE now.price < 2 * was AND was < 2 * now.price
+    WHERE now.price > 0 AND was > 0
     WINDOW invoices AS (PARTITION BY {INVOICE}))
-SELECT {INVOICE}, compared, count(*) AS adjusted, sum(price) / sum(was) - 1 AS rate,
+SELECT {INVOICE}, compared, count(*) AS adjusted, median(price::DOUBLE / was::DOUBLE) - 1 AS rate,
     sum(price - was)::{TOTAL} AS monthly_effect
 FROM moves WHERE price <> was
 GROUP BY {INVOICE}, compared, price > was HAVING 2 * adjusted > compared

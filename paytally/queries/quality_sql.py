@@ -110,12 +110,16 @@ _USABLE_LINKS = LINKED_EMPLOYEE_IDS.replace("invoice_lines", "lines")
 
 DIVERGENCE_CAUSES = f"""{WITH_RESULTS},
 repeats AS (SELECT {ACCOUNT}, sum(extra_desconto) AS extra FROM ({DUPLICATE_LIVES}) GROUP BY ALL),
-reversals AS ({OFFSETTING_DIFFERENCES})
+reversals AS ({OFFSETTING_DIFFERENCES}),
+aliases AS MATERIALIZED (
+    SELECT {ACCOUNT}, group_id, sign(sum(diferenca)) AS way
+    FROM divergent JOIN ({_USABLE_LINKS}) USING (empresa_id, matricula) GROUP BY ALL)
 SELECT {ACCOUNT}, diferenca,
     CASE WHEN result_rows > 1 THEN 'listed_twice'
          WHEN abs(diferenca - extra) <= 0.05 THEN 'billed_twice'
-         WHEN state <> '💰 Divergência de valor' AND (empresa_id, matricula) IN (
-             SELECT empresa_id, matricula FROM ({_USABLE_LINKS})) THEN 'other_id'
+         WHEN state <> '💰 Divergência de valor' AND ({ACCOUNT}) IN (
+             SELECT {INVOICE}, a.matricula FROM aliases a JOIN aliases b USING ({INVOICE}, group_id)
+             WHERE a.way * b.way < 0) THEN 'other_id'
          WHEN ({ACCOUNT}) IN (SELECT {ACCOUNT} FROM ({BILLED_AFTER_LEAVING}))
          THEN 'left_the_employer'
          WHEN ({ACCOUNT}) IN (

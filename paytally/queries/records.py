@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.operators.lifecycle import divergence_periods
 from paytally.plans import records
-from paytally.plans.feed_audit import reconcile
+from paytally.plans.feed_audit import FeedAudit, reconcile
 from paytally.queries.inputs import RUN_DATE, invoice_lines, ledger_entries
 from paytally.sources.tables import read_table
 from paytally.sources.workspace import new_folder
@@ -20,8 +21,9 @@ def export_results(
     """Export all results by month and supplier, then audit and export the last month again."""
     lines, ledger = invoice_lines(spark, data_dir), ledger_entries(spark, data_dir)
     export = records.ResultExport(spark, new_folder(spark, "results"))
-    export.write(reconcile(lines, ledger), run_date)
-    in_last_month = F.col("ciclo") == export.read().agg(F.max("ciclo")).first()[0]
+    audit = FeedAudit(lines, ledger)
+    export.write(audit.results, run_date)
+    in_last_month = F.col("ciclo") == audit.calendar.agg(F.max("ciclo")).first()[0]
     export.write(reconcile(lines.where(in_last_month), ledger.where(in_last_month)), rerun_date)
     return export.read()
 
@@ -47,3 +49,9 @@ def recheck_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many divergences the resends and ledger corrections resolved, left open or caused."""
     names = ("invoice_lines", "ledger_entries", "invoice_resends", "ledger_changes")
     return records.recheck_after_corrections(*(read_table(spark, data_dir, name) for name in names))
+
+
+def divergence_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each divergence appeared, and whether a resend, a correction or late rows ended it."""
+    names = ("invoice_lines", "invoice_resends", "ledger_entries", "ledger_changes")
+    return divergence_periods(*(read_table(spark, data_dir, name) for name in names))

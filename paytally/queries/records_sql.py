@@ -60,3 +60,62 @@ SELECT * FROM (
 SEMI JOIN (SELECT {INVOICE} FROM invoice_resends UNION SELECT {INVOICE} FROM ledger_changes)
     USING ({INVOICE})
 """
+
+DIVERGENCE_LIFECYCLE = f"""
+WITH arrivals AS (
+    SELECT {INVOICE}, resend_id, max(sent_at) AS arrived FROM invoice_resends GROUP BY ALL),
+instants AS (
+    SELECT *, row_number() OVER in_time AS tick, lead(instant) OVER in_time AS next_instant
+    FROM (
+        SELECT {INVOICE}, sent_at AS instant FROM invoice_lines UNION
+        SELECT {INVOICE}, arrived FROM arrivals UNION
+        SELECT {INVOICE}, posted_at FROM ledger_entries UNION
+        SELECT {INVOICE}, changed_at FROM ledger_changes)
+    WINDOW in_time AS (PARTITION BY {INVOICE} ORDER BY instant)),
+versions AS (
+    SELECT {INVOICE}, instant,
+        first(resend_id ORDER BY arrived DESC, resend_id DESC) FILTER (arrived <= instant)
+            AS resend_id
+    FROM instants LEFT JOIN arrivals USING ({INVOICE}) GROUP BY ALL),
+billed AS MATERIALIZED (
+    SELECT {ACCOUNT}, instant, sum(desconto) AS invoiced FROM (
+        SELECT * FROM {usable_lines("invoice_lines")} JOIN versions USING ({INVOICE})
+        WHERE resend_id IS NULL AND sent_at <= instant
+        UNION ALL BY NAME
+        SELECT * FROM {usable_lines("invoice_resends")} JOIN versions USING ({INVOICE}, resend_id))
+    GROUP BY ALL),
+corrected AS (
+    SELECT * FROM ledger_changes JOIN instants USING ({INVOICE}) WHERE changed_at <= instant
+    QUALIFY row_number() OVER (
+        PARTITION BY {ACCOUNT}, instant ORDER BY changed_at DESC, change_id DESC) = 1),
+listed AS MATERIALIZED (
+    SELECT {ACCOUNT}, instant, desconto_esperado
+    FROM ledger_entries JOIN instants USING ({INVOICE})
+    ANTI JOIN corrected USING ({ACCOUNT}, instant) WHERE posted_at <= instant AND matricula <> 0
+    UNION ALL
+    SELECT {ACCOUNT}, instant, desconto_esperado
+    FROM corrected WHERE NOT is_delete AND matricula <> 0),
+open_accounts AS (
+    SELECT {ACCOUNT}, instant, sum(size) AS disputed FROM (
+        SELECT *,
+            abs(round_even(coalesce(invoiced, 0) - coalesce(desconto_esperado, 0), 4)) AS size
+        FROM billed FULL JOIN listed USING ({ACCOUNT}, instant))
+    SEMI JOIN (
+        SELECT {INVOICE}, instant FROM billed INTERSECT SELECT {INVOICE}, instant FROM listed)
+        USING ({INVOICE}, instant)
+    WHERE size > 0.05 GROUP BY ALL),
+periods AS (
+    SELECT {ACCOUNT}, min(instant) AS opened_at, arg_min(disputed, instant)::{TOTAL} AS disputed,
+        last(next_instant ORDER BY instant) AS closed_at
+    FROM (
+        SELECT *, tick - row_number() OVER (PARTITION BY {ACCOUNT} ORDER BY instant) AS period
+        FROM open_accounts JOIN instants USING ({INVOICE}, instant))
+    GROUP BY {ACCOUNT}, period)
+SELECT *,
+    CASE WHEN closed_at IS NULL THEN NULL
+         WHEN ({INVOICE}, closed_at) IN (SELECT {INVOICE}, arrived FROM arrivals) THEN 'resend'
+         WHEN ({INVOICE}, closed_at) IN (SELECT {INVOICE}, changed_at FROM ledger_changes)
+         THEN 'ledger_change'
+         ELSE 'late_rows' END AS closed_by
+FROM periods
+"""
