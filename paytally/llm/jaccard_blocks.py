@@ -187,5 +187,5 @@ def _memberships(
     needed = similarity.shared_in_prefixes(sizes)
     rows = pa.table({"tag": tags, "needed": needed, "length": lengths, "block": blocks})
     counted = rows.filter(lengths > 1).group_by(rows.column_names, use_threads=False)
-    columns = counted.aggregate([([], "count_all")]).columns
-    return pa.record_batch([part.combine_chunks() for part in columns], [*rows.column_names, "lists"])
+    columns = [part.combine_chunks() for part in counted.aggregate([([], "count_all")]).columns]
+    return pa.record_batch(columns, [*rows.column_names, "lists"])

@@ -52,7 +52,8 @@ def assert_clashes_survive(rows) -> None:
 
 
 def words(random: Random, count: int, syllables: str = "ba ko mi ren tu sal vo di") -> list[str]:
-    return ["".join(random.choices(syllables.split(), k=random.randint(1, 4))) for _ in range(count)]
+    parts = syllables.split()
+    return ["".join(random.choices(parts, k=random.randint(1, 4))) for _ in range(count)]
 
 
 def prose(random: Random, count: int, **language) -> str:

@@ -46,7 +46,7 @@ def docs(spark):
 
 
 @pytest.mark.parametrize("max_bytes", [1 << 20, 0])
-def test_hits_are_the_same_with_and_without_a_broadcast(spark, docs, benchmark, monkeypatch, max_bytes):
+def test_hits_with_and_without_a_broadcast(spark, docs, benchmark, monkeypatch, max_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_bytes)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = find_contamination(docs.withColumn("case", docs.text), benchmark, window=3)

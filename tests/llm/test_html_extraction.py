@@ -32,7 +32,7 @@ SINGLE_PAGES = {
 
 def extracted(spark, rows, **options) -> list[tuple]:
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
-    return [tuple(row) for row in extract_main_text(with_clashes(pages, "text"), **options).collect()]
+    return list(map(tuple, extract_main_text(with_clashes(pages, "text"), **options).collect()))
 
 
 @pytest.mark.parametrize("length", [1, 2, 5, 8])
@@ -75,7 +75,7 @@ def test_a_template_goes_although_no_markup_gives_it_away(spark, group_bytes):
             two = quote if number % 5 == 0 else prose(random, 30)
             parts = dict(menu=menu, legal=legal, advert=adverts[number % 3], reply=reply)
             html = layout.format(title=title, one=one, two=two, number=number, **parts)
-            for url in (f"https://{host}.example/{number}", f"http://{host.upper()}.example:80?copy"):
+            for url in (f"https://{host}.example/{number}", f"//{host.upper()}.example:80?copy"):
                 rows.append((len(rows), url, html))
                 expected.append((*rows[-1][:2], f"{title}\n\n{one}\n\n{two}"))
     assert sorted(extracted(spark, rows, group_bytes=group_bytes)) == expected

@@ -12,7 +12,7 @@ from paytally.llm.lattice import MAX_WORD_BYTES, Lattice, PieceTrie
 from paytally.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes
 
-PIECES = [*(bytes([byte]) for byte in range(256)), b" a", b"ab", b"ba", b"abab", b"aa", "é".encode()]
+PIECES = [*(bytes([byte]) for byte in range(256)), *" a,ab,ba,abab,aa,é".encode().split(b",")]
 WORDS = ["a", "abab", "aaaaab", "béba", "c"]
 LOG_PROBS = np.log(np.random.default_rng(1).dirichlet([1] * len(PIECES), 3).T, dtype=np.float32)
 

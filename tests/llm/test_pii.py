@@ -56,7 +56,7 @@ def test_base_kinds_equal_the_regular_expressions():
         ("other_phone", "Tel: «(555) 555-0100»."),
         ("url", "see «https://ann:pw@host/db», or"),
         ("url", "«HTTP://example.com/a?x=1&token=abc»"),
-        ("handle", "ask @ann_b.".replace("@ann_b", "«@ann_b»")),
+        ("handle", "ask «@ann_b»."),
         ("account", "IBAN «GB82 WEST 1234 5698 7654 32» and more"),
         ("account", "Account no. «12-345678»."),
         ("account", "SSN: «000-12-3456»"),

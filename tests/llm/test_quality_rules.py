@@ -60,7 +60,7 @@ def test_a_text_is_judged_by_its_source_or_else_its_language_or_the_corpus(spark
         (prose(random, 60).upper(), "en", "web", False),
         (prose(random, 60).replace(" ", "!! "), "en", "web", False),
         (" ".join(word * 9 for word in words(random, 60)), "en", "web", False),
-        ("\nmore\n".join(words(random, 60)) + "\n".join(words(random, 90, "a b")), "en", "web", False),
+        ("\n".join(words(random, 150, "a b")), "en", "web", False),
         (prose(random, 9), "en", "web", False),
         (None, "xx", "none", False),
     ]

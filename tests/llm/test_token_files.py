@@ -60,7 +60,8 @@ def test_each_order_saves_bits_where_only_it_can():
 def test_damage_is_noticed_wherever_it_is():
     [block] = encode_blocks(np.array(STREAMS["skewed"][:120], np.uint32))
     # Deliberately corrupted copies. The last words hold bits that no id depends on.
-    flipped = [block[:at] + bytes([block[at] ^ 4]) + block[at + 1 :] for at in range(len(block) - 8)]
+    places = range(len(block) - 8)
+    flipped = [block[:at] + bytes([block[at] ^ 4]) + block[at + 1 :] for at in places]
     for damaged in [*flipped, b"", block[:11], block[:-12]]:
         with pytest.raises(CorruptBlockError):
             decode_blocks([damaged])
