@@ -43,7 +43,7 @@ def find_contamination(
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
     counted = docs.withColumns({key: document_key(), "n_words": n_words}).drop("text")
     lists = ["hit_words", "item_ids"]
-    found = attach(counted, F.col(key), _hits(docs, benchmark, window), lists).drop(key)
+    found = attach(counted, F.col(key), stage(_hits(docs, benchmark, window)), lists).drop(key)
     return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 

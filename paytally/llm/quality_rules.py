@@ -117,11 +117,12 @@ def fit_thresholds(
     )
 
 
-def judge(measured: DataFrame, signals: Sequence[Signal] = SIGNALS, **fitting) -> DataFrame:
+def apply_rules(measured: DataFrame, signals: Sequence[Signal] = SIGNALS, **fitting) -> DataFrame:
     """Add the group's ``fences``, the ``broken_rules`` and ``kept`` to measured documents.
 
-    A value on a fence is inside it. The input is stored once, so drop ``text`` first unless it is
-    needed afterwards. ``fitting`` goes to ``fit_thresholds``.
+    A value on a fence is inside it, and repeated rows count as often as they occur. The input is
+    stored once, so drop ``text`` first unless it is needed afterwards. ``fitting`` goes to
+    ``fit_thresholds``.
     """
     measured = stage(measured)
     group = F.struct("lang", "source")
@@ -133,14 +134,15 @@ def judge(measured: DataFrame, signals: Sequence[Signal] = SIGNALS, **fitting) -
         fence = F.col("fences")[signal.name]
         return F.when(~signal.value().between(fence["low"], fence["high"]), signal.name)
 
-    judged = fenced.withColumn("broken_rules", F.array_compact(F.array(*map(if_broken, signals))))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+    marked = fenced.withColumn("broken_rules", F.array_compact(F.array(*map(if_broken, signals))))
+    return marked.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
-def keep_good_documents(docs: DataFrame, **judging) -> DataFrame:
-    """The documents that ``judge`` keeps, with their columns as they were."""
+def keep_good_documents(docs: DataFrame, **fitting) -> DataFrame:
+    """The documents that ``apply_rules`` keeps, with their columns as they were."""
     packed = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
-    return judge(measure_texts(packed).drop("text"), **judging).where("kept").select("document.*")
+    marked = apply_rules(measure_texts(packed).drop("text"), **fitting)
+    return marked.where("kept").select("document.*")
 
 
 def _each(signals: Sequence[Signal], column: Callable[[Signal], Column]) -> list[Column]:

@@ -16,7 +16,7 @@ from paytally.llm.jaccard_join import JaccardJoin
 from paytally.llm.language_id import fit_language_model, identify_languages
 from paytally.llm.pii import BASE_KINDS, find_personal_data
 from paytally.llm.quality_classifier import fit_quality_model, score_quality, with_labels
-from paytally.llm.quality_rules import judge, measure_texts
+from paytally.llm.quality_rules import apply_rules, measure_texts
 from paytally.llm.sharding import assign_shards, describe_texts
 from paytally.llm.token_files import read_token_files, write_token_files
 from paytally.llm.vocabulary import tokenizer_file
@@ -131,8 +131,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it is in line with its language and source."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang", "source")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge(measure_texts(docs).drop("text"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
+    marked = apply_rules(measure_texts(docs).drop("text"))
+    return marked.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

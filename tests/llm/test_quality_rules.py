@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from random import Random
 
-from paytally.llm.quality_rules import judge, keep_good_documents, measure_texts
+from paytally.llm.quality_rules import apply_rules, keep_good_documents, measure_texts
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -44,7 +44,7 @@ def test_counts_equal_brute_force(spark):
     assert [row[1:] for row in sorted(found.collect())] == [counts_of(each or "") for each in texts]
 
 
-def test_a_text_is_judged_by_its_source_or_else_its_language_or_the_corpus(spark):
+def test_a_text_is_held_against_its_source_or_else_its_language_or_the_corpus(spark):
     random = Random(2)
 
     def code() -> str:
@@ -66,7 +66,7 @@ def test_a_text_is_judged_by_its_source_or_else_its_language_or_the_corpus(spark
     ]
     texts, langs, sources, expected = map(list, zip(*rows))
     docs = with_clashes(documents(spark, texts, lang=langs, source=sources), "kept", "fences")
-    found = sorted(judge(measure_texts(docs), min_documents=20).collect())
+    found = sorted(apply_rules(measure_texts(docs), min_documents=20).collect())
     assert [row.kept for row in found] == expected
     broken = [row.broken_rules for row in found[-7:-3]]
     assert broken == [["symbols"], ["capitals"], ["exclamations"], ["word_length"]]
