@@ -1,6 +1,7 @@
 """Arrow and numpy helpers for the code that runs inside tasks."""
 
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +13,14 @@ import xxhash
 CHUNK_BYTES = 1 << 21
 
 
+def byte_table(characters: Iterable[str]) -> np.ndarray:
+    """For each value of a byte, whether it is one of these ASCII characters."""
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
+IS_ASCII_LETTER = byte_table(string.ascii_letters)
+
+
 class Words(NamedTuple):
     """Texts as numbers into ``distinct``: text ``i`` is ``codes[offsets[i]:offsets[i + 1]]``."""
 

@@ -19,7 +19,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.arrays import Memo, Words, as_objects, bytes_of, cut_bytes, offsets_of, run_starts
+from paytally.llm.arrays import (
+    IS_ASCII_LETTER,
+    Memo,
+    Words,
+    as_objects,
+    bytes_of,
+    cut_bytes,
+    offsets_of,
+    run_starts,
+)
 from paytally.llm.frames import with_fields
 from paytally.llm.tasks import Shared, map_texts
 from paytally.llm.vocabulary import read_tokens
@@ -29,7 +38,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _REPLAY_BYTES = 1 << 22
 _GONE = -1
 
@@ -182,7 +190,7 @@ def _spans(texts: pa.Array) -> Words:
     data, offsets = bytes_of(texts)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_letter = _IS_ASCII_LETTER[data]
+    is_letter = IS_ASCII_LETTER[data]
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

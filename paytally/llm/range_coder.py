@@ -16,7 +16,7 @@ from collections.abc import Sequence
 import numpy as np
 
 BLOCK_IDS = 4096
-LANES = 1024
+LANES = 2048
 
 _HEADER = "<HHBI"
 _HEADER_BYTES = struct.calcsize(_HEADER)

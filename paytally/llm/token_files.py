@@ -7,16 +7,29 @@ ids before the segment within its part.
 """
 
 import json
+import re
+import string
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paytally.llm.arrays import Memo, as_objects, chunks, cut_bytes, offsets_of, split_words
+from paytally.llm.arrays import (
+    IS_ASCII_LETTER,
+    Memo,
+    as_objects,
+    byte_table,
+    bytes_of,
+    chunks,
+    cut_bytes,
+    offsets_of,
+    split_words,
+)
 from paytally.llm.frames import broadcast_if_small
 from paytally.llm.range_coder import BLOCK_IDS, LANES, decode_blocks, encode_blocks
 from paytally.llm.tasks import Shared, valid_text
@@ -28,8 +41,6 @@ SEGMENT_SCHEMA = (
     "blocks array<binary>"
 )
 _WORDS_PER_CALL = 512
-# A character that is rare in texts, and so can show where the ids of each word of a call end.
-_WORD_MARK = "\x01"
 _TOKENIZING_BYTES = 1 << 22
 # Segments are large and compressed already, so Parquet should check its sizes after each.
 _PARQUET_OPTIONS = {
@@ -38,7 +49,8 @@ _PARQUET_OPTIONS = {
     "parquet.block.size": str(1 << 24),
     "parquet.page.size.row.check.min": "1",
 }
-# The split pattern of the public word-end vocabulary. It drops white space and never looks past it.
+# The mark and the split pattern of the public word-end vocabulary, which drops white space.
+_WORD_END = "</w>"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -98,62 +110,67 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 class _WordTokenizer:
     """A ``tokenizers`` model that sees each distinct word once, where that gives the same ids."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, text: str) -> None:
+        definition, self._tokenizer = json.loads(text), Tokenizer.from_str(text)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _ignores_white_space(json.loads(definition))
-        self._known = Memo(self._encode_words)
+        self._by_word = _works_word_by_word(definition)
+        self._known = Memo(self._encode_words, max_bytes=1 << 26)
+        vocabulary = self._tokenizer.get_vocab()
+        last_tokens = [number for token, number in vocabulary.items() if token.endswith(_WORD_END)]
+        self._ends_word = np.isin(np.arange(max(vocabulary.values()) + 1), last_tokens)
+        special = "".join(token["content"] for token in definition["added_tokens"])
+        self._is_stop = byte_table(set(string.punctuation) - set(special))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if not self._by_word:
             return self._encode_each(as_objects(texts.fill_null("")))
-        words = split_words(texts)
+        # Punctuation ends a word anyway, and setting it apart leaves far fewer distinct words.
+        data, offsets = bytes_of(texts)
+        stops = np.flatnonzero(self._is_stop[data[1:]])
+        stops = stops[IS_ASCII_LETTER[data[stops]]] + 1
+        spaced = cut_bytes(np.insert(data, stops, 0x20), offsets + np.searchsorted(stops, offsets))
+        words = split_words(spaced.view(pa.string()))
         return words.spell(self._known(words.distinct))
 
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
-
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        return pa.array(list(map(self._ids, texts)), pa.list_(pa.uint32()))
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        return pa.array(ids, pa.list_(pa.uint32()))
 
     def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
-        words, mark, parts = as_objects(distinct), self._ids(_WORD_MARK), [self._encode_each([])]
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            some = words[at : at + _WORDS_PER_CALL]
-            ids = self._ids(f" {_WORD_MARK} ".join(["", *some, ""]))
-            marks = np.flatnonzero(ids == mark) if len(mark) == 1 else []
-            if len(marks) == len(some) + 1:
-                offsets = (marks - np.arange(len(marks))).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(offsets, np.delete(ids, marks)))
+        """Words of letters alone go many to a call, as each has one token that ends a word."""
+        is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        plain = as_objects(distinct.filter(is_plain))
+        parts = [self._encode_each(as_objects(distinct.filter(~is_plain)))]
+        for at in range(0, len(plain), _WORDS_PER_CALL):
+            words = plain[at : at + _WORDS_PER_CALL]
+            ids = self._encode_each([" ".join(words)]).values
+            ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+            if len(ends) == len(words):
+                parts.append(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids))
             else:
-                parts.append(self._encode_each(some))
-        return pa.concat_arrays(parts)
+                parts.append(self._encode_each(words))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
 
-def _ignores_white_space(definition: dict) -> bool:
+def _works_word_by_word(definition: dict) -> bool:
     """Whether all of a tokenizer's steps are known to treat each word on its own."""
     normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
     harmless = [
-        {},
         {"type": "NFC"},
         {"type": "Lowercase"},
         {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     ]
-    splits = [
-        {"type": "Whitespace"},
-        {"type": "WhitespaceSplit"},
-        dict(type="Split", pattern={"Regex": _WORD_PATTERN}, behavior="Removed", invert=True),
-    ]
+    split = dict(type="Split", pattern={"Regex": _WORD_PATTERN}, behavior="Removed", invert=True)
     first, *others = splitter.get("pretokenizers", [splitter])
-    added = [token["content"] for token in definition["added_tokens"]]
     return (
         all(step in harmless for step in normalizer.get("normalizers", [normalizer]))
-        and first in splits
+        and first == split
         and all(step["type"] == "ByteLevel" for step in others)
-        and all(token.split() == [token] for token in added)
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
+        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     )
 
 
