@@ -222,9 +222,9 @@ def _useful_templates(asks: DataFrame, slack: int, direct: int) -> _Templates:
 
 
 def _neighbours(asks: DataFrame, offers: DataFrame, templates: _Templates) -> DataFrame:
-    """For each pattern of each charge, the numerically nearest candidates that fit it.
+    """Per charge and id length, the next smaller and next larger candidate that fit a pattern.
 
-    All that fit are equally far in edits, so the others need not be looked at.
+    All that fit are equally far in edits, so the others need not be compared.
     """
     masks = [set() for _ in _ID_LENGTHS]
     for (_, length), of_shape in templates.items():
@@ -261,8 +261,13 @@ def _neighbours(asks: DataFrame, offers: DataFrame, templates: _Templates) -> Da
     )
     lined_up = amid.unionByName(around, allowMissingColumns=True)
     flanked = lined_up.withColumn("sides", F.array(*sides)).dropna(subset="matricula")
-    beside = flanked.select(*ACCOUNT, F.explode("sides"))
-    return fitting.where(~is_amid).select(*ACCOUNT, nearer_end).union(beside)
+    beside = flanked.select(*ACCOUNT, "length", F.explode("sides"))
+
+    hits = fitting.where(~is_amid).select(*ACCOUNT, "length", nearer_end).union(beside)
+    smaller = F.max(F.when(F.col("candidate") < F.col("matricula"), F.col("candidate")))
+    larger = F.min(F.when(F.col("candidate") > F.col("matricula"), F.col("candidate")))
+    nearest = hits.groupBy(*ACCOUNT, "length").agg(F.array(smaller, larger).alias("sides"))
+    return nearest.select(*ACCOUNT, F.explode(F.array_compact("sides")).alias("candidate"))
 
 
 def _nearest(*pairs: DataFrame) -> DataFrame:
