@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.arrays import Memo, chunks, split_words
+from paytally.llm.arrays import Memo, Words, chunks, split_words
 from paytally.llm.frames import with_fields
-from paytally.llm.lattice import Lattice, PieceTrie
+from paytally.llm.lattice import MAX_WORD_BYTES, Lattice, PieceTrie
 from paytally.llm.tasks import Shared, map_texts, valid_text
 from paytally.llm.vocabulary import read_tokens
 from paytally.sources.workspace import stage
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 # A model has a number per piece and language, and is broadcast.
 MAX_LANGUAGES = 512
 
+_MAX_WORD_LENGTH = MAX_WORD_BYTES // 4
 _SMOOTHING = 0.01
 _COUNTING_BYTES = 1 << 23
 _LATTICE_CELLS = 1 << 21
@@ -75,6 +76,16 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
+def _words(texts: pa.Array) -> Words:
+    """Words in lower case. A very long run without white space counts as several words."""
+    lowered = pc.utf8_lower(texts)
+    words = split_words(lowered)
+    if not pc.greater(pc.utf8_length(words.distinct), _MAX_WORD_LENGTH).true_count:
+        return words
+    run = rf"[^\t-\r ]{{{_MAX_WORD_LENGTH}}}"
+    return split_words(pc.replace_substring_regex(lowered, run, r"\0 "))
+
+
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
     for language in batch["lang"].unique():
         yield language.as_py(), batch.filter(pc.equal(batch["lang"], language))
@@ -84,7 +95,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, rows in _by_language(batch):
             for chunk in chunks(rows["text"], _COUNTING_BYTES):
-                words = split_words(pc.utf8_lower(rows["text"][chunk]))
+                words = _words(rows["text"][chunk])
                 uses = np.bincount(words.codes, minlength=len(words.distinct))
                 lang = pa.repeat(language, len(uses))
                 yield pa.record_batch({"lang": lang, "word": words.distinct, "uses": uses})
@@ -136,7 +147,7 @@ class _Scorer:
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(pc.utf8_lower(texts))
+        words = _words(texts)
         scores = self._known(words.distinct).flatten().to_numpy().reshape(len(words.distinct), -1)
         sums = [np.add.reduceat(column[words.codes], words.offsets[:-1]) for column in scores.T]
         return np.stack(sums, axis=1)

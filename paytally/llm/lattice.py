@@ -7,11 +7,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from paytally.llm.arrays import bytes_of, run_starts
+from paytally.llm.arrays import bytes_of, owners_of, run_starts
 
-# Words are processed in lockstep, a byte at a time. A longer run without white space is scored in
-# consecutive parts of this length, so that it cannot hold the others up.
-MAX_WORD_BYTES = 255
+# Words are processed in lockstep, a byte at a time, and their positions are kept in one byte.
+MAX_WORD_BYTES = 254
 
 
 class PieceTrie:
@@ -53,34 +52,30 @@ class Lattice:
 
     def __init__(self, trie: PieceTrie, words: pa.Array) -> None:
         data, offsets = bytes_of(words)
-        data, offsets = np.insert(data, offsets[:-1], 0x20), offsets + np.arange(len(offsets))
-        in_word = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-        cuts = np.append(np.flatnonzero(in_word % MAX_WORD_BYTES == 0), len(data))
-        self._first_part = np.searchsorted(cuts, offsets)
-        # A gap after each part is its last node.
-        bounds = cuts + np.arange(len(cuts))
-        self._firsts, self._lasts = bounds[:-1], bounds[1:] - 1
+        if np.diff(offsets).max() > MAX_WORD_BYTES:
+            raise ValueError(f"Words of more than {MAX_WORD_BYTES} bytes have to be cut up first")
+        # A word has a node before its space, one before each of its bytes, and a gap as its last.
+        bounds = offsets + 2 * np.arange(len(offsets))
+        firsts, self._lasts = bounds[:-1], bounds[1:] - 1
         is_gap = np.zeros(bounds[-1], bool)
         is_gap[self._lasts] = True
-        edges = trie.matches(np.insert(data, cuts[1:], 0), is_gap)
+        edges = trie.matches(np.insert(data, np.repeat(offsets, 2)[1:-1], 0x20), is_gap)
         self._starts, self._ends, self._pieces = map(np.concatenate, zip(*edges))
-        self._part = np.repeat(np.arange(len(self._firsts)), np.diff(bounds))
-        self._depth = (np.arange(bounds[-1]) - self._firsts[self._part]).astype(np.uint8)
+        self._word = owners_of(np.diff(bounds))
+        self._depth = (np.arange(bounds[-1]) - firsts[self._word]).astype(np.uint8)
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Per word and model, the log of the summed probability of all segmentations."""
-        of_parts = self._forward(log_probs)[self._lasts].astype(np.float64)
-        return np.add.reduceat(of_parts, self._first_part[:-1])
+        return self._forward(log_probs)[self._lasts].astype(np.float64)
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, under a single model."""
         forward = self._forward(log_probs)[:, 0]
         backward = self._sweep(log_probs, self._ends, self._starts, ~self._depth)[:, 0]
-        part = self._part[self._starts]
+        word = self._word[self._starts]
         through = forward[self._starts] + log_probs[self._pieces, 0] + backward[self._ends]
-        uses = np.repeat(word_counts, np.diff(self._first_part))[part]
-        shares = np.exp(through - forward[self._lasts][part])
-        return np.bincount(self._pieces, uses * shares, len(log_probs))
+        shares = np.exp(through - forward[self._lasts][word])
+        return np.bincount(self._pieces, word_counts[word] * shares, len(log_probs))
 
     def _forward(self, log_probs: np.ndarray) -> np.ndarray:
         return self._sweep(log_probs, self._starts, self._ends, self._depth)

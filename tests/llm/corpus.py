@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "no break em 　wide \u0085next  ",
     "日本語のテキスト 😀😀 👩‍👩‍👧",
     "it's they'RE we'll   12,345.6\n\n\n  end  ",
-    "<|endoftext|> a<|startoftext|>b",
+    "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>",
     "a" * 1001,
 ]
 # Names that the operators give their own columns, and some that are hard to quote.

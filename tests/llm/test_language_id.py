@@ -36,10 +36,11 @@ def test_likelihoods_and_expected_counts_sum_over_all_segmentations():
     assert lattice.expected_counts(LOG_PROBS[:, :1], uses) == pytest.approx(counts, abs=1e-3)
 
 
-def test_every_byte_of_a_very_long_word_counts():
-    length = 40 * MAX_WORD_BYTES
-    [found] = Lattice(PieceTrie(PIECES), pa.array(["c" * length])).log_likelihoods(LOG_PROBS)
-    assert found == pytest.approx(LOG_PROBS[ord(" ")] + length * LOG_PROBS[ord("c")], rel=1e-4)
+def test_every_byte_of_the_longest_word_counts():
+    lattice = Lattice(PieceTrie(PIECES), pa.array(["c" * MAX_WORD_BYTES]))
+    [found] = lattice.log_likelihoods(LOG_PROBS)
+    expected = LOG_PROBS[ord(" ")] + MAX_WORD_BYTES * LOG_PROBS[ord("c")]
+    assert found == pytest.approx(expected, rel=1e-4)
 
 
 def test_odd_long_and_repeated_rows_and_a_tie(spark):
@@ -54,7 +55,8 @@ def test_odd_long_and_repeated_rows_and_a_tie(spark):
     assert model.languages == ["aa", "bb", "cc"]
 
     late_majority = prose(random, 100_000) + " " + prose(random, 300_000, **other)
-    texts = [None, "", "12 + 3 😀", "ЖИШАКО", "ЖИШАКО", late_majority, "жи" * 200_000, twin]
+    one_long_word = late_majority.replace(" ", "")
+    texts = [None, "", "12 + 3 😀", "ЖИШАКО", "ЖИШАКО", late_majority, one_long_word, twin]
     docs = with_clashes(documents(spark, texts, ids=[None] * 8, lang=None), "score", "lang_pred")
     rows = identify_languages(docs, model).drop("text").collect()
     found = [(row.lang_pred, round(row.score, 2)) for row in rows]

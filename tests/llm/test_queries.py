@@ -101,3 +101,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [(row.doc_id, row.decoded.decode()) for row in rows] == list(enumerate(expected))
     assert [row.n_chars for row in rows] == list(map(len, expected))
     assert_clashes_survive(rows)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_long_and_repeated_rows(spark, sample_dir, name, stage):
+    texts = [*ODD_TEXTS, prose(Random(2), 150_000)] * 2
+    docs = with_clashes(documents(spark, texts, ids=[None] * 24, lang=None, source=None))
+    result = stage(spark, docs, sample_dir)
+    rows = result.drop("text", "ids").collect()
+    # Only the long text has enough words, and the three texts without any are like no other.
+    assert len(rows) == {"quality_rules": 2, "near_duplicates": 15}.get(name, 24)
+    assert result.columns == docs.columns or name == "byte_bpe"
+    assert_clashes_survive(rows)
