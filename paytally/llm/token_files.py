@@ -41,7 +41,7 @@ SEGMENT_SCHEMA = (
     "blocks array<binary>"
 )
 _WORDS_PER_CALL = 512
-_TOKENIZING_BYTES = 1 << 22
+_TOKENIZING_BYTES = 12 << 20
 # Segments are large and compressed already, so Parquet should check its sizes after each.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -83,11 +83,11 @@ def write_token_files(
             yield (segment := _segment(documents, offset, end_id))
             offset += segment["n_ids"][0].as_py()
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     # The start of the text lets a heap of null or equal ids be divided as well.
     ordered = rows.repartitionByRange(task_count(rows), "doc_id", F.substring("text", 1, 16))
     ordered = ordered.sortWithinPartitions("doc_id", "text")
-    ordered = ordered.withColumn("part", F.spark_partition_id())
+    ordered = ordered.withColumns({"part": F.spark_partition_id(), "text": valid_text()})
     ordered.mapInArrow(write, SEGMENT_SCHEMA).write.options(**_PARQUET_OPTIONS).parquet(folder)
 
 
@@ -119,21 +119,27 @@ class _WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         last_tokens = [number for token, number in vocabulary.items() if token.endswith(_WORD_END)]
         self._ends_word = np.isin(np.arange(max(vocabulary.values()) + 1), last_tokens)
-        special = "".join(token["content"] for token in definition["added_tokens"])
-        self._is_stop = byte_table(set(string.punctuation) - set(special))
+        self._special = [token["content"] for token in definition["added_tokens"]]
+        self._is_stop = byte_table(set(string.punctuation).difference(*self._special))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if not self._by_word:
             return self._encode_each(as_objects(texts.fill_null("")))
         # Punctuation ends a word anyway, and setting it apart leaves far fewer distinct words.
-        data, offsets = bytes_of(texts)
+        data, offsets = bytes_of(self._folded(texts))
         stops = np.flatnonzero(self._is_stop[data[1:]])
         stops = stops[IS_ASCII_LETTER[data[stops]]] + 1
         spaced = cut_bytes(np.insert(data, stops, 0x20), offsets + np.searchsorted(stops, offsets))
         words = split_words(spaced.view(pa.string()))
         return words.spell(self._known(words.distinct))
 
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """A to Z in lower case, as the model makes them, unless a special token is at stake."""
+        lowered = pc.ascii_lower(texts)
+        data = bytes_of(lowered)[0].tobytes()
+        return texts if any(token.encode().lower() in data for token in self._special) else lowered
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
         ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
@@ -156,7 +162,7 @@ class _WordTokenizer:
 
 
 def _works_word_by_word(definition: dict) -> bool:
-    """Whether all of a tokenizer's steps are known to treat each word on its own."""
+    """Whether a tokenizer is known to ignore case and to treat each word on its own."""
     normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
     harmless = [
         {"type": "NFC"},
@@ -165,8 +171,10 @@ def _works_word_by_word(definition: dict) -> bool:
     ]
     split = dict(type="Split", pattern={"Regex": _WORD_PATTERN}, behavior="Removed", invert=True)
     first, *others = splitter.get("pretokenizers", [splitter])
+    steps = normalizer.get("normalizers", [normalizer])
     return (
-        all(step in harmless for step in normalizer.get("normalizers", [normalizer]))
+        all(step in harmless for step in steps)
+        and {"type": "Lowercase"} in steps
         and first == split
         and all(step["type"] == "ByteLevel" for step in others)
         and definition["model"].get("end_of_word_suffix") == _WORD_END
