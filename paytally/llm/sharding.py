@@ -168,7 +168,8 @@ def _with_nodes(units: DataFrame, nodes: list[_Node]) -> DataFrame:
     by_first = {node.first: asdict(node) for node in nodes}
     listed = json.dumps([by_first.get(first) for first in range(max(by_first, default=0) + 1)])
     table = F.from_json(F.lit(listed), f"array<struct<{_NODE_SCHEMA}>>")
-    return units.withColumn("node", F.get(table, "first")).select(*units.columns, "node.*")
+    # As a projection, the lookup would be copied into each use, and the plan double by the level.
+    return units.select("*", F.inline(F.array(F.get(table, "first"))))
 
 
 def _sort_key() -> Column:
