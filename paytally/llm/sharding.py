@@ -84,7 +84,9 @@ def assign_shards(
         F.sum("size").alias("weight"), F.min(F.col(unit)["point"]).alias("point")
     )
     leaves = _grow_tree(_normalized(stage(units), len(dimensions)), shards, len(dimensions))
-    placed = attach(rows, F.col(unit)["key"], leaves.withColumnRenamed("first", "shard"), ["shard"])
+    # Spark's estimate of the units shrinks with each level, and must not lead to a broadcast.
+    leaves = leaves.withColumnRenamed("first", "shard").hint("merge")
+    placed = attach(rows, F.col(unit)["key"], leaves, ["shard"])
     return _with_slots(placed.drop(unit, serial, "slot"))
 
 
