@@ -43,7 +43,9 @@ def find_contamination(
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
     counted = docs.withColumns({key: document_key(), "n_words": n_words}).drop("text")
     lists = ["hit_words", "item_ids"]
-    found = attach(counted, F.col(key), stage(_hits(docs, benchmark, window)), lists).drop(key)
+    row_bytes = 4 * F.size("hit_words") + _row_bytes(F.col("item_ids"))
+    hits = broadcast_if_small(stage(_hits(docs, benchmark, window)), row_bytes)
+    found = attach(counted, F.col(key), hits, lists).drop(key)
     return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
@@ -77,6 +79,10 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
+def _row_bytes(strings: Column) -> Column:
+    return 64 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
+
+
 def _windows(rows: DataFrame, carried: str) -> DataFrame:
     """Every run of ``length`` of the ``words``, and ``at`` which position it starts."""
     count = F.greatest(F.size("words") - F.col("length") + 1, F.lit(0))
@@ -97,13 +103,10 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     # Unlike a plain projection, a generator is never put off into the loop over the windows.
     texts = docs.select(F.inline(F.array(F.struct(document_key().alias("key"), _words()))))
     probes = _windows(texts.withColumn("length", F.explode(F.lit(lengths or [window]))), "key")
-    strings = F.concat("passage", "items")
-    row_bytes = 64 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
+    hash_set = broadcast_if_small(known, _row_bytes(F.concat("passage", "items")))
     # Written as an equality, the words would become part of the join key and slow every probe.
     verified = F.col("window").between(F.col("passage"), F.col("passage"))
-    hits = probes.join(
-        broadcast_if_small(known, row_bytes), (F.xxhash64("window") == F.col("hash")) & verified
-    )
+    hits = probes.join(hash_set, (F.xxhash64("window") == F.col("hash")) & verified)
 
     def union_of(lists: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from paytally.llm import frames
+from paytally.llm import decontamination, frames
 from paytally.llm.decontamination import (
     cut_contaminated_spans,
     drop_contaminated,
@@ -50,7 +50,8 @@ def test_hits_with_and_without_a_broadcast(spark, docs, benchmark, monkeypatch,
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_bytes)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = find_contamination(docs.withColumn("case", docs.text), benchmark, window=3)
-        assert ("Broadcast" in executed_plan(found)) == bool(max_bytes)
+        for joined in (found, decontamination._hits(docs, benchmark, 3)):
+            assert ("Broadcast" in executed_plan(joined)) == bool(max_bytes)
     rows = found.collect()
     assert len(rows) == 2 * len(CASES)
     assert all((row.n_words, row.hit_words, row.item_ids) == CASES[row.case][:3] for row in rows)
