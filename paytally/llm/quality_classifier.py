@@ -11,7 +11,6 @@ recognise shouting, symbols and stuttering in words that it has never seen.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,12 +96,11 @@ def fit_quality_model(
     sample = stage(sample).orderBy("lot", "label").limit(max_fit_rows).toArrow()
     if len(sample["label"].unique()) < 2:
         return QualityModel(ratios, np.zeros_like(ratios), float(np.log((good + 1) / (bad + 1))))
-    lists, signs = sample["features"].combine_chunks(), 2.0 * sample["label"].to_numpy() - 1
-    features, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-    owners = owners_of(np.diff(offsets))
-    values = _scaled(ratios, features, owners)
-    weights, bias = dual_coordinate_descent(features, values, offsets, signs, cost)
-    margins = np.bincount(owners, values * weights[features], len(signs)) + bias
+    signs = 2.0 * sample["label"].to_numpy() - 1
+    texts = (text.values.to_numpy() for text in sample["features"])
+    examples = [(text, _scaled(ratios, text, np.zeros_like(text))) for text in texts]
+    weights, bias = dual_coordinate_descent(examples, signs, cost)
+    margins = np.array([weights[columns] @ row for columns, row in examples]) + bias
     slope, shift = _fit_sigmoid(margins, signs > 0)
     return QualityModel(ratios, (slope * weights).astype(np.float32), float(slope * bias + shift))
 
@@ -141,16 +139,16 @@ def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def dual_coordinate_descent(
-    features: np.ndarray,
-    values: np.ndarray,
-    offsets: np.ndarray,
+    examples: list[tuple[np.ndarray, np.ndarray]],
     signs: np.ndarray,
     cost: float,
     tolerance: float = 0.05,
     max_epochs: int = 40,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise half their squared norm plus ``cost`` times hinge loss."""
-    examples = [(features[start:end], values[start:end]) for start, end in pairwise(offsets)]
+    """The weights and bias that minimise half their squared norm plus ``cost`` times hinge loss.
+
+    An example is a sparse vector: its columns and their values.
+    """
     curvatures = [row @ row + 1 for _, row in examples]
     weights, bias, duals = np.zeros(FEATURES), 0.0, np.zeros(len(signs))
     random = np.random.default_rng(0)

@@ -22,10 +22,9 @@ from tests.support import bag
 
 def test_the_solver_finds_the_widest_margin():
     # The widest margin between 1 and 3 has the slope 1 and the bias -2; 0.5 and 9 lie beyond it.
-    places, signs = np.array([0.5, 1, 3, 9]), np.array([-1.0, -1, 1, 1])
-    weights, bias = dual_coordinate_descent(
-        np.zeros(4, int), places, np.arange(5), signs, 100, tolerance=1e-6, max_epochs=5000
-    )
+    examples = [(np.array([0]), np.array([place])) for place in (0.5, 1.0, 3.0, 9.0)]
+    signs = np.array([-1.0, -1, 1, 1])
+    weights, bias = dual_coordinate_descent(examples, signs, 100, tolerance=1e-6, max_epochs=5000)
     assert (weights[0], bias) == pytest.approx((1, -2), abs=1e-3)
 
 
