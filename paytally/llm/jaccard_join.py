@@ -166,7 +166,8 @@ class JaccardJoin:
 
     def _search(self, tiles: DataFrame, every_link: bool = False) -> DataFrame:
         search = partial(_search_tile, percent=self._similarity.percent, every_link=every_link)
-        filled = tiles.join(self._sets.dropDuplicates(["digest"]), "digest")
+        # A member may be in many tiles, which Spark's estimate overlooks when it picks a broadcast.
+        filled = tiles.hint("merge").join(self._sets.dropDuplicates(["digest"]), "digest")
         return stage(map_groups(filled, "tile", search, "node binary, other binary"))
 
 
