@@ -2,7 +2,8 @@
 
 The benchmark's word windows form a hash set that is broadcast. Every window of every document
 probes it as the text is scanned, and a hit counts once its words are verified. Only hits are ever
-shuffled. A benchmark that is measured to be too large to broadcast is joined by a shuffle instead.
+shuffled. Of a benchmark that is measured to be too large for that, a Bloom filter is broadcast
+instead, and just the windows that pass it are shuffled to be verified.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A null or
 empty text has no words, and a long one is scanned whole. Repeated rows get equal results.
@@ -11,10 +12,12 @@ empty text has no words, and a long one is scanned whole. Repeated rows get equa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.llm.bloom import sift
 from paytally.llm.frames import (
     attach,
     broadcast_if_small,
     document_key,
+    is_small,
     let,
     match_documents,
     text_or_empty,
@@ -27,6 +30,8 @@ WINDOW_WORDS = 10
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
+# First words are hashed into so many slots, which bounds their broadcast.
+_OPENING_SLOTS = 1 << 17
 
 
 def find_contamination(
@@ -83,30 +88,53 @@ def _row_bytes(strings: Column) -> Column:
     return 64 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
 
 
-def _windows(rows: DataFrame, carried: str) -> DataFrame:
-    """Every run of ``length`` of the ``words``, and ``at`` which position it starts."""
-    count = F.greatest(F.size("words") - F.col("length") + 1, F.lit(0))
-    starts = rows.select("*", F.posexplode(F.array_repeat(F.lit(True), count)).alias("at", "_"))
-    return starts.select(carried, "at", F.slice("words", F.col("at") + 1, "length").alias("window"))
-
-
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """``hit_words`` and ``item_ids`` by the ``key`` of each contaminated document."""
+def _passages(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each distinct window of the benchmark as a ``passage``, with its ``hash`` and ``items``."""
     items = benchmark.select(F.col("item_id").cast("string"), _words()).where(F.size("words") > 0)
-    known = stage(
-        _windows(items.withColumn("length", F.least(F.size("words"), F.lit(window))), "item_id")
-        .groupBy(F.col("window").alias("passage"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
+    return (
+        items.withColumn("start", F.explode(starts))
+        .groupBy(F.slice("words", F.col("start"), window).alias("passage"))
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
         .withColumn("hash", F.xxhash64("passage"))
     )
-    lengths = known.agg(F.collect_set(F.size("passage"))).first()[0]
+
+
+def _probes(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``window`` of each document that may be a passage, and ``at`` which word it starts.
+
+    A word is tried only with the lengths of the passages that it opens, so that a few short items
+    do not cost a further pass over the corpus for each of their lengths.
+    """
+
+    def slot_of(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(_OPENING_SLOTS))
+
+    openings = known.groupBy(slot_of(F.col("passage")[0]).alias("slot")).agg(
+        F.collect_set(F.size("passage")).alias("lengths")
+    )
     # Unlike a plain projection, a generator is never put off into the loop over the windows.
     texts = docs.select(F.inline(F.array(F.struct(document_key().alias("key"), _words()))))
-    probes = _windows(texts.withColumn("length", F.explode(F.lit(lengths or [window]))), "key")
-    hash_set = broadcast_if_small(known, _row_bytes(F.concat("passage", "items")))
+    return (
+        texts.select("*", F.posexplode("words").alias("at", "word"))
+        .join(F.broadcast(openings), slot_of(F.col("word")) == F.col("slot"))
+        .withColumn("length", F.explode("lengths"))
+        .select("key", "at", F.slice("words", F.col("at") + 1, "length").alias("window"))
+    )
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``hit_words`` and ``item_ids`` by the ``key`` of each contaminated document."""
+    known = stage(_passages(benchmark, window))
+    probes, hashed = _probes(docs, known), F.xxhash64("window")
+    if is_small(known, _row_bytes(F.concat("passage", "items"))):
+        known = F.broadcast(known)
+    else:
+        # Spark sizes the windows as it does their documents, and must not broadcast either side.
+        probes, known = sift(probes, hashed, known), known.hint("merge")
     # Written as an equality, the words would become part of the join key and slow every probe.
     verified = F.col("window").between(F.col("passage"), F.col("passage"))
-    hits = probes.join(hash_set, (F.xxhash64("window") == F.col("hash")) & verified)
+    hits = probes.join(known, (hashed == F.col("hash")) & verified)
 
     def union_of(lists: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))

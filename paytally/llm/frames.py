@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def is_small(stored: DataFrame, row_bytes: Column | int = 64) -> bool:
+    """Whether a stored table is measured to be fit for a broadcast."""
+    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """Mark a stored table for broadcast if it is measured to be small.
 
     A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if is_small(stored, row_bytes) else stored
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -1,6 +1,8 @@
 """Benchmark passages in documents, worked out by hand."""
 
+import re
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -10,7 +12,7 @@ from paytally.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, with_clashes, words
 from tests.support import executed_plan, settings
 
 ITEMS = [
@@ -50,8 +52,10 @@ def test_hits_with_and_without_a_broadcast(spark, docs, benchmark, monkeypatch,
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_bytes)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = find_contamination(docs.withColumn("case", docs.text), benchmark, window=3)
-        for joined in (found, decontamination._hits(docs, benchmark, 3)):
-            assert ("Broadcast" in executed_plan(joined)) == bool(max_bytes)
+        assert ("Broadcast" in executed_plan(found)) == bool(max_bytes)
+        searched = executed_plan(decontamination._hits(docs, benchmark, 3))
+    [verifying] = re.findall(r"(\w+Join).*passage", searched)
+    assert verifying == ("BroadcastHashJoin" if max_bytes else "SortMergeJoin")
     rows = found.collect()
     assert len(rows) == 2 * len(CASES)
     assert all((row.n_words, row.hit_words, row.item_ids) == CASES[row.case][:3] for row in rows)
@@ -67,7 +71,43 @@ def test_documents_or_spans_are_removed(docs, benchmark):
     assert Counter(row.text for row in cut.collect()) == Counter(left * 2)
 
 
-def test_a_very_long_text_full_of_hits(spark, benchmark):
+@pytest.mark.parametrize("max_bytes, slots", [(1 << 20, 1 << 17), (0, 3)])
+def test_items_of_every_length_equal_brute_force(spark, monkeypatch, max_bytes, slots):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(decontamination, "_OPENING_SLOTS", slots)
+    random = Random(slots)
+    items = [words(random, length) for length in range(1, 16) for _ in range(3)]
+    texts = [words(random, random.randint(0, 30)) for _ in range(150)]
+    for text in texts:
+        at, item = random.randint(0, len(text)), random.choice(items)
+        text[at:at] = item[random.randint(0, 1) : len(item) - random.randint(0, 1)]
+
+    def searched(text: list[str]) -> tuple[list[int], list[str]]:
+        hits = {
+            (at + step, str(number))
+            for number, item in enumerate(items)
+            for passage in (item[start : start + 10] for start in range(max(len(item) - 9, 1)))
+            for at in range(len(text))
+            if text[at : at + len(passage)] == passage
+            for step in range(len(passage))
+        }
+        return sorted({at for at, _ in hits}), sorted({number for _, number in hits})
+
+    benchmark = documents(spark, map(" ".join, items)).withColumnRenamed("doc_id", "item_id")
+    found = sorted(find_contamination(documents(spark, map(" ".join, texts)), benchmark).collect())
+    assert [(row.hit_words, row.item_ids) for row in found] == list(map(searched, texts))
+
+
+def test_short_items_do_not_multiply_the_windows(spark):
+    items = [(length, "rare " * length) for length in range(1, 10)] + [(0, "common " * 10)]
+    known = decontamination._passages(spark.createDataFrame(items, ["item_id", "text"]), 10)
+    docs = documents(spark, ["rare " + "common other " * 500])
+    assert decontamination._probes(docs, known).count() == 9 + 500
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 20, 0])
+def test_a_very_long_text_full_of_hits(spark, benchmark, monkeypatch, max_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_bytes)
     docs = documents(spark, ["two three four six " * 100_000])
     [row] = find_contamination(docs, benchmark, window=3).collect()
     assert (row.n_words, len(row.hit_words), row.hit_words[-1]) == (400_000, 300_000, 399_998)
