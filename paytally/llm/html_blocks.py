@@ -17,6 +17,10 @@ _UNSEEN = frozenset(
 )
 _CHROME = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_RUNNING_TEXT = _HEADINGS | frozenset(
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody tfoot thead tr "
+    "ul".split()
+)
 _CLOSED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -28,11 +32,14 @@ _CLOSED_BY = {
 }
 # Words in a class, id or role that mark what surrounds an article.
 _CHROME_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply rolealert rolesearch share sharing sidebar social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAX_LINKED_SHARE = 0.7
 # Classes such as has-sidebar or tag-social describe an element's surroundings or its topic.
 _DESCRIBING_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -50,6 +57,25 @@ class Element:
     first: int = 0
     end: int = 0
     is_unseen: bool = False
+    _outer_box: "Element | None" = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self._outer_box = self.parent.box if self.tag in _RUNNING_TEXT else None
+
+    @property
+    def box(self) -> "Element":
+        """The element itself, or for paragraphs, lists, quotes and the like, what they stand in."""
+        return self._outer_box or self
+
+    @property
+    def is_header(self) -> bool:
+        """Whether its tag or its attributes call it a header, of whatever."""
+        return "header" in self.label
+
+    @property
+    def names_an_article(self) -> bool:
+        """Whether its attributes tie it to the article, as ``post-header`` does."""
+        return not _ARTICLE_WORDS.isdisjoint(self.label.split())
 
 
 @dataclass(slots=True)
@@ -65,6 +91,21 @@ class Block:
         """Whether the block is a heading of any level."""
         return self.element.tag in _HEADINGS
 
+    @property
+    def is_link(self) -> bool:
+        """Whether most of the text is in links."""
+        return self.linked > _MAX_LINKED_SHARE * len(self.text)
+
+    @property
+    def is_title(self) -> bool:
+        """Whether the block is a top heading. One that is a link mostly names the site."""
+        return self.element.tag == "h1" and not self.is_link
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether the block is running text."""
+        return not (self.is_heading or self.is_link)
+
 
 @dataclass
 class Page:
@@ -104,7 +145,7 @@ class _BlockParser(HTMLParser):
         is_named = not (tag in ("html", "body") or self._open["pre"])
         is_chrome = is_named and not _CHROME_WORDS.isdisjoint(words)
         if tag in _INLINE and not (is_hidden or is_chrome or self._top.is_unseen):
-            self._in_link |= tag == "a"
+            self._in_link |= tag == "a" and "href" in dict(attrs)
             return
         is_block = tag not in _INLINE and tag not in _UNSEEN
         while is_block and (self._top.tag == "p" or tag in _CLOSED_BY.get(self._top.tag, ())):
@@ -165,8 +206,8 @@ def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[list[str], bo
     values = {name: value or "" for name, value in attrs}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))]
-    if values.get("role") == "main":
-        words.append("rolemain")
+    if role := values.get("role"):
+        words.append(f"role{role}")
     if values.get("itemprop") == "articleBody":
         words.append("articlebody")
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

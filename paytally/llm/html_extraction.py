@@ -5,12 +5,10 @@ stream finds the long substrings that occur on different pages. Blocks that such
 are the site's template; the unique runs between them show where the article is.
 
 Repeats alone cannot tell a reader's comment or a one-off advert from the article, nor help on a
-host with a single page. So what the markup itself declares to be chrome is left out as well.
+host with a single page. So ``html_article`` weighs them together with the page's own markup.
 """
 
-from collections import Counter
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,8 @@ from pyspark.sql import functions as F
 
 from paytally.llm.arrays import as_objects, offsets_of, owners_of, split_words
 from paytally.llm.frames import attach, broadcast_if_small
-from paytally.llm.html_blocks import Element, Page, parse_page
+from paytally.llm.html_article import ArticleFinder
+from paytally.llm.html_blocks import Page, parse_page
 from paytally.llm.suffix_array import repeat_support
 from paytally.llm.tasks import map_groups, valid_text
 from paytally.sources.workspace import stage
@@ -31,12 +30,6 @@ _HOST = r"\A\s*(?:[^/:]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PAGE_OVERHEAD_BYTES = 256
 # A block counts as repeated on as many pages as this share of its tokens is.
 _COVERED_SHARE = 0.7
-# Articles quote one another, so within one a block is template only if most pages have it.
-_TEMPLATE_SHARE = 0.6
-# On fewer pages than these, a repeat may be a near copy, and cannot overrule the markup.
-_SURE_TEMPLATE_PAGES = 5
-_CORE_SHARE = 0.2
-_MAX_LINKED_SHARE = 0.7
 
 
 def extract_main_text(
@@ -70,11 +63,11 @@ def extract_main_text(
 def _extract(group: pa.RecordBatch, min_tokens: int) -> pa.RecordBatch:
     html = group["html"].fill_null("").dictionary_encode()
     pages = list(map(parse_page, as_objects(html.dictionary)))
-    contents = list(map(_Content, pages))
+    finders = list(map(ArticleFinder, pages))
     numbers: dict[tuple[str, ...], int] = {}
-    identities = [numbers.setdefault(content.identity(), len(numbers)) for content in contents]
+    identities = [numbers.setdefault(finder.identity(), len(numbers)) for finder in finders]
     supports = _block_supports(pages, np.array(identities), min_tokens)
-    texts = [content.text(support, len(numbers)) for content, support in zip(contents, supports)]
+    texts = [finder.text(support, len(numbers)) for finder, support in zip(finders, supports)]
     named = group.select(["page_id", "url"])
     return named.append_column("text", pa.array(texts).take(html.indices))
 
@@ -100,112 +93,3 @@ def _block_supports(pages: list[Page], identities: np.ndarray, min_tokens: int)
     ordered = np.sort(owners_of(counts) << 32 | of_words) & 0xFFFFFFFF
     of_blocks = ordered[words.offsets[:-1] + (counts * (1 - _COVERED_SHARE)).astype(int)]
     return [part.tolist() for part in np.split(of_blocks, first_blocks[1:-1])]
-
-
-class _Content:
-    """The blocks of one page that its markup does not rule out, by their numbers."""
-
-    def __init__(self, page: Page) -> None:
-        self._blocks = page.blocks
-        self._open = self._outside_chrome(page)
-        self._is_declared = False
-        for elements in (page.mains, page.articles):
-            depth = self._depths(elements)
-            inside = [at for at in self._open if depth[at]]
-            if self._is_plausible(inside):
-                self._open, self._is_declared = inside, elements is page.articles
-
-    def identity(self) -> tuple[str, ...]:
-        """What copies of the page have in common."""
-        return tuple(self._blocks[at].text for at in self._open)
-
-    def text(self, support: list[int], pages: int) -> str:
-        """The article, given on how many of the group's ``pages`` each block occurs."""
-        least = _SURE_TEMPLATE_PAGES if self._is_declared else 2
-        own = [at for at in self._open if support[at] < max(least, _TEMPLATE_SHARE * pages)]
-        may_be_a_copy = self._is_declared or pages < _SURE_TEMPLATE_PAGES
-        if may_be_a_copy and not any(map(self._is_prose, own)):
-            own = self._open
-        if not self._is_declared:
-            own = self._around_unique_runs(own, support)
-        return "\n\n".join(self._blocks[at].text for at in self._without_inserts(own, support))
-
-    def _is_plausible(self, inside: list[int]) -> bool:
-        """Whether blocks are the article, and not just teasers or comments beside its headline."""
-        titles = {at for at in self._open if self._blocks[at].element.tag == "h1"}
-        sizes = {at: len(self._blocks[at].text) for at in self._open}
-        size, whole = sum(map(sizes.get, inside)), sum(sizes.values())
-        is_central = not titles or not titles.isdisjoint(inside) or 2 * size > whole
-        return size == whole or is_central and any(map(self._is_prose, inside))
-
-    def _around_unique_runs(self, own: list[int], support: list[int]) -> list[int]:
-        """From the headline to the end of the first container with much unique prose."""
-        prose = list(filter(self._is_prose, own))
-        if not prose:
-            return [at for at in own if self._blocks[at].is_heading]
-        weights = Counter()
-        for at in prose:
-            weights[self._container(at)] += len(self._blocks[at].text) / support[at]
-        heaviest, most = weights.most_common(1)[0]
-        titles = [at for at in own if self._blocks[at].element.tag == "h1" and at < heaviest.end]
-        core = next(
-            part
-            for part, weight in weights.items()
-            if weight >= _CORE_SHARE * most and part.end > min(titles, default=heaviest.first)
-        )
-        # The article may go on in siblings of the same kind, unless that kind says nothing.
-        kind = (core.parent, core.label) if core.label not in ("div", "td") else None
-        parts = [part for part in weights if part is core or (part.parent, part.label) == kind]
-        start = min(titles, default=min(part.first for part in parts))
-        end = max(part.end for part in parts)
-        wanted = (at for at in own if self._is_prose(at) or self._blocks[at].is_heading)
-        return [at for at in wanted if start <= at < end]
-
-    def _without_inserts(self, own: list[int], support: list[int]) -> list[int]:
-        """Drop repeated blocks that are styled unlike any unique one, as rotating adverts are."""
-        fewest = min((support[at] for at in own), default=0)
-        usual = {self._blocks[at].element.label for at in own if support[at] == fewest}
-        usual |= {self._blocks[at].element.tag for at in own} - {"div"}
-        is_rare = {at: support[at] < _SURE_TEMPLATE_PAGES for at in own}
-        return [at for at in own if is_rare[at] or self._blocks[at].element.label in usual]
-
-    def _container(self, at: int) -> Element:
-        element = self._blocks[at].element
-        return element if element.end - element.first > 1 else element.parent or element
-
-    def _is_prose(self, at: int) -> bool:
-        block = self._blocks[at]
-        return not block.is_heading and block.linked <= _MAX_LINKED_SHARE * len(block.text)
-
-    def _depths(self, elements: list[Element]) -> list[int]:
-        """Per block, how many of the elements hold it."""
-        changes = [0] * (len(self._blocks) + 1)
-        for element in elements:
-            changes[element.first] += 1
-            changes[element.end] -= 1
-        return list(accumulate(changes))
-
-    def _outside_chrome(self, page: Page) -> list[int]:
-        """What wraps the article is no chrome, whatever its name. Nor is the article's headline."""
-        sizes = [0, *accumulate(len(block.text) for block in self._blocks)]
-        titles = [0, *accumulate(block.element.tag == "h1" for block in self._blocks)]
-
-        def has_title(element: Element) -> bool:
-            return titles[element.end] > titles[element.first]
-
-        def is_large(element: Element) -> bool:
-            is_header = "header" in element.label
-            return not is_header and 2 * (sizes[element.end] - sizes[element.first]) > sizes[-1]
-
-        wrappers, declared = set(), page.articles + page.mains
-        for element in filter(has_title, [*declared, *filter(is_large, page.chrome)]):
-            while element and element not in wrappers:
-                wrappers.add(element)
-                element = element.parent
-        depth = self._depths([element for element in page.chrome if element not in wrappers])
-        in_content = self._depths(declared)
-        return [
-            at
-            for at, block in enumerate(self._blocks)
-            if not depth[at] or depth[at] == 1 and in_content[at] and block.element.tag == "h1"
-        ]

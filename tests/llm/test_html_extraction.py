@@ -1,11 +1,14 @@
 """Articles out of pages that are made up for the tests."""
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
 
+from paytally.llm.html_article import ArticleFinder
+from paytally.llm.html_blocks import parse_page
 from paytally.llm.html_extraction import extract_main_text
 from paytally.llm.suffix_array import repeat_support, suffix_array
 from tests.llm.corpus import prose, with_clashes
@@ -29,6 +32,44 @@ SINGLE_PAGES = {
     "<article>" + "<p>word word" * 30_000: "\n\n".join(["word word"] * 30_000),
 }
 
+# Fields in capitals are the article. Menu, site and legal are the same on all pages of a host.
+LAYOUTS = {
+    "lower headline": "<div><h1><a href=/>{site}</a></h1>{menu}</div>"
+    "<div><h2>{TITLE}</h2><div class=b><p>{ONE}<p>{TWO}</div></div><div>{legal}</div>",
+    "own header": "<header><h1>{site}</h1></header>"
+    "<article><header><h2>{TITLE}</h2>{name}</header><p>{ONE}</article>",
+    "named header": "<div><div class=post-header><h1>{TITLE}</h1></div>"
+    "<div class=post-body><p>{ONE}<p>{TWO}</div></div>",
+    "headline outside": "<main><h1>{TITLE}</h1><article><p>{ONE}<p>{TWO}</article></main>",
+    "in a form": "<form><nav>{menu}</nav><article><h2>{TITLE}</h2><p>{ONE}</article></form>",
+    "long list": "<div><h1>{TITLE}</h1><p>{SHORT}<ul><li>{ONE}<li>{LONG}</ul><p>{TWO}</div>",
+    "opening quote": "<div><h1>{TITLE}</h1><blockquote><p>{ONE}</blockquote><p>{TWO}</div>",
+    "table": "<div><h1>{TITLE}</h1><table><tr><td>{ONE}<td>{TWO}</table><p>{SHORT}</div>",
+    "lead": "<div class=l><h1>{TITLE}</h1><p>{ONE}</div><div class=b><p>{TWO}<p>{SHORT}</div>",
+    "wrapped paragraphs": "<div><h1>{TITLE}</h1><div><p>{ONE}</div><div><p>{TWO}</div></div>",
+    "named anchor": "<div><h1>{TITLE}</h1><p><a name=top>{ONE}<p>{TWO}</div>",
+    "column first": "<div><h1>{site}</h1>{menu}</div><div><p>{reply}</div>"
+    "<div class=k><h1>{TITLE}</h1><p>{ONE}<p>{TWO}</div><div>{legal}</div>",
+    "columns in a table": "<table><tr><td>{menu}<td><h1>{TITLE}</h1><p>{ONE}<p>{TWO}"
+    "<td><p>{reply}<tr><td>{legal}</table>",
+    "comments by heading": "<article><h1>{TITLE}</h1><p>{ONE}<h3>2 Comments</h3>"
+    "<div><h4>{name}</h4><p>{rant}</div><p>{reply}</article>",
+    "comments as articles": "<article><h1>{TITLE}</h1><p>{ONE}</article>"
+    "<article><h4>{name}</h4><p>{rant}</article>",
+    "only a comment is an article": "<div><h1>{TITLE}</h1><p>{ONE}<p>{TWO}</div>"
+    "<section><article><p>{rant}</article></section>",
+    "tips within": "<article><h1>{TITLE}</h1><p>{ONE}<h2>See also</h2><ul><li><a href=1>{reply}"
+    "</a></ul><h2>{SHORT}</h2><p>{TWO}<div role=alert>{name}</div></article>",
+}
+# Nothing but the other pages of the host can tell what these have besides the article.
+LAYOUTS_THAT_NEED_REPEATS = {
+    "unnamed comments": "<div class=k><h1>{TITLE}</h1><p>{SHORT}</div><div><h3>{site}</h3>"
+    "<div class=r>{name}<p>{rant}</div><div class=r>{name}<p>{reply}</div></div>",
+    "recurring subheading": "<article><h1>{TITLE}</h1><p>{ONE}<h2>{site}</h2><ul><li>{TWO}</ul>"
+    "<section><h2>{legal}</h2><div class=r><p>{reply}</div></section></article>",
+}
+FIELD_WORDS = dict(TITLE=6, SHORT=15, ONE=50, TWO=60, LONG=200, name=3, reply=30, rant=200)
+
 
 def extracted(spark, rows, **options) -> list[tuple]:
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
@@ -81,6 +122,45 @@ def test_a_template_goes_although_no_markup_gives_it_away(spark, group_bytes):
     assert sorted(extracted(spark, rows, group_bytes=group_bytes)) == expected
 
 
+@pytest.mark.parametrize("pages", [1, 3, 30])
+def test_the_whole_article_and_nothing_else_in_many_layouts(spark, pages):
+    random, rows, expected = Random(pages), [], []
+    layouts = LAYOUTS | (LAYOUTS_THAT_NEED_REPEATS if pages == 30 else {})
+    for host, layout in layouts.items():
+        menu = "".join(f"<a href=/>{prose(random, 1)}</a> " for _ in range(6))
+        template = dict(menu=menu, site=prose(random, 2), legal=prose(random, 14))
+        for _ in range(pages):
+            fields = {name: prose(random, count) for name, count in FIELD_WORDS.items()}
+            article = (fields[name] for name in re.findall(r"{([A-Z]+)}", layout))
+            rows.append((len(rows), f"//{host}", layout.format(**template, **fields)))
+            expected.append((*rows[-1][:2], "\n\n".join(article)))
+    assert sorted(extracted(spark, rows)) == expected
+
+
+def test_a_body_under_many_headlines_stays_and_a_boxed_advert_goes(spark):
+    random, rows, expected = Random(3), [], []
+    bodies, adverts = ([prose(random, count) for _ in range(3)] for count in (60, 12))
+    for number in range(30):
+        title, body, advert = prose(random, 6), bodies[number % 3], adverts[number // 10]
+        boxes = f"<div class=b><p>{body}</div><div class=k><p>{advert}</div>"
+        rows.append((number, "//a.example", f"<article><h1>{title}</h1>{boxes}</article>"))
+        expected.append(f"{title}\n\n{body}")
+    assert [row[2] for row in sorted(extracted(spark, rows))] == expected
+
+
+def test_any_tag_soup_gives_some_of_its_blocks_in_page_order():
+    random = Random(4)
+    tags = "article main header form aside div section h1 h2 h3 p ul li td blockquote a".split()
+    pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    pieces += ["<a href=/>", "<div class=ad>", "<div class=post-header>", "<h2>Comments</h2>"]
+    for _ in range(3000):
+        soup = random.choices(pieces + ["{}"] * 20, k=random.randint(0, 50))
+        page = parse_page("".join(soup).format(*(prose(random, 4) for _ in soup)))
+        support = random.choices([1, 1, 2, 6, 10], k=len(page.blocks))
+        text, blocks = ArticleFinder(page).text(support, 10), (each.text for each in page.blocks)
+        assert not text or all(each in blocks for each in text.split("\n\n"))
+
+
 def test_repeats_count_only_within_a_host_and_near_copies_keep_their_text(spark):
     random = Random(2)
     shared, one, other = (prose(random, 40) for _ in range(3))
