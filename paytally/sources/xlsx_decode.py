@@ -10,9 +10,9 @@ import sys
 import zipfile
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 from typing import IO
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -30,6 +30,7 @@ _CELLS_PER_BATCH = 250_000
 _CHARACTERS_PER_BATCH = 1 << 24
 _OPEN_PAGES = 1024
 _CHUNK_BYTES = 1 << 16
+_INFLATE_ONCE_BYTES = 1 << 24
 _EMPTY = ("empty", None, None)
 _DAY_ZERO = datetime(1899, 12, 30)
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -149,8 +150,9 @@ class _Workbook:
 
     def rows(self, part: str) -> Iterator[tuple[int, list[tuple]]]:
         """The index and cells of each row that has a value."""
-        upcoming, merged, row_idx = sorted(self._merged_ranges(part), reverse=True), [], -1
-        for row in _children(self._archive.open(part), "*/{*}sheetData"):
+        reopen = self._opener(part)
+        upcoming, merged, row_idx = sorted(_merged_ranges(reopen()), reverse=True), [], -1
+        for row in _children(reopen(), "*/{*}sheetData"):
             row_idx = int(row.get("r", row_idx + 2)) - 1
             if not 0 <= row_idx < 1 << 30:
                 raise ValueError(f"{row_idx + 1} is no row number")
@@ -164,6 +166,13 @@ class _Workbook:
             if values:
                 yield row_idx, [values.get(column, _EMPTY) for column in range(max(values) + 1)]
 
+    def _opener(self, part: str) -> Callable[[], IO[bytes]]:
+        """Gives a part as often as it is called. Only a large one is inflated anew each time."""
+        size = self._archive.getinfo(part).file_size
+        if size > _INFLATE_ONCE_BYTES:
+            return partial(self._archive.open, part)
+        return partial(io.BytesIO, self._archive.open(part).read(size))
+
     def _values(self, row: ElementTree.Element) -> dict[int, tuple]:
         namespace = row.tag.removesuffix("row")
         values, column, value_tag = {}, -1, namespace + "v"
@@ -223,17 +232,18 @@ class _Workbook:
         formats = (int(xf.get("numFmtId", 0)) for xf in styles.iterfind("{*}cellXfs/{*}xf"))
         return {str(style) for style, number in enumerate(formats) if is_date.get(number)}
 
-    def _merged_ranges(self, part: str) -> set[tuple[int, int, int, int]]:
-        """Top, bottom, left and right of each merged range. They stand after the sheet's rows."""
-        found, window, stream = set(), "", self._archive.open(part)
-        while chunk := stream.read(_CHUNK_BYTES):
-            window = window[-100:] + chunk.decode("latin-1")
-            if "mergeCell" in window:
-                found.update(_MERGED_RANGE.findall(window))
-        return {
-            (int(top) - 1, int(end) - 1, _column_index(left), _column_index(right))
-            for left, top, right, end in found
-        }
+
+def _merged_ranges(stream: IO[bytes]) -> set[tuple[int, int, int, int]]:
+    """Top, bottom, left and right of each merged range. They stand after the sheet's rows."""
+    found, window = set(), ""
+    while chunk := stream.read(_CHUNK_BYTES):
+        window = window[-100:] + chunk.decode("latin-1")
+        if "mergeCell" in window:
+            found.update(_MERGED_RANGE.findall(window))
+    return {
+        (int(top) - 1, int(end) - 1, _column_index(left), _column_index(right))
+        for left, top, right, end in found
+    }
 
 
 def _children(stream: IO[bytes], path: str) -> Iterator[ElementTree.Element]:
