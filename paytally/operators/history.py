@@ -67,10 +67,10 @@ def divergence_streaks(results: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(results: DataFrame, calendar: DataFrame) -> DataFrame:
+def status_transitions(accounts: DataFrame, calendar: DataFrame) -> DataFrame:
     """How often employees move from each state to each other between successive audits."""
-    state = F.when(F.count("*") > 1, REPEATED).otherwise(F.max("status"))
-    accounts = lookup(results.groupBy(ACCOUNT).agg(state.alias("state")), calendar, INVOICE)
+    state = F.coalesce("status", F.lit(REPEATED)).alias("state")
+    states = lookup(accounts.select(*ACCOUNT, state), calendar, INVOICE)
 
     def move(from_state: Column, to_state: Column) -> Column:
         return F.struct(from_state.alias("from_state"), to_state.alias("to_state"))
@@ -81,7 +81,7 @@ def status_transitions(results: DataFrame, calendar: DataFrame) -> DataFrame:
     enters = F.when(is_new, move(F.lit(ABSENT), F.col("state")))
     same_origin = Window.partitionBy("fornecedor", "from_state")
     return (
-        accounts.select("fornecedor", F.array_compact(F.array(leaves, enters)).alias("made"))
+        states.select("fornecedor", F.array_compact(F.array(leaves, enters)).alias("made"))
         .select("fornecedor", F.inline("made"))
         .groupBy("fornecedor", "from_state", "to_state")
         .agg(F.count("*").alias("moves"))
@@ -90,18 +90,12 @@ def status_transitions(results: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def offsetting_differences(
-    results: DataFrame, calendar: DataFrame, tolerance: Decimal = TOLERANCE
+    accounts: DataFrame, calendar: DataFrame, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """Divergences that the next audit reverses, which points to timing and not to an error."""
-    open_difference = F.max(F.when(diverges(), F.col("diferenca")))
-    accounts = (
-        results.groupBy(ACCOUNT)
-        .agg(F.count("*").alias("rows"), open_difference.alias("diferenca"))
-        .where((F.col("rows") == 1) & F.col("diferenca").isNotNull())
-    )
     following = F.when(in_next_audit(), F.lead("diferenca").over(by_month()))
     return (
-        lookup(accounts, calendar, INVOICE)
+        lookup(accounts.where(diverges()), calendar, INVOICE)
         .select(*ACCOUNT, "next_ciclo", "diferenca", following.alias("next_diferenca"))
         .withColumn("residue", (F.col("diferenca") + F.col("next_diferenca")).cast(TOTAL))
         .where(within("residue", tolerance))

@@ -91,6 +91,26 @@ def classify(matched: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     )
 
 
+def classify_accounts(deductions: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """One row per account of ``deductions_of``, by a single aggregation and no join.
+
+    An account that the ledger lists more than once has no one ``diferenca`` and ``status``, so
+    both are null.
+    """
+    billed, invoiced, expected = F.col("billed"), F.col("invoiced"), F.col("expected")
+    status = classify_status(F.col("diferenca"), invoiced, expected, tolerance)
+    return (
+        deductions.groupBy(ACCOUNT)
+        .agg(
+            total("amount", where=billed).alias("invoiced"),
+            total("amount", where=~billed).alias("expected"),
+            (F.count_if(~billed) <= 1).alias("is_single"),
+        )
+        .withColumn("diferenca", F.when(F.col("is_single"), signed_difference(invoiced, expected)))
+        .select(*ACCOUNT, "diferenca", F.when(F.col("is_single"), status).alias("status"))
+    )
+
+
 def is_listed() -> Column:
     """Whether a result row comes from a ledger row, whatever its amounts."""
     return F.col("fatura_esperada").isNotNull()

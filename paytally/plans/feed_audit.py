@@ -41,6 +41,11 @@ class FeedAudit:
         one_sided = invoices.where(~F.col("audited"))
         return lookup(matched, one_sided, INVOICE, "anti").select(RESULT_COLUMNS)
 
+    @cached_property
+    def accounts(self) -> DataFrame:
+        """One row per account of all invoices: cheaper than grouping ``matched`` by account."""
+        return matching.classify_accounts(self._deductions, self.tolerance)
+
     @cached_property
     def calendar(self) -> DataFrame:
         """One row per audited invoice, placed among the audits of its employer and supplier.
@@ -55,11 +60,14 @@ class FeedAudit:
             F.lead("ciclo").over(months).alias("next_ciclo"),
         )
 
+    @cached_property
+    def _deductions(self) -> DataFrame:
+        return matching.deductions_of(self.lines, self.ledger)
+
     @cached_property
     def _invoices(self) -> DataFrame:
         two_sided = (F.max("billed") != F.min("billed")).alias("audited")
-        rows = matching.deductions_of(self.lines, self.ledger)
-        return stage(rows.groupBy(INVOICE).agg(two_sided))
+        return stage(self._deductions.groupBy(INVOICE).agg(two_sided))
 
 
 def reconcile(lines: DataFrame, ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:

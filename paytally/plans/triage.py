@@ -39,7 +39,7 @@ def divergence_causes(audit: FeedAudit) -> DataFrame:
     )
     repeats = feed_checks.duplicate_lives(lines).groupBy(ACCOUNT)
     beyond_repeats = single.join(repeats.agg(total("extra_desconto").alias("extra")), ACCOUNT)
-    pairs = history.offsetting_differences(results, audit.calendar, audit.tolerance)
+    pairs = history.offsetting_differences(audit.accounts, audit.calendar, audit.tolerance)
     return _first_fitting(
         cases,
         listed_twice=cases.where(F.col("rows") > 1),

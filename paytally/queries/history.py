@@ -17,13 +17,13 @@ def divergence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each supplier's employees move between statuses from one audit to the next."""
     audit = feed_audit(spark, data_dir)
-    return history.status_transitions(audit.matched, audit.calendar)
+    return history.status_transitions(audit.accounts, audit.calendar)
 
 
 def offsetting_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divergences that the next audit reverses."""
     audit = feed_audit(spark, data_dir)
-    return history.offsetting_differences(audit.matched, audit.calendar)
+    return history.offsetting_differences(audit.accounts, audit.calendar)
 
 
 def tolerated_drift(spark: SparkSession, data_dir: str) -> DataFrame:

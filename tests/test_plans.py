@@ -90,6 +90,13 @@ def test_the_results_read_each_feed_once_and_are_not_shuffled_again(spark, data_
     assert plan.count("FileScan") == 3 and plan.count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("query", [history.status_transitions, history.offsetting_differences])
+def test_accounts_are_followed_after_one_shuffle_by_account(spark, data_dir, query):
+    plan = executed_plan(query(spark, data_dir))
+    by_account = "".join(rf"{name}#\w+, " for name in ACCOUNT)
+    assert len(re.findall(rf"hashpartitioning\({by_account}", plan)) == 1 and "Outer" not in plan
+
+
 def test_sheet_results_are_joined_only_to_the_failures(spark, data_dir, nothing_is_small):
     plan = executed_plan(sheets.reconcile_all_suppliers(spark, data_dir))
     assert sorted(re.findall("Inner|FullOuter|LeftAnti", plan)) == ["FullOuter", "LeftAnti"]
