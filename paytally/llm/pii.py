@@ -22,21 +22,31 @@ from paytally.llm.arrays import as_objects
 from paytally.llm.tasks import map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "other_card", "other_phone", "url", "handle", "account", "secret")
+_OTHER_FORMS = ("other_email", "other_card", "other_phone")
+KINDS = (*BASE_KINDS, *_OTHER_FORMS, "url", "handle", "account", "secret")
 
 # Anchors, in lower case. A cue is a word that announces the value after it.
-_SCHEMES = ("http", "https", "ftp", "sftp", "ssh", "postgres", "postgresql", "mysql", "mongodb")
-_PHONE_CUES = ("tel", "phone", "telephone", "mobile", "fax")
-_ACCOUNT_CUES = ("iban", "account", "acct", "ssn", "cpf", "passport")
-_SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key")
-# Query parameters that make a URL personal.
-_PRIVATE_PARAMETERS = {"email", "phone", "user", "username", "session", "key", *_SECRET_CUES}
+_PHONE_CUES = "tel tél phone telephone téléphone telefon telefone teléfono mobile fax".split()
+_ACCOUNT_CUES = ("iban", "account", "acct", "ssn", "social security", "cpf", "passport")
+_SECRET_CUES = "token secret password passwd api_key api-key apikey access_key secret_key".split()
+# What people write for the signs of an address, to hide it from crawlers.
+_SPELLED_ATS, _SPELLED_DOTS = ("[at]", "(at)"), ("[dot]", "(dot)", " [dot] ", " (dot) ")
+# Words that may stand between a cue and its value, in this order.
+_FILLERS = ("number", "no", "nr", "id", "is")
+# Query parameters that make a URL personal: whole names, and endings.
+_PRIVATE_PARAMETERS = {"user", "username", "session", "key"}
+_PRIVATE_ENDINGS = ("email", "phone", *_SECRET_CUES)
 
 _DIGITS = frozenset(string.digits)
 _ALPHANUMERIC = _DIGITS | set(string.ascii_letters)
 _MAILBOX = _ALPHANUMERIC | set("._%+-")
 _LABEL = _ALPHANUMERIC | {"-"}
+# Only Latin letters: in scripts without spaces, nothing would tell where an address ends.
+_ACCENTED = frozenset(filter(str.isalpha, map(chr, range(0xC0, 0x250))))
+_ANY_LABEL = _LABEL | _ACCENTED
 _NAME = _ALPHANUMERIC | {"_"}
+_SCHEME = _ALPHANUMERIC | {"+"}
+_GAP = frozenset(string.whitespace + "_.:=#\"'")
 _DIALLED = _DIGITS | set(" ().-")
 _URL = _ALPHANUMERIC | set("-._~:/?#@!$&*+,;=%")
 _SECRET = _ALPHANUMERIC | set("-._~+/=@!#$%^*")
@@ -160,6 +170,22 @@ def _email(anchor: _Anchor) -> _Candidate:
     return (start, end, True) if start < anchor.start and "." in text[anchor.end : end] else None
 
 
+def _email_in_other_form(anchor: _Anchor) -> _Candidate:
+    """An address with accented letters, or one whose signs are spelled out."""
+    text, is_spelled = anchor.text, anchor.end - anchor.start > 1
+    start = before = anchor.start - (is_spelled and text.endswith(" ", 0, anchor.start))
+    while start > anchor.floor and (text[start - 1] in _MAILBOX or text[start - 1] in _ACCENTED):
+        start -= 1
+    at = end = anchor.end + (is_spelled and text.startswith(" ", anchor.end))
+    labels = 0
+    while text[at : at + 1] in _ANY_LABEL:
+        end, labels = _skip(text, at, _ANY_LABEL), labels + 1
+        at = end + next((len(dot) for dot in (".", *_SPELLED_DOTS) if text.startswith(dot, end)), 0)
+    if start >= before or labels < 2:
+        return None
+    return start, end, is_spelled or not text[start:end].isascii()
+
+
 def _ip(anchor: _Anchor) -> _Candidate:
     end = _skip_groups(anchor.text, anchor.start, _DIGITS, ".", most=4)
     parts = [part.lstrip("0") for part in anchor.text[anchor.start : end].split(".")]
@@ -205,11 +231,14 @@ def _phone_before_numbers(anchor: _Anchor) -> _Candidate:
 
 def _url(anchor: _Anchor) -> _Candidate:
     """A URL is personal if it names a user before its host, or has a private parameter."""
-    rest = anchor.text[anchor.end : _skip(anchor.text, anchor.end, _URL)].rstrip(".,;:!?*")
+    text, start = anchor.text, anchor.start
+    while start > anchor.floor and text[start - 1] in _SCHEME:
+        start -= 1
+    rest = text[anchor.end : _skip(text, anchor.end, _URL)].rstrip(".,;:!?*")
     address, _, query = rest.partition("?")
     names = {pair.partition("=")[0] for pair in query.split("&") if pair.partition("=")[2]}
-    is_personal = "@" in address.partition("/")[0] or bool(names & _PRIVATE_PARAMETERS)
-    return anchor.start, anchor.end + len(rest), is_personal
+    are_private = (name in _PRIVATE_PARAMETERS or name.endswith(_PRIVATE_ENDINGS) for name in names)
+    return start, anchor.end + len(rest), "@" in address.partition("/")[0] or any(are_private)
 
 
 def _handle(anchor: _Anchor) -> _Candidate:
@@ -222,14 +251,16 @@ def _handle(anchor: _Anchor) -> _Candidate:
 
 def _after_cue(anchor: _Anchor) -> int | None:
     """Where the value starts in ``account no. 123``, if the cue is a word of its own."""
-    text, at = anchor.text, _skip(anchor.text, anchor.end, " _")
+    text = anchor.text
     before, after = text[anchor.start - 1 : anchor.start], text[anchor.end : anchor.end + 1]
     if before.isalpha() or after.isalpha():
         return None
-    for filler in ("number", "no.", "no:", "no ", "nr"):
-        if text.startswith(filler, at):
-            return _skip(text, at + len(filler), " .:=#")
-    return _skip(text, at, " .:=#")
+    at = _skip(text, anchor.end, _GAP)
+    for filler in _FILLERS:
+        end = at + len(filler)
+        if text.startswith(filler, at) and text[end : end + 1] in _GAP:
+            at = _skip(text, end, _GAP)
+    return at
 
 
 def _local_phone(anchor: _Anchor) -> _Candidate:
@@ -245,6 +276,8 @@ def _account(anchor: _Anchor) -> _Candidate:
     if iban := _leading_iban(anchor.text[start : start + 43]):
         return start, start + len(iban), True
     end = _skip_groups(anchor.text, start, _ALPHANUMERIC, ".-/")
+    if end - start < 6 and anchor.text[start:end].isdigit():
+        end = _skip_groups(anchor.text, start, _DIGITS, " ")
     has_checksum = anchor.text.startswith("iban", anchor.start)
     return start, end, not has_checksum and 6 <= len(_digits(anchor.text[start:end])) <= 20
 
@@ -264,7 +297,15 @@ def _secret(anchor: _Anchor) -> _Candidate:
     start = _skip(anchor.text, anchor.end, " :=\"'")
     if not {":", "="} & set(anchor.text[anchor.end : start]):
         return None
-    value = anchor.text[start : _skip(anchor.text, start, _SECRET)].rstrip(".")
+    return _secret_at(anchor.text, start)
+
+
+def _bearer_token(anchor: _Anchor) -> _Candidate:
+    return _secret_at(anchor.text, anchor.end)
+
+
+def _secret_at(text: str, start: int) -> _Candidate:
+    value = text[start : _skip(text, start, _SECRET)].rstrip(".")
     return start, start + len(value), len(value) >= 8 and not _DIGITS.isdisjoint(value)
 
 
@@ -273,11 +314,13 @@ _PARSERS = (
     ("ip", string.digits, _ip),
     ("card", string.digits, _card),
     ("phone", "+", _phone),
+    ("other_email", ["@", *_SPELLED_ATS], _email_in_other_form),
     ("other_card", string.digits, _card_among_numbers),
     ("other_phone", "+", _phone_before_numbers),
     ("other_phone", _PHONE_CUES, _local_phone),
-    ("url", [f"{scheme}://" for scheme in _SCHEMES], _url),
+    ("url", ["://"], _url),
     ("handle", "@", _handle),
     ("account", _ACCOUNT_CUES, _account),
     ("secret", _SECRET_CUES, _secret),
+    ("secret", ["bearer "], _bearer_token),
 )

@@ -51,6 +51,20 @@ def test_base_kinds_equal_the_regular_expressions():
 @pytest.mark.parametrize(
     "kind, text",
     [
+        ("other_email", "write to «josé@example.com»."),
+        ("other_email", "(«ann@münchen.example»)"),
+        ("other_email", "or «ann.b [at] mail.example [dot] com», please"),
+        ("other_email", "«ann(AT)example(dot)com»"),
+        ("other_phone", '{"phone": "«555-555-0100»"}'),
+        ("other_phone", "Téléphone :\n«01 99 00 12 34»"),
+        ("url", "at «redis://:pw@host:6379»"),
+        ("url", "«https://example.com/a?access_token=abc»"),
+        ("account", '"iban": "«GB82 WEST 1234 5698 7654 32»"'),
+        ("account", '{"account_id": «12345678»}'),
+        ("account", "my account number is «12345678» 2 days on"),
+        ("account", "Social Security Number:\t«000 12 3456»"),
+        ("secret", "Authorization: Bearer «0123456789abcdef»"),
+        ("secret", "SECRET_KEY=«0123456789abcdef»"),
         ("other_card", "10.0.0.1 «4111111111111111» paid"),
         ("other_phone", "«+1 (555) 555-0100» 192.168.100.200"),
         ("other_phone", "Tel: «(555) 555-0100»."),
@@ -74,6 +88,7 @@ def test_further_kinds(kind, text):
         "Licensed under https://example.org/licenses/2.0?lang=en, version 2.0.",
         "The hotel 1234567 has an account of 12 rooms; the secret: patience.",
         "IBAN GB83 WEST 1234 5698 7654 32",
+        "The bearer of news; we meet (at) noon. The account is 12 years old, the phone no older.",
         "5 @ 3.50, use @cache(1) or mail @example.com",
     ],
 )
@@ -81,7 +96,10 @@ def test_harmless_texts_are_left_alone(text):
     assert Scanner().find(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1", "token=", "http://", "iban ", "tel 1 "])
+@pytest.mark.parametrize(
+    "unit",
+    ["1", "1.", "a@", "é@é.", "a [at] ", "+1", "token=", "http://", "iban ", "ssn 1 ", "tel 1 "],
+)
 def test_long_runs_of_anchors_take_linear_time(unit):
     assert Scanner().find(unit * 50_000 + " ann@example.com")[0].kind == "email"
 
