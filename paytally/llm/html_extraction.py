@@ -47,19 +47,30 @@ def extract_main_text(
     rows = pages.select(
         "page_id", "url", valid_text("html").alias("html"), F.xxhash64(host).alias("host")
     )
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD_BYTES
-    hosts = rows.groupBy(F.col("host").alias("key")).agg(
-        F.ceil(F.sum(size) / group_bytes).alias("parts")
-    )
-    large = broadcast_if_small(stage(hosts.where(F.col("parts") > 1)))
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), "parts")
-    grouped = attach(rows, F.col("host"), large, ["parts"]).select(
-        "page_id", "url", "html", F.xxhash64("host", part).alias("group")
-    )
+    grouped = _deal_into_groups(rows, group_bytes)
     schema = grouped.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
     return map_groups(grouped, "group", partial(_extract, min_tokens=min_repeat_tokens), schema)
 
 
+def _deal_into_groups(rows: DataFrame, group_bytes: int) -> DataFrame:
+    """Put ``group`` in place of ``host``: the whole host, or a random part of a large one."""
+    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD_BYTES
+    rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
+    is_heap = (F.sum(size) - F.max(size) > group_bytes).alias("is_heap")
+    lots = stage(rows.groupBy("host", "lot").agg(F.sum(size).alias("bytes"), is_heap))
+    if not (heaps := lots.where("is_heap").select("lot")).isEmpty():
+        # Only serial numbers part equal rows. Stored, they stay the same if a task is run again.
+        heaps, serial = broadcast_if_small(heaps), F.xxhash64(F.monotonically_increasing_id())
+        numbered = stage(rows.join(heaps, "lot", "semi").withColumn("lot", serial))
+        rows = rows.join(heaps, "lot", "anti").unionByName(numbered)
+
+    parts = F.ceil(F.sum("bytes") / group_bytes).alias("parts")
+    hosts = lots.groupBy(F.col("host").alias("key")).agg(parts)
+    large = broadcast_if_small(stage(hosts.where(F.col("parts") > 1)))
+    group = F.xxhash64("host", F.pmod("lot", "parts")).alias("group")
+    return attach(rows, F.col("host"), large, ["parts"]).select("page_id", "url", "html", group)
+
+
 def _extract(group: pa.RecordBatch, min_tokens: int) -> pa.RecordBatch:
     html = group["html"].fill_null("").dictionary_encode()
     pages = list(map(parse_page, as_objects(html.dictionary)))

@@ -9,7 +9,7 @@ import pytest
 
 from paytally.llm.html_article import ArticleFinder
 from paytally.llm.html_blocks import parse_page
-from paytally.llm.html_extraction import extract_main_text
+from paytally.llm.html_extraction import _deal_into_groups, extract_main_text
 from paytally.llm.suffix_array import repeat_support, suffix_array
 from tests.llm.corpus import prose, with_clashes
 
@@ -148,6 +148,15 @@ def test_a_body_under_many_headlines_stays_and_a_boxed_advert_goes(spark):
     assert [row[2] for row in sorted(extracted(spark, rows))] == expected
 
 
+def test_a_heap_of_equal_rows_is_dealt_into_bounded_groups(spark):
+    rows = [(None, "//a.example", "<p>again", 1)] * 2000
+    rows += [(number, "//a.example", "<p>other", 1) for number in range(1000)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, host bigint")
+    dealt = _deal_into_groups(pages, group_bytes=30_000).collect()
+    assert Counter(row[:3] for row in dealt) == Counter(row[:3] for row in rows)
+    assert max(Counter(row.group for row in dealt).values()) < 200
+
+
 def test_any_tag_soup_gives_some_of_its_blocks_in_page_order():
     random = Random(4)
     tags = "article main header form aside div section h1 h2 h3 p ul li td blockquote a".split()
