@@ -2,25 +2,38 @@
 
 The pages of a host are concatenated as streams of markup and word tokens. A suffix array over that
 stream finds the long substrings that occur on different pages. Blocks that such substrings cover
-are the site's template; the unique runs between them show where the article is.
+are the site's template; the unique runs between them show where the article is. A host too large
+for one suffix array is dealt into groups, whose repeats ``window_counts`` counts over all of them.
 
 Repeats alone cannot tell a reader's comment or a one-off advert from the article, nor help on a
 host with a single page. So ``html_article`` weighs them together with the page's own markup.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.arrays import as_objects, offsets_of, owners_of, split_words
+from paytally.llm.arrays import (
+    as_objects,
+    extend_hashes,
+    hash_strings,
+    offsets_of,
+    owners_of,
+    split_words,
+)
 from paytally.llm.frames import attach, broadcast_if_small
 from paytally.llm.html_article import ArticleFinder
 from paytally.llm.html_blocks import Page, parse_page
-from paytally.llm.suffix_array import repeat_support
+from paytally.llm.suffix_array import count_owners, most_covering, number_windows
 from paytally.llm.tasks import map_groups, valid_text
+from paytally.llm.window_counts import PACKED_WINDOWS, Group, count_pages, pack_windows
+from paytally.operators.skew import spread
 from paytally.sources.workspace import stage
 
 MIN_REPEAT_TOKENS = 8
@@ -38,10 +51,11 @@ def extract_main_text(
     """``page_id``, ``url`` and the article's ``text`` for each row of ``page_id, url, html``.
 
     Blocks are joined by empty lines. A host of more than ``group_bytes`` is dealt at random into
-    groups of about that size, each with a suffix array of its own; a template shows in each of
-    them alike. Copies of a page count as one page, so they keep their text, and repeated rows are
-    returned as often as they came. Null or empty html gives an empty text, and long html is read
-    whole. Pages without a url form one host. Other columns are ignored.
+    groups of about that size, each with a suffix array of its own. Repeats and pages are counted
+    over the whole host, so the texts do not depend on ``group_bytes``. Copies of a page count as
+    one page, so they keep their text, and repeated rows are returned as often as they came. Null
+    or empty html gives an empty text, and long html is read whole. Pages without a url form one
+    host. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST, 1))
     rows = pages.select(
@@ -49,11 +63,20 @@ def extract_main_text(
     )
     grouped = _deal_into_groups(rows, group_bytes)
     schema = grouped.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
-    return map_groups(grouped, "group", partial(_extract, min_tokens=min_repeat_tokens), schema)
+    whole, dealt = grouped.where("parts IS NULL"), grouped.where("parts IS NOT NULL")
+    extract, pack = (partial(each, min_tokens=min_repeat_tokens) for each in (_extract, _pack))
+    counts = count_pages(map_groups(dealt, "group", pack, PACKED_WINDOWS))
+
+    def extract_part(group: pa.Table, counted: pa.Table) -> pa.Table:
+        return pa.table(extract(pa.concat_batches(group.to_batches()), counts=counted))
+
+    parts = spread(dealt, "group").groupBy("group").cogroup(counts.groupBy("group"))
+    of_small_hosts = map_groups(whole, "group", extract, schema)
+    return parts.applyInArrow(extract_part, schema).unionByName(of_small_hosts)
 
 
 def _deal_into_groups(rows: DataFrame, group_bytes: int) -> DataFrame:
-    """Put ``group`` in place of ``host``: the whole host, or a random part of a large one."""
+    """Add ``group``: the whole host, or a random one of the ``parts`` that only large ones have."""
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD_BYTES
     rows = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
     is_heap = (F.sum(size) - F.max(size) > group_bytes).alias("is_heap")
@@ -68,39 +91,96 @@ def _deal_into_groups(rows: DataFrame, group_bytes: int) -> DataFrame:
     hosts = lots.groupBy(F.col("host").alias("key")).agg(parts)
     large = broadcast_if_small(stage(hosts.where(F.col("parts") > 1)))
     group = F.xxhash64("host", F.pmod("lot", "parts")).alias("group")
-    return attach(rows, F.col("host"), large, ["parts"]).select("page_id", "url", "html", group)
+    rows = attach(rows, F.col("host"), large, ["parts"])
+    return rows.select("page_id", "url", "html", group, "host", "parts")
+
 
+def _pack(group: pa.RecordBatch, min_tokens: int) -> pa.RecordBatch:
+    stream = _Stream(group, min_tokens)
+    (hashes, pages), numbers = stream.windows(), stream.window_numbers()
+    return pack_windows(stream.group, numbers, hashes, pages, stream.identities, stream.scopes)
 
-def _extract(group: pa.RecordBatch, min_tokens: int) -> pa.RecordBatch:
-    html = group["html"].fill_null("").dictionary_encode()
-    pages = list(map(parse_page, as_objects(html.dictionary)))
-    finders = list(map(ArticleFinder, pages))
-    numbers: dict[tuple[str, ...], int] = {}
-    identities = [numbers.setdefault(finder.identity(), len(numbers)) for finder in finders]
-    supports = _block_supports(pages, np.array(identities), min_tokens)
-    texts = [finder.text(support, len(numbers)) for finder, support in zip(finders, supports)]
+
+def _extract(
+    group: pa.RecordBatch, min_tokens: int, counts: pa.Table | None = None
+) -> pa.RecordBatch:
+    stream = _Stream(group, min_tokens)
+    (of_host,) = stream.own_supports() if counts is None else stream.supports_from(counts)
+    texts = [finder.text(*counted) for finder, counted in zip(stream.finders, of_host)]
     named = group.select(["page_id", "url"])
-    return named.append_column("text", pa.array(texts).take(html.indices))
-
-
-def _block_supports(pages: list[Page], identities: np.ndarray, min_tokens: int) -> list[list[int]]:
-    """Per page and block, the number of different pages on which most of the block occurs."""
-    blocks = [block for page in pages for block in page.blocks]
-    if not blocks:
-        return [[] for _ in pages]
-    words = split_words(pa.array([block.text for block in blocks]))
-    labels = pa.array([block.element.label for block in blocks]).dictionary_encode()
-    # Its tag opens each block, as often as a short block needs to be a long substring by itself.
-    counts = np.diff(words.offsets)
-    tags = np.maximum(min_tokens - counts, 1)
-    markup = np.repeat(labels.indices.to_numpy() + len(words.distinct), tags)
-    stream = np.insert(words.codes, np.repeat(words.offsets[:-1], tags), markup)
-    first_blocks = offsets_of([len(page.blocks) for page in pages])
-    page_offsets = offsets_of(counts + tags)[first_blocks]
-    stream = np.insert(stream, page_offsets[1:], stream.max() + 1 + np.arange(len(pages)))
-    owners = np.repeat(identities, np.diff(page_offsets) + 1)
-
-    of_words = repeat_support(stream, owners, min_tokens)[stream < len(words.distinct)]
-    ordered = np.sort(owners_of(counts) << 32 | of_words) & 0xFFFFFFFF
-    of_blocks = ordered[words.offsets[:-1] + (counts * (1 - _COVERED_SHARE)).astype(int)]
-    return [part.tolist() for part in np.split(of_blocks, first_blocks[1:-1])]
+    return named.append_column("text", pa.array(texts).take(stream.page_of_row))
+
+
+class _Stream:
+    """The different pages of a group end to end, as tokens for their markup and their words.
+
+    Supports are given per scope and page: for each block the number of the scope's pages on which
+    most of it occurs, and the number of all of the scope's pages.
+    """
+
+    def __init__(self, group: pa.RecordBatch, min_tokens: int) -> None:
+        self.group = Group(*(group[name][0].as_py() for name in Group._fields))
+        html = group["html"].fill_null("").dictionary_encode()
+        pages, self.page_of_row = list(map(parse_page, as_objects(html.dictionary))), html.indices
+        self.finders = list(map(ArticleFinder, pages))
+        contents = ["\n".join(finder.identity()) for finder in self.finders]
+        self.identities = hash_strings(pa.array(contents)).view(np.int64)
+        self.scopes = np.full((len(pages), 1), self.group.host)
+        self._length = min_tokens
+        self._concatenate(pages)
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's hash and page. Last comes an empty one per page, which counts the pages."""
+        tokens = np.concatenate([hash_strings(self._words), ~hash_strings(self._labels)])
+        hashes = tokens = np.pad(tokens, (0, len(self.finders)))[self._tokens]
+        for step in range(1, self._length):
+            hashes = extend_hashes(hashes, np.roll(tokens, -step))
+        pages = np.append(self._pages[self._starts], np.arange(len(self.finders)))
+        return np.pad(hashes[self._starts], (0, len(self.finders))), pages
+
+    def window_numbers(self) -> np.ndarray:
+        """For each of ``windows``, its interval in the suffix array, from 1; 0 if it is empty."""
+        numbers = number_windows(self._tokens, self._length)[self._starts] + 1
+        return np.pad(numbers, (0, len(self.finders)))
+
+    def own_supports(self) -> Iterator[list[tuple[list[int], int]]]:
+        """The supports in a group that is a whole host, from its suffix array."""
+        distinct, owners = np.unique(self.identities, return_inverse=True)
+        starting = count_owners(number_windows(self._tokens, self._length), owners[self._pages])
+        yield self._of_blocks(starting, np.full(len(owners), len(distinct)))
+
+    def supports_from(self, counts: pa.Table) -> Iterator[list[tuple[list[int], int]]]:
+        """The supports in a part of a host, from its rows of ``count_pages``."""
+        hashes, pages = self.windows()
+        for scope in self.scopes.T:
+            places = pc.index_in(self.group.keys(hashes, scope[pages]), counts["key"])
+            found = counts["pages"].take(places).fill_null(1).to_numpy()
+            starting = np.ones(len(self._tokens), np.int64)
+            starting[self._starts], totals = np.split(found, [len(self._starts)])
+            yield self._of_blocks(starting, totals)
+
+    def _concatenate(self, pages: list[Page]) -> None:
+        blocks = [block for page in pages for block in page.blocks]
+        words = split_words(pa.array([block.text for block in blocks], pa.string()))
+        labels = pa.array([each.element.label for each in blocks], pa.string()).dictionary_encode()
+        self._words, self._labels = words.distinct, labels.dictionary
+        # Its tag opens each block, as often as a short one needs to be a long substring by itself.
+        self._counts = np.diff(words.offsets)
+        tags = np.maximum(self._length - self._counts, 1)
+        markup = np.repeat(labels.indices.to_numpy() + len(self._words), tags)
+        stream = np.insert(words.codes, np.repeat(words.offsets[:-1], tags), markup)
+        self._first_blocks = offsets_of([len(page.blocks) for page in pages])
+        page_offsets = offsets_of(self._counts + tags)[self._first_blocks]
+        ends = len(self._words) + len(self._labels) + np.arange(len(pages))
+        self._tokens = np.insert(stream, page_offsets[1:], ends)
+        self._pages = owners_of(np.diff(page_offsets) + 1)
+        last_starts = page_offsets[1:] + np.arange(len(pages)) - self._length
+        self._starts = np.flatnonzero(np.arange(len(self._tokens)) <= last_starts[self._pages])
+
+    def _of_blocks(self, starting: np.ndarray, totals: np.ndarray) -> list[tuple[list[int], int]]:
+        of_words = most_covering(starting, self._length)[self._tokens < len(self._words)]
+        ordered = np.sort(owners_of(self._counts) << 32 | of_words) & 0xFFFFFFFF
+        uncovered = (self._counts * (1 - _COVERED_SHARE)).astype(int)
+        of_blocks = ordered[offsets_of(self._counts)[:-1] + uncovered].tolist()
+        of_pages = (of_blocks[first:end] for first, end in pairwise(self._first_blocks))
+        return list(zip(of_pages, totals.tolist()))

@@ -28,11 +28,24 @@ def repeat_support(tokens: np.ndarray, owners: np.ndarray, length: int) -> np.nd
 
     Each text has to end in a token of its own, so that no match runs on into the next.
     """
+    return most_covering(count_owners(number_windows(tokens, length), owners), length)
+
+
+def number_windows(tokens: np.ndarray, length: int) -> np.ndarray:
+    """Per token, a number that is equal wherever the same ``length`` tokens start."""
     order, differs = suffix_array(tokens, length)
-    intervals = np.cumsum(differs) - 1
-    sharing = np.bincount(sorted_distinct(intervals << 32 | owners[order]) >> 32)
-    starting = np.empty(len(tokens), np.int32)
-    starting[order] = sharing[intervals]
+    numbers = np.empty(len(tokens), np.int64)
+    numbers[order] = np.cumsum(differs) - 1
+    return numbers
+
+
+def count_owners(windows: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Per occurrence of a numbered window, how many different owners have that window."""
+    return np.bincount(sorted_distinct(windows << 32 | owners) >> 32)[windows]
+
+
+def most_covering(starting: np.ndarray, length: int) -> np.ndarray:
+    """Per token, the greatest count among the windows of ``length`` that cover it."""
     support = starting.copy()
     for back in range(1, length):
         np.maximum(support[back:], starting[:-back], out=support[back:])

@@ -148,6 +148,25 @@ def test_a_body_under_many_headlines_stays_and_a_boxed_advert_goes(spark):
     assert [row[2] for row in sorted(extracted(spark, rows))] == expected
 
 
+@pytest.mark.parametrize("group_bytes", [1, 4000, 1 << 30])
+def test_repeats_count_over_the_whole_host_however_it_is_dealt(spark, group_bytes):
+    random, rows, expected = Random(5), [], []
+    advert, rare, legal = (prose(random, 25) for _ in range(3))
+    for number in range(50):
+        title, one = prose(random, 5), prose(random, 40)
+        # Five pages make a box an advert. Four do not, however often they are copied.
+        box = advert if number < 5 else rare if number < 9 else ""
+        html = f"<article><h1>{title}</h1><p>{one}<div class=k>{box}</div><p>{legal} page {number}"
+        for copy in range(3 if box else 1):
+            rows.append((len(rows), "//a.example", f"<nav>visit {copy}</nav>{html}"))
+            expected.append("\n\n".join([title, one, rare] if box == rare else [title, one]))
+    others = {None: "", "": "", f"<article><p>own<div class=k>{advert}": f"own\n\n{advert}"}
+    for html, text in others.items():
+        rows.append((len(rows), "//b.example", html))
+        expected.append(text)
+    assert [row[2] for row in sorted(extracted(spark, rows, group_bytes=group_bytes))] == expected
+
+
 def test_a_heap_of_equal_rows_is_dealt_into_bounded_groups(spark):
     rows = [(None, "//a.example", "<p>again", 1)] * 2000
     rows += [(number, "//a.example", "<p>other", 1) for number in range(1000)]
