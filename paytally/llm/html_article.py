@@ -7,12 +7,13 @@ from itertools import accumulate
 
 from paytally.llm.html_blocks import Element, Page
 
-# Articles quote one another, so within one a block is template only if most pages have it.
+# Articles quote one another, so within one a block is template only if most pages have it: those
+# of the host, or of one of its sections.
 _TEMPLATE_SHARE = 0.6
 # Many pages have no comments, so the heading over them need not be on most.
 _APPENDIX_SHARE = 0.2
 # On fewer pages than these, a repeat may be a near copy, and cannot overrule the markup.
-_SURE_TEMPLATE_PAGES = 5
+SURE_TEMPLATE_PAGES = 5
 _CORE_SHARE = 0.2
 _MAX_LEAD_BLOCKS = 3
 # Headings over comments and reading tips, in English, German, French, Spanish and Portuguese.
@@ -22,6 +23,9 @@ _APPENDIX_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# Per block on how many of some pages it occurs, and how many these pages are.
+Support = tuple[list[int], int]
+
 
 class ArticleFinder:
     """Narrows one page down to its article. Blocks are named by their numbers.
@@ -31,7 +35,7 @@ class ArticleFinder:
     """
 
     def __init__(self, page: Page) -> None:
-        self._blocks = page.blocks
+        self._blocks, self._language = page.blocks, page.language
         self._visible = self._without_sections(self._outside_chrome(page), self._names_an_appendix)
         self._open, self._is_declared = self._visible, False
         for elements in (page.mains, self._with_best_headings(page.articles)):
@@ -44,14 +48,32 @@ class ArticleFinder:
         """What copies of the page have in common."""
         return tuple(self._blocks[at].text for at in self._open)
 
-    def text(self, support: list[int], pages: int) -> str:
-        """The article, given on how many of the group's ``pages`` each block occurs."""
-        template = max(_SURE_TEMPLATE_PAGES if self._is_declared else 2, _TEMPLATE_SHARE * pages)
+    def template(self) -> str:
+        """What pages of one template have in common: a language, and the boxes around the text."""
+        weights = self._weights(self._prose(self._open), [1] * len(self._blocks))
+        boxes = _with_ancestors(box for box, _ in weights.most_common(1))
+        return "\n".join([self._language, *sorted({box.label for box in boxes})])
+
+    def candidates(self) -> list[int]:
+        """The blocks that the markup does not rule out."""
+        return self._open
+
+    def text(self, support: list[int], pages: int, sections: Iterable[Support] = ()) -> str:
+        """The article, given on how many of the host's ``pages`` each block occurs.
+
+        ``sections`` has the same two figures for each part of the host that the page is in.
+        """
+        template = max(SURE_TEMPLATE_PAGES if self._is_declared else 2, _TEMPLATE_SHARE * pages)
         body = self._without_repeated_appendices(support, pages)
         own = [at for at in body if support[at] < template]
-        may_be_a_copy = self._is_declared or pages < _SURE_TEMPLATE_PAGES
+        may_be_a_copy = self._is_declared or pages < SURE_TEMPLATE_PAGES
         if may_be_a_copy and not self._prose(own):
             own = body
+        for in_section, size in sections:
+            rest = [at for at in own if not _is_section_template(in_section[at], size, support[at])]
+            # If no prose is left, the section is made of near copies.
+            if self._prose(rest):
+                own = rest
         if not self._is_declared:
             own = self._around_unique_runs(own, support)
         own = self._without_inserts(own, support)
@@ -191,7 +213,7 @@ class ArticleFinder:
             parts = [element] if element.box is body else [element, element.box]
             return all(part.label in usual or part.label == part.tag != "div" for part in parts)
 
-        return [at for at in own if support[at] < _SURE_TEMPLATE_PAGES or is_usual(at)]
+        return [at for at in own if support[at] < SURE_TEMPLATE_PAGES or is_usual(at)]
 
     def _heading_before(self, own: list[int]) -> list[int]:
         """The heading right before the blocks, if there is one and they do not start with one."""
@@ -235,6 +257,12 @@ class ArticleFinder:
         return lambda element: sums[element.end] - sums[element.first]
 
 
+def _is_section_template(in_section: int, size: int, in_host: int) -> bool:
+    """A passage that is quoted all over the host may be on most of a small section by chance."""
+    belongs_here = 2 * in_section >= in_host or in_section == size
+    return belongs_here and in_section >= max(SURE_TEMPLATE_PAGES, _TEMPLATE_SHARE * size)
+
+
 def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     found = set()
     for element in elements:

@@ -115,6 +115,7 @@ class Page:
     articles: list[Element] = field(default_factory=list)
     mains: list[Element] = field(default_factory=list)
     chrome: list[Element] = field(default_factory=list)
+    language: str = ""
 
 
 def parse_page(html: str) -> Page:
@@ -141,6 +142,8 @@ class _BlockParser(HTMLParser):
             elif tag == "hr":
                 self._end_block()
             return
+        if tag == "html" and not self.page.language:
+            self.page.language = (dict(attrs).get("lang") or "").lower()
         words, is_hidden = _read_attributes(attrs) if attrs else ([], False)
         is_named = not (tag in ("html", "body") or self._open["pre"])
         is_chrome = is_named and not _CHROME_WORDS.isdisjoint(words)

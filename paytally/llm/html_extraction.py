@@ -9,7 +9,7 @@ Repeats alone cannot tell a reader's comment or a one-off advert from the articl
 host with a single page. So ``html_article`` weighs them together with the page's own markup.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -28,7 +28,7 @@ from paytally.llm.arrays import (
     split_words,
 )
 from paytally.llm.frames import attach, broadcast_if_small
-from paytally.llm.html_article import ArticleFinder
+from paytally.llm.html_article import SURE_TEMPLATE_PAGES, ArticleFinder, Support
 from paytally.llm.html_blocks import Page, parse_page
 from paytally.llm.suffix_array import count_owners, most_covering, number_windows
 from paytally.llm.tasks import map_groups, valid_text
@@ -40,6 +40,7 @@ MIN_REPEAT_TOKENS = 8
 GROUP_BYTES = 1 << 21
 
 _HOST = r"\A\s*(?:[^/:]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_FIRST_FOLDER = _HOST + r"[^/?#]*(?:/([^/?#]*)/)?"
 _PAGE_OVERHEAD_BYTES = 256
 # A block counts as repeated on as many pages as this share of its tokens is.
 _COVERED_SHARE = 0.7
@@ -56,16 +57,21 @@ def extract_main_text(
     one page, so they keep their text, and repeated rows are returned as often as they came. Null
     or empty html gives an empty text, and long html is read whole. Pages without a url form one
     host. Other columns are ignored.
+
+    What most pages of a section have is template too. A section is the pages of a host under one
+    first folder, or those with one declared language and the same boxes around their text.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST, 1))
+    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    host = F.lower(F.regexp_extract(url, _HOST, 1))
     rows = pages.select(
         "page_id", "url", valid_text("html").alias("html"), F.xxhash64(host).alias("host")
     )
-    grouped = _deal_into_groups(rows, group_bytes)
+    folder = F.xxhash64("host", F.regexp_extract(url, _FIRST_FOLDER, 2))
+    grouped = _deal_into_groups(rows, group_bytes).withColumn("folder", folder)
     schema = grouped.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
     whole, dealt = grouped.where("parts IS NULL"), grouped.where("parts IS NOT NULL")
     extract, pack = (partial(each, min_tokens=min_repeat_tokens) for each in (_extract, _pack))
-    counts = count_pages(map_groups(dealt, "group", pack, PACKED_WINDOWS))
+    counts = count_pages(map_groups(dealt, "group", pack, PACKED_WINDOWS), SURE_TEMPLATE_PAGES)
 
     def extract_part(group: pa.Table, counted: pa.Table) -> pa.Table:
         return pa.table(extract(pa.concat_batches(group.to_batches()), counts=counted))
@@ -97,16 +103,19 @@ def _deal_into_groups(rows: DataFrame, group_bytes: int) -> DataFrame:
 
 def _pack(group: pa.RecordBatch, min_tokens: int) -> pa.RecordBatch:
     stream = _Stream(group, min_tokens)
-    (hashes, pages), numbers = stream.windows(), stream.window_numbers()
-    return pack_windows(stream.group, numbers, hashes, pages, stream.identities, stream.scopes)
+    scopes = [each for of_page in stream.scopes.tolist() for each in (of_page[:1], of_page)]
+    pages, identities = 2 * stream.window_pages + stream.in_content, stream.identities.repeat(2)
+    numbers, hashes = stream.window_numbers(), stream.window_hashes()
+    return pack_windows(stream.group, numbers, hashes, pages, identities, scopes)
 
 
 def _extract(
     group: pa.RecordBatch, min_tokens: int, counts: pa.Table | None = None
 ) -> pa.RecordBatch:
     stream = _Stream(group, min_tokens)
-    (of_host,) = stream.own_supports() if counts is None else stream.supports_from(counts)
-    texts = [finder.text(*counted) for finder, counted in zip(stream.finders, of_host)]
+    supports = stream.own_supports() if counts is None else stream.supports_from(counts)
+    pages = zip(stream.finders, *supports)
+    texts = [finder.text(*of_host, sections) for finder, of_host, *sections in pages]
     named = group.select(["page_id", "url"])
     return named.append_column("text", pa.array(texts).take(stream.page_of_row))
 
@@ -114,50 +123,69 @@ def _extract(
 class _Stream:
     """The different pages of a group end to end, as tokens for their markup and their words.
 
-    Supports are given per scope and page: for each block the number of the scope's pages on which
-    most of it occurs, and the number of all of the scope's pages.
+    Supports are given per scope and page. The scopes are the host, the folder and the template; in
+    the last two only windows ``in_content`` count. After all others comes an empty window for each
+    page, which counts the pages.
     """
 
     def __init__(self, group: pa.RecordBatch, min_tokens: int) -> None:
         self.group = Group(*(group[name][0].as_py() for name in Group._fields))
         html = group["html"].fill_null("").dictionary_encode()
-        pages, self.page_of_row = list(map(parse_page, as_objects(html.dictionary))), html.indices
+        parsed = list(map(parse_page, as_objects(html.dictionary)))
+        places: dict[tuple[int, int], int] = {}
+        rows = zip(as_objects(html.indices), as_objects(group["folder"]))
+        self.page_of_row = [places.setdefault(row, len(places)) for row in rows]
+        pages = [parsed[number] for number, _ in places]
         self.finders = list(map(ArticleFinder, pages))
         contents = ["\n".join(finder.identity()) for finder in self.finders]
         self.identities = hash_strings(pa.array(contents)).view(np.int64)
-        self.scopes = np.full((len(pages), 1), self.group.host)
+        templates = hash_strings(pa.array([finder.template() for finder in self.finders]))
+        hosts, folders = [self.group.host] * len(pages), [folder for _, folder in places]
+        self.scopes = np.column_stack([hosts, folders, templates.view(np.int64)])
         self._length = min_tokens
         self._concatenate(pages)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's hash and page. Last comes an empty one per page, which counts the pages."""
+    def window_hashes(self) -> np.ndarray:
+        """Each window's hash, which is the same in every group."""
         tokens = np.concatenate([hash_strings(self._words), ~hash_strings(self._labels)])
         hashes = tokens = np.pad(tokens, (0, len(self.finders)))[self._tokens]
         for step in range(1, self._length):
             hashes = extend_hashes(hashes, np.roll(tokens, -step))
-        pages = np.append(self._pages[self._starts], np.arange(len(self.finders)))
-        return np.pad(hashes[self._starts], (0, len(self.finders))), pages
+        return np.pad(hashes[self._starts], (0, len(self.finders)))
 
     def window_numbers(self) -> np.ndarray:
-        """For each of ``windows``, its interval in the suffix array, from 1; 0 if it is empty."""
+        """Each window's interval in the suffix array, from 1; 0 if it is empty."""
         numbers = number_windows(self._tokens, self._length)[self._starts] + 1
         return np.pad(numbers, (0, len(self.finders)))
 
-    def own_supports(self) -> Iterator[list[tuple[list[int], int]]]:
+    def own_supports(self) -> Iterator[list[Support]]:
         """The supports in a group that is a whole host, from its suffix array."""
-        distinct, owners = np.unique(self.identities, return_inverse=True)
-        starting = count_owners(number_windows(self._tokens, self._length), owners[self._pages])
-        yield self._of_blocks(starting, np.full(len(owners), len(distinct)))
+        numbers, owners = self.window_numbers(), _ranks(self.identities)[self.window_pages]
+
+        def count(at: np.ndarray, scope: np.ndarray) -> np.ndarray:
+            scoped = _ranks(scope)[self.window_pages[at]] << 32 | numbers[at]
+            return count_owners(_ranks(scoped), owners[at])
+
+        return self._supports(count)
 
-    def supports_from(self, counts: pa.Table) -> Iterator[list[tuple[list[int], int]]]:
+    def supports_from(self, counts: pa.Table) -> Iterator[list[Support]]:
         """The supports in a part of a host, from its rows of ``count_pages``."""
-        hashes, pages = self.windows()
-        for scope in self.scopes.T:
-            places = pc.index_in(self.group.keys(hashes, scope[pages]), counts["key"])
-            found = counts["pages"].take(places).fill_null(1).to_numpy()
-            starting = np.ones(len(self._tokens), np.int64)
-            starting[self._starts], totals = np.split(found, [len(self._starts)])
-            yield self._of_blocks(starting, totals)
+        hashes = self.window_hashes()
+
+        def count(at: np.ndarray, scope: np.ndarray) -> np.ndarray:
+            keys = self.group.keys(hashes[at], scope[self.window_pages[at]])
+            return counts["pages"].take(pc.index_in(keys, counts["key"])).fill_null(1).to_numpy()
+
+        return self._supports(count)
+
+    def _supports(
+        self, count: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> Iterator[list[Support]]:
+        (host, *sections), windows = self.scopes.T, np.arange(len(self.window_pages))
+        yield self._of_blocks(windows, of_host := count(windows, host))
+        repeated = np.flatnonzero((of_host > 1) & self.in_content)
+        for section in sections:
+            yield self._of_blocks(repeated, count(repeated, section))
 
     def _concatenate(self, pages: list[Page]) -> None:
         blocks = [block for page in pages for block in page.blocks]
@@ -173,14 +201,29 @@ class _Stream:
         page_offsets = offsets_of(self._counts + tags)[self._first_blocks]
         ends = len(self._words) + len(self._labels) + np.arange(len(pages))
         self._tokens = np.insert(stream, page_offsets[1:], ends)
-        self._pages = owners_of(np.diff(page_offsets) + 1)
-        last_starts = page_offsets[1:] + np.arange(len(pages)) - self._length
-        self._starts = np.flatnonzero(np.arange(len(self._tokens)) <= last_starts[self._pages])
 
-    def _of_blocks(self, starting: np.ndarray, totals: np.ndarray) -> list[tuple[list[int], int]]:
+        owners = owners_of(np.diff(page_offsets) + 1)
+        last_starts = page_offsets[1:] + np.arange(len(pages)) - self._length
+        self._starts = np.flatnonzero(np.arange(len(self._tokens)) <= last_starts[owners])
+        self.window_pages = np.append(owners[self._starts], np.arange(len(pages)))
+        is_candidate = np.zeros(len(blocks), bool)
+        for finder, first in zip(self.finders, self._first_blocks):
+            is_candidate[first:][finder.candidates()] = True
+        of_tokens = np.insert(is_candidate.repeat(self._counts + tags), page_offsets[1:], False)
+        self.in_content = np.append(of_tokens[self._starts], np.ones(len(pages), bool))
+
+    def _of_blocks(self, windows: np.ndarray, counts: np.ndarray) -> list[Support]:
+        """On how many pages most of each block occurs. Windows that are not listed are on one."""
+        found, starting = (np.ones(len(of), np.int64) for of in (self.window_pages, self._tokens))
+        found[windows] = counts
+        starting[self._starts], totals = np.split(found, [len(self._starts)])
         of_words = most_covering(starting, self._length)[self._tokens < len(self._words)]
         ordered = np.sort(owners_of(self._counts) << 32 | of_words) & 0xFFFFFFFF
         uncovered = (self._counts * (1 - _COVERED_SHARE)).astype(int)
         of_blocks = ordered[offsets_of(self._counts)[:-1] + uncovered].tolist()
         of_pages = (of_blocks[first:end] for first, end in pairwise(self._first_blocks))
         return list(zip(of_pages, totals.tolist()))
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]

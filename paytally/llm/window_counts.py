@@ -4,13 +4,15 @@ Nearly all windows occur on one page, and a row for each would be many times the
 travel packed, to buckets of hashes that drop those which no other page has. Spark counts the rest.
 A bucket gets a window once per group at most, so that a footer does not crowd it.
 
-Counts are kept per scope, which is any set of a host's pages that a hash names.
+Counts are kept per scope. A page's first scope is its host, and any others are sections of that.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,12 +62,12 @@ def pack_windows(
     hashes: np.ndarray,
     pages: np.ndarray,
     identities: np.ndarray,
-    scopes: np.ndarray,
+    scopes: list[list[int]],
 ) -> pa.RecordBatch:
     """All windows of a group as ``PACKED_WINDOWS``.
 
     Equal windows have equal ``numbers``. ``pages`` has each window's page, as a number into
-    ``identities`` and the rows of ``scopes``.
+    ``identities`` and ``scopes``. A page is listed again for windows that count in other scopes.
     """
     distinct, ranks = np.zeros(numbers.max() + 1, np.uint64), np.empty(numbers.max() + 1, np.int64)
     distinct[numbers] = hashes
@@ -77,7 +79,7 @@ def pack_windows(
     # The group announces its common windows as if it were one more page.
     itself = np.full(is_common.sum(), len(identities))
     identities = np.append(identities, group.group)
-    scopes = pa.array([*scopes.tolist(), []], pa.list_(pa.int64()))
+    scopes = pa.array([*scopes, []], pa.list_(pa.int64()))
 
     def rows(kind: int, holders: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
         buckets = group.buckets(held)
@@ -98,15 +100,17 @@ def pack_windows(
     return pa.concat_batches([*of_pages, rows(_ANNOUNCED, itself, distinct[is_common])])
 
 
-def count_pages(packed: DataFrame) -> DataFrame:
+def count_pages(packed: DataFrame, min_section_pages: int) -> DataFrame:
     """Per ``group``, the ``key`` of each of its repeated windows and on how many ``pages`` it is.
 
-    Pages of equal identity count once, whichever groups they are in.
+    Pages of equal identity count once, whichever groups they are in. A window that is on fewer than
+    ``min_section_pages`` of the whole host need not be counted in its sections.
     """
     # Common windows pass unchanged, so they need not meet.
     route = F.when(F.col("kind") == _COMMON, F.col("group")).otherwise(F.col("bucket"))
     schema = f"{_HOLDER}, windows array<bigint>"
-    shared = map_groups(packed.withColumn("route", route), "route", _keep_shared, schema)
+    keep = partial(_keep_shared, min_section_pages=min_section_pages)
+    shared = map_groups(packed.withColumn("route", route), "route", keep, schema)
     held = (
         shared.repartition("bucket", "identity")
         .withColumn("scope", F.explode("scopes"))
@@ -120,22 +124,31 @@ def count_pages(packed: DataFrame) -> DataFrame:
     return of_groups.select("group", "key", pages).where(F.col("pages") > 1)
 
 
-def _keep_shared(packed: pa.RecordBatch) -> pa.RecordBatch:
+def _keep_shared(packed: pa.RecordBatch, min_section_pages: int) -> pa.RecordBatch:
     """Unpack the windows that more than one page has."""
     data, offsets = bytes_of(packed["windows"])
     rows = owners_of(np.diff(offsets) // _HASH_BYTES)
     padded = np.zeros((len(rows), 8), np.uint8)
     padded[:, :_HASH_BYTES] = data.reshape(-1, _HASH_BYTES)
     windows, kinds = padded.view("<i8").ravel(), packed["kind"].to_numpy()
-    if kinds[0] != _COMMON:
+    if kinds[0] == _COMMON:
+        in_sections = np.ones(len(rows), bool)
+    else:
         order = np.argsort(windows)
         differs = run_starts(windows[order])
         runs, is_shared = np.cumsum(differs) - 1, np.zeros(len(rows), bool)
         is_shared[runs[run_starts(packed["identity"].to_numpy()[rows[order]]) & ~differs]] = True
-        kept = np.sort(order[is_shared[runs]])
-        kept = kept[kinds[rows[kept]] == _LONE]
-        windows, rows = windows[kept], rows[kept]
-    holders, sizes = np.unique(rows, return_counts=True)
-    lists = pa.ListArray.from_arrays(offsets_of(sizes), windows ^ packed["bucket"].to_numpy()[rows])
-    named = packed.select(["group", "bucket", "identity", "scopes"]).take(holders)
-    return named.append_column("windows", lists)
+        order, runs = order[is_shared[runs]], runs[is_shared[runs]]
+        is_lone = kinds[rows[order]] == _LONE
+        # An announced window may be on any number of pages.
+        reach = np.bincount(runs, np.where(is_lone, 1, min_section_pages))
+        in_sections = reach[runs[is_lone]] >= min_section_pages
+        windows, rows = windows[order[is_lone]], rows[order[is_lone]]
+    places = 2 * rows + in_sections
+    windows = (windows ^ packed["bucket"].to_numpy()[rows])[np.argsort(places)]
+    places, sizes = np.unique(places, return_counts=True)
+    named = packed.select(["group", "bucket", "identity"]).take(places // 2)
+    scopes = packed["scopes"].take(places // 2)
+    scopes = pc.if_else(places % 2 == 1, scopes, pc.list_slice(scopes, 0, 1))
+    lists = pa.ListArray.from_arrays(offsets_of(sizes), windows)
+    return named.append_column("scopes", scopes).append_column("windows", lists)

@@ -167,6 +167,35 @@ def test_repeats_count_over_the_whole_host_however_it_is_dealt(spark, group_byte
     assert [row[2] for row in sorted(extracted(spark, rows, group_bytes=group_bytes))] == expected
 
 
+@pytest.mark.parametrize("group_bytes", [4000, 1 << 30])
+def test_each_section_loses_its_own_notice_and_keeps_quoted_passages(spark, group_bytes):
+    random, rows, expected = Random(6), [], []
+    hosts = {
+        "https://folders.example/{name}/{number}": "<article>{body}</article>",
+        "https://languages.example/{number}": "<html lang={name}><article>{body}</article>",
+        "https://templates.example/{number}/": "<div class={name}>{body}</div>",
+    }
+    quote = prose(random, 30)
+    for name, pages in {"en": 20, "de": 20, "fr": 6}.items():
+        notice = prose(random, 20)
+        for url, layout in hosts.items():
+            for number in range(pages):
+                article = [prose(random, 5), prose(random, 40), *[quote] * (number % 2)]
+                body = f"<h1>{article[0]}</h1><p>{'<p>'.join(article[1:])}<p>{notice} {number}"
+                fields = dict(name=name, number=len(rows), body=body)
+                rows.append((len(rows), url.format(**fields), layout.format(**fields)))
+                expected.append("\n\n".join(article))
+    for number in range(6):
+        rows.append((len(rows), f"//folders.example/copies/{number}", f"<p>{notice} {number}"))
+        expected.append(f"{notice} {number}")
+    assert [row[2] for row in sorted(extracted(spark, rows, group_bytes=group_bytes))] == expected
+
+
+def test_a_passage_quoted_all_over_the_host_stays_in_a_small_section():
+    finder = ArticleFinder(parse_page("<article><p>own<p>quoted<p>notice"))
+    assert finder.text([1, 33, 10], 95, [([1, 7, 10], 11)]) == "own\n\nquoted"
+
+
 def test_a_heap_of_equal_rows_is_dealt_into_bounded_groups(spark):
     rows = [(None, "//a.example", "<p>again", 1)] * 2000
     rows += [(number, "//a.example", "<p>other", 1) for number in range(1000)]
