@@ -18,7 +18,7 @@ from paytally.operators.ordering import number_parts
 from paytally.operators.skew import task_count
 from paytally.plans.concurrency import run_together
 from paytally.plans.sheet_audit import REPORT_ORDER, SheetAudit, audit_sheets
-from paytally.sources.folders import read_folder, run_folder, write_files
+from paytally.sources.folders import open_folder, run_folder, write_files
 from paytally.sources.sheets import Workbooks
 from paytally.sources.tables import write_table
 from paytally.sources.workspace import create_folder, stage, temporary_stages
@@ -60,10 +60,10 @@ def audit_folder(
     employer or month belong to ``empresa_id`` and ``ciclo``, by default the month of the run date.
     """
     run_date = run_date or date.today()
-    files = read_folder(spark, input_folder, empresa_id, ciclo or f"{run_date:%Y-%m}")
-    create_folder(spark, output_folder)
     with temporary_stages(spark):
-        audit = audit_sheets(Workbooks(files, stage(files.drop("content"))), registry, tolerance)
+        source = open_folder(spark, input_folder, empresa_id, ciclo or f"{run_date:%Y-%m}")
+        create_folder(spark, output_folder)
+        audit = audit_sheets(Workbooks(source.table, stage(source.files)), registry, tolerance)
         delivery = deliver(audit, output_folder, run_date)
         if report:
             write_divergence_report(audit, f"{output_folder}/report")
@@ -135,7 +135,7 @@ def read_exported_workbooks(
     spark: SparkSession, folder: str, rows_per_file: int = MAX_DATA_ROWS
 ) -> DataFrame:
     """The rows that ``export_workbooks`` wrote, with ``file_name`` and ``position`` in the run."""
-    sheets = Workbooks(read_folder(spark, folder)).open_all(keep_digits=True)
+    sheets = open_folder(spark, folder).open_all(keep_digits=True)
     part = F.regexp_extract("file_name", r"_\d+_(\d+)\.xlsx\z", 1).try_cast("bigint")
     position = (F.coalesce(part, F.lit(1)) - 1) * rows_per_file + F.col("row_idx")
     types = StructType.fromDDL(RESULT_SCHEMA)

@@ -2,26 +2,38 @@
 
 Folder names say whose a file is: ``empresa_id=7/ciclo=2026-03/unimed.xlsx``. An archive, in which
 files of one name have to stay apart, adds a folder ``upload=<file_id>@<arrival in microseconds>``.
+
+Spark's file source gathers the whole listing on the driver and starts a task for every few files.
+So executors list and read a mounted folder themselves; only other stores go through that source.
 """
 
 import posixpath
 import re
 from collections.abc import Iterator
+from functools import partial, reduce
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from paytally.sources.workspace import create_folder, hadoop_path, literal_path
+from paytally.operators.skew import spread, task_count
+from paytally.sources import mounted
+from paytally.sources.sheets import Workbooks
+from paytally.sources.tables import FILE_COLUMNS
+from paytally.sources.workspace import create_folder, hadoop_path, literal_path, stage
+
+cloudpickle.register_pickle_by_value(mounted)
 
 # Names that Hadoop or the file system would refuse or hide are archived in hexadecimal.
 _AWKWARD_NAME = r"[/:\\\x00]|\A\.{0,2}\z|\._COPYING_\z"
 _LONGEST_NAME_BYTES = 255
 _MAX_NAMED_FILES = 1000
+_FOLDERS_PER_TASK = 1000
 _HEX_FOLDER = "name=hex"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -35,28 +47,49 @@ def read_folder(
     a file's id is a hash of its path and its arrival is the time it was last modified. Empty
     files and names that start with a dot or an underscore count as never uploaded.
     """
+    return open_folder(spark, folder, empresa_id, ciclo).table
+
+
+def open_folder(
+    spark: SparkSession, folder: str, empresa_id: int | None = None, ciclo: str | None = None
+) -> Workbooks:
+    """``read_folder`` together with its listing, which can be used without opening any file."""
+    if _mounted_root(spark, folder):
+        listed = list_folder(spark, folder, empresa_id, ciclo)
+        files = _read_mounted(listed, missing_ok=False)
+        return Workbooks(files.select(*FILE_COLUMNS, "found.content"), listed)
     _refuse_invisible_files(spark, folder)
-    return _as_uploads(_binary_files(spark.read, folder), empresa_id, ciclo, F.col("content"))
+    files = _as_uploads(_binary_files(spark.read, folder), empresa_id, ciclo, F.col("content"))
+    return Workbooks(_in_few_tasks(files))
 
 
 def list_folder(
     spark: SparkSession, folder: str, empresa_id: int | None = None, ciclo: str | None = None
 ) -> DataFrame:
-    """``read_folder`` without contents, but with a ``version``: a hash of length and time."""
+    """``read_folder`` with ``path`` and ``version``, a hash of length and time, for contents."""
     _refuse_invisible_files(spark, folder)
-    return _as_uploads(_binary_files(spark.read, folder), empresa_id, ciclo, _version())
+    if root := _mounted_root(spark, folder):
+        files, version = _list_mounted(spark, root), _version("length", "modificationTime")
+    else:
+        files, version = _binary_files(spark.read, folder), _version()
+    return _in_few_tasks(_as_uploads(files, empresa_id, ciclo, version, F.col("path")))
 
 
 def read_listed_files(folder: str, listed: DataFrame) -> DataFrame:
     """Add ``content`` to stored rows of ``list_folder``. Files that changed since are left out.
 
-    Unless the files are very many, a filter on the folder's listing keeps all others unopened.
+    No other file is opened, unless the folder is not mounted and the listed ones are very many.
     """
+    if _mounted_root(listed.sparkSession, folder):
+        length = F.length("found.content").cast("bigint")
+        unchanged = F.col("version") == _version(length, F.timestamp_millis("found.modified_ms"))
+        files = _read_mounted(listed, missing_ok=True).where(unchanged)
+        return files.select(*listed.columns, "found.content")
     files = _binary_files(listed.sparkSession.read.option("ignoreMissingFiles", "true"), folder)
     versions = [row.version for row in listed.select("version").take(_MAX_NAMED_FILES + 1)]
     if len(versions) <= _MAX_NAMED_FILES:
         files = files.where(_version().isin(versions))
-    contents = _as_uploads(files, None, None, _version(), F.col("content"))
+    contents = _in_few_tasks(_as_uploads(files, None, None, _version(), F.col("content")))
     return listed.join(contents.select("file_id", "version", "content"), ["file_id", "version"])
 
 
@@ -73,6 +106,38 @@ def watch_folder(
     return _as_uploads(_binary_files(reader, folder), empresa_id, ciclo, F.col("content"))
 
 
+def _mounted_root(spark: SparkSession, folder: str) -> str | None:
+    """The folder's full URI, if it is a folder on a mounted file system."""
+    file_system, location = hadoop_path(spark, folder)
+    root = file_system.makeQualified(location).toString()
+    return root if root.startswith("file:") and file_system.isDirectory(location) else None
+
+
+def _list_mounted(spark: SparkSession, root: str) -> DataFrame:
+    """Walk the tree in passes. What a task leaves unopened is shared out anew, in larger shares."""
+    pending = spark.range(0, 1, numPartitions=1).select(F.lit(root).alias("path"))
+    found = []
+    while True:
+        walk = partial(mounted.walk, max_folders=_FOLDERS_PER_TASK * 4 ** len(found))
+        entries = stage(pending.mapInArrow(walk, mounted.ENTRY_SCHEMA))
+        found.append(entries.where(F.col("length") > 0))
+        unopened = entries.where(F.col("length").isNull()).select("path")
+        if unopened.isEmpty():
+            files = reduce(DataFrame.union, found)
+            return files.withColumn("modificationTime", F.timestamp_millis("modified_ms"))
+        pending = spread(unopened, "path")
+
+
+def _read_mounted(listed: DataFrame, missing_ok: bool) -> DataFrame:
+    found = F.lit(None).cast("struct<content: binary, modified_ms: bigint>")
+    schema = listed.withColumn("found", found).schema
+    return spread(listed, "path").mapInArrow(partial(mounted.read, missing_ok=missing_ok), schema)
+
+
+def _in_few_tasks(files: DataFrame) -> DataFrame:
+    return files.coalesce(task_count(files))
+
+
 def _sees_only_ascii(spark: SparkSession, folder: str) -> bool:
     """Whether the JVM's locale makes it pass over local files with accents in their names."""
     file_system, _ = hadoop_path(spark, folder)
@@ -92,8 +157,11 @@ def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Da
     return reader.load(literal_path(folder)).where(F.col("length") > 0)
 
 
-def _version() -> Column:
-    return F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("version")
+def _version(
+    length: Column | str = "_metadata.file_size",
+    modified: Column | str = "_metadata.file_modification_time",
+) -> Column:
+    return F.xxhash64(length, modified).alias("version")
 
 
 def _as_uploads(

@@ -83,7 +83,8 @@ class FolderWatch(StreamJob):
         return route_files(list_folder(self._spark, self._watched, *self._owner), self._registry)
 
     def _active_files(self) -> DataFrame:
-        latest = F.max(F.struct("arrived_at", "file_name", "file_id", "version")).alias("file")
+        file = F.struct("arrived_at", "file_name", "file_id", "version", "path")
+        latest = F.max(file).alias("file")
         return self._routed_files().dropna().groupBy(SLOT).agg(latest).select(*SLOT, "file.*")
 
     def _audit(self, files: DataFrame, runs: DataFrame) -> None:

@@ -8,11 +8,12 @@ import pytest
 
 from paytally import FolderWatch
 from paytally.model import RESULT_COLUMNS
-from paytally.sources.folders import list_folder, read_listed_files
+from paytally.sources import folders
+from paytally.sources.folders import list_folder, read_folder, read_listed_files
 from paytally.sources.stored import StoredTable
 from paytally.sources.workspace import stage
 from tests.builders import at, xlsx_of
-from tests.support import bag, settings
+from tests.support import assert_same_rows, bag, settings
 from tests.worked_example import RESULTS, UNIMED, Month, lay_out
 
 MARCH = "in/empresa_id=1/ciclo=2026-03"
@@ -76,3 +77,43 @@ def test_files_that_are_not_wanted_stay_unopened(spark, job, tmp_path):
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10000"}):
         [file] = read_listed_files(f"{tmp_path}/in", listed).collect()
     assert file.content == (tmp_path / MARCH / "fatura_unimed.xlsx").read_bytes()
+
+
+def test_many_files_are_read_in_few_tasks_and_others_still_stay_unopened(spark, tmp_path):
+    for number in range(1200):
+        (tmp_path / f"empresa_id={number}").mkdir()
+        (tmp_path / f"empresa_id={number}/wanted").write_bytes(b"%d" % number)
+    (tmp_path / "too large to open").write_bytes(bytes(20_000))
+    listed = list_folder(spark, str(tmp_path))
+    for rows in (listed, read_folder(spark, str(tmp_path))):
+        assert rows.rdd.getNumPartitions() <= 8 and len(rows.inputFiles()) < 20
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10000"}):
+        files = read_listed_files(str(tmp_path), stage(listed.where("file_name = 'wanted'")))
+        found = bag(files.select("empresa_id", "content"))
+    assert found == Counter((number, b"%d" % number) for number in range(1200))
+
+
+def test_executors_find_the_same_files_as_the_file_source(spark, tmp_path, monkeypatch):
+    shown = ["a", "b/c/d/e/Férias 1% [2]", "b/f", "_g=1/h", "ciclo=2026-03/i"]
+    for name in [*shown, ".j/k", "_l/m", "b/.n", "b/_o", "p._COPYING_"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    (tmp_path / "empty").touch()
+    (tmp_path / "link").symlink_to(tmp_path / "b/c")
+    (tmp_path / "dangling").symlink_to(tmp_path / "gone")
+    monkeypatch.setattr(folders, "_FOLDERS_PER_TASK", 1)
+    listed, files = list_folder(spark, str(tmp_path)), read_folder(spark, str(tmp_path))
+    monkeypatch.setattr(folders, "_mounted_root", lambda *_: None)
+    assert files.count() == len(shown) + 1
+    assert_same_rows(listed, list_folder(spark, str(tmp_path)))
+    assert_same_rows(files, read_folder(spark, str(tmp_path)))
+    assert_same_rows(files, read_listed_files(str(tmp_path), listed).select(files.columns))
+
+
+def test_files_that_changed_or_went_since_the_listing_are_left_out(spark, tmp_path):
+    for name in ("kept", "changed", "removed"):
+        (tmp_path / name).write_text(name)
+    listed = list_folder(spark, str(tmp_path))
+    (tmp_path / "changed").write_text("saved again")
+    (tmp_path / "removed").unlink()
+    assert bag(read_listed_files(str(tmp_path), listed).select("content")) == {(b"kept",): 1}
