@@ -15,19 +15,30 @@ from paytally.functions.money import or_zero
 from paytally.model import RESULT_COLUMNS, RESULT_SCHEMA, RUN, TOLERANCE
 from paytally.operators import reports
 from paytally.operators.ordering import number_parts
-from paytally.operators.skew import task_count
 from paytally.plans.concurrency import run_together
 from paytally.plans.sheet_audit import REPORT_ORDER, SheetAudit, audit_sheets
-from paytally.sources.folders import open_folder, run_folder, write_files
+from paytally.sources.folders import (
+    open_folder,
+    partition_folder,
+    run_folder,
+    write_files,
+    write_lines,
+)
 from paytally.sources.sheets import Workbooks
 from paytally.sources.tables import write_table
-from paytally.sources.workspace import create_folder, stage, temporary_stages
+from paytally.sources.workspace import create_folder, stage, temporary_stages, write_text
 from paytally.sources.xlsx_encode import MAX_DATA_ROWS, encode_workbooks
 from paytally.suppliers import BUILT_IN, Registry
 
 EXPORT_NAME = "conciliacao"
 EXPORT_COLUMNS = [name for name in RESULT_COLUMNS if name not in RUN]
 
+_CSV_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -93,7 +104,9 @@ def deliver(audit: SheetAudit, folder: str, run_date: date) -> Delivery:
     return Delivery(**found, **derived)
 
 
-def write_divergence_report(audit: SheetAudit, folder: str) -> DataFrame:
+def write_divergence_report(
+    audit: SheetAudit, folder: str, rows_per_file: int = MAX_DATA_ROWS
+) -> DataFrame:
     """Write each run's divergences as CSV, in order, and return them.
 
     Suppliers without divergences are named first. A large run continues in further files, which
@@ -102,18 +115,16 @@ def write_divergence_report(audit: SheetAudit, folder: str) -> DataFrame:
     report = reports.divergence_report(audit.rows, REPORT_ORDER)
     clean = reports.clean_suppliers(reports.supplier_summary(audit.results, audit.tolerance))
     notices = clean.select(*RUN, "fornecedor", F.lit(reports.NO_DIVERGENCES).alias("status"))
-    order = [*RUN, "position", "fornecedor"]
-    # The work lies in the number of files, so the partitions must not be merged by their bytes.
-    tasks = task_count(report)
-    (
-        report.unionByName(notices, allowMissingColumns=True)
-        .repartitionByRange(tasks, *RUN, F.floor(or_zero("position") / MAX_DATA_ROWS))
-        .sortWithinPartitions(order)
-        .select(*RUN, *(F.col(name).alias(text) for name, text in reports.REPORT_HEADINGS.items()))
-        .write.partitionBy(RUN)
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(folder, header=True, escape='"')
+    part = F.lpad(F.floor(or_zero("position") / rows_per_file).cast("string"), 10, "0")
+    lines = report.unionByName(notices, allowMissingColumns=True).select(
+        "position",
+        "fornecedor",
+        F.concat(partition_folder(*RUN), F.lit("/part-"), part, F.lit(".csv")).alias("path"),
+        F.to_csv(F.struct(*reports.REPORT_HEADINGS), _CSV_OPTIONS).alias("line"),
     )
+    header = ",".join(reports.REPORT_HEADINGS.values())
+    write_lines(lines, folder, ["position", "fornecedor"], header)
+    write_text(report.sparkSession, f"{folder}/_SUCCESS", "")
     return report
 
 

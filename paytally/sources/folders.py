@@ -9,8 +9,10 @@ So executors list and read a mounted folder themselves; only other stores go thr
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from pathlib import Path
 from uuid import uuid4
 
@@ -32,6 +34,8 @@ cloudpickle.register_pickle_by_value(mounted)
 # Names that Hadoop or the file system would refuse or hide are archived in hexadecimal.
 _AWKWARD_NAME = r"[/:\\\x00]|\A\.{0,2}\z|\._COPYING_\z"
 _LONGEST_NAME_BYTES = 255
+_ESCAPED_IN_PARTITIONS = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_LINES_PER_WRITE = 10_000
 _MAX_NAMED_FILES = 1000
 _FOLDERS_PER_TASK = 1000
 _HEX_FOLDER = "name=hex"
@@ -205,26 +209,70 @@ def run_folder() -> Column:
     return F.format_string("empresa_id=%d/ciclo=%s", "empresa_id", F.url_encode("ciclo"))
 
 
+def partition_folder(*names: str) -> Column:
+    """The relative folder in which Spark's ``partitionBy`` of these columns would put a row."""
+
+    def escaped(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_ESCAPED_IN_PARTITIONS), code).otherwise(character)
+
+    def level(name: str) -> Column:
+        text = F.col(name).cast("string")
+        one_by_one = F.array_join(F.transform(F.split(text, ""), escaped), "")
+        value = F.when(text.rlike(_ESCAPED_IN_PARTITIONS), one_by_one).when(text != "", text)
+        return F.concat(F.lit(f"{name}="), value.otherwise("__HIVE_DEFAULT_PARTITION__"))
+
+    return F.concat_ws("/", *map(level, names))
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Have the executors write each ``content`` to its relative ``path`` in a new folder.
 
     A file gets its name only when it is complete, so a lost or repeated task leaves no half file.
     """
-    root = create_folder(files.sparkSession, folder)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterable]]:
+        for batch in batches:
+            for path, content in zip(*batch.columns):
+                yield path.as_py(), [content.as_buffer()]
+
+    _write(files.select("path", "content"), folder, contents)
+
+
+def write_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str) -> None:
+    """``write_files`` for texts: the header, and then each ``line`` of that ``path`` by ``order``.
+
+    Spark's own writers have the driver commit the files one after another, which is too slow
+    for very many small ones.
+    """
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterable]]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for path, of_file in groupby(rows, itemgetter(0)):
+            pieces = batched(chain([header], map(itemgetter(1), of_file)), _LINES_PER_WRITE)
+            yield path, ("\n".join([*piece, ""]).encode() for piece in pieces)
+
+    in_order = spread(lines, "path").sortWithinPartitions("path", *order)
+    _write(in_order.select(*map(F.make_valid_utf8, ("path", "line"))), folder, contents)
+
+
+def _write(rows: DataFrame, folder: str, contents: Callable) -> None:
+    """``contents`` turns a task's batches into paths, each with the pieces of its file."""
+    root = create_folder(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if root.startswith("file:"):
             file_system, base = LocalFileSystem(), root.removeprefix("file:")
         else:
             file_system, base = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
-        for batch in batches:
-            for path, content in zip(*batch.columns):
-                target = f"{base}/{path.as_py()}"
-                draft = f"{posixpath.dirname(target)}/.{uuid4().hex}"
-                file_system.create_dir(posixpath.dirname(target))
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, target)
-            yield batch.select(["path"])
-
-    files.select("path", "content").mapInArrow(write, "path string").count()
+        for path, pieces in contents(batches):
+            target = f"{base}/{path}"
+            draft = f"{posixpath.dirname(target)}/.{uuid4().hex}"
+            file_system.create_dir(posixpath.dirname(target))
+            with file_system.open_output_stream(draft) as stream:
+                for piece in pieces:
+                    stream.write(piece)
+            file_system.move(draft, target)
+        yield from ()
+
+    rows.mapInArrow(write, "path string").count()

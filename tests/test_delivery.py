@@ -1,5 +1,7 @@
 """From a folder of files to the tables, reports and Excel files that the analyst gets."""
 
+import csv
+import io
 import os
 from collections import Counter
 from datetime import date
@@ -7,8 +9,12 @@ from datetime import date
 import pytest
 
 from paytally import audit_folder, audit_sheets
-from paytally.plans.delivery import export_workbooks, read_exported_workbooks
-from paytally.sources.folders import archive_workbooks, read_folder
+from paytally.plans.delivery import (
+    export_workbooks,
+    read_exported_workbooks,
+    write_divergence_report,
+)
+from paytally.sources.folders import archive_workbooks, partition_folder, read_folder
 from tests.builders import as_cell_tables, as_workbooks, at, table
 from tests.support import assert_same_rows, bag
 from tests.worked_example import DENTAL, HEALTH, RESULTS, SUMMARY, UNIMED, Month, lay_out
@@ -97,3 +103,29 @@ def test_accented_names_are_never_lost_to_an_ascii_locale(spark, tmp_path, monke
     workbooks = as_workbooks(spark, [*month.files.values()]).table
     archive_workbooks(workbooks, f"{tmp_path}/archive")
     assert_same_rows(read_folder(spark, f"{tmp_path}/archive"), workbooks)
+
+
+def test_a_report_is_plain_files_that_sort_into_its_order(spark, tmp_path):
+    month = Month()
+    [sheet] = month.files["ledger"].sheets.values()
+    for row in sheet:
+        row[:] = [' Zé, "B"\n' if cell == "Pessoa B" else cell for cell in row]
+    audit = audit_sheets(as_cell_tables(spark, [*month.files.values()]))
+    report = write_divergence_report(audit, str(tmp_path), rows_per_file=3).orderBy("position")
+
+    files = sorted((tmp_path / "empresa_id=1/ciclo=2026-03").iterdir())
+    assert [file.suffix for file in files] == [".csv"] * 3 and (tmp_path / "_SUCCESS").exists()
+    parts = [list(csv.reader(io.StringIO(file.read_text("utf-8")))) for file in files]
+    assert {part[0][1] for part in parts} == {"Matrícula"}
+    clean, *rows = (row for part in parts for row in part[1:])
+    assert clean == [HEALTH, *[""] * 6, "✅ Sem divergências"] and rows[0][2] == ' Zé, "B"\n'
+    expected = [["" if each is None else str(each) for each in row[3:]] for row in report.collect()]
+    assert rows == expected
+
+
+def test_partition_folders_are_named_as_spark_names_them(spark, tmp_path):
+    months = ["2026-03", "", None, "março 26+", "../a", "\"#%'*/:=?\\\x7f{}[]^\t"]
+    rows = spark.createDataFrame(enumerate(months), "number int, ciclo string")
+    rows.write.partitionBy("ciclo").csv(f"{tmp_path}/out")
+    written = {folder.name for folder in tmp_path.glob("out/ciclo=*")}
+    assert {row[0] for row in rows.select(partition_folder("ciclo")).collect()} == written
