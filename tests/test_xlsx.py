@@ -188,3 +188,16 @@ def test_encoded_rows_decode_as_they_were(spark):
     with zipfile.ZipFile(io.BytesIO(file.content)) as archive:
         assert "[Content_Types].xml" in archive.namelist()
         assert all(minidom.parseString(archive.read(part)) for part in archive.namelist())
+
+
+def test_small_parts_need_no_zip_stream_and_equal_ones_are_parsed_once(monkeypatch):
+    formats = [4, 14] * 10
+    sheet = {"s": "<sheetData><row><c><v>7</v></c></row></sheetData>"}
+    contents = [xlsx(sheet, styles=f'<cellXfs><xf numFmtId="{it}"/></cellXfs>') for it in formats]
+    files = {"file_id": range(len(formats)), "sheets": [["s"]] * len(formats), "content": contents}
+    parsed, parse = [], xlsx_decode.ElementTree.parse
+    monkeypatch.setattr(xlsx_decode.ElementTree, "parse", lambda it: parsed.append(it) or parse(it))
+    monkeypatch.setattr(zipfile.ZipFile, "open", None)
+    [batch] = xlsx_decode.decode_batches(iter([pa.record_batch(files)]))
+    assert batch["cells"].flatten().field("kind").to_pylist() == ["num", "date"] * 10
+    assert len(parsed) == 5
