@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +10,7 @@ from paytally.functions.dates import utc_day
 from paytally.functions.money import diverges, total
 from paytally.model import ACCOUNT, ACCOUNT_SCHEMA, INVOICE, INVOICE_SCHEMA, TOLERANCE, TOTAL
 from paytally.operators.matching import (
+    classify,
     deductions_of,
     invoiced_figures,
     is_usable_line,
@@ -23,6 +24,8 @@ from paytally.sources.tables import SCHEMAS
 from paytally.sources.workspace import stage
 from paytally.streaming.job import StreamJob
 
+_MAX_BROADCAST_INVOICES = 250_000
+
 
 class InvoiceTotals(StreamJob):
     """Keeps each employee's invoiced ``totals``, and the unusable lines in ``quarantine``."""
@@ -86,13 +89,14 @@ class DivergenceAlerts(StreamJob):
 
     A stream-to-stream join could not take back a row that a later line makes wrong. So both feeds
     are stored as they come, the lines summed per account. Each batch audits again only the accounts
-    that it touches, and all accounts of an invoice to which it brings the second side.
+    that it touches, and all accounts of an invoice to which it brings the second side. One
+    aggregation settles them, but for the few that the ledger lists more than once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: Decimal = TOLERANCE, **options):
         super().__init__(spark, folder, **options)
         self._tolerance = tolerance
-        received = f"{ACCOUNT_SCHEMA}, billed boolean, amount {TOTAL}"
+        received = f"{ACCOUNT_SCHEMA}, billed boolean, amount {TOTAL}, batch_id bigint"
         sides = f"{INVOICE_SCHEMA}, billed boolean, batch_id bigint"
         alerts = (
             f"{ACCOUNT_SCHEMA}, desconto_esperado {TOTAL}, desconto_fatura {TOTAL}, "
@@ -113,6 +117,7 @@ class DivergenceAlerts(StreamJob):
         lines = arrived.where("billed").groupBy(*ACCOUNT, "billed")
         sums = lines.agg(total("amount").alias("amount"))
         received = sums.unionByName(arrived.where("NOT billed"))
+        received = received.withColumn("batch_id", F.lit(batch_id))
         run_together(
             self._spark,
             lambda: self._received.replace(received, batch_id=batch_id),
@@ -120,15 +125,44 @@ class DivergenceAlerts(StreamJob):
         )
         later_side = F.when(F.count("*") == 2, F.max("batch_id")).alias("batch_id")
         two_sided = sides.groupBy(INVOICE).agg(later_side).dropna()
-        accounts = arrived.select(ACCOUNT).distinct()
-        completed, touched = run_together(
-            self._spark,
-            lambda: stage(two_sided.where(is_new)),
-            lambda: stage(lookup(accounts, two_sided.where(~is_new), INVOICE, "semi")),
+        invoices = stage(two_sided.select(*INVOICE, is_new.alias("completed")))
+        deductions = self._received_around(arrived, invoices)
+        accounts = stage(self._accounts(deductions, batch_id))
+
+        def due(kind: Column) -> DataFrame:
+            return lookup(accounts.where(kind), invoices, INVOICE).where("touched OR completed")
+
+        repeated = F.col("repeated")
+        of_repeated = lookup(deductions, stage(due(repeated).select(ACCOUNT)), ACCOUNT, "semi")
+        alerts = open_alerts(self._audit(stage(of_repeated)))
+        single = due(~repeated & diverges()).withColumn("rows_open", F.lit(1))
+        withdrawn = accounts.where(F.col("touched") & (repeated | ~diverges()))
+        self.alerts.replace(alerts.union(single.select(alerts.columns)), withdrawn)
+
+    def _received_around(self, arrived: DataFrame, invoices: DataFrame) -> DataFrame:
+        """All stored rows of the accounts that are due. Other whole accounts may come along."""
+        months = invoices.where("completed").select("ciclo").distinct()
+        in_other_months = arrived.join(F.broadcast(months), "ciclo", "anti")
+        rows = self._received.read(months).union(self._received.read(in_other_months))
+        if invoices.count() > _MAX_BROADCAST_INVOICES:
+            return rows
+        wanted = F.broadcast(invoices.select(F.xxhash64(*INVOICE).alias("wanted")))
+        return rows.join(wanted, F.xxhash64(*INVOICE) == F.col("wanted"), "semi")
+
+    def _accounts(self, deductions: DataFrame, batch_id: int) -> DataFrame:
+        """The accounts that diverge, are ``touched`` by the batch or ``repeated`` in the ledger.
+
+        The figures are those of the account's result row, unless it is repeated and has several.
+        """
+        billed = F.col("billed")
+        accounts = deductions.groupBy(ACCOUNT).agg(
+            total("amount", where=billed).alias("desconto_fatura"),
+            F.max(F.when(~billed, F.col("amount"))).alias("desconto_esperado"),
+            (F.count_if(~billed) > 1).alias("repeated"),
+            F.max("batch_id").eqNullSafe(batch_id).alias("touched"),
         )
-        whole = lookup(self._received.read(touching=completed), completed, INVOICE, "semi")
-        single = lookup(self._received.read(touching=touched), touched, ACCOUNT, "semi")
-        self.alerts.replace(open_alerts(self._audit(stage(whole.unionByName(single)))), touched)
+        classified = classify(accounts.withColumns(_unused()), self._tolerance).drop(*_unused())
+        return classified.where(F.col("touched") | F.col("repeated") | diverges())
 
     def _sides_after(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The sides that the batch's invoices now have, and in which batch each first came."""
@@ -138,14 +172,18 @@ class DivergenceAlerts(StreamJob):
         return both.groupBy(*INVOICE, "billed").agg(F.min("batch_id").alias("batch_id"))
 
     def _audit(self, deductions: DataFrame) -> DataFrame:
-        # Names and costs have no bearing on an alert, so they are not stored.
-        unused = dict.fromkeys(("custo", "fatura_esperada", "custo_esperado"), F.lit(0))
-        rows = deductions.withColumns({"nome": F.lit(""), **unused})
+        rows = deductions.withColumns(_unused())
         lines = rows.where(F.col("billed")).withColumnRenamed("amount", "desconto")
         ledger = rows.where(~F.col("billed")).withColumnRenamed("amount", "desconto_esperado")
         return FeedAudit(lines, ledger, self._tolerance).matched
 
 
+def _unused() -> dict[str, Column]:
+    """Names and costs have no bearing on an alert, so they are not stored."""
+    costs = ("custo", "custo_fatura", "fatura_esperada", "custo_esperado")
+    return {"nome": F.lit(""), **dict.fromkeys(costs, F.lit(0))}
+
+
 def open_alerts(results: DataFrame) -> DataFrame:
     """Per diverging account, its worst row and the number of its rows that are not OK."""
     figures = ["desconto_esperado", "desconto_fatura", "diferenca", "status"]

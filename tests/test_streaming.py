@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from paytally.model import AMOUNT_DIFFERS, INVOICE_ONLY
+from paytally.model import AMOUNT_DIFFERS, INVOICE_ONLY, LEDGER_ONLY
 from paytally.sources.folders import watch_folder
 from paytally.sources.stored import StoredTable
 from paytally.sources.tables import SCHEMAS
@@ -174,3 +174,35 @@ def test_alerts_open_change_and_are_withdrawn(spark, deliver, tmp_path):
         3: (5, INVOICE_ONLY),
     }
     assert after({1: 15}, {2: 20}) == {2: (10, AMOUNT_DIFFERS), 3: (5, INVOICE_ONLY)}
+
+
+@pytest.mark.parametrize("broadcast_invoices", [0, 100])
+def test_only_accounts_listed_twice_need_a_join(spark, tmp_path, monkeypatch, broadcast_invoices):
+    joined, audit = [], DivergenceAlerts._audit
+
+    def note_accounts(job, deductions):
+        joined.append({row.matricula for row in deductions.collect()})
+        return audit(job, deductions)
+
+    monkeypatch.setattr(DivergenceAlerts, "_audit", note_accounts)
+    monkeypatch.setattr("paytally.streaming.feeds._MAX_BROADCAST_INVOICES", broadcast_invoices)
+    job = DivergenceAlerts(spark, f"{tmp_path}/job")
+
+    def stream(name: str, column: str, amounts: list[tuple]):
+        (tmp_path / name).mkdir(exist_ok=True)
+        rows = arrow_table(name, [{"matricula": key, column: each} for key, each in amounts])
+        pq.write_table(rows, tmp_path / name / f"{len(joined)}.parquet")
+        return spark.readStream.schema(SCHEMAS[name]).parquet(str(tmp_path / name))
+
+    def after(lines: list[tuple], entries: list[tuple]) -> list[tuple]:
+        ledger = stream("ledger_entries", "desconto_esperado", entries)
+        await_all(job.start(stream("invoice_lines", "desconto", lines), ledger))
+        alerts = job.alerts.read().select("matricula", "diferenca", "status", "rows_open")
+        return sorted(bag(alerts).elements())
+
+    assert after([(1, 10), (2, 5)], [(1, 30), (1, 30), (2, 5), (3, -4)]) == [
+        (1, -20, AMOUNT_DIFFERS, 2),
+        (3, 4, LEDGER_ONLY, 1),
+    ]
+    assert after([(1, 20)], [(2, 0)]) == [(2, 5, INVOICE_ONLY, 1), (3, 4, LEDGER_ONLY, 1)]
+    assert joined == [{1}, {1, 2}]
