@@ -123,11 +123,13 @@ class WorkbookAudit(StreamJob):
         changed = winners.select(RUN).distinct()
         activated = files.join(winners, "file_id", "semi").dropDuplicates(["file_id"])
         earlier = lookup(self._contents.read(touching=winners), changed, RUN, "semi")
-        due = earlier.join(winners, SLOT, "anti").unionByName(activated.select(earlier.columns))
-        audit = audit_sheets(Workbooks(stage(due)), self._registry, self._tolerance)
+        kept = earlier.join(winners, SLOT, "anti").withColumn("is_new", F.lit(False))
+        new = activated.select(*earlier.columns, F.lit(True).alias("is_new"))
+        due = stage(kept.unionByName(new))
+        audit = audit_sheets(Workbooks(due), self._registry, self._tolerance)
         run_together(
             self._spark,
-            lambda: self._contents.replace(activated),
+            lambda: self._contents.replace(due.where("is_new")),
             lambda: self.results.replace(audit.results, cleared=changed),
             lambda: self.errors.replace(audit.errors, cleared=changed),
             lambda: self.unrecognized.replace(files.where(F.col("slot").isNull())),

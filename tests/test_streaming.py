@@ -16,7 +16,7 @@ from paytally.streaming.feeds import DailyIntake, DivergenceAlerts, InvoiceTotal
 from paytally.streaming.job import await_all
 from paytally.streaming.uploads import ActiveFiles, ReadyCycles, WorkbookAudit
 from tests.builders import arrow_table, at, table, workbook_rows
-from tests.support import bag, settings
+from tests.support import bag, executed_plan, settings
 from tests.worked_example import RESULTS, UNIMED, Month
 
 
@@ -92,6 +92,23 @@ def test_workbooks_replace_results_and_errors_by_arrival(spark, deliver, tmp_pat
     assert job.errors.read().isEmpty()
 
 
+def test_new_workbooks_are_picked_once_for_audit_and_store(spark, tmp_path, monkeypatch):
+    plans, real_replace = [], StoredTable.replace
+
+    def note_plan(stored, rows, **options):
+        if stored.path.endswith("/contents"):
+            plans.append(executed_plan(rows))
+        real_replace(stored, rows, **options)
+
+    monkeypatch.setattr(StoredTable, "replace", note_plan)
+    files = table(spark, "workbooks", workbook_rows([*Month().files.values()]))
+    files.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(files.schema).parquet(f"{tmp_path}/in")
+    await_all(WorkbookAudit(spark, f"{tmp_path}/job").start(stream))
+    [plan] = plans
+    assert "Exchange" not in plan
+
+
 def test_a_batch_leaves_other_months_unopened(spark, tmp_path):
     audit, alerts = WorkbookAudit(spark, f"{tmp_path}/a"), DivergenceAlerts(spark, f"{tmp_path}/b")
 
