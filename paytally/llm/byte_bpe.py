@@ -30,7 +30,7 @@ from paytally.llm.arrays import (
     run_starts,
 )
 from paytally.llm.frames import with_fields
-from paytally.llm.tasks import Shared, map_texts
+from paytally.llm.tasks import Shared, bound_batches, map_texts
 from paytally.llm.vocabulary import read_tokens
 
 # The split pattern of the public 50k rank files. No merge crosses the end of a match.
@@ -49,6 +49,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> Data
     special tokens are ordinary text. A null or empty text has no ids; a long one is encoded whole.
     Of overlapping equal pairs the leftmost merges. Repeated rows and other columns pass through.
     """
+    bound_batches(docs.sparkSession)
     codec = Shared(docs.sparkSession, BytePairCodec(read_tokens(ranks_path)))
 
     def encode(texts: pa.Array) -> pa.Array:

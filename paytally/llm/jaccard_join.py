@@ -22,7 +22,7 @@ from paytally.llm.divide_skip import InvertedIndex
 from paytally.llm.frames import document_key, match_documents, unused_name
 from paytally.llm.jaccard_blocks import Similarity, assign_blocks, sightings
 from paytally.llm.shingles import shingle_sets, tags_of
-from paytally.llm.tasks import map_groups, map_texts, valid_text
+from paytally.llm.tasks import bound_batches, map_groups, map_texts, valid_text
 from paytally.operators.components import connected_components
 from paytally.operators.skew import lookup
 from paytally.sources.workspace import stage
@@ -45,6 +45,7 @@ class JaccardJoin:
         self, docs: DataFrame, similarity: Similarity = Similarity(), slice_sets: int = SLICE_SETS
     ) -> None:
         self._docs, self._similarity, self._slice_sets = docs, similarity, slice_sets
+        bound_batches(docs.sparkSession)
         texts = docs.select(document_key().alias("key"), valid_text().alias("text"))
         schema = _CENSUS_SCHEMA.format(key=texts.schema["key"].dataType.simpleString())
         census = stage(texts.mapInArrow(partial(_take_census, width=similarity.width), schema))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.arrays import as_objects
-from paytally.llm.tasks import map_texts
+from paytally.llm.tasks import bound_batches, map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 _OTHER_FORMS = ("other_email", "other_card", "other_phone")
@@ -71,6 +71,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
         return pa.array(map(Scanner().find, as_objects(texts.fill_null(""))), pa.list_(span))
 
+    bound_batches(docs.sparkSession)
     schema = "array<struct<kind: string, start: int, end: int>>"
     return docs.withColumn("spans", map_texts(find, schema))
 
@@ -87,6 +88,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
         # Most texts are clean, and need not travel back.
         return pa.array((_masked(text, spans) if spans else None for text, spans in found), "str")
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(map_texts(redact, "string"), "text"))
 
 
