@@ -1,6 +1,8 @@
 """A page's visible text as blocks, with what its own markup says about each."""
 
+import json
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -127,6 +129,36 @@ def parse_page(html: str) -> Page:
     return parser.page
 
 
+def pack_page(page: Page) -> bytes:
+    """A page in a form that is smaller than its html, and much quicker to read."""
+    numbers: dict[Element | None, int] = {None: 0}
+
+    def number(element: Element) -> int:
+        new, above = [], element
+        while above not in numbers:
+            new.append(above)
+            above = above.parent
+        for each in reversed(new):
+            numbers[each] = len(numbers)
+        return numbers[element]
+
+    places = [(number(block.element), block.linked) for block in page.blocks]
+    named = [list(map(number, each)) for each in (page.articles, page.mains, page.chrome)]
+    tree = [(each.label, numbers[each.parent], each.first, each.end) for each in numbers if each]
+    fields = [[block.text for block in page.blocks], places, named, tree, page.language]
+    return zlib.compress(json.dumps(fields, ensure_ascii=False, separators=(",", ":")).encode())
+
+
+def unpack_page(packed: bytes) -> Page:
+    """The inverse of ``pack_page``."""
+    texts, places, named, tree, language = json.loads(zlib.decompress(packed))
+    elements = [None]
+    for label, parent, first, end in tree:
+        elements.append(Element(label.partition(" ")[0], elements[parent], label, first, end))
+    blocks = [Block(text, elements[at], linked) for text, (at, linked) in zip(texts, places)]
+    return Page(blocks, *([elements[at] for at in each] for each in named), language)
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

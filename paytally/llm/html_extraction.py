@@ -29,10 +29,10 @@ from paytally.llm.arrays import (
 )
 from paytally.llm.frames import attach, broadcast_if_small
 from paytally.llm.html_article import SURE_TEMPLATE_PAGES, ArticleFinder, Support
-from paytally.llm.html_blocks import Page, parse_page
+from paytally.llm.html_blocks import Page, pack_page, parse_page, unpack_page
 from paytally.llm.suffix_array import count_owners, most_covering, number_windows
-from paytally.llm.tasks import map_groups, valid_text
-from paytally.llm.window_counts import PACKED_WINDOWS, Group, count_pages, pack_windows
+from paytally.llm.tasks import bound_batches, map_groups, valid_text
+from paytally.llm.window_counts import SENT, SENT_KEYS, Group, Windows, total_keys, total_prints
 from paytally.operators.skew import spread
 from paytally.sources.workspace import stage
 
@@ -45,6 +45,9 @@ _PAGE_OVERHEAD_BYTES = 256
 # A block counts as repeated on as many pages as this share of its tokens is.
 _COVERED_SHARE = 0.7
 
+# For some windows and the scope of each, on how many of that scope's pages the window is.
+_Counter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def extract_main_text(
     pages: DataFrame, min_repeat_tokens: int = MIN_REPEAT_TOKENS, group_bytes: int = GROUP_BYTES
@@ -69,16 +72,33 @@ def extract_main_text(
     folder = F.xxhash64("host", F.regexp_extract(url, _FIRST_FOLDER, 2))
     grouped = _deal_into_groups(rows, group_bytes).withColumn("folder", folder)
     schema = grouped.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
-    whole, dealt = grouped.where("parts IS NULL"), grouped.where("parts IS NOT NULL")
-    extract, pack = (partial(each, min_tokens=min_repeat_tokens) for each in (_extract, _pack))
-    counts = count_pages(map_groups(dealt, "group", pack, PACKED_WINDOWS), SURE_TEMPLATE_PAGES)
+    bound_batches(pages.sparkSession)
+    parsed = grouped.withColumn("page", F.arrow_udf(_parse, "binary")("html")).drop("html")
+    whole, dealt = parsed.where("parts IS NULL"), parsed.where("parts IS NOT NULL")
+    read = partial(_Stream, min_tokens=min_repeat_tokens)
+
+    def send_prints(group: pa.RecordBatch) -> pa.RecordBatch:
+        stream = read(group)
+        return stream.windows(group_bytes).send_prints(stream.window_numbers())
+
+    def send_keys(group: pa.Table, totals: pa.Table) -> pa.Table:
+        return read(pa.concat_batches(group.to_batches())).windows(group_bytes).send_keys(totals)
+
+    def extract_part(group: pa.Table, totals: pa.Table) -> pa.Table:
+        stream = read(pa.concat_batches(group.to_batches()))
+        return pa.table(stream.texts(stream.windows(group_bytes).counter(totals)))
 
-    def extract_part(group: pa.Table, counted: pa.Table) -> pa.Table:
-        return pa.table(extract(pa.concat_batches(group.to_batches()), counts=counted))
+    def extract_host(group: pa.RecordBatch) -> pa.RecordBatch:
+        stream = read(group)
+        return stream.texts(stream.own_counter())
 
-    parts = spread(dealt, "group").groupBy("group").cogroup(counts.groupBy("group"))
-    of_small_hosts = map_groups(whole, "group", extract, schema)
-    return parts.applyInArrow(extract_part, schema).unionByName(of_small_hosts)
+    # All three passes over the parts of large hosts read the same shuffle of their pages.
+    parts = spread(dealt, "group").groupBy("group")
+    reach = total_prints(map_groups(dealt, "group", send_prints, SENT), SURE_TEMPLATE_PAGES)
+    counts = total_keys(parts.cogroup(reach.groupBy("group")).applyInArrow(send_keys, SENT_KEYS))
+    counted = parts.cogroup(reach.union(counts).groupBy("group"))
+    of_small_hosts = map_groups(whole, "group", extract_host, schema)
+    return counted.applyInArrow(extract_part, schema).unionByName(of_small_hosts)
 
 
 def _deal_into_groups(rows: DataFrame, group_bytes: int) -> DataFrame:
@@ -101,23 +121,11 @@ def _deal_into_groups(rows: DataFrame, group_bytes: int) -> DataFrame:
     return rows.select("page_id", "url", "html", group, "host", "parts")
 
 
-def _pack(group: pa.RecordBatch, min_tokens: int) -> pa.RecordBatch:
-    stream = _Stream(group, min_tokens)
-    scopes = [each for of_page in stream.scopes.tolist() for each in (of_page[:1], of_page)]
-    pages, identities = 2 * stream.window_pages + stream.in_content, stream.identities.repeat(2)
-    numbers, hashes = stream.window_numbers(), stream.window_hashes()
-    return pack_windows(stream.group, numbers, hashes, pages, identities, scopes)
-
-
-def _extract(
-    group: pa.RecordBatch, min_tokens: int, counts: pa.Table | None = None
-) -> pa.RecordBatch:
-    stream = _Stream(group, min_tokens)
-    supports = stream.own_supports() if counts is None else stream.supports_from(counts)
-    pages = zip(stream.finders, *supports)
-    texts = [finder.text(*of_host, sections) for finder, of_host, *sections in pages]
-    named = group.select(["page_id", "url"])
-    return named.append_column("text", pa.array(texts).take(stream.page_of_row))
+def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        html = batch.fill_null("").dictionary_encode()
+        pages = map(parse_page, as_objects(html.dictionary))
+        yield pa.array(map(pack_page, pages), pa.binary()).take(html.indices)
 
 
 class _Stream:
@@ -130,10 +138,10 @@ class _Stream:
 
     def __init__(self, group: pa.RecordBatch, min_tokens: int) -> None:
         self.group = Group(*(group[name][0].as_py() for name in Group._fields))
-        html = group["html"].fill_null("").dictionary_encode()
-        parsed = list(map(parse_page, as_objects(html.dictionary)))
+        self._named, packed = group.select(["page_id", "url"]), group["page"].dictionary_encode()
+        parsed = list(map(unpack_page, as_objects(packed.dictionary)))
         places: dict[tuple[int, int], int] = {}
-        rows = zip(as_objects(html.indices), as_objects(group["folder"]))
+        rows = zip(as_objects(packed.indices), as_objects(group["folder"]))
         self.page_of_row = [places.setdefault(row, len(places)) for row in rows]
         pages = [parsed[number] for number, _ in places]
         self.finders = list(map(ArticleFinder, pages))
@@ -158,29 +166,29 @@ class _Stream:
         numbers = number_windows(self._tokens, self._length)[self._starts] + 1
         return np.pad(numbers, (0, len(self.finders)))
 
-    def own_supports(self) -> Iterator[list[Support]]:
-        """The supports in a group that is a whole host, from its suffix array."""
+    def own_counter(self) -> _Counter:
+        """Counts in a group that is a whole host, from its suffix array."""
         numbers, owners = self.window_numbers(), _ranks(self.identities)[self.window_pages]
 
         def count(at: np.ndarray, scope: np.ndarray) -> np.ndarray:
             scoped = _ranks(scope)[self.window_pages[at]] << 32 | numbers[at]
             return count_owners(_ranks(scoped), owners[at])
 
-        return self._supports(count)
+        return count
 
-    def supports_from(self, counts: pa.Table) -> Iterator[list[Support]]:
-        """The supports in a part of a host, from its rows of ``count_pages``."""
-        hashes = self.window_hashes()
-
-        def count(at: np.ndarray, scope: np.ndarray) -> np.ndarray:
-            keys = self.group.keys(hashes[at], scope[self.window_pages[at]])
-            return counts["pages"].take(pc.index_in(keys, counts["key"])).fill_null(1).to_numpy()
+    def windows(self, group_bytes: int) -> Windows:
+        """The windows of a part of a host, to be counted with those of its other parts."""
+        of_windows = self.window_hashes(), self.window_pages, self.in_content
+        of_pages = self.identities, self.scopes
+        return Windows(self.group, group_bytes, SURE_TEMPLATE_PAGES, *of_windows, *of_pages)
 
-        return self._supports(count)
+    def texts(self, count: _Counter) -> pa.RecordBatch:
+        """The group's rows with their articles."""
+        pages = zip(self.finders, *self._supports(count))
+        texts = [finder.text(*of_host, sections) for finder, of_host, *sections in pages]
+        return self._named.append_column("text", pa.array(texts).take(self.page_of_row))
 
-    def _supports(
-        self, count: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    ) -> Iterator[list[Support]]:
+    def _supports(self, count: _Counter) -> Iterator[list[Support]]:
         (host, *sections), windows = self.scopes.T, np.arange(len(self.window_pages))
         yield self._of_blocks(windows, of_host := count(windows, host))
         repeated = np.flatnonzero((of_host > 1) & self.in_content)

@@ -1,40 +1,41 @@
 """On how many different pages a window of tokens occurs, over all groups of a large host.
 
-Nearly all windows occur on one page, and a row for each would be many times the input. So they
-travel packed, to buckets of hashes that drop those which no other page has. Spark counts the rest.
-A bucket gets a window once per group at most, so that a footer does not crowd it.
+Nearly all windows occur on one page, and their hashes alone would outweigh the input. So they are
+counted in two steps. Short prints of all windows give an upper bound, their reach, which rules out
+most of them. The others are counted by their full keys. Prints that collide only cost a key.
 
-Counts are kept per scope. A page's first scope is its host, and any others are sections of that.
+In both steps the groups send sorted, packed numbers to buckets of bounded size, and get the totals
+back in the same order. A group sends a number a few times at most, so a footer crowds no bucket.
 """
 
-from functools import partial
+import struct
+import zlib
+from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.arrays import (
-    bytes_of,
-    cut_bytes,
-    extend_hashes,
-    offsets_of,
-    owners_of,
-    run_starts,
-    sorted_distinct,
-)
+from paytally.llm.arrays import as_objects, extend_hashes, run_starts, sorted_distinct
 from paytally.llm.tasks import map_groups
+from paytally.operators.skew import spread
 
-_HOLDER = "group bigint, bucket bigint, identity bigint, scopes array<bigint>"
-PACKED_WINDOWS = f"{_HOLDER}, kind tinyint, windows binary"
+SENT = "group bigint, route bigint, bucket bigint, numbers binary, weights binary"
+# With an identity, the keys of a page that other groups may have too. They are counted only once.
+SENT_KEYS = f"{SENT}, identity bigint, host bigint, parts bigint"
 
+_TOTALS = "group bigint, bucket bigint, of_keys boolean, totals binary"
 _GROUPS_PER_BUCKET = 8
-# The bucket stands for a hash's upper bits. These lower bytes tell its windows apart.
-_HASH_BYTES = 6
-# Windows of one page of the group; those of several, for each page; and the latter just once.
-_LONE, _COMMON, _ANNOUNCED = range(3)
+# A host has so many prints for each byte of html, and so many keys for each of its groups.
+_PRINTS_PER_BYTE = 4
+_KEYS_PER_GROUP = 1 << 46
+_HEADER = "<qIB"
+
+_Rows = pa.RecordBatch | pa.Table
 
 
 class Group(NamedTuple):
@@ -44,111 +45,199 @@ class Group(NamedTuple):
     host: int
     parts: int
 
-    def buckets(self, hashes: np.ndarray) -> np.ndarray:
-        """Each window's bucket: a range of this host's hashes."""
-        count = np.uint64(-(-self.parts // _GROUPS_PER_BUCKET))
-        numbers = (hashes >> np.uint64(32)) * count >> np.uint64(32)
-        of_host = extend_hashes(numbers, np.int64(self.host).view(np.uint64))
-        return extend_hashes(of_host, numbers).view(np.int64)
-
-    def keys(self, hashes: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        """What ``count_pages`` calls each window within its scope."""
-        return hashes.view(np.int64) & (256**_HASH_BYTES - 1) ^ self.buckets(hashes) ^ scopes
-
-
-def pack_windows(
-    group: Group,
-    numbers: np.ndarray,
-    hashes: np.ndarray,
-    pages: np.ndarray,
-    identities: np.ndarray,
-    scopes: list[list[int]],
-) -> pa.RecordBatch:
-    """All windows of a group as ``PACKED_WINDOWS``.
-
-    Equal windows have equal ``numbers``. ``pages`` has each window's page, as a number into
-    ``identities`` and ``scopes``. A page is listed again for windows that count in other scopes.
-    """
-    distinct, ranks = np.zeros(numbers.max() + 1, np.uint64), np.empty(numbers.max() + 1, np.int64)
-    distinct[numbers] = hashes
-    order = np.argsort(distinct)
-    distinct, ranks[order] = distinct[order], np.arange(len(order))
-    pairs = sorted_distinct(pages << 32 | ranks[numbers])
-    pages, windows = pairs >> 32, pairs & 0xFFFFFFFF
-    is_common = np.bincount(windows, minlength=len(distinct)) > 1
-    # The group announces its common windows as if it were one more page.
-    itself = np.full(is_common.sum(), len(identities))
-    identities = np.append(identities, group.group)
-    scopes = pa.array([*scopes, []], pa.list_(pa.int64()))
-
-    def rows(kind: int, holders: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
-        buckets = group.buckets(held)
-        starts = np.flatnonzero(run_starts(holders, buckets))
-        data = held.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].ravel()
-        columns = {
-            "group": np.full(len(starts), group.group),
+    @property
+    def key_range(self) -> int:
+        """How many different keys the host has."""
+        return min(self.parts * _KEYS_PER_GROUP, np.iinfo(np.int64).max)
+
+    def send(self, numbers: np.ndarray, limit: int, weights: np.ndarray | None = None) -> dict:
+        """Sorted numbers below ``limit`` as columns of ``SENT``. A bucket takes a range of them."""
+        buckets = numbers // (limit // -(-self.parts // _GROUPS_PER_BUCKET))
+        starts = np.flatnonzero(run_starts(buckets))
+        cuts = [slice(*bounds) for bounds in pairwise([*starts, len(numbers)])]
+        return {
+            "group": [self.group] * len(cuts),
+            "route": _mixed(np.full(len(cuts), self.host), buckets[starts]).view(np.int64),
             "bucket": buckets[starts],
-            "identity": identities[holders[starts]],
-            "scopes": scopes.take(holders[starts]),
-            "kind": np.full(len(starts), kind, np.int8),
-            "windows": cut_bytes(data, np.append(starts, len(held)) * _HASH_BYTES),
+            "numbers": [pack_sorted(numbers[cut]) for cut in cuts],
+            "weights": [None if weights is None else _pack_counts(weights[cut]) for cut in cuts],
         }
-        return pa.record_batch(columns)
-
-    kinds = {_LONE: ~is_common[windows], _COMMON: is_common[windows]}
-    of_pages = [rows(kind, pages[own], distinct[windows[own]]) for kind, own in kinds.items()]
-    return pa.concat_batches([*of_pages, rows(_ANNOUNCED, itself, distinct[is_common])])
 
 
-def count_pages(packed: DataFrame, min_section_pages: int) -> DataFrame:
-    """Per ``group``, the ``key`` of each of its repeated windows and on how many ``pages`` it is.
+class Windows(NamedTuple):
+    """Each window of a group: its hash, its page, and whether it counts in the page's sections.
 
-    Pages of equal identity count once, whichever groups they are in. A window that is on fewer than
-    ``min_section_pages`` of the whole host need not be counted in its sections.
+    A page is a number into ``identities`` and ``scopes``. Its first scope is its host, and the
+    others are sections of that. Pages of equal identity count once, whichever groups they are in.
+    A window on fewer than ``min_section_pages`` of the host need not be counted in its sections.
     """
-    # Common windows pass unchanged, so they need not meet.
-    route = F.when(F.col("kind") == _COMMON, F.col("group")).otherwise(F.col("bucket"))
-    schema = f"{_HOLDER}, windows array<bigint>"
-    keep = partial(_keep_shared, min_section_pages=min_section_pages)
-    shared = map_groups(packed.withColumn("route", route), "route", keep, schema)
-    held = (
-        shared.repartition("bucket", "identity")
-        .withColumn("scope", F.explode("scopes"))
-        .withColumn("window", F.explode("windows"))
-        .withColumn("key", F.col("window").bitwiseXOR(F.col("scope")))
-    )
-    copy = F.row_number().over(Window.partitionBy("key", "bucket", "identity").orderBy("group"))
-    firsts = F.count_if(F.col("copy") == 1).alias("firsts")
-    of_groups = held.withColumn("copy", copy).groupBy("key", "group").agg(firsts)
-    pages = F.sum("firsts").over(Window.partitionBy("key")).alias("pages")
-    return of_groups.select("group", "key", pages).where(F.col("pages") > 1)
-
-
-def _keep_shared(packed: pa.RecordBatch, min_section_pages: int) -> pa.RecordBatch:
-    """Unpack the windows that more than one page has."""
-    data, offsets = bytes_of(packed["windows"])
-    rows = owners_of(np.diff(offsets) // _HASH_BYTES)
-    padded = np.zeros((len(rows), 8), np.uint8)
-    padded[:, :_HASH_BYTES] = data.reshape(-1, _HASH_BYTES)
-    windows, kinds = padded.view("<i8").ravel(), packed["kind"].to_numpy()
-    if kinds[0] == _COMMON:
-        in_sections = np.ones(len(rows), bool)
+
+    group: Group
+    group_bytes: int
+    min_section_pages: int
+    hashes: np.ndarray
+    pages: np.ndarray
+    in_sections: np.ndarray
+    identities: np.ndarray
+    scopes: np.ndarray
+
+    def send_prints(self, numbers: np.ndarray) -> pa.RecordBatch:
+        """The group's prints as ``SENT``. Equal windows have equal ``numbers``."""
+        identities, owners = np.unique(self.identities, return_inverse=True)
+        hashes = np.zeros(numbers.max() + 1, np.uint64)
+        hashes[numbers] = self.hashes
+        held = np.bincount(sorted_distinct(numbers << 32 | owners[self.pages]) >> 32)
+        prints = self._prints(hashes).repeat(np.minimum(held, self.min_section_pages))
+        prints = np.sort(np.append(prints, self._prints(identities)))
+        return _as_rows(self.group.send(prints, self._print_range()))
+
+    def send_keys(self, totals: pa.Table) -> pa.Table:
+        """The keys of windows that may repeat, as ``SENT_KEYS``, given the ``totals`` of prints."""
+        keys, identities, may_be_copied = self._candidates(totals)
+        distinct, pages = np.unique(keys, return_counts=True)
+        counted = _as_rows(self.group.send(distinct, self.group.key_range, pages))
+        keys, identities = keys[may_be_copied], identities[may_be_copied]
+        starts = np.flatnonzero(run_starts(identities))
+        copies = {
+            "numbers": [pack_sorted(keys[at:end]) for at, end in pairwise([*starts, len(keys)])],
+            "identity": identities[starts] ^ self.group.host,
+            "host": [self.group.host] * len(starts),
+            "parts": [self.group.parts] * len(starts),
+        }
+        both = [pa.table(counted), pa.table(_as_rows(copies))]
+        return pa.concat_tables(both, promote_options="default").combine_chunks()
+
+    def counter(self, totals: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """From the ``totals`` of prints and keys: on how many pages of its scope each window is."""
+        asked = pd.Index(sorted_distinct(self._candidates(totals)[0]))
+        pages = np.append(_in_order(totals, of_keys=True), 1)
+        return lambda windows, scope: pages[asked.get_indexer(self._keys(windows, scope))]
+
+    def _candidates(self, totals: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each identity's keys that may repeat, in order, and whether another group may have it."""
+        prints = np.append(self._prints(self.hashes), self._prints(self.identities))
+        reach = _in_order(totals, of_keys=False)
+        shared = pd.Index(sorted_distinct(prints)[reach > 1])
+        reach = np.append(reach[reach > 1], 1)[shared.get_indexer(prints)]
+        reach, of_pages = np.split(reach, [len(self.hashes)])
+        frequent = np.flatnonzero((reach >= self.min_section_pages) & self.in_sections)
+        of_scopes = [np.flatnonzero(reach > 1), *[frequent] * (self.scopes.shape[1] - 1)]
+        keys = np.concatenate(list(map(self._keys, of_scopes, self.scopes.T)))
+        pages = self.pages[np.concatenate(of_scopes)]
+        order = np.lexsort([keys, self.identities[pages]])
+        order = order[run_starts(keys[order], self.identities[pages[order]])]
+        return keys[order], self.identities[pages[order]], of_pages[pages[order]] > 1
+
+    def _print_range(self) -> int:
+        return self.group.parts * self.group_bytes * _PRINTS_PER_BYTE
+
+    def _prints(self, hashes: np.ndarray) -> np.ndarray:
+        return _below(hashes, self._print_range())
+
+    def _keys(self, windows: np.ndarray, scope: np.ndarray) -> np.ndarray:
+        scopes = scope[self.pages[windows]]
+        return _below(_mixed(self.hashes[windows], scopes), self.group.key_range)
+
+
+def total_prints(prints: DataFrame, min_section_pages: int) -> DataFrame:
+    """Per ``group``, the reach of its prints, as far as ``min_section_pages``."""
+    return map_groups(prints, "route", lambda bucket: _add_up(bucket, min_section_pages), _TOTALS)
+
+
+def total_keys(keys: DataFrame) -> DataFrame:
+    """Per ``group``, on how many different pages of the host each of its keys is."""
+    routed = keys.withColumn("route", F.coalesce("identity", "route"))
+    discounts = map_groups(routed, "route", _discount_copies, SENT)
+
+    def add_up(sent: pa.Table, taken_back: pa.Table) -> pa.Table:
+        counted = sent.filter(sent["identity"].is_null()).select(taken_back.column_names)
+        return _add_up(pa.concat_tables([counted, taken_back]))
+
+    # Both sides read all of the rows, so that these are computed and shuffled only once.
+    buckets = spread(routed, "route").groupBy("route").cogroup(discounts.groupBy("route"))
+    return buckets.applyInArrow(add_up, _TOTALS)
+
+
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """One or more rising numbers from 0, as the gaps between them in a Rice code."""
+    gaps = np.diff(numbers, prepend=numbers[0]).astype("<i8")
+    width = max(int(gaps.sum() // len(gaps)).bit_length() - 1, 1)
+    low = np.unpackbits(gaps.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
+    ends = np.cumsum((gaps >> width) + 1)
+    high = np.zeros(ends[-1], np.uint8)
+    high[ends - 1] = 1
+    header = struct.pack(_HEADER, numbers[0], len(gaps), width)
+    return header + np.packbits(np.append(low, high)).tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack_sorted``."""
+    first, count, width = struct.unpack_from(_HEADER, packed)
+    bits = np.unpackbits(np.frombuffer(packed, np.uint8, offset=struct.calcsize(_HEADER)))
+    low = np.zeros((count, 64), np.uint8)
+    low[:, :width] = bits[: count * width].reshape(count, width)
+    high = np.diff(np.flatnonzero(bits[count * width :].view(bool)), prepend=-1) - 1
+    return first + np.cumsum(high << width | np.packbits(low, bitorder="little").view("<i8"))
+
+
+def _add_up(bucket: _Rows, enough: int | None = None) -> _Rows:
+    """For each row that has a group, the total weight of each of its distinct numbers."""
+    sent = list(map(unpack_sorted, as_objects(bucket["numbers"])))
+    numbers = np.concatenate([np.empty(0, np.int64), *sent])
+    if of_keys := not bucket["weights"].null_count:
+        known, places = np.unique(numbers, return_inverse=True)
+        totals = np.bincount(places, _unpack_counts(bucket["weights"])).astype(np.int64)
     else:
-        order = np.argsort(windows)
-        differs = run_starts(windows[order])
-        runs, is_shared = np.cumsum(differs) - 1, np.zeros(len(rows), bool)
-        is_shared[runs[run_starts(packed["identity"].to_numpy()[rows[order]]) & ~differs]] = True
-        order, runs = order[is_shared[runs]], runs[is_shared[runs]]
-        is_lone = kinds[rows[order]] == _LONE
-        # An announced window may be on any number of pages.
-        reach = np.bincount(runs, np.where(is_lone, 1, min_section_pages))
-        in_sections = reach[runs[is_lone]] >= min_section_pages
-        windows, rows = windows[order[is_lone]], rows[order[is_lone]]
-    places = 2 * rows + in_sections
-    windows = (windows ^ packed["bucket"].to_numpy()[rows])[np.argsort(places)]
-    places, sizes = np.unique(places, return_counts=True)
-    named = packed.select(["group", "bucket", "identity"]).take(places // 2)
-    scopes = packed["scopes"].take(places // 2)
-    scopes = pc.if_else(places % 2 == 1, scopes, pc.list_slice(scopes, 0, 1))
-    lists = pa.ListArray.from_arrays(offsets_of(sizes), windows)
-    return named.append_column("scopes", scopes).append_column("windows", lists)
+        numbers.sort()
+        known, further = np.unique(numbers[~run_starts(numbers)], return_counts=True)
+        totals = np.minimum(further + 1, enough)
+    known, totals = pd.Index(known), np.append(totals, 1)
+    asking = np.flatnonzero(bucket["group"].is_valid())
+    answers = (totals[known.get_indexer(sent[row][run_starts(sent[row])])] for row in asking)
+    named = bucket.select(["group", "bucket"]).take(asking)
+    named = named.append_column("of_keys", pa.repeat(of_keys, len(asking)))
+    return named.append_column("totals", pa.array(map(_pack_counts, answers), pa.binary()))
+
+
+def _discount_copies(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Take back what further groups have counted for the same page."""
+    if rows["identity"].null_count:
+        return rows[:0].drop_columns(["identity", "host", "parts"])
+    keys = np.sort(np.concatenate(list(map(unpack_sorted, as_objects(rows["numbers"])))))
+    keys, further = np.unique(keys[~run_starts(keys)], return_counts=True)
+    nobody = Group(None, rows["host"][0].as_py(), rows["parts"][0].as_py())
+    return _as_rows(nobody.send(keys, nobody.key_range, -further))
+
+
+def _in_order(totals: pa.Table, of_keys: bool) -> np.ndarray:
+    chosen = totals.filter(totals["of_keys"].to_numpy() == of_keys).sort_by("bucket")
+    return _unpack_counts(chosen["totals"])
+
+
+def _as_rows(columns: dict) -> pa.RecordBatch:
+    types = [(name, "binary" if name in ("numbers", "weights") else "int64") for name in columns]
+    return pa.record_batch(columns, schema=pa.schema(types))
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Numbers that are mostly small: all their first bytes, then all their second ones."""
+    size = np.min_scalar_type(-np.abs(counts).max() - 1).itemsize
+    planes = counts.astype(f"<i{size}").view(np.uint8).reshape(-1, size).T
+    deflater = zlib.compressobj(wbits=-zlib.MAX_WBITS, strategy=zlib.Z_RLE)
+    return bytes([size]) + deflater.compress(planes.tobytes()) + deflater.flush()
+
+
+def _unpack_counts(packs: pa.Array) -> np.ndarray:
+    counts = [np.empty(0, np.int64)]
+    for packed in as_objects(packs):
+        planes = np.frombuffer(zlib.decompress(packed[1:], -zlib.MAX_WBITS), np.uint8)
+        counts.append(planes.reshape(packed[0], -1).T.ravel().view(f"<i{packed[0]}"))
+    return np.concatenate(counts)
+
+
+def _mixed(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    return extend_hashes(heads.view(np.uint64), tails.view(np.uint64))
+
+
+def _below(hashes: np.ndarray, limit: int) -> np.ndarray:
+    return (hashes.view(np.uint64) % np.uint64(limit)).view(np.int64)

@@ -2,15 +2,19 @@
 
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from paytally.llm.html_article import ArticleFinder
 from paytally.llm.html_blocks import parse_page
 from paytally.llm.html_extraction import _deal_into_groups, extract_main_text
 from paytally.llm.suffix_array import repeat_support, suffix_array
+from paytally.llm.window_counts import pack_sorted, unpack_sorted
 from tests.llm.corpus import prose, with_clashes
 
 SINGLE_PAGES = {
@@ -225,3 +229,28 @@ def test_repeats_count_only_within_a_host_and_near_copies_keep_their_text(spark)
     urls = ["//a.example", "//b.example", "//c.example/1", "//c.example/2"]
     rows = [(at, url, "<p>".join(["", *text])) for at, (url, text) in enumerate(zip(urls, texts))]
     assert [row[2].split("\n\n") for row in sorted(extracted(spark, rows))] == texts
+
+
+def test_a_large_host_is_counted_in_little_more_room_than_its_pages_take(spark, tmp_path):
+    random = Random(7)
+    vocabulary = ["".join(random.choices("etaoinshrdlucmfw", k=5)) for _ in range(20_000)]
+    legal, *texts = (" ".join(random.choices(vocabulary, k=n)) for n in [30, *[600] * 1000])
+    html = [f"<article><p>{text}<p>{legal}" for text in texts]
+    table = pa.table({"page_id": range(1000), "url": ["//a.example"] * 1000, "html": html})
+    pq.write_table(table, stored := tmp_path / "pages.parquet")
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for top in disk.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    earlier, articles = shuffle_files(), extract_main_text(spark.read.parquet(str(stored)))
+    assert [row.text for row in sorted(articles.collect())] == texts
+    written = sum(file.stat().st_size for file in shuffle_files() - earlier)
+    assert 0 < written < 1.5 * stored.stat().st_size
+
+
+@pytest.mark.parametrize("limit", [1, 50, 1 << 20, (1 << 63) - 1])
+@pytest.mark.parametrize("count", [1, 2, 1000])
+def test_sorted_numbers_survive_packing(limit, count):
+    numbers = np.sort(np.random.default_rng(count).integers(0, limit, count))
+    assert unpack_sorted(pack_sorted(numbers)).tolist() == numbers.tolist()
