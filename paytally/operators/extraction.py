@@ -23,7 +23,7 @@ def invoice_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> Da
     """The ``key``, ``deduction`` and ``cost`` cells of every row below a sound invoice header."""
     on_invoice_sheets = rows.where(F.col("sheet").isin([supplier.sheet for supplier in registry]))
     return (
-        lookup(on_invoice_sheets, sound(layouts), ["file_id", "sheet"])
+        _cells_by_role(on_invoice_sheets, layouts, INVOICE_ROLES, "data_start", "row_policy")
         .where(F.col("row_idx") > F.col("header_row"))
         .select(
             "file_id",
@@ -31,7 +31,7 @@ def invoice_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> Da
             *INVOICE,
             (F.col("row_idx") >= F.col("data_start")).alias("in_data"),
             (F.col("row_policy") == TRUTHY).alias("lenient"),
-            _pick(*INVOICE_ROLES),
+            *INVOICE_ROLES,
         )
     )
 
@@ -75,10 +75,11 @@ def ledger_cells(rows: DataFrame, layouts: DataFrame, registry: Registry) -> Dat
     Each has the cells ``mat``, ``nome``, ``fatura``, ``desconto`` and ``custo``.
     """
     on_ledger_sheets = rows.where(F.col("sheet").isin(*registry.ledger.sheets))
+    roles = ("mat", "nome", *BLOCK_ROLES)
     return (
-        lookup(on_ledger_sheets, sound(layouts), ["file_id", "sheet"])
+        _cells_by_role(on_ledger_sheets, layouts, roles)
         .where(F.col("row_idx") >= F.col("header_row") + 2)
-        .select("file_id", "row_idx", *INVOICE, _pick("mat", "nome", *BLOCK_ROLES))
+        .select("file_id", "row_idx", *INVOICE, *roles)
     )
 
 
@@ -100,6 +101,14 @@ def ledger_expected(cells: DataFrame) -> DataFrame:
     )
 
 
+def _cells_by_role(
+    rows: DataFrame, layouts: DataFrame, roles: tuple[str, ...], *carried: str
+) -> DataFrame:
+    """Sheet rows with each of their sound layouts. Only the cells of ``roles`` leave the join."""
+    columns = ["file_id", "row_idx", *INVOICE, "header_row", *carried, _pick(*roles)]
+    return lookup(rows, sound(layouts), ["file_id", "sheet"], columns=columns)
+
+
 def _pick(*roles: str) -> Column:
     """One column per role, holding the cell at ``<role>_col``.
 

@@ -136,6 +136,12 @@ def test_the_code_for_cells_is_short_enough_for_the_jvm_to_compile(spark, data_d
     assert max(map(int, sizes)) < 8000
 
 
+@pytest.mark.parametrize("query", [sheets.lines_truthy_policy, sheets.ledger_expected])
+def test_cells_are_picked_before_the_joined_rows_are_copied(spark, data_dir, query):
+    plan = executed_plan(query(spark, data_dir))
+    assert re.findall("Coalesce|Generate|Join", plan)[:3] == ["Coalesce", "Generate", "Join"]
+
+
 def test_top_divergences_are_trimmed_before_the_shuffle(spark, data_dir):
     plan = executed_plan(feeds.top_divergences(spark, data_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -201,3 +201,48 @@ def test_small_parts_need_no_zip_stream_and_equal_ones_are_parsed_once(monkeypat
     [batch] = xlsx_decode.decode_batches(iter([pa.record_batch(files)]))
     assert batch["cells"].flatten().field("kind").to_pylist() == ["num", "date"] * 10
     assert len(parsed) == 5
+
+
+def test_only_unusual_cells_and_strings_are_built_as_elements(monkeypatch):
+    built, joined_text = [], xlsx_decode._joined_text
+    monkeypatch.setattr(
+        xlsx_decode, "_joined_text", lambda *it: built.append(joined_text(*it)) or built[-1]
+    )
+    shared = "<si><t>a</t></si><si><r><t>rich</t></r></si><si><t>é</t></si>"
+    cells = (
+        '<c r="A1" t="s"><v>2</v></c><c r="B1" t="inlineStr"><is><t>b &amp; c</t></is></c>'
+        '<c r="C1" s="3"><f>1+1</f><v>2</v></c><c t="s"><v>1</v></c><c r="E1" s="3"/>'
+        '<c r="G1" t="inlineStr"><is><t xml:space="preserve"> d</t></is></c>'
+    )
+    found = values(xlsx({"s": f"<sheetData><row>{cells}</row></sheetData>"}, strings=shared))
+    by_column = {column: value for (_, column), (_, value) in found.items()}
+    assert by_column == {0: "é", 1: "b & c", 2: 2, 3: "rich", 6: " d"}
+    assert built == ["rich", "b & c"]
+
+
+# Misleading and deliberately corrupted XML, made up for the test.
+@pytest.mark.parametrize(
+    "odd",
+    [
+        '<!-- <c r="B1"><v>9</v></c> -->',
+        '<![CDATA[<c r="B1"><v>9</v></c>]]>',
+        '<?note <c r="B1"><v>9</v></c> ?>',
+        '<?note <c r="B1"><v>9</v></c> ?>&#xFDD0;',
+        f"{chr(0xFDD0)}</row><row>",
+        '<other><c r="B1"><v>9</v></c></other>',
+        '</row><c r="B1"><v>9</v></c><row>',
+        '</row><x:row xmlns:x="other"><c r="B2"><v>9</v></c></x:row><row>',
+        "<other of='<c r=\"B1\"/>'/>",
+        '<c r="B1" t="str"><v>a\r\nb</v></c>',
+        '<c r="B1" t="str"><v>a\x01</v></c>',
+        '<c r="B1" t="str"><v>]]></v></c>',
+        '</row><row><c r="B2"><v>nine</v></c>',
+        "<row>",
+    ],
+)
+def test_a_matched_sheet_reads_like_a_streamed_one(monkeypatch, odd):
+    row = f'<row><c r="A1"><v>1</v></c>{odd}<c r="C1"><v>3</v></c></row>'
+    content = xlsx({"s": f"<sheetData>{row}</sheetData>"})
+    matched = decode(content)
+    monkeypatch.setattr(xlsx_decode, "_MATCH_AT_ONCE_BYTES", 0)
+    assert matched == decode(content)
