divergence_lifecycle: shuffle the feeds by account only once

Symptom: The audit trail shuffled 414 MB for 81 MB of input.
Evidence: Grouping by instant and then by account moved the same rows twice, 98 MB each, and ledger rows crossed three more shuffles (26, 37 and 41 MB) to meet corrections and periods.
Fix: Lines, ledger rows and corrections meet in one shuffle and one sort by account. Only crowded accounts are grouped first, and only repeated ledger rows are joined back to the periods.
Effect: at 1 GB of input CPU 1255 -> 787 s, shuffle 4.74 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.96 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 5482 -> 2894 s, shuffle 29.21 -> 13.34 GB, spill 3.61 -> 0.00 GB, read 7.06 -> 7.70 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 1577 -> 403 MB; with hot keys, at 1 GB of input CPU 1368 -> 930 s, shuffle 5.51 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 856 -> 369 MB.

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from paytally.functions.money import or_zero, signed_difference, total, within
 from paytally.model import ACCOUNT, INVOICE, TOLERANCE, TOTAL
-from paytally.operators.matching import usable_entries, usable_lines
-from paytally.operators.skew import lookup
+from paytally.operators.matching import has_employee_id, usable_entries, usable_lines
+from paytally.operators.skew import condense_crowded, lookup, spread
 from paytally.plans.concurrency import run_together
 from paytally.sources.workspace import stage
 
 _NEVER = 2**63 - 1
+# The kinds of rows that change an account's state.
+_LINE, _ENTRY, _CORRECTION = range(3)
 
 
 def divergence_periods(
@@ -37,9 +39,9 @@ def divergence_periods(
         lines.sparkSession, lambda: stage(_versions(resends)), lambda: stage(_corrections(changes))
     )
     billed, expected = _billed(lines, resends, versions), _expected(ledger, corrections)
-    stretches = stage(billed.unionByName(expected).where("since < until"))
-    periods = _periods(_diverging(stretches, tolerance), _audited(stretches))
-    periods = _with_disputed(periods, stretches.where("NOT billed"), tolerance)
+    states = stage(_states(billed.unionByName(expected, allowMissingColumns=True), tolerance))
+    periods = _periods(_diverging(states), _audited(states))
+    periods = _with_disputed(periods, _repeats(states), tolerance)
 
     causes = versions.unionByName(corrections, allowMissingColumns=True)
     causes = causes.groupBy(*INVOICE, F.col("since").alias("closed")).agg(
@@ -82,24 +84,43 @@ def _until_replaced(rows: DataFrame, arrival: str, later: DataFrame, keys: list[
 
 
 def _billed(lines: DataFrame, resends: DataFrame, versions: DataFrame) -> DataFrame:
-    first_sent = _until_replaced(usable_lines(lines), "sent_at", versions, INVOICE)
-    resent = lookup(usable_lines(resends), versions, [*INVOICE, "resend_id"])
-    return (
-        first_sent.unionByName(resent, allowMissingColumns=True)
-        .groupBy(*ACCOUNT, "since", "until", F.lit(True).alias("billed"))
-        .agg(total("desconto").alias("amount"), F.count("*").alias("rows"))
+    """Each line's ``amount`` when it arrives, and the opposite amount when it is replaced."""
+    summed = total("amount").alias("amount")
+
+    def amounts(rows: DataFrame, delivery: str) -> DataFrame:
+        keys = [*ACCOUNT, delivery]
+        rows = usable_lines(rows).select(*keys, F.col("desconto").alias("amount"))
+        return condense_crowded(rows, ACCOUNT, lambda crowd: crowd.groupBy(keys).agg(summed))
+
+    first_sent = _until_replaced(amounts(lines, "sent_at"), "sent_at", versions, INVOICE)
+    resent = lookup(amounts(resends, "resend_id"), versions, [*INVOICE, "resend_id"])
+    stretches = first_sent.unionByName(resent, allowMissingColumns=True).where("since < until")
+    signed = F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))
+    return _steps(stretches).select(
+        *ACCOUNT, "since", "until", F.lit(_LINE).alias("kind"), signed.alias("amount")
     )
 
 
 def _expected(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
-    posted = _until_replaced(usable_entries(ledger), "posted_at", corrections, ACCOUNT)
-    rows = posted.unionByName(corrections.where("NOT is_delete"), allowMissingColumns=True)
-    amount = F.col("desconto_esperado").cast(TOTAL).alias("amount")
-    return (
-        usable_entries(rows)
-        .groupBy(*ACCOUNT, "since", "until", F.lit(False).alias("billed"), amount)
-        .agg(F.count("*").alias("rows"))
+    """The posted ledger ``rows`` and the corrections. A deletion expects 0 and ends at once."""
+    keys, counted = [*ACCOUNT, "since", "kind", "amount"], F.count("*").alias("rows")
+    posted = usable_entries(ledger).select(
+        *ACCOUNT,
+        F.unix_micros("posted_at").alias("since"),
+        F.lit(_ENTRY).alias("kind"),
+        F.col("desconto_esperado").alias("amount"),
+        F.lit(1).alias("rows"),
     )
+    posted = condense_crowded(posted, ACCOUNT, lambda crowd: crowd.groupBy(keys).agg(counted))
+    lists = ~F.col("is_delete")
+    corrected = corrections.where(has_employee_id()).select(
+        *ACCOUNT,
+        "since",
+        F.when(lists, F.col("until")).otherwise(F.col("since")).alias("until"),
+        F.lit(_CORRECTION).alias("kind"),
+        or_zero(F.when(lists, F.col("desconto_esperado"))).alias("amount"),
+    )
+    return posted.unionByName(corrected, allowMissingColumns=True).where("since IS NOT NULL")
 
 
 def _steps(stretches: DataFrame) -> DataFrame:
@@ -109,77 +130,119 @@ def _steps(stretches: DataFrame) -> DataFrame:
     return steps.withColumn("since", instant).where(F.col("since") != _NEVER)
 
 
-def _diverging(stretches: DataFrame, tolerance: Decimal) -> DataFrame:
-    """The stretches in which an account's ``invoiced`` total is off from any of its ledger rows.
+def _states(events: DataFrame, tolerance: Decimal) -> DataFrame:
+    """Each account's state from one of its instants to the next, by one shuffle and one sort.
 
-    A correction ends all those rows at once, so within each ``era`` they only accumulate.
+    Its lines count up to ``billed_until``, and its ledger rows up to ``listed_until``. While it
+    diverges, ``balance`` is its invoiced total less its one ledger row. Repeated ledger rows are
+    not taken off, since each meets the whole total. They keep their ``amount`` and ``rows``.
     """
-    listed = F.when(~F.col("billed") & (F.col("sign") > 0), F.col("amount"))
-    signed = F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))
+    so_far = _in_time(ACCOUNT)
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def of(kind: int, name: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col(name))
+
+    running = events.withColumns(
+        {
+            "next": F.lead("since", 1, _NEVER).over(so_far),
+            "invoiced": F.sum(of(_LINE, "amount")).over(so_far),
+            "billed_until": F.max(of(_LINE, "until")).over(so_far),
+            "least": F.min(of(_ENTRY, "amount")).over(so_far),
+            "greatest": F.max(of(_ENTRY, "amount")).over(so_far),
+            "entries": F.sum("rows").over(ever),
+            "first_corrected": F.min(of(_CORRECTION, "since")).over(ever),
+            "corrected": F.last(of(_CORRECTION, "amount"), ignorenulls=True).over(so_far),
+            "corrected_until": F.max(of(_CORRECTION, "until")).over(so_far),
+        }
+    )
+    invoiced, has_repeats = or_zero("invoiced").cast(TOTAL), or_zero("entries") > 1
+
+    def expected(posted: Column | str) -> Column:
+        return or_zero(F.coalesce("corrected", posted)).cast(TOTAL)
 
-    def is_off(expected: Column) -> Column:
-        so_far = or_zero(expected.over(_in_time([*ACCOUNT, "era"])))
-        return ~within(signed_difference(F.col("invoiced"), so_far), tolerance)
-
-    states = (
-        _steps(stretches)
-        .groupBy(*ACCOUNT, "since")
-        .agg(
-            total(signed, where=F.col("billed")).alias("change"),
-            F.count_if(~F.col("billed") & (F.col("sign") < 0)).alias("ended"),
-            F.min(listed).alias("least"),
-            F.max(listed).alias("greatest"),
-        )
-        .withColumn("invoiced", F.sum("change").over(_in_time(ACCOUNT)).cast(TOTAL))
-        .withColumn("era", F.sum("ended").over(_in_time(ACCOUNT)))
-        .withColumn("is_open", is_off(F.min("least")) | is_off(F.max("greatest")))
+    def is_off(posted: str) -> Column:
+        return ~within(signed_difference(invoiced, expected(posted)), tolerance)
+
+    is_open = is_off("least") | (has_repeats & is_off("greatest"))
+    balance = invoiced - expected(F.when(~has_repeats, F.col("least")))
+    # The first correction ends all posted rows, also those that arrive after it.
+    posted_until = F.when(F.col("least").isNotNull(), F.coalesce("first_corrected", F.lit(_NEVER)))
+    is_repeat = (F.col("kind") == _ENTRY) & has_repeats & F.col("corrected").isNull()
+    return running.where((F.col("since") < F.col("next")) | is_repeat).select(
+        *ACCOUNT,
+        "since",
+        F.col("next").alias("until"),
+        "billed_until",
+        F.coalesce("corrected_until", posted_until).alias("listed_until"),
+        F.when(is_open, balance).alias("balance"),
+        *(F.when(is_repeat, F.col(name)).alias(name) for name in ("amount", "rows")),
     )
-    open_states = _until_next(states, ACCOUNT).where("is_open")
-    return open_states.select(*ACCOUNT, "since", "until", "invoiced")
 
 
-def _audited(stretches: DataFrame) -> DataFrame:
+def _diverging(states: DataFrame) -> DataFrame:
+    """The stretches in which an account's invoiced total is off from any of its ledger rows."""
+    open_states = states.where("balance IS NOT NULL AND since < until")
+    return open_states.select(*ACCOUNT, "since", "until", "balance")
+
+
+def _repeats(states: DataFrame) -> DataFrame:
+    """The stretches of the ledger rows of accounts that were posted more than once."""
+    until = F.col("listed_until").alias("until")
+    return states.where("rows IS NOT NULL").select(*ACCOUNT, "since", until, "amount", "rows")
+
+
+def _audited(states: DataFrame) -> DataFrame:
     """The stretches from ``begins`` to ``ends`` in which an invoice has rows on both sides."""
-    sides = stretches.groupBy(*INVOICE, "billed", "until").agg(F.min("since").alias("since"))
+    sides = (
+        states.unpivot([*INVOICE, "since"], ["billed_until", "listed_until"], "side", "until")
+        .where("since < until")
+        .groupBy(*INVOICE, (F.col("side") == "billed_until").alias("billed"), "until")
+        .agg(F.min("since").alias("since"))
+    )
 
     def has(side: Column) -> Column:
         return F.sum(F.when(side, F.col("sign")).otherwise(0)).over(_in_time(INVOICE)) > 0
 
-    states = _steps(sides).withColumn("two_sided", has(F.col("billed")) & has(~F.col("billed")))
+    steps = _steps(sides).withColumn("two_sided", has(F.col("billed")) & has(~F.col("billed")))
     was = F.lag("two_sided", 1, False).over(_in_time(INVOICE))
-    turns = states.withColumn("was", was).where("two_sided != was")
+    turns = steps.withColumn("was", was).where("two_sided != was")
     spans = _until_next(turns, INVOICE).where("two_sided")
     return spans.select(*INVOICE, "since", "until").toDF(*INVOICE, "begins", "ends")
 
 
 def _periods(diverging: DataFrame, audited: DataFrame) -> DataFrame:
     overlap = {"since": F.greatest("since", "begins"), "until": F.least("until", "ends")}
-    follows = F.lag("until").over(_in_time(ACCOUNT)).eqNullSafe(F.col("since"))
+    stretches = lookup(diverging, audited, INVOICE).withColumns(overlap).where("since < until")
+    in_time = _in_time(ACCOUNT)
+    edges = {
+        "opens": ~F.lag("until").over(in_time).eqNullSafe(F.col("since")),
+        "closes": ~F.lead("since").over(in_time).eqNullSafe(F.col("until")),
+    }
+
+    def at_opening(name: str) -> Column:
+        return F.last(F.when(F.col("opens"), F.col(name)), ignorenulls=True).over(in_time)
+
     return (
-        lookup(diverging, audited, INVOICE)
-        .withColumns(overlap)
-        .where("since < until")
-        .withColumn("reopens", (~follows).cast("int"))
-        .withColumn("period", F.sum("reopens").over(_in_time(ACCOUNT)))
-        .groupBy(*ACCOUNT, "period")
-        .agg(
-            F.min("since").alias("opened"),
-            F.max("until").alias("closed"),
-            F.min_by("invoiced", "since").alias("invoiced"),
-        )
+        spread(stretches, *ACCOUNT)
+        .withColumns(edges)
+        .withColumns({"opened": at_opening("since"), "balance": at_opening("balance")})
+        .where("closes")
+        .select(*ACCOUNT, "opened", F.col("until").alias("closed"), "balance")
     )
 
 
-def _with_disputed(periods: DataFrame, expected: DataFrame, tolerance: Decimal) -> DataFrame:
+def _with_disputed(periods: DataFrame, repeats: DataFrame, tolerance: Decimal) -> DataFrame:
     def size(amount: Column) -> Column:
-        return F.abs(signed_difference(F.col("invoiced"), amount))
+        return F.abs(signed_difference(F.col("balance"), amount))
 
     difference = size(F.col("amount"))
     counts = F.expr("since <= opened AND opened < until") & ~within(difference, tolerance)
-    # An open account without such a ledger row has no ledger row at all.
+    # An open account without such a repeated row is off by its balance.
     disputed = F.coalesce(F.sum(F.when(counts, difference * F.col("rows"))), size(F.lit(0)))
+    # The periods come partitioned by account, and stay so through the join and the grouping.
     return (
-        lookup(periods, expected, ACCOUNT, "left")
-        .groupBy(*ACCOUNT, "opened", "closed", "invoiced")
+        periods.join(repeats, ACCOUNT, "left")
+        .groupBy(*ACCOUNT, "opened", "closed", "balance")
         .agg(disputed.cast(TOTAL).alias("disputed"))
     )

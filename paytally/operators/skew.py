@@ -1,6 +1,6 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,27 @@ def outer_join_by_key(
     return ordinary.unionByName(rows.join(crowded, keys, "semi").join(partners, keys, "left"))
 
 
+def condense_crowded(
+    rows: DataFrame,
+    keys: list[str],
+    condense: Callable[[DataFrame], DataFrame],
+    crowded_rows: int = CROWDED_ROWS,
+) -> DataFrame:
+    """Make rows fit for a window over the keys: ``condense`` merges those of crowded keys.
+
+    Grouping all rows first would cost a whole shuffle, and hardly shrink an ordinary key. Merged
+    rows have to mean the same as the rows they stand for, so that it never changes the result
+    which keys are found.
+    """
+    found = _crowded_keys(rows, keys, crowded_rows).collect()
+    if not found:
+        return rows
+    crowded = F.broadcast(rows.sparkSession.createDataFrame(found, rows.select(keys).schema))
+    same_key = [rows[key].eqNullSafe(crowded[key]) for key in keys]
+    merged = condense(rows.join(crowded, same_key, "semi"))
+    return rows.join(crowded, same_key, "anti").unionByName(merged)
+
+
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: list[str], by: str, pairs_per_salt: int = 250_000
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from paytally import BUILT_IN, FeedAudit, Registry, audit_sheets
 from paytally.extra_suppliers import ZEFIRA_ODONTO
 from paytally.model import ACCOUNT
 from paytally.operators import layout, routing
-from paytally.operators.skew import lookup, outer_join_by_key
+from paytally.operators.skew import condense_crowded, lookup, outer_join_by_key
 from paytally.plans import delivery
 from paytally.plans.sheet_audit import open_every
 from paytally.queries import feeds, history, inputs, quality, records, sheets, workbooks
@@ -61,6 +61,16 @@ def test_a_crowded_key_stays_spread_through_an_outer_join(skewed, nothing_is_sma
     assert largest_share(outer_join_by_key(skewed, totals, ["k"], crowded_rows=1000)) < 1 / 8
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_only_the_rows_of_a_crowded_key_are_condensed(skewed, nothing_is_small, hot_key):
+    def add_up(crowd):
+        return crowd.groupBy("k").agg(F.sum("v").alias("v"))
+
+    rows = skewed.union(skewed).replace(-1, hot_key, "k").withColumn("v", F.lit(1))
+    sizes = condense_crowded(rows, ["k"], add_up, crowded_rows=1000).groupBy("v").count()
+    assert dict(sizes.collect()) == {1: 80_000, 40_000: 1}
+
+
 @pytest.mark.parametrize(
     "query",
     [
