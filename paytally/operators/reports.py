summary_rollup: shuffle keys once and add up amounts in place

Symptom: The dashboard totals shuffled 148 MB for 75 MB of input.
Evidence: After the 46 MB that matching needs, the rows moved with all their amounts by account (42 MB), by employee (45 MB) and by invoice (13 MB).
Fix: The results are staged once. Each task adds up its own amounts, and only the keys are shuffled, by employee, for the exact counts. A crowded employee's keys are made distinct first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 628 -> 542 s, shuffle 1.85 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.49 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 739 -> 437 MB; at 6 GB of input CPU 2243 -> 1816 s, shuffle 12.20 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 3.32 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 814 -> 478 MB; with hot keys, at 1 GB of input CPU 576 -> 686 s, shuffle 1.97 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.61 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 672 -> 404 MB.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paytally.functions.dates import report_date
@@ -20,6 +20,8 @@ from paytally.functions.money import (
 from paytally.model import ACCOUNT, EMPLOYEE, INVOICE, MONEY, RUN, TOLERANCE, TOTAL
 from paytally.operators.matching import is_invoiced, is_listed
 from paytally.operators.ordering import number_rows
+from paytally.operators.skew import condense_crowded, spread
+from paytally.sources.workspace import stage
 
 # The headings of the analyst's divergence report, and its line for a supplier without any.
 REPORT_HEADINGS = {
@@ -151,30 +153,19 @@ def employee_net_difference(results: DataFrame, tolerance: Decimal = TOLERANCE)
 def summary_rollup(results: DataFrame) -> DataFrame:
     """Totals per month and supplier, per month, per supplier, per employer and overall.
 
-    An employee is counted at their first account of a group. That makes the distinct counts
-    additive, so the five levels are formed from one row per invoice and not from every row.
+    Every task adds up its own amounts. Only the count of employees needs rows to be shuffled, and
+    of those only the keys. The results are staged, so that both parts share one audit.
     """
-    accounts = results.groupBy(ACCOUNT).agg(
-        *_counts_and_totals(), total(F.abs("diferenca"), where=diverges()).alias("disputed")
+    disputed = F.when(diverges(), F.abs("diferenca")).alias("disputed")
+    rows = stage(
+        results.select(*ACCOUNT, "status", "desconto_fatura", "desconto_esperado", disputed)
     )
+    amounts = _subtotals(rows, *_counts_and_totals(), total("disputed").alias("disputed"))
+    subtotals = amounts.unionByName(_employee_counts(rows), allowMissingColumns=True)
     sums = [F.sum(name).alias(name) for name in ("qtd_ok", "qtd_div")]
     sums += [total(name).alias(name) for name in ("fat_total", "ref_total", "disputed")]
 
-    def before(key: str) -> Column:
-        return F.lag(key).over(Window.partitionBy(EMPLOYEE).orderBy(key))
-
-    firsts = {
-        "on_invoice": F.lit(True),
-        "in_month": ~before("ciclo").eqNullSafe(F.col("ciclo")),
-        "at_supplier": ~before("fornecedor").eqNullSafe(F.col("fornecedor")),
-        "ever": before("ciclo").isNull(),
-    }
-    invoices = (
-        accounts.withColumns(firsts)
-        .groupBy(INVOICE)
-        .agg(*sums, *(F.count_if(name).alias(name) for name in firsts))
-    )
-    by_month, by_supplier = F.grouping("ciclo") == 0, F.grouping("fornecedor") == 0
+    by_employer, by_month, by_supplier = (F.grouping(key) == 0 for key in INVOICE)
     employees = (
         F.when(by_month & by_supplier, F.sum("on_invoice"))
         .when(by_month, F.sum("in_month"))
@@ -182,14 +173,43 @@ def summary_rollup(results: DataFrame) -> DataFrame:
         .otherwise(F.sum("ever"))
     )
     levels = [["ciclo", "fornecedor"], ["ciclo"], ["fornecedor"], ["empresa_id"], []]
+    # Either kind of subtotal covers all rows, so each level is formed from one kind alone.
+    levels = [["of_employer", *level] for level in levels]
     return (
-        invoices.groupingSets(levels, *INVOICE)
-        .agg(employees.alias("employees"), *sums)
-        .where(F.col("employees") > 0)
+        subtotals.groupingSets(levels, "of_employer", *INVOICE)
+        .agg(by_employer.alias("by_employer"), employees.alias("employees"), *sums)
+        .where("by_employer = of_employer AND employees > 0")
+        .drop("by_employer", "of_employer")
         .withColumn("div_rate", F.col("qtd_div") / (F.col("qtd_ok") + F.col("qtd_div")))
     )
 
 
+def _subtotals(rows: DataFrame, *figures: Column) -> DataFrame:
+    """The figures per month and supplier and, marked ``of_employer``, per employer."""
+    groups = rows.groupingSets([["ciclo", "fornecedor"], ["empresa_id"]], *INVOICE)
+    return groups.agg((F.grouping("empresa_id") == 0).alias("of_employer"), *figures)
+
+
+def _employee_counts(rows: DataFrame) -> DataFrame:
+    """Subtotals that count an employee at their first account of a group, and so add up."""
+    keys = condense_crowded(rows.select(ACCOUNT), EMPLOYEE, lambda crowd: crowd.distinct())
+    months = Window.partitionBy(EMPLOYEE).orderBy("ciclo", "fornecedor")
+    suppliers = Window.partitionBy(EMPLOYEE).orderBy("fornecedor")
+
+    def is_new(key: Column, order: WindowSpec) -> Column:
+        return ~F.lag(key).over(order).eqNullSafe(key)
+
+    firsts = {
+        "on_invoice": is_new(F.struct("ciclo", "fornecedor"), months),
+        "in_month": is_new(F.col("ciclo"), months),
+        "ever": F.lag("ciclo").over(months).isNull(),
+    }
+    accounts = spread(keys, *EMPLOYEE).withColumns(firsts).where("on_invoice")
+    accounts = accounts.withColumn("at_supplier", is_new(F.col("fornecedor"), suppliers))
+    counts = (F.count_if(name).alias(name) for name in [*firsts, "at_supplier"])
+    return _subtotals(accounts, *counts)
+
+
 def tolerance_sweep(
     results: DataFrame, tolerances: Sequence[Decimal] = SWEPT_TOLERANCES
 ) -> DataFrame:

@@ -100,6 +100,15 @@ def test_the_results_read_each_feed_once_and_are_not_shuffled_again(spark, data_
     assert plan.count("FileScan") == 3 and plan.count("Exchange hashpartitioning") == 2
 
 
+def test_the_rollup_shuffles_rows_once_and_without_their_amounts(spark, data_dir):
+    plan = executed_plan(feeds.summary_rollup(spark, data_dir))
+    of_rows = r"Exchange hashpartitioning\([^)]*matricula.*?FileScan parquet \[(.*?)\]"
+    [columns] = re.findall(of_rows, plan, re.DOTALL)
+    assert re.findall(r"(\w+)#", columns) == ACCOUNT
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert sum("spark_grouping_id" not in keys for keys in shuffles) == 1
+
+
 @pytest.mark.parametrize("query", [history.status_transitions, history.offsetting_differences])
 def test_accounts_are_followed_after_one_shuffle_by_account(spark, data_dir, query):
     plan = executed_plan(query(spark, data_dir))
