@@ -3,7 +3,7 @@
 import json
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -46,6 +46,16 @@ _MAX_LINKED_SHARE = 0.7
 _DESCRIBING_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TELLING_ATTRIBUTES = frozenset("class hidden id itemprop role style".split())
+
+# Tags as most pages write them: lower-case names, and values in double quotes without references.
+_PLAIN_START_TAG = re.compile(r'<([a-z][a-z0-9]*)((?: [a-z][a-z0-9-]*="[^"&]*")*)>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([^=]+)="([^"]*)"')
+_PLAIN_END_TAG = re.compile(r"</([a-z][a-z0-9]*)>")
+# Elements whose content the standard parser, depending on its version, does not read as markup.
+_RAW_TEXT = frozenset(
+    "iframe noembed noframes noscript plaintext script style textarea title xmp".split()
+)
 
 
 @dataclass(eq=False, slots=True)
@@ -159,12 +169,35 @@ def unpack_page(packed: bytes) -> Page:
     return Page(blocks, *([elements[at] for at in each] for each in named), language)
 
 
-class _BlockParser(HTMLParser):
+class _PlainTagParser(HTMLParser):
+    """Takes a plain tag in one match, and leaves all others to the standard parser's many."""
+
+    def parse_starttag(self, start: int) -> int:
+        plain = _PLAIN_START_TAG.match(self.rawdata, start)
+        if not plain or plain[1] in _RAW_TEXT:
+            return super().parse_starttag(start)
+        tag, attributes = plain.groups()
+        self.handle_starttag(tag, _PLAIN_ATTRIBUTE.findall(attributes) if attributes else [])
+        return plain.end()
+
+    def parse_endtag(self, start: int) -> int:
+        plain = _PLAIN_END_TAG.match(self.rawdata, start)
+        if not plain or self.cdata_elem:
+            return super().parse_endtag(start)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Lines and columns are never asked for, so they are not counted."""
+        return end
+
+
+class _BlockParser(_PlainTagParser):
     def __init__(self) -> None:
         super().__init__()
         self.page = Page()
         self._top = Element("", None)
-        self._open = Counter()
+        self._open = defaultdict(int)
         self._pieces, self._linked, self._in_link = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -238,7 +271,9 @@ class _BlockParser(HTMLParser):
 
 def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[list[str], bool]:
     """The words that name an element, and whether it is hidden."""
-    values = {name: value or "" for name, value in attrs}
+    values = {name: value or "" for name, value in attrs if name in _TELLING_ATTRIBUTES}
+    if not values:
+        return [], False
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))]
     if role := values.get("role"):

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from html.parser import HTMLParser
 from pathlib import Path
 from random import Random
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paytally.llm.html_article import ArticleFinder
-from paytally.llm.html_blocks import parse_page
+from paytally.llm.html_blocks import _PlainTagParser, parse_page
 from paytally.llm.html_extraction import _deal_into_groups, extract_main_text
 from paytally.llm.suffix_array import repeat_support, suffix_array
 from paytally.llm.window_counts import pack_sorted, unpack_sorted
@@ -222,6 +223,40 @@ def test_any_tag_soup_gives_some_of_its_blocks_in_page_order():
         assert not text or all(each in blocks for each in text.split("\n\n"))
 
 
+def test_plain_tags_do_not_go_through_the_tolerant_parser(monkeypatch):
+    for step in ("parse_starttag", "parse_endtag"):
+        monkeypatch.delattr(HTMLParser, step)
+    page = parse_page('<div class="post" id="a"><p>one <a href="/">two</a></p></div>')
+    [block] = page.blocks
+    assert (block.text, block.linked, block.element.box.label) == ("one two", 3, "div post a")
+
+
+def test_any_markup_is_read_as_the_standard_parser_reads_it():
+    def events(parser: HTMLParser, html: str) -> list[tuple]:
+        seen = []
+        for kind in ("starttag", "endtag", "data"):
+            setattr(parser, f"handle_{kind}", lambda *args, kind=kind: seen.append((kind, *args)))
+        parser.feed(html)
+        parser.close()
+        return seen
+
+    # Made up for the test, and broken on purpose.
+    random = Random(11)
+    names = ["p", "P", "h1", "a", "x-y", "script", "style", "title", "textarea", "1", ""]
+    attributes = [' id="a"', ' id=""', ' b-1="<p> c="', ' ID="A"', ' a="&amp;"', " a='b'", " a=b"]
+    attributes += [" hidden", '\nid="a\nb"', 'id="a"', ' a="', " ", "/"]
+    texts = ["word", "&amp;", "&", "<", ">", '"', "<!--", "-->", "\n", "\0"]
+
+    def piece() -> str:
+        inside = "".join(random.choices(attributes, k=random.choice([0, 0, 1, 2])))
+        tag = random.choice(["<", "</"]) + random.choice(names) + inside
+        return random.choice([f"{tag}>"] * 4 + [tag, *random.sample(texts, 2)])
+
+    for _ in range(5000):
+        html = "".join(piece() for _ in range(random.randint(0, 12)))
+        assert events(_PlainTagParser(), html) == events(HTMLParser(), html), html
+
+
 def test_repeats_count_only_within_a_host_and_near_copies_keep_their_text(spark):
     random = Random(2)
     shared, one, other = (prose(random, 40) for _ in range(3))
