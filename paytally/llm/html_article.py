@@ -4,6 +4,9 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
+from typing import NamedTuple
+
+from xxhash import xxh3_64_intdigest
 
 from paytally.llm.html_blocks import Element, Page
 
@@ -27,15 +30,29 @@ _APPENDIX_HEADING = re.compile(
 Support = tuple[list[int], int]
 
 
+class Outline(NamedTuple):
+    """All that a page's markup decides by itself, so that it is worked out only once."""
+
+    visible: list[int]
+    candidates: list[int]
+    is_declared: bool
+    identity_hash: int
+    template_hash: int
+
+
 class ArticleFinder:
     """Narrows one page down to its article. Blocks are named by their numbers.
 
-    What the markup rules out goes at once. ``text`` does the rest when it is known on how many
-    pages each block occurs: its support.
+    What the markup rules out goes at once, or is taken from the page's ``outline``. ``text`` does
+    the rest when it is known on how many pages each block occurs: its support.
     """
 
-    def __init__(self, page: Page) -> None:
+    def __init__(self, page: Page, outline: Outline | None = None) -> None:
         self._blocks, self._language = page.blocks, page.language
+        if outline:
+            self._visible, self._open = outline.visible, outline.candidates
+            self._is_declared = outline.is_declared
+            return
         self._visible = self._without_sections(self._outside_chrome(page), self._names_an_appendix)
         self._open, self._is_declared = self._visible, False
         for elements in (page.mains, self._with_best_headings(page.articles)):
@@ -44,6 +61,12 @@ class ArticleFinder:
             if inside and self._is_plausible(inside):
                 self._open, self._is_declared = inside, elements is not page.mains
 
+    def outline(self) -> Outline:
+        """What a later finder needs of the page, beside its blocks."""
+        names = "\n".join(self.identity()), self.template()
+        hashes = (xxh3_64_intdigest(name.encode()) for name in names)
+        return Outline(self._visible, self.candidates(), self._is_declared, *hashes)
+
     def identity(self) -> tuple[str, ...]:
         """What copies of the page have in common."""
         return tuple(self._blocks[at].text for at in self._open)

@@ -4,8 +4,10 @@ import json
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Element names by their part in a page, after the HTML standard.
 _INLINE = frozenset(
@@ -130,6 +132,30 @@ class Page:
     language: str = ""
 
 
+class FlatPage(NamedTuple):
+    """A page's blocks as plain lists, for work that needs no tree. Elements count from 1."""
+
+    # Per block: its text in UTF-8, its element, and its characters in links.
+    texts: list[bytes]
+    places: list[int]
+    linked: list[int]
+    # Per element.
+    labels: list[str]
+    parents: list[int]
+    firsts: list[int]
+    ends: list[int]
+
+    notes: list
+
+    def blocks(self) -> list[Block]:
+        """The blocks within their tree of elements."""
+        elements = [None]
+        for label, parent, first, end in zip(self.labels, self.parents, self.firsts, self.ends):
+            elements.append(Element(label.partition(" ")[0], elements[parent], label, first, end))
+        fields = zip(self.texts, self.places, self.linked)
+        return [Block(text.decode(), elements[at], linked) for text, at, linked in fields]
+
+
 def parse_page(html: str) -> Page:
     """Read any text as HTML, however broken. Scripts, styles and hidden elements give no blocks."""
     parser = _BlockParser()
@@ -139,8 +165,8 @@ def parse_page(html: str) -> Page:
     return parser.page
 
 
-def pack_page(page: Page) -> bytes:
-    """A page in a form that is smaller than its html, and much quicker to read."""
+def pack_page(page: Page, notes: Sequence) -> bytes:
+    """A page's blocks and ``notes`` on it: smaller than its html, and much quicker to read."""
     numbers: dict[Element | None, int] = {None: 0}
 
     def number(element: Element) -> int:
@@ -152,21 +178,19 @@ def pack_page(page: Page) -> bytes:
             numbers[each] = len(numbers)
         return numbers[element]
 
-    places = [(number(block.element), block.linked) for block in page.blocks]
-    named = [list(map(number, each)) for each in (page.articles, page.mains, page.chrome)]
-    tree = [(each.label, numbers[each.parent], each.first, each.end) for each in numbers if each]
-    fields = [[block.text for block in page.blocks], places, named, tree, page.language]
-    return zlib.compress(json.dumps(fields, ensure_ascii=False, separators=(",", ":")).encode())
-
-
-def unpack_page(packed: bytes) -> Page:
-    """The inverse of ``pack_page``."""
-    texts, places, named, tree, language = json.loads(zlib.decompress(packed))
-    elements = [None]
-    for label, parent, first, end in tree:
-        elements.append(Element(label.partition(" ")[0], elements[parent], label, first, end))
-    blocks = [Block(text, elements[at], linked) for text, (at, linked) in zip(texts, places)]
-    return Page(blocks, *([elements[at] for at in each] for each in named), language)
+    fields = [[number(each.element) for each in page.blocks], [each.linked for each in page.blocks]]
+    tree = [each for each in numbers if each]
+    fields += [[each.label for each in tree], [numbers[each.parent] for each in tree]]
+    fields += [[each.first for each in tree], [each.end for each in tree], notes]
+    # No block holds a line break, so the texts need no quoting.
+    lines = [json.dumps(fields, separators=(",", ":")), *(block.text for block in page.blocks)]
+    return zlib.compress("\n".join(lines).encode())
+
+
+def unpack_page(packed: bytes) -> FlatPage:
+    """The blocks and notes that ``pack_page`` was given."""
+    fields, *texts = zlib.decompress(packed).split(b"\n")
+    return FlatPage(texts, *json.loads(fields.decode()))
 
 
 class _PlainTagParser(HTMLParser):

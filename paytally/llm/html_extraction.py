@@ -28,8 +28,8 @@ from paytally.llm.arrays import (
     split_words,
 )
 from paytally.llm.frames import attach, broadcast_if_small
-from paytally.llm.html_article import SURE_TEMPLATE_PAGES, ArticleFinder, Support
-from paytally.llm.html_blocks import Page, pack_page, parse_page, unpack_page
+from paytally.llm.html_article import SURE_TEMPLATE_PAGES, ArticleFinder, Outline, Support
+from paytally.llm.html_blocks import FlatPage, Page, pack_page, parse_page, unpack_page
 from paytally.llm.suffix_array import count_owners, most_covering, number_windows
 from paytally.llm.tasks import bound_batches, map_groups, valid_text
 from paytally.llm.window_counts import SENT, SENT_KEYS, Group, Windows, total_keys, total_prints
@@ -125,7 +125,8 @@ def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         html = batch.fill_null("").dictionary_encode()
         pages = map(parse_page, as_objects(html.dictionary))
-        yield pa.array(map(pack_page, pages), pa.binary()).take(html.indices)
+        packed = (pack_page(page, ArticleFinder(page).outline()) for page in pages)
+        yield pa.array(packed, pa.binary()).take(html.indices)
 
 
 class _Stream:
@@ -143,11 +144,11 @@ class _Stream:
         places: dict[tuple[int, int], int] = {}
         rows = zip(as_objects(packed.indices), as_objects(group["folder"]))
         self.page_of_row = [places.setdefault(row, len(places)) for row in rows]
-        pages = [parsed[number] for number, _ in places]
-        self.finders = list(map(ArticleFinder, pages))
-        contents = ["\n".join(finder.identity()) for finder in self.finders]
-        self.identities = hash_strings(pa.array(contents)).view(np.int64)
-        templates = hash_strings(pa.array([finder.template() for finder in self.finders]))
+        self._pages = pages = [parsed[number] for number, _ in places]
+        self._outlines = outlines = [Outline(*page.notes) for page in pages]
+        identities = np.array([outline.identity_hash for outline in outlines], np.uint64)
+        templates = np.array([outline.template_hash for outline in outlines], np.uint64)
+        self.identities = identities.view(np.int64)
         hosts, folders = [self.group.host] * len(pages), [folder for _, folder in places]
         self.scopes = np.column_stack([hosts, folders, templates.view(np.int64)])
         self._length = min_tokens
@@ -156,15 +157,15 @@ class _Stream:
     def window_hashes(self) -> np.ndarray:
         """Each window's hash, which is the same in every group."""
         tokens = np.concatenate([hash_strings(self._words), ~hash_strings(self._labels)])
-        hashes = tokens = np.pad(tokens, (0, len(self.finders)))[self._tokens]
+        hashes = tokens = np.pad(tokens, (0, len(self._pages)))[self._tokens]
         for step in range(1, self._length):
             hashes = extend_hashes(hashes, np.roll(tokens, -step))
-        return np.pad(hashes[self._starts], (0, len(self.finders)))
+        return np.pad(hashes[self._starts], (0, len(self._pages)))
 
     def window_numbers(self) -> np.ndarray:
         """Each window's interval in the suffix array, from 1; 0 if it is empty."""
         numbers = number_windows(self._tokens, self._length)[self._starts] + 1
-        return np.pad(numbers, (0, len(self.finders)))
+        return np.pad(numbers, (0, len(self._pages)))
 
     def own_counter(self) -> _Counter:
         """Counts in a group that is a whole host, from its suffix array."""
@@ -183,8 +184,9 @@ class _Stream:
         return Windows(self.group, group_bytes, SURE_TEMPLATE_PAGES, *of_windows, *of_pages)
 
     def texts(self, count: _Counter) -> pa.RecordBatch:
-        """The group's rows with their articles."""
-        pages = zip(self.finders, *self._supports(count))
+        """The group's rows with their articles. Only now are the trees built, one at a time."""
+        finders = map(ArticleFinder, (Page(page.blocks()) for page in self._pages), self._outlines)
+        pages = zip(finders, *self._supports(count))
         texts = [finder.text(*of_host, sections) for finder, of_host, *sections in pages]
         return self._named.append_column("text", pa.array(texts).take(self.page_of_row))
 
@@ -195,17 +197,17 @@ class _Stream:
         for section in sections:
             yield self._of_blocks(repeated, count(repeated, section))
 
-    def _concatenate(self, pages: list[Page]) -> None:
-        blocks = [block for page in pages for block in page.blocks]
-        words = split_words(pa.array([block.text for block in blocks], pa.string()))
-        labels = pa.array([each.element.label for each in blocks], pa.string()).dictionary_encode()
+    def _concatenate(self, pages: list[FlatPage]) -> None:
+        words = split_words(pa.array([text for page in pages for text in page.texts], pa.string()))
+        labels = [page.labels[at - 1] for page in pages for at in page.places]
+        labels = pa.array(labels, pa.string()).dictionary_encode()
         self._words, self._labels = words.distinct, labels.dictionary
         # Its tag opens each block, as often as a short one needs to be a long substring by itself.
         self._counts = np.diff(words.offsets)
         tags = np.maximum(self._length - self._counts, 1)
         markup = np.repeat(labels.indices.to_numpy() + len(self._words), tags)
         stream = np.insert(words.codes, np.repeat(words.offsets[:-1], tags), markup)
-        self._first_blocks = offsets_of([len(page.blocks) for page in pages])
+        self._first_blocks = offsets_of([len(page.texts) for page in pages])
         page_offsets = offsets_of(self._counts + tags)[self._first_blocks]
         ends = len(self._words) + len(self._labels) + np.arange(len(pages))
         self._tokens = np.insert(stream, page_offsets[1:], ends)
@@ -214,9 +216,9 @@ class _Stream:
         last_starts = page_offsets[1:] + np.arange(len(pages)) - self._length
         self._starts = np.flatnonzero(np.arange(len(self._tokens)) <= last_starts[owners])
         self.window_pages = np.append(owners[self._starts], np.arange(len(pages)))
-        is_candidate = np.zeros(len(blocks), bool)
-        for finder, first in zip(self.finders, self._first_blocks):
-            is_candidate[first:][finder.candidates()] = True
+        is_candidate = np.zeros(len(labels), bool)
+        for outline, first in zip(self._outlines, self._first_blocks):
+            is_candidate[first:][outline.candidates] = True
         of_tokens = np.insert(is_candidate.repeat(self._counts + tags), page_offsets[1:], False)
         self.in_content = np.append(of_tokens[self._starts], np.ones(len(pages), bool))
 

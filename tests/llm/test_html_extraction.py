@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from paytally.llm.html_article import ArticleFinder
-from paytally.llm.html_blocks import _PlainTagParser, parse_page
-from paytally.llm.html_extraction import _deal_into_groups, extract_main_text
+from paytally.llm.html_blocks import Element, _PlainTagParser, parse_page
+from paytally.llm.html_extraction import _deal_into_groups, _parse, _Stream, extract_main_text
 from paytally.llm.suffix_array import repeat_support, suffix_array
 from paytally.llm.window_counts import pack_sorted, unpack_sorted
 from tests.llm.corpus import prose, with_clashes
@@ -25,6 +25,7 @@ SINGLE_PAGES = {
     "<p>a &amp;\n b&#233;<b>c</b><br>d<p> <p>e &lt;p&gt;<![odd[": "a & béc d\n\ne <p>",
     '<title>t</title><script>"</p>"</script><style>p{}</style><!-- c --><p hidden>h<p>a': "a",
     "<nav>menu</nav><footer>only chrome</footer>": "",
+    '<div role="é\n"><pre>a\r\nb&#10;"c"\\n</pre></div>': 'a b "c"\\n',
     """<header><h1>Site</h1></header><div class="cookie-notice">Cookies</div>
     <form><article class="has-comments"><header><h1>Title</h1>By someone</header>
     <p>One <a href="/">link</a><span class="share">Share</span>.<div class="ad">Buy</div>
@@ -223,6 +224,18 @@ def test_any_tag_soup_gives_some_of_its_blocks_in_page_order():
         assert not text or all(each in blocks for each in text.split("\n\n"))
 
 
+def test_markup_is_judged_once_and_repeats_are_counted_without_trees(monkeypatch):
+    html = [*SINGLE_PAGES, None, "plain   text"]
+    columns = dict.fromkeys(("page_id", "url", "group", "host", "parts", "folder"), [1] * len(html))
+    group = pa.record_batch({**columns, "page": next(_parse([pa.array(html)]))})
+    monkeypatch.delattr(ArticleFinder, "_outside_chrome")
+    with monkeypatch.context() as counting:
+        counting.delattr(Element, "__init__")
+        stream = _Stream(group, min_tokens=8)
+        count = stream.own_counter()
+    assert stream.texts(count)["text"].to_pylist() == [SINGLE_PAGES[each] for each in html]
+
+
 def test_plain_tags_do_not_go_through_the_tolerant_parser(monkeypatch):
     for step in ("parse_starttag", "parse_endtag"):
         monkeypatch.delattr(HTMLParser, step)
